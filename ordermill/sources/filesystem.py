@@ -1,0 +1,19 @@
+"""The few file operations that Spark's readers and writers don't offer, on any file system that Hadoop knows."""
+
+from pyspark.sql import SparkSession
+
+
+def hadoop_path(spark: SparkSession, path: str):
+    """The path's Hadoop ``FileSystem`` and the path as a Hadoop ``Path``."""
+    resolved = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return resolved.getFileSystem(spark._jsc.hadoopConfiguration()), resolved
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = hadoop_path(spark, path)
+    return file_system.exists(resolved)
+
+
+def glob(spark: SparkSession, pattern: str) -> list[str]:
+    file_system, resolved = hadoop_path(spark, pattern)
+    return [status.getPath().toString() for status in file_system.globStatus(resolved) or ()]

@@ -1,0 +1,14 @@
+"""DataFrames of a few rows that a job itself produces, such as the outcome of a stage."""
+
+from collections.abc import Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def literal_rows(spark: SparkSession, schema: StructType, rows: Sequence[Sequence] = ()) -> DataFrame:
+    """The rows as a DataFrame. Going through Arrow puts them in the plan, so no Python worker has to start."""
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)

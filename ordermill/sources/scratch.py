@@ -1,0 +1,71 @@
+"""Intermediate results, kept in the shared folder that ``spark.checkpoint.dir`` names.
+
+They are files rather than cached blocks, so losing an executor loses none of them.
+"""
+
+import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from ordermill.sources.filesystem import hadoop_path
+
+_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that all executors can reach. Only a session on one machine may go without naming it."""
+    context = spark.sparkContext
+    checkpoint_dir = context.getCheckpointDir()
+    folder = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_dir
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
+        folder = tempfile.mkdtemp(prefix="ordermill-")
+    if not checkpoint_dir:
+        context.setCheckpointDir(folder)
+    return folder.rstrip("/")
+
+
+def new_folder(spark: SparkSession, purpose: str) -> str:
+    """A path in the shared folder that nothing has used yet."""
+    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once and keep their partitions as they are."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once into a Parquet table that is removed when the application ends.
+
+    Unlike a checkpoint, the table can be read column by column, and its true size is known to later joins.
+    """
+    spark = rows.sparkSession
+    folder = new_folder(spark, "intermediate")
+    rows.write.parquet(folder)
+    file_system, path = hadoop_path(spark, folder)
+    file_system.deleteOnExit(path)
+    if (written := _written_in_scope.get()) is not None:
+        written.append(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables materialized inside the block when it ends, so that a stream doesn't pile them up."""
+    written: list[str] = []
+    token = _written_in_scope.set(written)
+    try:
+        yield
+    finally:
+        _written_in_scope.reset(token)
+        for folder in written:
+            file_system, path = hadoop_path(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
