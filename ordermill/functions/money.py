@@ -1,42 +1,51 @@
 """Arithmetic on money.
 
-Amounts are doubles and are summed as doubles, which keeps the large aggregations fast. The last digits of such a
-sum depend on the order of the rows, so a total is rounded or made a decimal before anything is decided by it.
+Amounts are doubles, and a plain sum of doubles depends on the order of the rows. Counted in cents, ordinary amounts
+are whole numbers, which doubles add without error. So totals are exact and the same in every run, at the speed of
+double arithmetic, and the rare amount with a fraction of a cent still keeps it.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Revenue is low when it is below this fraction of what was expected.
 LOW_REVENUE_RATIO = Fraction(4, 5)
 
-_ROUNDING_NOISE = 5e-7
 
+def cents(amount: Column | str) -> Column:
+    amount = F.col(amount) if isinstance(amount, str) else amount
+    whole = F.rint(amount * 100)
+    return F.when(whole / 100 == amount, whole).otherwise(amount * 100)
 
-def total(amount: Column | str) -> Column:
-    """The sum of the amounts, and 0 rather than null when there are none."""
-    return F.coalesce(F.sum(amount), F.lit(0.0))
 
+def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """The sum of the amounts in a group or a window; null when there are none."""
+    in_cents = F.sum(cents(amount))
+    return (in_cents if over is None else in_cents.over(over)) / 100
+
+
+def total_or_zero(amount: Column | str) -> Column:
+    return F.coalesce(total(amount), F.lit(0.0))
 
-def round_to_cents(amount: Column | str) -> Column:
-    return F.round(amount, 2)
 
+def times(amount: Column | str, count: Column) -> Column:
+    """The total of ``count`` copies of the amount."""
+    return cents(amount) * count / 100
 
-def exact_cents(amount: Column) -> Column:
-    """The amount rounded to cents, as a decimal that adds and compares without error."""
-    return amount.try_cast("decimal(28,2)")
 
+def difference(amount: Column | str, base: Column | str) -> Column:
+    return (cents(amount) - cents(base)) / 100
 
-def exact_amount(amount: Column) -> Column:
-    """The amount as a decimal that keeps fractions of a cent but not the noise of summing doubles."""
-    return amount.try_cast("decimal(28,6)")
+
+def round_to_cents(amount: Column | str) -> Column:
+    return F.round(amount, 2)
 
 
 def percent_of(part: Column, whole: Column) -> Column:
     """``part`` in percent of ``whole``; 0 when the whole is 0, as when refunds cancel all sales."""
-    return F.when(F.abs(whole) < _ROUNDING_NOISE, 0.0).otherwise(F.try_divide(part * 100.0, whole))
+    return F.when(whole == 0, 0.0).otherwise(F.try_divide(part * 100.0, whole))
 
 
 def unit_price(amount: Column | str, quantity: Column | str) -> Column:
@@ -44,12 +53,12 @@ def unit_price(amount: Column | str, quantity: Column | str) -> Column:
     return F.try_divide(amount, quantity)
 
 
-def is_low(revenue: Column, period_total: Column, periods: Column) -> Column:
-    """Whether ``revenue`` is low against the mean ``period_total / periods``.
+def is_low(revenue_cents: Column, total_cents: Column, periods: Column) -> Column:
+    """Whether a revenue is low against the mean of ``periods`` with the given total.
 
-    Nothing is divided, so with decimal arguments a revenue exactly on the limit is never taken for low.
+    Nothing is divided, so a revenue exactly on the limit is never taken for low.
     """
-    return revenue * periods * LOW_REVENUE_RATIO.denominator < period_total * LOW_REVENUE_RATIO.numerator
+    return revenue_cents * periods * LOW_REVENUE_RATIO.denominator < total_cents * LOW_REVENUE_RATIO.numerator
 
 
 def money_text(amount: Column) -> Column:

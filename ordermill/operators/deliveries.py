@@ -24,32 +24,29 @@ def unrecorded(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return lookup(rows, ledger.select("file_name").distinct(), "file_name", "left_anti")
 
 
+def known_ids(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """The distinct ids of ``orders`` that are also in ``stored``."""
+    ids = orders.select("order_id").distinct()
+    return materialize(ids.join(_stored_ids(stored, orders), "order_id", "left_semi"))
+
+
 def contested_ids(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delivered ids that are stored already or come in several files.
+    """The delivered ids that are stored already or come in several files; a small part of them as a rule.
 
     ``kept_file`` is the first of those files, or null when the stored rows are the ones kept.
     """
     delivered = deliveries.where(F.col("order_id").isNotNull())
     files = delivered.groupBy("order_id").agg(F.min("file_name").alias("first"), F.max("file_name").alias("last"))
-    known = narrow_to(stored.select("order_id"), delivered, "order_id").distinct().withColumn("stored", F.lit(True))
-    return (
-        files.join(known, "order_id", "left")
+    return materialize(
+        files.join(_stored_ids(stored, delivered).withColumn("stored", F.lit(True)), "order_id", "left")
         .where(F.col("stored") | (F.col("first") != F.col("last")))
         .select("order_id", F.when(F.isnull("stored"), F.col("first")).alias("kept_file"))
     )
 
 
-def with_outcome(deliveries: DataFrame, contested: DataFrame) -> DataFrame:
-    """Add ``kept_file`` and ``is_new``, which is false where the order id was stored before the row's file."""
-    marked = lookup(deliveries, contested.withColumn("_contested", F.lit(True)), "order_id")
-    is_new = F.isnull("_contested") | F.col("kept_file").eqNullSafe(F.col("file_name"))
-    return marked.withColumn("is_new", is_new).drop("_contested")
-
-
 def new_orders(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered rows to append: the first file with an id wins, repeats within it and null ids all stay."""
-    contested = materialize(contested_ids(deliveries, stored))
-    return with_outcome(deliveries, contested).where("is_new").select(deliveries.columns)
+    return _with_outcome(deliveries, contested_ids(deliveries, stored)).where("is_new").select(deliveries.columns)
 
 
 def last_versions(deliveries: DataFrame) -> DataFrame:
@@ -63,21 +60,19 @@ def last_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def load_summary(files: DataFrame, deliveries: DataFrame, inserted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per file, the rows read and inserted, and the size of the table ``stored`` just before and after it."""
-
-    def tally(rows: DataFrame, read: int, added: int) -> DataFrame:
-        return rows.select("file_name", F.lit(read).alias("read"), F.lit(added).alias("added"))
+def load_summary(files: DataFrame, inserted: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per file, the rows read and inserted, and the size of the order table just before and after it.
 
+    ``files`` has the ``rows_read`` of each file, and ``stored`` is what the table held before the first.
+    """
     counts = (
-        tally(files, 0, 0)
-        .union(tally(deliveries, 1, 0))
-        .union(tally(inserted, 0, 1))
+        files.select("file_name", "rows_read", F.lit(0).alias("rows_inserted"))
+        .union(inserted.select("file_name", F.lit(0), F.lit(1)))
         .groupBy("file_name")
-        .agg(F.sum("read").alias("rows_read"), F.sum("added").alias("rows_inserted"))
+        .agg(F.sum("rows_read").alias("rows_read"), F.sum("rows_inserted").alias("rows_inserted"))
     )
     running = with_running(counts, ["file_name"], inserted_before=sum_before(F.col("rows_inserted")))
-    return running.withColumn("rows_before", F.col("inserted_before") + stored.agg(F.count("*")).scalar()).select(
+    return running.withColumn("rows_before", F.col("inserted_before") + stored.count()).select(
         "file_name",
         "rows_read",
         "rows_inserted",
@@ -89,8 +84,8 @@ def load_summary(files: DataFrame, deliveries: DataFrame, inserted: DataFrame, s
 
 def dropped_corrections(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that a load would drop although they differ from every row it keeps for their order id."""
-    contested = materialize(contested_ids(deliveries, stored))
-    outcome = with_outcome(deliveries, contested)
+    contested = contested_ids(deliveries, stored)
+    outcome = _with_outcome(deliveries, contested)
     version = ["order_id", *ORDER_VALUES]
     kept_from_files = outcome.where(F.col("kept_file") == F.col("file_name")).select(version)
     kept_in_table = lookup(stored.select(version), contested, "order_id", "left_semi")
@@ -100,3 +95,14 @@ def dropped_corrections(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     return lookup(differing, kept_amounts, "order_id").select(
         "file_name", "line_no", "order_id", "amount", "kept_file", "kept_amount"
     )
+
+
+def _stored_ids(stored: DataFrame, wanted: DataFrame) -> DataFrame:
+    return narrow_to(stored.select("order_id"), wanted, "order_id").distinct()
+
+
+def _with_outcome(deliveries: DataFrame, contested: DataFrame) -> DataFrame:
+    """Add ``kept_file`` and ``is_new``, which is false where the order id was stored before the row's file."""
+    marked = lookup(deliveries, contested.withColumn("_contested", F.lit(True)), "order_id")
+    is_new = F.isnull("_contested") | F.col("kept_file").eqNullSafe(F.col("file_name"))
+    return marked.withColumn("is_new", is_new).drop("_contested")

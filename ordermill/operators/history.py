@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import day_of
+from ordermill.functions.money import total
 from ordermill.functions.text import nulls_last
 from ordermill.operators.joins import lookup
 from ordermill.sources.scratch import materialize
@@ -51,14 +52,14 @@ def as_loaded(orders: DataFrame, exports: DataFrame) -> DataFrame:
 def segment_moves(orders: DataFrame, exports: DataFrame, customers: DataFrame) -> DataFrame:
     """Orders and revenue for each pair of the segment at load time and the segment today."""
     key = ["export_date", "customer_id"]
-    sales = with_export_date(orders, exports).groupBy(key).agg(F.count("*").alias("rows"), F.sum("amount").alias("sum"))
+    sales = with_export_date(orders, exports).groupBy(key).agg(F.count("*").alias("rows"), total("amount").alias("sum"))
     then = exports.groupBy(key).agg(F.min("segment").alias("loaded_segment"))
     today = customers.groupBy("customer_id").agg(F.min("segment").alias("current_segment"))
     return (
         sales.join(then, key, "left")
         .join(today, "customer_id", "left")
         .groupBy("loaded_segment", "current_segment")
-        .agg(F.sum("rows").alias("order_rows"), F.sum("sum").alias("revenue"))
+        .agg(F.sum("rows").alias("order_rows"), total("sum").alias("revenue"))
     )
 
 

@@ -5,33 +5,38 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.sources.scratch import checkpoint
+from ordermill.sources.scratch import materialize
 
 HOT_KEY_SAMPLE = 0.01
 
 _KEY = "_key"
-_KEY_HASH = "_key_hash"
 _SALT = "_salt"
-_SALTS = "_salts"
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The estimate starts from file sizes and takes no credit for filters or grouping. Materialize a table that is
-    much smaller than its input to have its true size counted.
+    The estimate starts from file sizes and takes no credit for filters or grouping, so it errs on the large side.
     """
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
 
 
+def measured(table: DataFrame) -> DataFrame:
+    """``table`` with a size that can be trusted: written out, unless even its estimate is small.
+
+    This is for a table that is usually far smaller than its input, such as one row per file or per day.
+    """
+    return table if fits_broadcast(table) else materialize(table)
+
+
 def lookup(
     rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, nulls_match: bool = False
 ) -> DataFrame:
     """Join ``rows``, which may be heavily skewed, to a ``table`` with few rows per key.
 
     A small table is broadcast. Otherwise both sides are shuffled, and a key that would overfill a partition, null
-    included, is spread over several. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    included, is spread over many. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
     if nulls_match:
@@ -52,28 +57,25 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot_keys = F.broadcast(_hot_keys(rows, key_hash))
-
-    def with_salt(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.withColumn(_KEY_HASH, key_hash).join(hot_keys, _KEY_HASH, "left")
-        return marked.withColumn(_SALT, salt).drop(_KEY_HASH, _SALTS)
-
+    hot_keys = _hot_keys(rows, key_hash, partitions)
+    if not hot_keys:
+        return rows.join(table, keys, how)
+    salts = F.when(key_hash.isin(hot_keys), partitions).otherwise(1)
     # The input partition is the salt: it separates exact copies, which a hash of the row would not, and it is the
     # same when a lost task runs again, which a random number need not be.
-    salts = F.coalesce(_SALTS, F.lit(1))
-    spread = with_salt(rows, F.spark_partition_id() % salts)
-    copied = with_salt(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
+    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column) -> DataFrame:
-    """The keys with more than one shuffle partition's worth of rows, and over how many each is to be spread.
+def _hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> list[int]:
+    """The hashes of the keys with more than one partition's worth of rows, of which there are below ``partitions``.
 
-    There are fewer such keys than partitions, whatever the size of the data. The sample decides only how the rows
-    are spread, never which are joined; it is checkpointed so that both sides of the join follow the same decision.
+    The sample decides only how the rows are spread, never which are joined.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    counts = rows.select(key_hash.alias(_KEY_HASH)).sample(HOT_KEY_SAMPLE, seed=0).groupBy(_KEY_HASH).count()
-    salts = F.ceil(F.col("count") * partitions / counts.agg(F.sum("count")).scalar()).cast("int")
-    return checkpoint(counts.select(_KEY_HASH, salts.alias(_SALTS)).where(F.col(_SALTS) > 1))
+    sample = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
+    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+    sampled = largest.pop(None, 0)
+    return [key for key, count in largest.items() if count * partitions > sampled]

@@ -3,17 +3,30 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import exact_amount, is_low, money_text, percent_of, percent_text, round_to_cents
+from ordermill.functions import money
 from ordermill.functions.text import nulls_last
 
 LOW_MONTH_REASON = "Below expected range"
-NOT_AVAILABLE = "N/A"
+
+# The headline figures, and what a summary says for one that doesn't exist.
+FIGURE_DEFAULTS = {
+    "previous_revenue": 0.0,
+    "current_revenue": 0.0,
+    "percent_change": 0.0,
+    "top_product": "N/A",
+    "top_product_revenue": 0.0,
+    "top_product_share": 0.0,
+    "top_segment": "N/A",
+    "top_segment_share": 0.0,
+    "anomaly_count": 0,
+}
 
 
 def latest_change(monthly_revenue: DataFrame) -> DataFrame:
     """One row comparing the two latest months, or none if there aren't two."""
     latest_two = monthly_revenue.where(F.col("month").isNotNull()).orderBy(F.desc("month")).limit(2)
-    change = F.col("current_revenue") - F.col("previous_revenue")
+    change = money.difference("current_revenue", "previous_revenue")
+    percent = money.percent_of(change, F.col("previous_revenue"))
     return (
         latest_two.agg(
             F.max("month").alias("current_month"),
@@ -22,40 +35,45 @@ def latest_change(monthly_revenue: DataFrame) -> DataFrame:
             F.min_by("revenue", "month").alias("previous_revenue"),
         )
         .where(F.col("current_month") != F.col("previous_month"))
-        .withColumns({"absolute_change": change, "percent_change": percent_of(change, F.col("previous_revenue"))})
+        .withColumns({"absolute_change": change, "percent_change": percent})
     )
 
 
-def with_share(mart: DataFrame) -> DataFrame:
-    """Add each row's ``share`` of the mart's revenue, in percent."""
-    return mart.withColumn("share", percent_of(F.col("revenue"), mart.agg(F.sum("revenue")).scalar()))
+def product_shares(top_products: DataFrame) -> DataFrame:
+    return _with_share(top_products.select(F.col("product_name").alias("product"), "revenue"))
+
+
+def segment_shares(revenue_by_segment: DataFrame) -> DataFrame:
+    return _with_share(revenue_by_segment.select("segment", "revenue"))
 
 
 def low_months(monthly_revenue: DataFrame) -> DataFrame:
     """The months whose revenue is low against the mean of all months that have any."""
-    revenue = exact_amount(F.col("revenue"))
-    overall = monthly_revenue.agg(F.struct(F.sum(revenue).alias("total"), F.count(revenue).alias("months"))).scalar()
-    low = monthly_revenue.where(is_low(revenue, overall["total"], overall["months"]))
-    return low.select("month", "revenue", F.lit(LOW_MONTH_REASON).alias("reason"))
+    revenue = money.cents("revenue")
+    overall = monthly_revenue.agg(F.struct(F.sum(revenue).alias("total"), F.count(revenue).alias("months")))
+    return (
+        monthly_revenue.withColumn("overall", overall.scalar())
+        .where(money.is_low(revenue, F.col("overall.total"), F.col("overall.months")))
+        .select("month", "revenue", F.lit(LOW_MONTH_REASON).alias("reason"))
+    )
 
 
-def headline_figures(monthly_revenue: DataFrame, top_products: DataFrame, revenue_by_segment: DataFrame) -> DataFrame:
+def headline_figures(monthly_revenue: DataFrame, revenue_by_segment: DataFrame, top_products: DataFrame) -> DataFrame:
     """Exactly one row with the figures that answers quote. Groups without revenue play no part.
 
     A figure that doesn't exist, such as the change when there is only one month, is null.
     """
     months = monthly_revenue.where(F.col("revenue").isNotNull())
-    change = latest_change(months).select(F.struct("previous_revenue", "current_revenue", "percent_change")).scalar()
+    change = latest_change(months).select(F.struct("previous_revenue", "current_revenue", "percent_change"))
+    parts = {
+        "change": change.scalar(),
+        "product": _leader(top_products, "product_name"),
+        "segment": _leader(revenue_by_segment, "segment"),
+    }
     return (
         low_months(months)
         .agg(F.count("*").alias("anomaly_count"))
-        .withColumns(
-            {
-                "change": change,
-                "product": _leader(top_products, "product_name"),
-                "segment": _leader(revenue_by_segment, "segment"),
-            }
-        )
+        .withColumns(parts)
         .select(
             "change.*",
             F.col("product.name").alias("top_product"),
@@ -69,56 +87,47 @@ def headline_figures(monthly_revenue: DataFrame, top_products: DataFrame, revenu
 
 
 def with_summary(figures: DataFrame) -> DataFrame:
-    """Fill in ``N/A`` and 0 for missing ``headline_figures`` and add the ``summary`` that states them."""
-    filled = figures.fillna(NOT_AVAILABLE, ["top_product", "top_segment"]).fillna(
-        0,
-        [
-            "previous_revenue",
-            "current_revenue",
-            "percent_change",
-            "top_product_revenue",
-            "top_product_share",
-            "top_segment_share",
-            "anomaly_count",
-        ],
-    )
-    change = round_to_cents(F.col("current_revenue") - F.col("previous_revenue"))
-    summary = F.format_string(
+    """The ``headline_figures`` with defaults for the missing ones, and the ``summary`` that states them."""
+    return figures.select(*[_stated(name).alias(name) for name in FIGURE_DEFAULTS], summary_text().alias("summary"))
+
+
+def summary_text() -> Column:
+    """The management summary of a row that has the columns of ``headline_figures``."""
+    change = _stated("current_revenue") - _stated("previous_revenue")
+    return F.format_string(
         "Revenue %s from %s to %s, a change of %s.\n"
         "Top product: %s, with %s or %s of revenue.\n"
         "Top customer segment: %s, with %s of revenue.\n"
         "Unusual months: %s.",
         F.when(change > 0, "increased").when(change < 0, "decreased").otherwise("went"),
-        money_text(F.col("previous_revenue")),
-        money_text(F.col("current_revenue")),
-        percent_text(F.col("percent_change")),
-        "top_product",
-        money_text(F.col("top_product_revenue")),
-        percent_text(F.col("top_product_share")),
-        "top_segment",
-        percent_text(F.col("top_segment_share")),
-        "anomaly_count",
+        money.money_text(_stated("previous_revenue")),
+        money.money_text(_stated("current_revenue")),
+        money.percent_text(_stated("percent_change")),
+        _stated("top_product"),
+        money.money_text(_stated("top_product_revenue")),
+        money.percent_text(_stated("top_product_share")),
+        _stated("top_segment"),
+        money.percent_text(_stated("top_segment_share")),
+        _stated("anomaly_count"),
     )
-    return filled.withColumn("summary", summary)
 
 
-def json_payload(rows: DataFrame) -> DataFrame:
-    """One row with the ``entry_count`` of ``rows`` and a JSON array of them, highest revenue first.
+def _stated(figure: str) -> Column:
+    return F.coalesce(figure, F.lit(FIGURE_DEFAULTS[figure]))
 
-    The array is a single value, so this is for results no longer than the catalogue or the calendar.
-    """
-    ordered = F.struct(F.isnull("revenue"), -F.col("revenue"), F.struct("*").alias("entry"))
-    entries = F.sort_array(F.collect_list(ordered))["entry"]
-    return rows.agg(F.count("*").alias("entry_count"), F.to_json(entries, {"ignoreNullFields": "false"}).alias("payload"))
+
+def _with_share(mart: DataFrame) -> DataFrame:
+    """Add each row's ``share`` of the mart's revenue, in percent."""
+    return mart.withColumn("share", money.percent_of(F.col("revenue"), mart.agg(money.total("revenue")).scalar()))
 
 
 def _leader(mart: DataFrame, name: str) -> Column:
     """The group with the highest revenue, as a struct of ``name``, ``revenue`` and ``share``."""
-    revenue = round_to_cents("revenue")
+    revenue = money.round_to_cents("revenue")
     best_first = F.struct(-revenue, *nulls_last(name))
     leader = F.struct(
         F.min_by(name, best_first).alias("name"),
         F.max(revenue).alias("revenue"),
-        percent_of(F.min_by("revenue", best_first), F.sum("revenue")).alias("share"),
+        money.percent_of(F.min_by("revenue", best_first), money.total("revenue")).alias("share"),
     )
     return mart.where(F.col("revenue").isNotNull()).agg(leader).scalar()

@@ -1,28 +1,16 @@
-"""The marts: sums of the sales fact at the grains that people ask about.
+"""The marts: the sales summed at the grains that people ask about."""
 
-Each takes fact rows, or a finer ``roll_up`` of them, so several marts can share one pass over a large fact.
-Null is a group like any other, and a sum is null when the group has no value to add.
-"""
+from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import month_start, month_text
+from ordermill.functions.dates import month_text
 from ordermill.functions.money import round_to_cents
+from ordermill.functions.text import nulls_last
 from ordermill.operators.ordering import with_rank
-
-
-def roll_up(sales: DataFrame, *keys: Column | str) -> DataFrame:
-    """``quantity``, ``amount`` and the number of ``fact_rows``, summed by ``keys``."""
-    fact_rows = F.sum("fact_rows") if "fact_rows" in sales.columns else F.count("*")
-    return sales.groupBy(*keys).agg(
-        F.sum("quantity").alias("quantity"), F.sum("amount").alias("amount"), fact_rows.alias("fact_rows")
-    )
-
-
-def roll_up_by_month(sales: DataFrame, *keys: str) -> DataFrame:
-    """A roll-up whose ``order_date`` is the first day of the month."""
-    return roll_up(sales, month_start("order_date").alias("order_date"), *keys)
+from ordermill.operators.sales import roll_up, roll_up_by_month
 
 
 def month() -> Column:
@@ -74,19 +62,43 @@ def customer_value(sales: DataFrame) -> DataFrame:
     )
 
 
-def as_mart_rows(mart: DataFrame, name: str, key: str) -> DataFrame:
-    """A mart with one key column in the shape ``mart``, ``group_key``, ``units_sold``, ``revenue``."""
+@dataclass(frozen=True)
+class Mart:
+    """A mart's table name, how it is built from sales, the fact columns it groups by and its money column."""
+
+    name: str
+    build: Callable[[DataFrame], DataFrame]
+    grain: tuple[str, ...]
+    money: str = "revenue"
+
+
+MONTHLY_REVENUE = Mart("monthly_revenue", monthly_revenue, ("order_date",))
+REVENUE_BY_SEGMENT = Mart("revenue_by_segment", segment_revenue, ("segment",))
+TOP_PRODUCTS = Mart("top_products", ranked_products, ("product_name",))
+CUSTOMER_LTV = Mart(
+    "mart_customer_ltv", customer_value, ("customer_id", "customer_name", "segment"), money="lifetime_value"
+)
+# Readers know these two tables by names that end in "month", but their grain is the day.
+REVENUE_BY_SEGMENT_DAY = Mart("revenue_by_segment_month", daily_segment_revenue, ("order_date", "segment"))
+TOP_PRODUCTS_DAY = Mart("top_products_month", ranked_product_days, ("order_date", "product_name"))
+
+HEADLINE_MARTS = (MONTHLY_REVENUE, REVENUE_BY_SEGMENT, TOP_PRODUCTS)
+SERVED_MARTS = (*HEADLINE_MARTS, REVENUE_BY_SEGMENT_DAY, TOP_PRODUCTS_DAY)
+ALL_MARTS = (*SERVED_MARTS, CUSTOMER_LTV)
+
+
+def as_mart_rows(name: str, mart: DataFrame) -> DataFrame:
+    """A headline mart in the common shape ``mart``, ``group_key``, ``units_sold``, ``revenue``."""
     units = F.col("units_sold") if "units_sold" in mart.columns else F.lit(None).cast("bigint")
-    return mart.select(F.lit(name).alias("mart"), F.col(key).alias("group_key"), units.alias("units_sold"), "revenue")
+    key = F.col(mart.columns[0])
+    return mart.select(F.lit(name).alias("mart"), key.alias("group_key"), units.alias("units_sold"), "revenue")
 
 
 def preview(mart_rows: DataFrame, size: int) -> DataFrame:
     """The first rows of one mart by revenue, numbered by ``position``."""
-    first = mart_rows.orderBy(F.desc_nulls_last(round_to_cents("revenue")), F.asc_nulls_last("group_key")).limit(size)
-    sort_key = F.struct(
-        F.isnull("revenue"), -round_to_cents("revenue"), F.isnull("group_key"), "group_key", F.struct("*").alias("row")
-    )
-    numbered = first.agg(F.sort_array(F.collect_list(sort_key)).alias("rows")).select(F.posexplode("rows.row"))
+    order = F.struct(F.isnull("revenue"), -round_to_cents("revenue"), *nulls_last("group_key"))
+    first = mart_rows.select(F.struct(order.alias("order"), "*").alias("row")).orderBy("row").limit(size)
+    numbered = first.agg(F.sort_array(F.collect_list("row")).alias("rows")).select(F.posexplode("rows"))
     return numbered.select(
         "col.mart", (F.col("pos") + 1).alias("position"), "col.group_key", "col.units_sold", "col.revenue"
     )

@@ -45,15 +45,14 @@ def max_before(value: Column) -> Running:
 def with_running(rows: DataFrame, order: Sequence[Column | str], **columns: Running) -> DataFrame:
     """Add one column per running aggregate. ``order`` must be unique and begin with any ``within`` columns."""
     sliced = checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
-    has_later_slices = sliced.rdd.getNumPartitions() > 1
-    result = sliced
+    slices = sliced.rdd.getNumPartitions()
+    # Adaptive execution leaves little data in a single slice, which needs neither a shuffle nor subtotals.
+    result = sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced.coalesce(1)
     for name, running in columns.items():
         in_slice = Window.partitionBy(_SLICE, *running.within).orderBy(*order)
         own = running.aggregate(running.value).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))
-        if has_later_slices:
-            result = _with_carried(result, sliced, running)
-        carried = F.col(_CARRIED) if has_later_slices else F.lit(None)
-        result = result.withColumn(name, running.combine(own, carried)).drop(_CARRIED)
+        result = _with_carried(result, sliced, running) if slices > 1 else result.withColumn(_CARRIED, F.lit(None))
+        result = result.withColumn(name, running.combine(own, F.col(_CARRIED))).drop(_CARRIED)
     return result.drop(_SLICE)
 
 
@@ -72,7 +71,10 @@ def with_rank(rows: DataFrame, name: str, score: Column, key: Sequence[str]) ->
 
 
 def _with_carried(rows: DataFrame, sliced: DataFrame, running: Running) -> DataFrame:
-    """Attach the aggregate of the earlier slices. Only a slice's first group has one, so it is a row per slice."""
+    """Attach the aggregate of the earlier slices.
+
+    Only a slice's first group can have begun in an earlier one, so what is broadcast is a row per slice at most.
+    """
     group = F.struct(F.lit(0), *running.within).alias(_GROUP)
     subtotals = sliced.groupBy(_SLICE, group).agg(running.aggregate(running.value).alias(_CARRIED))
     earlier_slices = Window.partitionBy(_GROUP).orderBy(_SLICE).rowsBetween(Window.unboundedPreceding, -1)

@@ -8,6 +8,7 @@ from itertools import groupby
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.money import times, total
 from ordermill.operators.deliveries import ORDER_VALUES
 from ordermill.operators.joins import lookup
 
@@ -77,7 +78,7 @@ def reconcile(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
     def amount_on(side: str) -> Column:
-        return F.sum(F.when(F.col(side) > 0, F.col("amount") * F.col(side)))
+        return total(F.when(F.col(side) > 0, times("amount", F.col(side))))
 
     on_both_sides = F.bool_and(F.least("exported", "stored") > 0)
     status = F.when(F.sum("stored") == 0, "missing").when(on_both_sides, "equal").otherwise("different")

@@ -2,18 +2,24 @@
 
 Ids that are null or unknown match nothing and leave the attributes null. An id that a dimension lists twice gives
 two fact rows; the data tests report such ids, and the fact doesn't hide them.
+
+Throughout the library, *sales* are fact rows or sums of them. Sums say in ``fact_rows`` how many they stand for.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import day_of
-from ordermill.functions.money import total, unit_price
-from ordermill.operators.joins import fits_broadcast, lookup, narrow_to
-from ordermill.operators.ordering import max_before, with_running
+from ordermill.functions.dates import month_start
+from ordermill.functions.money import times, total, unit_price
+from ordermill.operators.joins import fits_broadcast, lookup, measured
 from ordermill.sources import schemas
 from ordermill.sources.scratch import materialize
 
+_COPIES = "_copies"
+
 
 def stage_customers(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", F.col("name").alias("customer_name"), "segment")
@@ -27,72 +33,89 @@ def stage_orders(orders: DataFrame) -> DataFrame:
     return orders.select(schemas.ORDER.names)
 
 
-def join_dimension(orders: DataFrame, dimension: DataFrame, key: str) -> DataFrame:
-    """Left-join a dimension by its id.
+@dataclass(frozen=True)
+class Star:
+    """Orders with their two dimensions, all staged."""
 
-    A dimension with no column but the id changes the result only through its repeated ids. Those are few, so a
-    dimension that is too large to broadcast is cut down to them, which usually saves shuffling the orders.
-    """
-    if dimension.columns == [key] and not fits_broadcast(dimension):
-        repeated = dimension.groupBy(key).count().where(F.col("count") > 1).select(key)
-        dimension = materialize(lookup(dimension, materialize(repeated), key, "left_semi"))
-    return lookup(orders, dimension, key)
+    orders: DataFrame
+    customers: DataFrame
+    products: DataFrame
 
+    @classmethod
+    def staged(cls, orders: DataFrame, customers: DataFrame, products: DataFrame) -> "Star":
+        return cls(stage_orders(orders), stage_customers(customers), stage_products(products))
 
-def join_dimensions(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """The orders with all their own columns and those of the staged ``customers`` and ``products``."""
-    return join_dimension(join_dimension(orders, customers, "customer_id"), products, "product_id")
+    def with_orders(self, orders: DataFrame) -> "Star":
+        return replace(self, orders=orders)
 
+    def fact(self, *carried: str) -> DataFrame:
+        """The fact rows. ``carried`` names further columns of the orders to keep."""
+        joined = lookup(lookup(self.orders, self.customers, "customer_id"), self.products, "product_id")
+        return joined.select(*schemas.SALES_FACT.names, *carried)
 
-def sales_fact(orders: DataFrame, customers: DataFrame, products: DataFrame, *carried: str) -> DataFrame:
-    """The fact rows of ``orders``. ``carried`` names further columns of the orders to keep."""
-    return join_dimensions(orders, customers, products).select(*schemas.SALES_FACT.names, *carried)
+    def sales(self, *keys: str) -> DataFrame:
+        """As much of the fact as it takes to roll it up by ``keys``.
+
+        The dimensions are cut down to the attributes among the keys, and their repeated rows become a weight
+        instead of multiplying the orders. When the keys all belong to a customer table too large to broadcast,
+        the orders are summed per customer first, so the join meets every customer once.
+        """
+        customers = _listings(self.customers, "customer_id", keys)
+        products = _listings(self.products, "product_id", keys)
+        orders = self.orders.withColumn("fact_rows", F.lit(1))
+        if set(keys) <= set(self.customers.columns) and not fits_broadcast(customers):
+            per_customer = roll_up(_weighted(lookup(orders, products, "product_id")), "customer_id")
+            return _weighted(per_customer.join(customers, "customer_id", "left"))
+        return _weighted(lookup(_weighted(lookup(orders, customers, "customer_id")), products, "product_id"))
 
 
 def with_unit_price(fact: DataFrame) -> DataFrame:
     return fact.withColumn("computed_unit_price", unit_price("amount", "quantity"))
 
 
-def above_greatest_id(orders: DataFrame, fact: DataFrame) -> DataFrame:
-    """The orders whose id is greater, as text, than every id in the fact. None pass if the fact has no id."""
-    return orders.where(F.col("order_id") > fact.agg(F.max("order_id")).scalar())
+def measures(sales: DataFrame) -> list[Column]:
+    """The aggregates that sum sales. A sum is null when its group has no value to add."""
+    fact_rows = F.sum("fact_rows") if "fact_rows" in sales.columns else F.count("*")
+    return [F.sum("quantity").alias("quantity"), total("amount").alias("amount"), fact_rows.alias("fact_rows")]
+
+
+def roll_up(sales: DataFrame, *keys: Column | str) -> DataFrame:
+    """The sales summed by ``keys``. Null is a group like any other."""
+    return sales.groupBy(*keys).agg(*measures(sales))
+
 
+def roll_up_by_month(sales: DataFrame, *keys: str) -> DataFrame:
+    """A roll-up whose ``order_date`` is the first day of the month."""
+    return roll_up(sales, month_start("order_date").alias("order_date"), *keys)
 
-def not_yet_in_fact(orders: DataFrame, fact: DataFrame) -> DataFrame:
-    """The orders that the fact lacks.
 
-    An order without an id can't be looked up. It is new if it was loaded after everything in the fact, which is
-    what the fact's ``created_at`` is kept for.
+def shared_roll_ups(sales: DataFrame, grains: Sequence[tuple[str, ...]]) -> list[DataFrame]:
+    """For each grain, sales that are fine enough to be rolled up to it. Together they cost one pass over ``sales``."""
+    if len(grains) == 1:
+        return [sales]
+    finest = [grain for grain in dict.fromkeys(grains) if not any(set(grain) < set(other) for other in grains)]
+    keys = sorted(set().union(*finest))
+    totalled = [F.grouping(key).alias(f"all_{key}") for key in keys]
+    stacked = materialize(sales.groupingSets([list(grain) for grain in finest], *keys).agg(*measures(sales), *totalled))
+
+    def covering(grain: tuple[str, ...]) -> DataFrame:
+        kept = next(other for other in finest if set(grain) <= set(other))
+        return stacked.where(" AND ".join(f"all_{key} = {int(key not in kept)}" for key in keys))
+
+    return [covering(grain) for grain in grains]
+
+
+def _listings(dimension: DataFrame, key: str, wanted: Sequence[str]) -> DataFrame:
+    """The dimension's distinct rows in its key and the wanted attributes, with the number of copies of each.
+
+    Without attributes only repeated ids make a difference. They are few, so they can usually be broadcast.
     """
-    keyed = orders.where(F.col("order_id").isNotNull())
-    unseen_ids = keyed.select("order_id").distinct().join(fact.select("order_id").distinct(), "order_id", "left_anti")
-    newest = fact.agg(F.max("created_at")).scalar()
-    unkeyed = orders.where(F.isnull("order_id") & F.coalesce(F.col("created_at") > newest, F.lit(True)))
-    return lookup(keyed, materialize(unseen_ids), "order_id", "left_semi").unionByName(unkeyed)
-
-
-def with_change(orders: DataFrame, fact: DataFrame) -> DataFrame:
-    """Add ``change``: ``updated`` where the fact already holds the order's id, else ``inserted``."""
-    held = narrow_to(fact.select("order_id"), orders, "order_id").distinct().withColumn("_held", F.lit(True))
-    change = F.when(F.col("_held"), "updated").otherwise("inserted")
-    keyed = orders.where(F.col("order_id").isNotNull()).join(held, "order_id", "left")
-    unkeyed = orders.where(F.isnull("order_id"))
-    return keyed.unionByName(unkeyed, allowMissingColumns=True).withColumn("change", change).drop("_held")
-
-
-def missed_by_greatest_id(orders: DataFrame) -> DataFrame:
-    """Per load day, the rows and revenue that ``above_greatest_id`` would keep out of a fact built daily."""
-    loaded = orders.select(day_of("created_at").alias("load_day"), "order_id", "amount")
-    days = loaded.groupBy("load_day").agg(F.max("order_id").alias("max_id"))
-    marks = with_running(days, ["load_day"], prior_max_id=max_before(F.col("max_id"))).drop("max_id")
-    prior = F.col("prior_max_id")
-    missed = prior.isNotNull() & (F.isnull("order_id") | (F.col("order_id") <= prior))
-    return (
-        lookup(loaded, materialize(marks), "load_day")
-        .groupBy("load_day", "prior_max_id")
-        .agg(
-            F.count("*").alias("loaded_rows"),
-            F.count_if(missed).alias("missed_rows"),
-            total(F.when(missed, F.col("amount"))).alias("missed_revenue"),
-        )
-    )
+    attributes = [name for name in dimension.columns if name in wanted and name != key]
+    listings = dimension.where(F.isnotnull(key)).groupBy(key, *attributes).agg(F.count("*").alias(_COPIES))
+    return listings if attributes else measured(listings.where(F.col(_COPIES) > 1))
+
+
+def _weighted(sales: DataFrame) -> DataFrame:
+    copies = F.coalesce(_COPIES, F.lit(1))
+    counted = {name: F.col(name) * copies for name in ("quantity", "fact_rows")}
+    return sales.withColumns({**counted, "amount": times("amount", copies)}).drop(_COPIES)

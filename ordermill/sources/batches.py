@@ -7,15 +7,16 @@ batch is seen completely or not at all, and writing it again after a crash repla
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, measured
 from ordermill.sources import filesystem, schemas
 from ordermill.sources.literals import literal_rows
 
 BATCH = "batch"
+SNAPSHOT_EVERY = 30
 
 
 class BatchTable:
@@ -29,7 +30,7 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""
-        markers = filesystem.glob(self.spark, f"{self.path}/{BATCH}=*/_SUCCESS")
+        markers = filesystem.glob(self.spark, self.path, f"{BATCH}=*/_SUCCESS")
         return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
 
     def last_batch(self) -> int:
@@ -39,6 +40,12 @@ class BatchTable:
         if self._history is None and not self.batches():
             self.write(0, literal_rows(self.spark, self.schema))
 
+    def truncate(self) -> None:
+        if self.batches():
+            self._read_batches([]).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
+                self.path, partitionBy=BATCH
+            )
+
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the given batch and return them as stored."""
         folder = f"{self.path}/{BATCH}={batch}"
@@ -49,11 +56,10 @@ class BatchTable:
     def read(self, *, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the batches from ``since`` up to but not including ``before``, with their batch number."""
         wanted = [batch for batch in self.batches() if batch >= since and (before is None or batch < before)]
-        rows = self._read_batches(wanted)
         if self._history is None or since > 0:
-            return rows
+            return self._read_batches(wanted)
         history = self._history.withColumn(BATCH, F.lit(0))
-        return history.unionByName(rows) if wanted else history
+        return history.unionByName(self._read_batches(wanted)) if wanted else history
 
     def _read_batches(self, batches: Sequence[int]) -> DataFrame:
         schema = schemas.table(self.schema, **{BATCH: schemas.INT})
@@ -64,11 +70,11 @@ class BatchTable:
 
 
 class UpsertTable:
-    """A table in which the rows written for a key replace all that it held for that key before.
+    """A table in which the rows written for a key, null included, replace all that it held for that key before.
 
     An update writes only the keys that changed, however large the table is, and reading picks each key's newest
-    rows. Every ``snapshot_every`` updates the current rows are written out in full, so reading stays cheap.
-    With ``nulls_match`` off, rows with a null key only ever add to the table.
+    rows. Now and then the current rows are written out in full, so that reading stays cheap. If ``replacing`` is
+    given, only rows that meet it replace anything; the others are simply added.
     """
 
     def __init__(
@@ -78,14 +84,14 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         *,
-        nulls_match: bool = True,
-        snapshot_every: int = 30,
+        replacing: Column | None = None,
+        snapshot_every: int = SNAPSHOT_EVERY,
     ):
         self.key = list(key)
-        self._nulls_match = nulls_match
+        self._replacing = F.lit(True) if replacing is None else replacing
         self._snapshot_every = snapshot_every
-        self._updates = BatchTable(spark, path, schema)
-        self._snapshots = BatchTable(spark, f"{path}/_snapshots", schemas.table(schema, written_in=schemas.INT))
+        self._updates = BatchTable(spark, f"{path}/updates", schema)
+        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
 
     def batches(self) -> list[int]:
         return self._updates.batches()
@@ -94,28 +100,24 @@ class UpsertTable:
         self._updates.write(batch, rows)
         last_snapshot = self._snapshots.last_batch()
         if sum(number > last_snapshot for number in self.batches()) >= self._snapshot_every:
-            self._snapshots.write(batch, self.read().withColumnRenamed(BATCH, "written_in"))
+            self._snapshots.write(batch, self.read())
 
     def read(self, *, before: int | None = None) -> DataFrame:
-        """The rows that are current, or were before the given batch, with the number of the batch that wrote them."""
+        """The rows that are current, or that were before the given batch."""
         batches = [batch for batch in self.batches() if before is None or batch < before]
         snapshots = [batch for batch in self._snapshots.batches() if batch in batches]
-        if snapshots:
-            start = snapshots[-1]
-            snapshot = self._snapshots.read(since=start, before=start + 1).drop(BATCH)
-            rows = snapshot.withColumnRenamed("written_in", BATCH)
-        else:
-            start = min(batches, default=-1)
-            rows = self._updates.read(before=start + 1)
+        start = max(snapshots, default=min(batches, default=-1))
+        rows = (self._snapshots if snapshots else self._updates).read(since=start, before=start + 1)
         if start == max(batches, default=-1):
-            return rows
+            return rows.drop(BATCH)
         updates = self._updates.read(since=start + 1, before=before)
-        newest = updates.groupBy(self.key).agg(F.max(BATCH).alias("_newest"))
-        versions = lookup(rows.unionByName(updates), newest, self.key, nulls_match=self._nulls_match)
-        return versions.where(F.col(BATCH) >= F.coalesce("_newest", BATCH)).select(rows.columns)
+        replaced = updates.where(self._replacing).groupBy(self.key).agg(F.max(BATCH).alias("_replaced_in"))
+        versions = lookup(rows.unionByName(updates), measured(replaced), self.key, nulls_match=True)
+        return versions.where(F.col(BATCH) >= F.coalesce("_replaced_in", BATCH)).select(self._updates.schema.names)
 
     def rows_for(self, changes: DataFrame, *, before: int) -> DataFrame:
         """What the table held before the given batch for the keys that occur in ``changes``."""
-        held = self.read(before=before).drop(BATCH)
-        keys = changes.select(self.key).distinct()
-        return lookup(held, keys, self.key, "left_semi", nulls_match=self._nulls_match)
+        held = self.read(before=before)
+        if all(batch >= before for batch in self.batches()):
+            return held
+        return lookup(held, measured(changes.select(self.key).distinct()), self.key, "left_semi", nulls_match=True)

@@ -14,6 +14,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(resolved)
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
-    file_system, resolved = hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(resolved) or ()]
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = hadoop_path(spark, path)
+    return file_system.isFile(resolved)
+
+
+def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
+    file_system, resolved = hadoop_path(spark, f"{folder}/{pattern}")
+    statuses = file_system.globStatus(resolved) or ()
+    return [statuses[index].getPath().toString() for index in range(len(statuses))]

@@ -31,8 +31,12 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    """Make a new, empty folder inside the shared one. It is removed when the application ends."""
+    folder = f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
+    file_system, path = hadoop_path(spark, folder)
+    file_system.mkdirs(path)
+    file_system.deleteOnExit(path)
+    return folder
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -42,15 +46,13 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into a Parquet table that is removed when the application ends.
+    """Compute ``rows`` once into a Parquet table.
 
     Unlike a checkpoint, the table can be read column by column, and its true size is known to later joins.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
-    rows.write.parquet(folder)
-    file_system, path = hadoop_path(spark, folder)
-    file_system.deleteOnExit(path)
+    rows.write.mode("append").parquet(folder)
     if (written := _written_in_scope.get()) is not None:
         written.append(folder)
     return spark.read.schema(rows.schema).parquet(folder)

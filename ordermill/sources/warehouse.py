@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ordermill.sources import filesystem
@@ -14,18 +14,19 @@ from ordermill.sources.scratch import new_folder
 class Warehouse:
     """The tables under ``root``, optionally on top of those in a folder ``base`` that is never written to.
 
-    A table replaced in ``root`` hides the one in ``base``, and batches appended in ``root`` continue it. That
-    adopts an existing order history, or tries a job on production data, without copying anything.
+    A table replaced in ``root`` hides the one in ``base``, and orders or ledger entries appended in ``root``
+    continue those in ``base``. That adopts an existing order history, or tries a job on production data, without
+    copying anything.
     """
 
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.base = None if base is None else Warehouse(spark, base)
+        self.base = Warehouse(spark, base) if base and str(base).rstrip("/") != self.root else None
 
     @classmethod
     def on_top_of(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Warehouse":
-        """A warehouse that starts with the tables of ``data_dir``; by default in a new shared folder."""
+        """A warehouse that starts with the tables of ``data_dir``. Without ``root`` it ends with the application."""
         return cls(spark, root or new_folder(spark, "warehouse"), base=data_dir)
 
     def path(self, name: str) -> str:
@@ -34,18 +35,24 @@ class Warehouse:
         return f"{self.root}/{name}.parquet"
 
     def exists(self, name: str) -> bool:
-        return self._holds(name) or (self.base is not None and self.base.exists(name))
+        return self._holder(name)._holds(name)
 
     def read(self, name: str) -> DataFrame:
         """The table's rows. Source tables are read with their declared schema."""
-        if self.base is not None and not self._holds(name):
-            return self.base.read(name)
-        schema = SOURCE_TABLES.get(name)
+        holder, schema = self._holder(name), SOURCE_TABLES.get(name)
         if schema is None:
-            return self.spark.read.parquet(self.path(name))
-        if filesystem.glob(self.spark, f"{self.path(name)}/{BATCH}=*"):
-            return self.batch_table(name, schema).read().drop(BATCH)
-        return self.spark.read.schema(schema).parquet(self.path(name))
+            return self.spark.read.parquet(holder.path(name))
+        if filesystem.glob(self.spark, holder.path(name), f"{BATCH}=*"):
+            return holder.batch_table(name, schema).read().drop(BATCH)
+        return self.spark.read.schema(schema).parquet(holder.path(name))
+
+    def watch(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """A source table's rows as a stream, in which every Parquet file of the table arrives once."""
+        reader = self.spark.readStream.schema(SOURCE_TABLES[name]).options(
+            recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
+        )
+        # A stream insists on a folder unless its path is a pattern. The pattern also matches a single file.
+        return reader.parquet(f"{self._holder(name).root}/{{{name}.parquet}}")
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
@@ -56,20 +63,26 @@ class Warehouse:
         return self._write(name, rows, "append")
 
     def batch_table(self, name: str, schema: StructType) -> BatchTable:
-        if filesystem.glob(self.spark, f"{self.path(name)}/*.parquet") or self._is_single_file(name):
-            raise ValueError(f"{self.path(name)} is a plain table; to continue it, use its folder as the base")
-        inherited = self.base is not None and self.base.exists(name)
-        return BatchTable(self.spark, self.path(name), schema, self.base.read(name) if inherited else None)
+        path = self.path(name)
+        if filesystem.is_file(self.spark, path) or filesystem.glob(self.spark, path, "*.parquet"):
+            raise ValueError(f"{path} is a plain table; to continue it, use its folder as the base")
+        continues = name in SOURCE_TABLES and self.base is not None and self.base.exists(name)
+        return BatchTable(self.spark, path, schema, self.base.read(name) if continues else None)
 
-    def upsert_table(self, name: str, schema: StructType, key: Sequence[str], nulls_match: bool = True) -> UpsertTable:
-        return UpsertTable(self.spark, self.path(name), schema, key, nulls_match=nulls_match)
+    def upsert_table(
+        self, name: str, schema: StructType, key: Sequence[str], replacing: Column | None = None
+    ) -> UpsertTable:
+        return UpsertTable(self.spark, self.path(name), schema, key, replacing=replacing)
+
+    def progress_folder(self, stream: str) -> str:
+        """Where a stream that writes to this warehouse keeps its checkpoint."""
+        return f"{self.root}/_streams/{stream}"
 
     def _holds(self, name: str) -> bool:
         return filesystem.exists(self.spark, self.path(name))
 
-    def _is_single_file(self, name: str) -> bool:
-        file_system, path = filesystem.hadoop_path(self.spark, self.path(name))
-        return file_system.isFile(path)
+    def _holder(self, name: str) -> "Warehouse":
+        return self if self.base is None or self._holds(name) else self.base
 
     def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
         rows.write.mode(mode).parquet(self.path(name))
