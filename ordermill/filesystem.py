@@ -19,6 +19,11 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    file_system, resolved = hadoop_path(spark, path)
+    file_system.createNewFile(resolved)
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     file_system, resolved = hadoop_path(spark, f"{folder}/{pattern}")
     statuses = file_system.globStatus(resolved) or ()

@@ -32,3 +32,8 @@ def hour_start(timestamp: str) -> Column:
 
 def whole_seconds_from(earlier: Column, later: Column) -> Column:
     return (later - earlier).cast("bigint")
+
+
+def utc_now() -> Column:
+    """The time at which the query starts, as a UTC timestamp without zone."""
+    return F.timestamp_add("microsecond", F.unix_micros(F.now()), F.lit("1970-01-01").cast("timestamp_ntz"))

@@ -6,19 +6,20 @@ from pyspark.sql import functions as F
 from ordermill.functions import money
 from ordermill.functions.dates import month_text, months_from
 from ordermill.operators.ordering import sum_before, with_running
-from ordermill.operators.sales import roll_up, roll_up_by_month
-from ordermill.sources.scratch import checkpoint, materialize
+from ordermill.operators.sales import Star, roll_up, roll_up_by_month
+from ordermill.scratch import checkpoint, materialize
 
 TOP_SCORE = 5
 
 
-def best_of_each_segment(sales: DataFrame, top: int) -> DataFrame:
+def best_of_each_segment(star: Star, top: int) -> DataFrame:
     """The customers ranked ``top`` or better in their segment, with their share of it.
 
     Spark applies the limit on the rank in every task before the shuffle, so a large segment isn't brought together.
     """
+    sales = star.with_orders(star.orders.dropna(subset=["customer_id", "amount"])).sales("segment", "customer_id")
     values = materialize(
-        roll_up(sales.dropna(subset=["customer_id", "amount"]), "segment", "customer_id").select(
+        roll_up(sales, "segment", "customer_id").select(
             "segment", "customer_id", F.col("amount").alias("lifetime_value"), F.col("fact_rows").alias("total_orders")
         )
     )

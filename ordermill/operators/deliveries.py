@@ -4,12 +4,15 @@ Files apply in name order. The outcome of loading them one after another is work
 from an aggregate per order id, so that an id repeated millions of times costs no more than any other.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.money import unit_price
 from ordermill.operators.joins import lookup, narrow_to
 from ordermill.operators.ordering import sum_before, with_running
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
 
 ORDER_VALUES = ("customer_id", "product_id", "quantity", "amount", "order_date")
 NOTHING_INSERTED = "already_loaded_or_duplicate_data"
@@ -44,9 +47,29 @@ def contested_ids(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def with_outcome(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add ``is_new`` for the rows to append: the first file with an id wins, repeats in it and null ids all stay."""
+    return _judged(deliveries, contested_ids(deliveries, stored)).drop("kept_file")
+
+
 def new_orders(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """The delivered rows to append: the first file with an id wins, repeats within it and null ids all stay."""
-    return _with_outcome(deliveries, contested_ids(deliveries, stored)).where("is_new").select(deliveries.columns)
+    return with_outcome(deliveries, stored).where("is_new").select(deliveries.columns)
+
+
+def with_paid_unit_price(deliveries: DataFrame) -> DataFrame:
+    """Replace the file's own ``unit_price``, which is before discounts, by what was paid per unit."""
+    return deliveries.withColumn("unit_price", unit_price("amount", "quantity"))
+
+
+def first_versions(deliveries: DataFrame) -> DataFrame:
+    """The first delivered row of every non-null order id, with the number of its ``deliveries``."""
+    first = F.min_by(F.struct("file_name", "line_no", *ORDER_VALUES), delivery_position())
+    return (
+        deliveries.where(F.col("order_id").isNotNull())
+        .groupBy("order_id")
+        .agg(first.alias("first"), F.count("*").alias("deliveries"))
+        .select("order_id", "first.*", "deliveries")
+    )
 
 
 def last_versions(deliveries: DataFrame) -> DataFrame:
@@ -60,19 +83,33 @@ def last_versions(deliveries: DataFrame) -> DataFrame:
     )
 
 
-def load_summary(files: DataFrame, inserted: DataFrame, stored: DataFrame) -> DataFrame:
-    """Per file, the rows read and inserted, and the size of the order table just before and after it.
+def superseding(deliveries: DataFrame, counted: DataFrame) -> DataFrame:
+    """The ids for which a delivery is later than the ``counted`` version: its row, ``current``, and the ``withdrawn``."""
+    version, was_counted = F.struct(*counted.columns), F.col("_counted")
+    return (
+        counted.withColumn("_counted", F.lit(True))
+        .unionByName(deliveries.withColumn("_counted", F.lit(False)))
+        .groupBy("order_id")
+        .agg(F.max_by(version, delivery_position()).alias("current"), F.max(F.when(was_counted, version)).alias("withdrawn"))
+        .where(~F.col("current").eqNullSafe(F.col("withdrawn")))
+        .drop("order_id")
+    )
 
-    ``files`` has the ``rows_read`` of each file, and ``stored`` is what the table held before the first.
-    """
-    counts = (
-        files.select("file_name", "rows_read", F.lit(0).alias("rows_inserted"))
-        .union(inserted.select("file_name", F.lit(0), F.lit(1)))
+
+def file_counts(judged: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """``rows_read`` and ``rows_inserted`` per file of ``with_outcome``. The ``files`` are listed even without rows."""
+    rows = judged.select("file_name", "is_new")
+    return (
+        (rows if files is None else rows.unionByName(files, allowMissingColumns=True))
         .groupBy("file_name")
-        .agg(F.sum("rows_read").alias("rows_read"), F.sum("rows_inserted").alias("rows_inserted"))
+        .agg(F.count("is_new").alias("rows_read"), F.count_if("is_new").alias("rows_inserted"))
     )
-    running = with_running(counts, ["file_name"], inserted_before=sum_before(F.col("rows_inserted")))
-    return running.withColumn("rows_before", F.col("inserted_before") + stored.count()).select(
+
+
+def load_summary(counts: DataFrame, load_order: Sequence[str], rows_at_start: int) -> DataFrame:
+    """The ``file_counts`` with the size of the order table just before and after each file."""
+    running = with_running(counts, load_order, inserted_before=sum_before(F.col("rows_inserted")))
+    return running.withColumn("rows_before", F.col("inserted_before") + rows_at_start).select(
         "file_name",
         "rows_read",
         "rows_inserted",
@@ -85,7 +122,7 @@ def load_summary(files: DataFrame, inserted: DataFrame, stored: DataFrame) -> Da
 def dropped_corrections(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that a load would drop although they differ from every row it keeps for their order id."""
     contested = contested_ids(deliveries, stored)
-    outcome = _with_outcome(deliveries, contested)
+    outcome = _judged(deliveries, contested)
     version = ["order_id", *ORDER_VALUES]
     kept_from_files = outcome.where(F.col("kept_file") == F.col("file_name")).select(version)
     kept_in_table = lookup(stored.select(version), contested, "order_id", "left_semi")
@@ -101,7 +138,7 @@ def _stored_ids(stored: DataFrame, wanted: DataFrame) -> DataFrame:
     return narrow_to(stored.select("order_id"), wanted, "order_id").distinct()
 
 
-def _with_outcome(deliveries: DataFrame, contested: DataFrame) -> DataFrame:
+def _judged(deliveries: DataFrame, contested: DataFrame) -> DataFrame:
     """Add ``kept_file`` and ``is_new``, which is false where the order id was stored before the row's file."""
     marked = lookup(deliveries, contested.withColumn("_contested", F.lit(True)), "order_id")
     is_new = F.isnull("_contested") | F.col("kept_file").eqNullSafe(F.col("file_name"))

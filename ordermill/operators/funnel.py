@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import day_of
 from ordermill.functions.money import percent_of
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
 
 _VISITOR = ["day", "user_id"]
 

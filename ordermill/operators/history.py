@@ -10,7 +10,7 @@ from ordermill.functions.dates import day_of
 from ordermill.functions.money import total
 from ordermill.functions.text import nulls_last
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
 
 CUSTOMER_ATTRIBUTES = ("name", "segment", "country")
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.sources.scratch import materialize
+from ordermill.scratch import materialize
 
 HOT_KEY_SAMPLE = 0.01
 

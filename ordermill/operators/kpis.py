@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import money
 from ordermill.functions.text import nulls_last
+from ordermill.operators.marts import Headlines
 
 LOW_MONTH_REASON = "Below expected range"
 
@@ -58,17 +59,17 @@ def low_months(monthly_revenue: DataFrame) -> DataFrame:
     )
 
 
-def headline_figures(monthly_revenue: DataFrame, revenue_by_segment: DataFrame, top_products: DataFrame) -> DataFrame:
+def headline_figures(marts: Headlines) -> DataFrame:
     """Exactly one row with the figures that answers quote. Groups without revenue play no part.
 
     A figure that doesn't exist, such as the change when there is only one month, is null.
     """
-    months = monthly_revenue.where(F.col("revenue").isNotNull())
+    months = marts.monthly_revenue.where(F.col("revenue").isNotNull())
     change = latest_change(months).select(F.struct("previous_revenue", "current_revenue", "percent_change"))
     parts = {
         "change": change.scalar(),
-        "product": _leader(top_products, "product_name"),
-        "segment": _leader(revenue_by_segment, "segment"),
+        "product": _leader(marts.top_products, "product_name"),
+        "segment": _leader(marts.revenue_by_segment, "segment"),
     }
     return (
         low_months(months)

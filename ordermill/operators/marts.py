@@ -1,16 +1,17 @@
 """The marts: the sales summed at the grains that people ask about."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_text
 from ordermill.functions.money import round_to_cents
-from ordermill.functions.text import nulls_last
 from ordermill.operators.ordering import with_rank
-from ordermill.operators.sales import roll_up, roll_up_by_month
+from ordermill.operators.sales import Star, roll_up, roll_up_by_month, shared_roll_ups
 
 
 def month() -> Column:
@@ -64,20 +65,17 @@ def customer_value(sales: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Mart:
-    """A mart's table name, how it is built from sales, the fact columns it groups by and its money column."""
+    """A mart's table name, how it is built from sales, and the fact columns that it groups by."""
 
     name: str
     build: Callable[[DataFrame], DataFrame]
     grain: tuple[str, ...]
-    money: str = "revenue"
 
 
 MONTHLY_REVENUE = Mart("monthly_revenue", monthly_revenue, ("order_date",))
 REVENUE_BY_SEGMENT = Mart("revenue_by_segment", segment_revenue, ("segment",))
 TOP_PRODUCTS = Mart("top_products", ranked_products, ("product_name",))
-CUSTOMER_LTV = Mart(
-    "mart_customer_ltv", customer_value, ("customer_id", "customer_name", "segment"), money="lifetime_value"
-)
+CUSTOMER_LTV = Mart("mart_customer_ltv", customer_value, ("customer_id", "customer_name", "segment"))
 # Readers know these two tables by names that end in "month", but their grain is the day.
 REVENUE_BY_SEGMENT_DAY = Mart("revenue_by_segment_month", daily_segment_revenue, ("order_date", "segment"))
 TOP_PRODUCTS_DAY = Mart("top_products_month", ranked_product_days, ("order_date", "product_name"))
@@ -87,18 +85,44 @@ SERVED_MARTS = (*HEADLINE_MARTS, REVENUE_BY_SEGMENT_DAY, TOP_PRODUCTS_DAY)
 ALL_MARTS = (*SERVED_MARTS, CUSTOMER_LTV)
 
 
-def as_mart_rows(name: str, mart: DataFrame) -> DataFrame:
-    """A headline mart in the common shape ``mart``, ``group_key``, ``units_sold``, ``revenue``."""
-    units = F.col("units_sold") if "units_sold" in mart.columns else F.lit(None).cast("bigint")
-    key = F.col(mart.columns[0])
-    return mart.select(F.lit(name).alias("mart"), key.alias("group_key"), units.alias("units_sold"), "revenue")
+class Headlines(NamedTuple):
+    """The rows of the three marts from which every key figure and every answer is derived."""
+
+    monthly_revenue: DataFrame
+    revenue_by_segment: DataFrame
+    top_products: DataFrame
+
+    @classmethod
+    def of(cls, star: Star) -> "Headlines":
+        """The three marts computed in one pass over the orders, without being stored or ranked."""
+        months, segments, products = inputs_for(sales_for(star, HEADLINE_MARTS), HEADLINE_MARTS).values()
+        return cls(monthly_revenue(months), segment_revenue(segments), product_revenue(products))
+
+
+def sales_for(star: Star, marts: Sequence[Mart]) -> DataFrame:
+    """As much of the fact as the marts need between them."""
+    return star.sales(*{key for mart in marts for key in mart.grain})
+
+
+def inputs_for(sales: DataFrame, marts: Sequence[Mart]) -> dict[Mart, DataFrame]:
+    """What to build each mart from, so that together they read ``sales`` only once."""
+    return dict(zip(marts, shared_roll_ups(sales, [mart.grain for mart in marts]), strict=True))
+
+
+def as_mart_rows(headline_marts: Mapping[str, DataFrame]) -> DataFrame:
+    """The headline marts stacked in the common shape ``mart``, ``group_key``, ``units_sold``, ``revenue``."""
+
+    def reshaped(name: str, mart: DataFrame) -> DataFrame:
+        units = F.col("units_sold") if "units_sold" in mart.columns else F.lit(None).cast("bigint")
+        key = F.col(mart.columns[0])
+        return mart.select(F.lit(name).alias("mart"), key.alias("group_key"), units.alias("units_sold"), "revenue")
+
+    return reduce(DataFrame.union, [reshaped(name, mart) for name, mart in headline_marts.items()])
 
 
 def preview(mart_rows: DataFrame, size: int) -> DataFrame:
-    """The first rows of one mart by revenue, numbered by ``position``."""
-    order = F.struct(F.isnull("revenue"), -round_to_cents("revenue"), *nulls_last("group_key"))
-    first = mart_rows.select(F.struct(order.alias("order"), "*").alias("row")).orderBy("row").limit(size)
-    numbered = first.agg(F.sort_array(F.collect_list("row")).alias("rows")).select(F.posexplode("rows"))
-    return numbered.select(
-        "col.mart", (F.col("pos") + 1).alias("position"), "col.group_key", "col.units_sold", "col.revenue"
-    )
+    """The first rows of each mart by revenue. Spark applies the limit in every task before the shuffle."""
+    order = [round_to_cents("revenue").desc_nulls_last(), F.asc_nulls_last("group_key")]
+    position = F.row_number().over(Window.partitionBy("mart").orderBy(*order))
+    numbered = mart_rows.select("mart", position.alias("position"), "group_key", "units_sold", "revenue")
+    return numbered.where(F.col("position") <= size)

@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import csv_fields
 from ordermill.functions.money import unit_price
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, measured
 from ordermill.operators.ordering import rows_before, with_running
-from ordermill.sources import schemas
-from ordermill.sources.landing import ORDER_FILE_SUFFIX
-from ordermill.sources.scratch import materialize
+from ordermill import schemas
+from ordermill.scratch import materialize
 
+ORDER_FILE_SUFFIX = ".csv"
 NUMBER_COLUMNS = ("customer_id", "product_id", "quantity", "amount")
 NEEDED_COLUMNS = ("order_id", *NUMBER_COLUMNS, "order_date")
 
@@ -45,10 +45,16 @@ class ParsedFiles:
             )
         )
 
-    def records(self, without: DataFrame) -> DataFrame:
-        """The typed records of all files but those whose ``file_name`` is in ``without``."""
-        records = self._parsed.where("is_record").select("file_name", "line_no", *schemas.ORDER.names)
-        return lookup(records, without.select("file_name"), "file_name", "left_anti")
+    def well_formed_records(self) -> DataFrame:
+        """The typed records of all files that aren't malformed."""
+        return lookup(self._records(), measured(self.malformed_files().select("file_name")), "file_name", "left_anti")
+
+    def records_of(self, files: DataFrame) -> DataFrame:
+        """The typed records of the given well-formed files."""
+        return lookup(self._records(), files, "file_name", "left_semi")
+
+    def _records(self) -> DataFrame:
+        return self._parsed.where("is_record").select("file_name", "line_no", *schemas.ORDER.names)
 
 
 def file_statuses(lines: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.sources.scratch import checkpoint
+from ordermill.scratch import checkpoint
 
 _SLICE = "_slice"
 _GROUP = "_group"

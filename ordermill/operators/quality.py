@@ -2,15 +2,19 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from itertools import groupby
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import times, total
 from ordermill.operators.deliveries import ORDER_VALUES
 from ordermill.operators.joins import lookup
+from ordermill.operators.sales import Star
+
+FILE_FAULTS = ("null_order_ids", "incomplete_rows", "duplicate_ids", "unknown_customers", "unknown_products")
 
 
 @dataclass(frozen=True, order=True)
@@ -23,35 +27,79 @@ class DataTest:
     parent: str | None = None
 
 
+@dataclass(frozen=True)
+class OrderFindings:
+    """The state of an order table. ``suspect_rows`` are those whose id is null or repeated."""
+
+    total_rows: int
+    null_order_ids: int
+    duplicate_ids: int
+    suspect_rows: int
+    latest_order_date: date | None
+    most_repeated: list[tuple[str | None, int]]
+
+
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     """The values that occur in more than one row, null included, with their ``row_count``."""
     return rows.groupBy(column).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
-def order_checks(orders: DataFrame) -> DataFrame:
-    """One row of figures on the order table, from a single pass over it."""
+def inspect_orders(orders: DataFrame, examples: int) -> OrderFindings:
+    """The figures on all orders and the ``examples`` most repeated ids, from a single pass."""
+    figures, repeated = Observation(), F.col("rows") > 1
     ids = orders.groupBy("order_id").agg(F.count("*").alias("rows"), F.max("order_date").alias("latest"))
-    return ids.agg(
+    observed = ids.observe(
+        figures,
         _sum_of_rows(F.lit(True)).alias("total_rows"),
         _sum_of_rows(F.isnull("order_id")).alias("null_order_ids"),
-        F.count_if(F.col("rows") > 1).alias("duplicate_ids"),
+        F.count_if(repeated).alias("duplicate_ids"),
+        _sum_of_rows(F.isnull("order_id") | repeated).alias("suspect_rows"),
         F.max("latest").alias("latest_order_date"),
-        _sum_of_rows(F.isnull("order_id") | (F.col("rows") > 1)).alias("suspect_rows"),
     )
+    worst = observed.where(repeated).orderBy(F.desc("rows"), "order_id").take(examples)
+    return OrderFindings(**figures.get, most_repeated=[(row.order_id, row.rows) for row in worst])
 
 
-def with_unknown_ids(orders: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``unknown_customer`` and ``unknown_product``. A null id isn't unknown, and no row is multiplied."""
+def with_unknown_ids(star: Star) -> DataFrame:
+    """The orders with ``unknown_customer`` and ``unknown_product``. A null id isn't unknown; no row is multiplied."""
+    orders = star.orders
     for dimension, key, flag in (
-        (customers, "customer_id", "unknown_customer"),
-        (products, "product_id", "unknown_product"),
+        (star.customers, "customer_id", "unknown_customer"),
+        (star.products, "product_id", "unknown_product"),
     ):
         known = dimension.select(key).distinct().withColumn("_known", F.lit(True))
         orders = lookup(orders, known, key).withColumn(flag, F.isnotnull(key) & F.isnull("_known")).drop("_known")
     return orders
 
 
-def run_data_tests(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def with_row_faults(star: Star) -> DataFrame:
+    """``with_unknown_ids``, and whether an order is ``incomplete``."""
+    lacks = [F.isnull(name) for name in ("customer_id", "product_id", "quantity", "amount")]
+    return with_unknown_ids(star).withColumn("incomplete", F.greatest(*lacks))
+
+
+def file_findings(checked: DataFrame, *earliest: str) -> DataFrame:
+    """Per file of ``with_row_faults``, the counts of its faults, and the smallest value of the ``earliest`` columns."""
+    flags = {"incomplete_rows": "incomplete", "unknown_customers": "unknown_customer", "unknown_products": "unknown_product"}
+    minima = [F.min(name).alias(name) for name in earliest]
+    ids = checked.groupBy("file_name", "order_id").agg(
+        F.count("*").alias("rows"),
+        F.max("order_date").alias("latest"),
+        *[F.count_if(flag).alias(name) for name, flag in flags.items()],
+        *minima,
+    )
+    files = ids.groupBy("file_name").agg(
+        F.sum("rows").alias("total_rows"),
+        _sum_of_rows(F.isnull("order_id")).alias("null_order_ids"),
+        F.count_if(F.isnotnull("order_id") & (F.col("rows") > 1)).alias("duplicate_ids"),
+        F.max("latest").alias("latest_order_date"),
+        *[F.sum(name).alias(name) for name in flags],
+        *minima,
+    )
+    return files.withColumn("passed", F.greatest(*FILE_FAULTS) == 0)
+
+
+def count_failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
     """One row per test with its number of ``failures``. A model's not-null tests share one pass over it."""
     results = []
     for name, group in groupby(sorted(tests), key=lambda test: test.model):

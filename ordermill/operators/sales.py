@@ -15,8 +15,8 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import month_start
 from ordermill.functions.money import times, total, unit_price
 from ordermill.operators.joins import fits_broadcast, lookup, measured
-from ordermill.sources import schemas
-from ordermill.sources.scratch import materialize
+from ordermill import schemas
+from ordermill.scratch import materialize
 
 _COPIES = "_copies"
 
@@ -29,8 +29,8 @@ def stage_products(products: DataFrame) -> DataFrame:
     return products.select("product_id", "product_name", "category")
 
 
-def stage_orders(orders: DataFrame) -> DataFrame:
-    return orders.select(schemas.ORDER.names)
+def stage_orders(orders: DataFrame, *carried: str) -> DataFrame:
+    return orders.select(*schemas.ORDER.names, *carried)
 
 
 @dataclass(frozen=True)

@@ -10,7 +10,7 @@ from ordermill.functions import money
 from ordermill.functions.dates import day_of, month_start, month_text, months_from
 from ordermill.operators.marts import month, revenue, units_sold
 from ordermill.operators.sales import Star, measures, roll_up, roll_up_by_month
-from ordermill.sources.scratch import checkpoint
+from ordermill.scratch import checkpoint
 
 WEEKS_COMPARED = 4
 

@@ -11,7 +11,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ordermill.sources.filesystem import hadoop_path
+from ordermill.filesystem import hadoop_path
 
 _written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
 

@@ -1,10 +1,11 @@
-"""Starting Spark, and running independent Spark actions side by side."""
+"""Starting Spark, running independent actions side by side, and getting Python code to the executors."""
 
+import sys
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 Item = TypeVar("Item")
@@ -34,3 +35,8 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
         return [job.result() for job in running]
+
+
+def ship_with_tasks(module_name: str) -> None:
+    """Send the module's functions along with the tasks that call them, so executors needn't have the library."""
+    cloudpickle.register_pickle_by_value(sys.modules[module_name])

@@ -1,23 +1,26 @@
 """Parquet tables that grow one numbered batch at a time.
 
-Batch ``n`` lives in the partition folder ``batch=n`` and counts once Spark has left its success marker there. So a
-batch is seen completely or not at all, and writing it again after a crash replaces it instead of doubling it.
+Batch ``n`` lives in the partition folder ``batch=n`` and counts once a success marker lies there. So a batch is seen
+completely or not at all, and writing it again after a crash replaces it instead of doubling it.
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ordermill import filesystem, schemas
 from ordermill.operators.joins import lookup, measured
-from ordermill.sources import filesystem, schemas
+from ordermill.scratch import materialize
 from ordermill.sources.literals import literal_rows
 
 BATCH = "batch"
 SNAPSHOT_EVERY = 30
 
+_MARKER = "_SUCCESS"
+
 
 class BatchTable:
     """An append-only table. ``history`` holds rows that it starts with but that are kept elsewhere, as batch 0."""
@@ -30,8 +33,8 @@ class BatchTable:
 
     def batches(self) -> list[int]:
         """The numbers of the finished batches, in order."""
-        markers = filesystem.glob(self.spark, self.path, f"{BATCH}=*/_SUCCESS")
-        return sorted(int(re.search(r"=(\d+)/_SUCCESS$", marker)[1]) for marker in markers)
+        markers = filesystem.glob(self.spark, self.path, f"{BATCH}=*/{_MARKER}")
+        return sorted(int(re.search(rf"=(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
 
     def last_batch(self) -> int:
         return max(self.batches(), default=0)
@@ -40,18 +43,20 @@ class BatchTable:
         if self._history is None and not self.batches():
             self.write(0, literal_rows(self.spark, self.schema))
 
-    def truncate(self) -> None:
-        if self.batches():
-            self._read_batches([]).write.mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-                self.path, partitionBy=BATCH
-            )
-
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the given batch and return them as stored."""
-        folder = f"{self.path}/{BATCH}={batch}"
-        typed = rows.select([F.col(field.name).cast(field.dataType) for field in self.schema])
-        typed.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(folder)
-        return self.spark.read.schema(self.schema).parquet(folder)
+        self._typed(rows).write.mode("overwrite").parquet(self._folder(batch))
+        return self._finish(batch)
+
+    def append(self, rows: DataFrame) -> DataFrame:
+        """Store ``rows`` as the next batch and return them as stored."""
+        return self.write(self.last_batch() + 1, rows)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Start the table again with ``rows`` as batch 1 and return them as stored."""
+        writer = self._typed(rows).withColumn(BATCH, F.lit(1)).write.partitionBy(BATCH)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        return self._finish(1)
 
     def read(self, *, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the batches from ``since`` up to but not including ``before``, with their batch number."""
@@ -61,12 +66,21 @@ class BatchTable:
         history = self._history.withColumn(BATCH, F.lit(0))
         return history.unionByName(self._read_batches(wanted)) if wanted else history
 
+    def _folder(self, batch: int) -> str:
+        return f"{self.path}/{BATCH}={batch}"
+
+    def _typed(self, rows: DataFrame) -> DataFrame:
+        return rows.select(self.schema.names).to(self.schema)
+
+    def _finish(self, batch: int) -> DataFrame:
+        filesystem.touch(self.spark, f"{self._folder(batch)}/{_MARKER}")
+        return self.spark.read.schema(self.schema).parquet(self._folder(batch))
+
     def _read_batches(self, batches: Sequence[int]) -> DataFrame:
         schema = schemas.table(self.schema, **{BATCH: schemas.INT})
         if not batches:
             return literal_rows(self.spark, schema)
-        folders = [f"{self.path}/{BATCH}={batch}" for batch in batches]
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batches))
 
 
 class UpsertTable:
@@ -93,18 +107,26 @@ class UpsertTable:
         self._updates = BatchTable(spark, f"{path}/updates", schema)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
 
-    def batches(self) -> list[int]:
-        return self._updates.batches()
+    def batches(self, *, before: int | None = None) -> list[int]:
+        return [batch for batch in self._updates.batches() if before is None or batch < before]
+
+    def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Write the given batch and return it as stored. It may be written again, so no snapshot includes it yet."""
+        earlier, last_snapshot = self.batches(before=batch), self._snapshots.last_batch()
+        if sum(number > last_snapshot for number in earlier) >= self._snapshot_every:
+            self._snapshots.write(earlier[-1], self.read(before=batch))
+        return self._updates.write(batch, rows)
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        self._updates.write(batch, rows)
-        last_snapshot = self._snapshots.last_batch()
-        if sum(number > last_snapshot for number in self.batches()) >= self._snapshot_every:
-            self._snapshots.write(batch, self.read())
+    def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+        """Upsert ``rows``, combined with what the table holds for their keys, if it holds anything."""
+        if self.batches(before=batch):
+            rows = materialize(rows)
+            rows = combine(rows.unionByName(self.rows_for(rows, before=batch)))
+        self.upsert(batch, rows)
 
     def read(self, *, before: int | None = None) -> DataFrame:
         """The rows that are current, or that were before the given batch."""
-        batches = [batch for batch in self.batches() if before is None or batch < before]
+        batches = self.batches(before=before)
         snapshots = [batch for batch in self._snapshots.batches() if batch in batches]
         start = max(snapshots, default=min(batches, default=-1))
         rows = (self._snapshots if snapshots else self._updates).read(since=start, before=start + 1)
@@ -118,6 +140,6 @@ class UpsertTable:
     def rows_for(self, changes: DataFrame, *, before: int) -> DataFrame:
         """What the table held before the given batch for the keys that occur in ``changes``."""
         held = self.read(before=before)
-        if all(batch >= before for batch in self.batches()):
+        if not self.batches(before=before):
             return held
         return lookup(held, measured(changes.select(self.key).distinct()), self.key, "left_semi", nulls_match=True)

@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup
-from ordermill.sources.scratch import materialize
-
-ORDER_FILE_SUFFIX = ".csv"
+from ordermill.operators.order_files import ORDER_FILE_SUFFIX
+from ordermill.scratch import materialize
 
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{ORDER_FILE_SUFFIX}"}
 
@@ -30,7 +29,9 @@ def read_order_files(spark: SparkSession, folder: str, names: Sequence[str] | No
 
 def watch_order_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
     """The lines of new order files as a stream. Pass each batch to ``number_lines``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS, maxFilesPerTrigger=max_files_per_batch)
+    reader = spark.readStream.options(**_TEXT_OPTIONS)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     return _located(reader.text(folder))
 
 

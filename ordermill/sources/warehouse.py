@@ -5,10 +5,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from ordermill.sources import filesystem
+from ordermill import filesystem
+from ordermill.operators.sales import Star
+from ordermill.schemas import SOURCE_TABLES
+from ordermill.scratch import new_folder
 from ordermill.sources.batches import BATCH, BatchTable, UpsertTable
-from ordermill.sources.schemas import SOURCE_TABLES
-from ordermill.sources.scratch import new_folder
 
 
 class Warehouse:
@@ -46,21 +47,14 @@ class Warehouse:
             return holder.batch_table(name, schema).read().drop(BATCH)
         return self.spark.read.schema(schema).parquet(holder.path(name))
 
-    def watch(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-        """A source table's rows as a stream, in which every Parquet file of the table arrives once."""
-        reader = self.spark.readStream.schema(SOURCE_TABLES[name]).options(
-            recursiveFileLookup=True, maxFilesPerTrigger=max_files_per_batch
-        )
-        # A stream insists on a folder unless its path is a pattern. The pattern also matches a single file.
-        return reader.parquet(f"{self._holder(name).root}/{{{name}.parquet}}")
+    def star(self) -> Star:
+        """The stored orders and the two dimensions, through their staging models."""
+        return Star.staged(self.read("incremental_orders"), self.read("customers"), self.read("products"))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the table's whole content and return them as stored."""
-        return self._write(name, rows, "overwrite")
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add ``rows`` to a table of this folder and return all of it."""
-        return self._write(name, rows, "append")
+        rows.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
 
     def batch_table(self, name: str, schema: StructType) -> BatchTable:
         path = self.path(name)
@@ -84,10 +78,23 @@ class Warehouse:
     def _holder(self, name: str) -> "Warehouse":
         return self if self.base is None or self._holds(name) else self.base
 
-    def _write(self, name: str, rows: DataFrame, mode: str) -> DataFrame:
-        rows.write.mode(mode).parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Warehouse(spark, data_dir).read(name)
+
+
+def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "incremental_orders")
+
+
+def read_star(spark: SparkSession, data_dir: str) -> Star:
+    return Warehouse(spark, data_dir).star()
+
+
+def watch_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+    """A source table's rows as a stream, in which every Parquet file of the table arrives once."""
+    reader = spark.readStream.schema(SOURCE_TABLES[name]).option("recursiveFileLookup", True)
+    if max_files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+    # A stream insists on a folder unless its path is a pattern. The pattern also matches a single file.
+    return reader.parquet(f"{Warehouse(spark, data_dir).root}/{{{name}.parquet}}")
