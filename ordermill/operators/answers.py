@@ -1,12 +1,10 @@
 """Answering questions: the data and the figures that each tool contributes, and the answer that a request gets."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.operators import kpis
-from ordermill.operators.marts import Headlines
+from ordermill.operators.marts import MONTHLY_REVENUE, REVENUE_BY_SEGMENT, TOP_PRODUCTS, Mart, only_in
 
 TOOL_FIGURES = {
     "top_products": ("top_product", "top_product_revenue", "top_product_share"),
@@ -17,21 +15,23 @@ TOOL_FIGURES = {
 FAILURE_NOTICE = "The answer could not be written."
 
 
-def tool_payloads(marts: Headlines) -> DataFrame:
+def tool_payloads(mart_rows: DataFrame) -> DataFrame:
     """Per ``tool``, its rows as one JSON array. Its length follows the catalogue or the calendar, not the orders."""
-    highest_first = F.struct(F.isnull("revenue"), -F.col("revenue"))
-    tools = {
-        "top_products": (marts.top_products.select("product_name", "units_sold", "revenue"), highest_first),
-        "revenue_by_segment": (marts.revenue_by_segment, highest_first),
-        "monthly_revenue": (marts.monthly_revenue, F.col("month")),
-        "anomalies_sales": (kpis.low_months(marts.monthly_revenue), F.col("month")),
+    key, revenue = F.col("group_key"), F.col("revenue")
+    highest_first = F.struct(revenue.isNull(), -revenue)
+    entries = {
+        "top_products": _entries(TOP_PRODUCTS, highest_first, key.alias("product_name"), "units_sold"),
+        "revenue_by_segment": _entries(REVENUE_BY_SEGMENT, highest_first, key.alias("segment")),
+        "monthly_revenue": _entries(MONTHLY_REVENUE, key, key.alias("month")),
+        "anomalies_sales": kpis.low_month_list(key, only_in(MONTHLY_REVENUE, revenue)),
     }
-    return reduce(DataFrame.union, [_payload(tool, rows, order) for tool, (rows, order) in tools.items()])
+    gathered = mart_rows.agg(*[column.alias(tool) for tool, column in entries.items()])
+    return gathered.select(F.inline(F.array(*map(_payload, entries))))
 
 
-def with_figures(planned: DataFrame, marts: Headlines) -> DataFrame:
+def with_figures(planned: DataFrame, mart_rows: DataFrame) -> DataFrame:
     """Add the figures of each request's ``tools``; the others are null. They are computed once for all requests."""
-    figures = kpis.headline_figures(marts)
+    figures = kpis.headline_figures(mart_rows)
     values = figures.first()
     return planned.withColumns(
         {
@@ -49,7 +49,12 @@ def with_answer(requests: DataFrame) -> DataFrame:
     return requests.withColumns({"answer": answer, "error": F.when(status == "error", FAILURE_NOTICE)})
 
 
-def _payload(tool: str, rows: DataFrame, order: Column) -> DataFrame:
-    entries = F.sort_array(F.collect_list(F.struct(order, F.struct(*rows.columns).alias("record"))))
-    payload = F.to_json(entries["record"], {"ignoreNullFields": "false"})
-    return rows.agg(F.lit(tool).alias("tool"), F.count("*").alias("entry_count"), payload.alias("payload"))
+def _entries(mart: Mart, order: Column, *fields: Column | str) -> Column:
+    """The aggregate that lists a mart's rows, as structs of the fields and the revenue."""
+    entry = F.struct(order, F.struct(*fields, "revenue").alias("record"))
+    return F.sort_array(F.collect_list(only_in(mart, entry)))["record"]
+
+
+def _payload(tool: str) -> Column:
+    text = F.to_json(tool, {"ignoreNullFields": "false"})
+    return F.struct(F.lit(tool).alias("tool"), F.size(tool).cast("bigint").alias("entry_count"), text.alias("payload"))

@@ -6,11 +6,11 @@ from an aggregate per order id, so that an id repeated millions of times costs n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import unit_price
-from ordermill.operators.joins import lookup, narrow_to
+from ordermill.operators.joins import lookup, narrow_to, unmatched
 from ordermill.operators.ordering import sum_before, with_running
 from ordermill.scratch import materialize
 
@@ -24,13 +24,13 @@ def delivery_position() -> Column:
 
 def unrecorded(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     """The rows whose ``file_name`` is not in the ledger."""
-    return lookup(rows, ledger.select("file_name").distinct(), "file_name", "left_anti")
+    return unmatched(rows, ledger, "file_name")
 
 
 def known_ids(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ids of ``orders`` that are also in ``stored``."""
-    ids = orders.select("order_id").distinct()
-    return materialize(ids.join(_stored_ids(stored, orders), "order_id", "left_semi"))
+    ids = _beside_stored_ids(orders.select("order_id"), stored).agg(F.count("*").alias("rows"), _stored_rows())
+    return materialize(ids.where(F.col("stored_rows").between(1, F.col("rows") - 1)).select("order_id"))
 
 
 def contested_ids(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
@@ -38,12 +38,12 @@ def contested_ids(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
 
     ``kept_file`` is the first of those files, or null when the stored rows are the ones kept.
     """
-    delivered = deliveries.where(F.col("order_id").isNotNull())
-    files = delivered.groupBy("order_id").agg(F.min("file_name").alias("first"), F.max("file_name").alias("last"))
+    first, last, is_stored = F.col("first"), F.col("last"), F.col("stored_rows") > 0
     return materialize(
-        files.join(_stored_ids(stored, delivered).withColumn("stored", F.lit(True)), "order_id", "left")
-        .where(F.col("stored") | (F.col("first") != F.col("last")))
-        .select("order_id", F.when(F.isnull("stored"), F.col("first")).alias("kept_file"))
+        _beside_stored_ids(deliveries.select("order_id", "file_name"), stored)
+        .agg(F.min("file_name").alias("first"), F.max("file_name").alias("last"), _stored_rows())
+        .where(first.isNotNull() & (is_stored | (first != last)))
+        .select("order_id", F.when(~is_stored, first).alias("kept_file"))
     )
 
 
@@ -134,8 +134,14 @@ def dropped_corrections(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def _stored_ids(stored: DataFrame, wanted: DataFrame) -> DataFrame:
-    return narrow_to(stored.select("order_id"), wanted, "order_id").distinct()
+def _beside_stored_ids(orders: DataFrame, stored: DataFrame) -> GroupedData:
+    """The orders and the stored rows that may share their ids, grouped by id. Repeats never meet as in a join."""
+    held = narrow_to(stored.select("order_id"), orders, "order_id").withColumn("_stored", F.lit(True))
+    return orders.unionByName(held, allowMissingColumns=True).where(F.isnotnull("order_id")).groupBy("order_id")
+
+
+def _stored_rows() -> Column:
+    return F.count("_stored").alias("stored_rows")
 
 
 def _judged(deliveries: DataFrame, contested: DataFrame) -> DataFrame:

@@ -10,7 +10,6 @@ from ordermill.functions.dates import day_of
 from ordermill.functions.money import total
 from ordermill.functions.text import nulls_last
 from ordermill.operators.joins import lookup
-from ordermill.scratch import materialize
 
 CUSTOMER_ATTRIBUTES = ("name", "segment", "country")
 
@@ -30,8 +29,8 @@ def with_export_date(orders: DataFrame, exports: DataFrame) -> DataFrame:
     """
     last_day = F.coalesce(F.date_sub("next_export_date", 1), "export_date")
     days = F.explode(F.sequence("export_date", last_day)).alias("_day")
-    calendar = materialize(export_periods(exports).select(days, "export_date"))
-    day = F.least(day_of("created_at"), calendar.agg(F.max("_day")).scalar())
+    calendar = export_periods(exports).select(days, "export_date")
+    day = F.least(day_of("created_at"), exports.agg(F.max("export_date")).scalar())
     return lookup(orders.withColumn("_day", day), calendar, "_day").drop("_day")
 
 

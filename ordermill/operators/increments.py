@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import day_of
 from ordermill.functions.money import total_or_zero
-from ordermill.operators.deliveries import known_ids
+from ordermill.operators.deliveries import known_ids, last_versions
 from ordermill.operators.joins import lookup, measured
 from ordermill.operators.ordering import max_before, with_running
 
@@ -28,9 +28,10 @@ def above_greatest_id(orders: DataFrame, fact: DataFrame) -> DataFrame:
     return orders.where(F.col("order_id") > fact.agg(F.max("order_id")).scalar())
 
 
-def with_change(orders: DataFrame, fact: DataFrame) -> DataFrame:
-    """Add ``change``: ``updated`` where the fact already holds the order's id, else ``inserted``."""
-    held = known_ids(orders, fact).withColumn("change", F.lit("updated"))
+def merge_batch(delivered: DataFrame, fact: DataFrame) -> DataFrame:
+    """The last version of every delivered id and all rows without one, with their ``change`` to the fact."""
+    orders = last_versions(delivered).unionByName(delivered.where(F.isnull("order_id")))
+    held = known_ids(delivered, fact).withColumn("change", F.lit("updated"))
     return lookup(orders, held, "order_id").fillna("inserted", "change")
 
 

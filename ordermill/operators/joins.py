@@ -1,6 +1,7 @@
-"""Joins that stay balanced when one key holds a large share of the rows."""
+"""Joins that check a table's size before they broadcast it, and stay balanced when one key holds many rows."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,18 +9,21 @@ from pyspark.sql import functions as F
 from ordermill.scratch import materialize
 
 HOT_KEY_SAMPLE = 0.01
+# The Bloom filter has this many 64-bit words at most, enough for some fifty million keys.
+FILTER_WORDS = 2**22
+# It is only built for rows that are this many times larger than the keys.
+FILTER_PAYS_FROM = 20
 
 _KEY = "_key"
 _SALT = "_salt"
 
+Keys = str | Sequence[str]
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether Spark's size estimate for ``table`` is within ``spark.sql.autoBroadcastJoinThreshold``.
 
-    The estimate starts from file sizes and takes no credit for filters or grouping, so it errs on the large side.
-    """
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
     limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= limit
+    return _estimated_bytes(table) <= limit
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -30,9 +34,7 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table)
 
 
-def lookup(
-    rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str = "left", *, nulls_match: bool = False
-) -> DataFrame:
+def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nulls_match: bool = False) -> DataFrame:
     """Join ``rows``, which may be heavily skewed, to a ``table`` with few rows per key.
 
     A small table is broadcast. Otherwise both sides are shuffled, and a key that would overfill a partition, null
@@ -47,13 +49,42 @@ def lookup(
     return _salted_join(rows, table, keys, how)
 
 
+def matched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. Either side may be skewed."""
+    return lookup(rows, _key_set(others, on), on, "left_semi", nulls_match=nulls_match)
+
+
+def unmatched(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
+    """The ``rows`` whose key is null or doesn't occur in ``others``. Either side may be skewed."""
+    return lookup(rows, _key_set(others, on), on, "left_anti")
+
+
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
-    """``rows`` with at least those whose key is in ``wanted``; a cheap cut to make before a shuffle on that key.
+    """``rows`` with at least those whose key is in ``wanted``: a cut to make before a shuffle on that key.
 
-    When the wanted keys are too many to broadcast, the cut would cost a shuffle of its own and isn't made.
+    It lets a day's orders be checked against years of history by scanning the history instead of shuffling it.
+    Few keys are broadcast as they are, many as a Bloom filter of bounded size.
     """
     keys = wanted.select(key)
-    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+    if fits_broadcast(keys):
+        return rows.join(F.broadcast(keys), key, "left_semi")
+    if _estimated_bytes(rows) < _estimated_bytes(keys) * FILTER_PAYS_FROM:
+        return rows
+    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
+    word = F.pmod(hashed, F.lit(FILTER_WORDS))
+    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, F.shiftright(hashed, n)) for n in (40, 48, 56)])
+    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+    return rows.join(words, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+
+
+def _estimated_bytes(table: DataFrame) -> int:
+    """Spark's estimate. It starts from file sizes and takes no credit for filters or grouping."""
+    return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def _key_set(table: DataFrame, on: Keys) -> DataFrame:
+    keys = table.select(on)
+    return keys if fits_broadcast(keys) else materialize(keys.distinct())
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:

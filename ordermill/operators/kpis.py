@@ -1,11 +1,14 @@
-"""Key figures derived from the marts: change, shares, low months and the management summary."""
+"""Key figures derived from the marts: change, shares, low months and the management summary.
+
+The months are gathered into one list, which is as long as the calendar however many orders there are.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
 from ordermill.functions.text import nulls_last
-from ordermill.operators.marts import Headlines
+from ordermill.operators.marts import MONTHLY_REVENUE, REVENUE_BY_SEGMENT, TOP_PRODUCTS, only_in
 
 LOW_MONTH_REASON = "Below expected range"
 
@@ -25,19 +28,8 @@ FIGURE_DEFAULTS = {
 
 def latest_change(monthly_revenue: DataFrame) -> DataFrame:
     """One row comparing the two latest months, or none if there aren't two."""
-    latest_two = monthly_revenue.where(F.col("month").isNotNull()).orderBy(F.desc("month")).limit(2)
-    change = money.difference("current_revenue", "previous_revenue")
-    percent = money.percent_of(change, F.col("previous_revenue"))
-    return (
-        latest_two.agg(
-            F.max("month").alias("current_month"),
-            F.min("month").alias("previous_month"),
-            F.max_by("revenue", "month").alias("current_revenue"),
-            F.min_by("revenue", "month").alias("previous_revenue"),
-        )
-        .where(F.col("current_month") != F.col("previous_month"))
-        .withColumns({"absolute_change": change, "percent_change": percent})
-    )
+    change = monthly_revenue.agg(_change(F.col("month"), F.col("revenue")).alias("change"))
+    return change.dropna().select("change.*")
 
 
 def product_shares(top_products: DataFrame) -> DataFrame:
@@ -50,40 +42,39 @@ def segment_shares(revenue_by_segment: DataFrame) -> DataFrame:
 
 def low_months(monthly_revenue: DataFrame) -> DataFrame:
     """The months whose revenue is low against the mean of all months that have any."""
-    revenue = money.cents("revenue")
-    overall = monthly_revenue.agg(F.struct(F.sum(revenue).alias("total"), F.count(revenue).alias("months")))
-    return (
-        monthly_revenue.withColumn("overall", overall.scalar())
-        .where(money.is_low(revenue, F.col("overall.total"), F.col("overall.months")))
-        .select("month", "revenue", F.lit(LOW_MONTH_REASON).alias("reason"))
-    )
+    return monthly_revenue.agg(low_month_list(F.col("month"), F.col("revenue")).alias("low")).select(F.inline("low"))
+
+
+def low_month_list(month: Column, revenue: Column) -> Column:
+    """``low_months`` as an aggregate: an array of ``month``, ``revenue`` and ``reason``."""
+    entry = F.struct(month.alias("month"), revenue.alias("revenue"), F.lit(LOW_MONTH_REASON).alias("reason"))
+    months = F.sort_array(F.collect_list(F.when(revenue.isNotNull(), entry)))
+    overall = F.sum(money.cents(revenue))
+    return F.filter(months, lambda own: money.is_low(money.cents(own["revenue"]), overall, F.count(revenue)))
 
 
-def headline_figures(marts: Headlines) -> DataFrame:
+def headline_figures(mart_rows: DataFrame) -> DataFrame:
     """Exactly one row with the figures that answers quote. Groups without revenue play no part.
 
     A figure that doesn't exist, such as the change when there is only one month, is null.
     """
-    months = marts.monthly_revenue.where(F.col("revenue").isNotNull())
-    change = latest_change(months).select(F.struct("previous_revenue", "current_revenue", "percent_change"))
-    parts = {
-        "change": change.scalar(),
-        "product": _leader(marts.top_products, "product_name"),
-        "segment": _leader(marts.revenue_by_segment, "segment"),
-    }
-    return (
-        low_months(months)
-        .agg(F.count("*").alias("anomaly_count"))
-        .withColumns(parts)
-        .select(
-            "change.*",
-            F.col("product.name").alias("top_product"),
-            F.col("product.revenue").alias("top_product_revenue"),
-            F.col("product.share").alias("top_product_share"),
-            F.col("segment.name").alias("top_segment"),
-            F.col("segment.share").alias("top_segment_share"),
-            "anomaly_count",
-        )
+    key, revenue = F.col("group_key"), F.col("revenue")
+    parts = mart_rows.where(revenue.isNotNull()).agg(
+        _change(only_in(MONTHLY_REVENUE, key), revenue).alias("change"),
+        _leader(only_in(TOP_PRODUCTS, revenue)).alias("product"),
+        _leader(only_in(REVENUE_BY_SEGMENT, revenue)).alias("segment"),
+        F.size(low_month_list(key, only_in(MONTHLY_REVENUE, revenue))).cast("bigint").alias("anomaly_count"),
+    )
+    return parts.select(
+        "change.previous_revenue",
+        "change.current_revenue",
+        "change.percent_change",
+        F.col("product.name").alias("top_product"),
+        F.col("product.revenue").alias("top_product_revenue"),
+        F.col("product.share").alias("top_product_share"),
+        F.col("segment.name").alias("top_segment"),
+        F.col("segment.share").alias("top_segment_share"),
+        "anomaly_count",
     )
 
 
@@ -118,17 +109,33 @@ def _stated(figure: str) -> Column:
 
 
 def _with_share(mart: DataFrame) -> DataFrame:
-    """Add each row's ``share`` of the mart's revenue, in percent."""
+    """Add each row's ``share`` of the mart's revenue, in percent. The total reuses the shuffle that made the mart."""
     return mart.withColumn("share", money.percent_of(F.col("revenue"), mart.agg(money.total("revenue")).scalar()))
 
 
-def _leader(mart: DataFrame, name: str) -> Column:
-    """The group with the highest revenue, as a struct of ``name``, ``revenue`` and ``share``."""
-    revenue = money.round_to_cents("revenue")
-    best_first = F.struct(-revenue, *nulls_last(name))
-    leader = F.struct(
-        F.min_by(name, best_first).alias("name"),
-        F.max(revenue).alias("revenue"),
-        money.percent_of(F.min_by("revenue", best_first), money.total("revenue")).alias("share"),
+def _change(month: Column, revenue: Column) -> Column:
+    """The aggregate that compares the two latest months; null if there aren't two."""
+    entry = F.when(month.isNotNull(), F.struct(month.alias("month"), revenue.alias("revenue")))
+    latest_first = F.sort_array(F.collect_list(entry), asc=False)
+    current, previous = F.get(latest_first, 0), F.get(latest_first, 1)
+    change = money.difference(current["revenue"], previous["revenue"])
+    compared = F.struct(
+        current["month"].alias("current_month"),
+        previous["month"].alias("previous_month"),
+        current["revenue"].alias("current_revenue"),
+        previous["revenue"].alias("previous_revenue"),
+        change.alias("absolute_change"),
+        money.percent_of(change, previous["revenue"]).alias("percent_change"),
+    )
+    return F.when(previous.isNotNull(), compared)
+
+
+def _leader(revenue: Column) -> Column:
+    """The aggregate that finds the ``group_key`` with the highest revenue: its ``name``, ``revenue`` and ``share``."""
+    rounded = money.round_to_cents(revenue)
+    best = F.min(F.when(revenue.isNotNull(), F.struct(-rounded, *nulls_last("group_key"), revenue.alias("revenue"))))
+    return F.struct(
+        best["group_key"].alias("name"),
+        F.max(rounded).alias("revenue"),
+        money.percent_of(best["revenue"], money.total(revenue)).alias("share"),
     )
-    return mart.where(F.col("revenue").isNotNull()).agg(leader).scalar()

@@ -3,15 +3,18 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import month_text
-from ordermill.functions.money import round_to_cents
+from ordermill import schemas
+from ordermill.functions.dates import month_start, month_text
+from ordermill.functions.money import round_to_cents, total
+from ordermill.literals import literal_rows
 from ordermill.operators.ordering import with_rank
-from ordermill.operators.sales import Star, roll_up, roll_up_by_month, shared_roll_ups
+from ordermill.operators.sales import Star, measures, roll_up, roll_up_by_month
+
+MONEY_COLUMNS = ("amount", "revenue", "lifetime_value")
 
 
 def month() -> Column:
@@ -85,32 +88,24 @@ SERVED_MARTS = (*HEADLINE_MARTS, REVENUE_BY_SEGMENT_DAY, TOP_PRODUCTS_DAY)
 ALL_MARTS = (*SERVED_MARTS, CUSTOMER_LTV)
 
 
-class Headlines(NamedTuple):
-    """The rows of the three marts from which every key figure and every answer is derived."""
-
-    monthly_revenue: DataFrame
-    revenue_by_segment: DataFrame
-    top_products: DataFrame
-
-    @classmethod
-    def of(cls, star: Star) -> "Headlines":
-        """The three marts computed in one pass over the orders, without being stored or ranked."""
-        months, segments, products = inputs_for(sales_for(star, HEADLINE_MARTS), HEADLINE_MARTS).values()
-        return cls(monthly_revenue(months), segment_revenue(segments), product_revenue(products))
-
+def headline_rows(star: Star) -> DataFrame:
+    """The headline marts in one pass over the orders, as rows of ``mart``, ``group_key``, ``units_sold``, ``revenue``."""
+    keys = {MONTHLY_REVENUE: month_text("order_date"), REVENUE_BY_SEGMENT: "segment", TOP_PRODUCTS: "product_name"}
+    columns = [mart.grain[0] for mart in keys]
+    name = F.coalesce(*[F.when(F.grouping(mart.grain[0]) == 0, mart.name) for mart in keys])
+    sales = star.sales(*columns).withColumn("order_date", month_start("order_date"))
+    groups = sales.groupingSets([[column] for column in columns], *columns).agg(name.alias("mart"), *measures(sales))
+    units = only_in(TOP_PRODUCTS, F.col("quantity")).alias("units_sold")
+    return groups.select("mart", F.coalesce(*keys.values()).alias("group_key"), units, revenue())
 
-def sales_for(star: Star, marts: Sequence[Mart]) -> DataFrame:
-    """As much of the fact as the marts need between them."""
-    return star.sales(*{key for mart in marts for key in mart.grain})
 
-
-def inputs_for(sales: DataFrame, marts: Sequence[Mart]) -> dict[Mart, DataFrame]:
-    """What to build each mart from, so that together they read ``sales`` only once."""
-    return dict(zip(marts, shared_roll_ups(sales, [mart.grain for mart in marts]), strict=True))
+def only_in(mart: Mart, value: Column) -> Column:
+    """The value in the mart's own ``headline_rows``, and null in those of the others."""
+    return F.when(F.col("mart") == mart.name, value)
 
 
 def as_mart_rows(headline_marts: Mapping[str, DataFrame]) -> DataFrame:
-    """The headline marts stacked in the common shape ``mart``, ``group_key``, ``units_sold``, ``revenue``."""
+    """The stored headline marts, by name, in the shape of ``headline_rows``."""
 
     def reshaped(name: str, mart: DataFrame) -> DataFrame:
         units = F.col("units_sold") if "units_sold" in mart.columns else F.lit(None).cast("bigint")
@@ -126,3 +121,15 @@ def preview(mart_rows: DataFrame, size: int) -> DataFrame:
     position = F.row_number().over(Window.partitionBy("mart").orderBy(*order))
     numbered = mart_rows.select("mart", position.alias("position"), "group_key", "units_sold", "revenue")
     return numbered.where(F.col("position") <= size)
+
+
+def account_for(tables: Mapping[tuple[str, ...], DataFrame], labels: Sequence[str]) -> DataFrame:
+    """Each table's ``row_count`` and the ``total`` of its money column, after its key in the columns ``labels``."""
+    spark = next(iter(tables.values())).sparkSession
+    names = literal_rows(spark, schemas.table(**dict.fromkeys(labels, schemas.TEXT)), list(tables))
+    entries = [names.select("*", F.lit(0).alias("rows"), F.lit(None).cast("double").alias("money"))]
+    for key, table in tables.items():
+        money = next((name for name in MONEY_COLUMNS if name in table.columns), F.lit(None))
+        entries.append(table.select(*map(F.lit, key), F.lit(1), money))
+    stacked = reduce(DataFrame.union, entries)
+    return stacked.groupBy(*labels).agg(F.sum("rows").alias("row_count"), total("money").alias("total"))

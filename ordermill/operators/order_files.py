@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill.functions import csv_fields
 from ordermill.functions.money import unit_price
-from ordermill.operators.joins import lookup, measured
+from ordermill.operators.joins import lookup, measured, unmatched
 from ordermill.operators.ordering import rows_before, with_running
 from ordermill import schemas
 from ordermill.scratch import materialize
@@ -27,34 +27,23 @@ class ParsedFiles:
     """The order files among ``lines``, parsed once. A file with any faulty line is malformed."""
 
     def __init__(self, lines: DataFrame):
-        self._parsed = materialize(_parse(lines.where(is_order_file())))
+        self._parsed = materialize(_parse(lines).withColumn("line", F.when(F.isnotnull("reason"), F.col("line"))))
 
     def faulty_lines(self) -> DataFrame:
         """``file_name``, ``line_no``, ``reason`` and the unchanged ``line``."""
-        return self._parsed.where(F.col("reason").isNotNull()).select("file_name", "line_no", "reason", "line")
-
-    def malformed_files(self) -> DataFrame:
-        """Each malformed file with its number of faulty lines, and the position and reason of the first."""
-        return (
-            self.faulty_lines()
-            .groupBy("file_name")
-            .agg(
-                F.count("*").alias("faulty_lines"),
-                F.min("line_no").alias("first_line_no"),
-                F.min_by("reason", "line_no").alias("first_reason"),
-            )
-        )
+        return self._parsed.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "line")
 
-    def well_formed_records(self) -> DataFrame:
+    def records(self) -> DataFrame:
         """The typed records of all files that aren't malformed."""
-        return lookup(self._records(), measured(self.malformed_files().select("file_name")), "file_name", "left_anti")
+        records = self._parsed.where("is_record").select("file_name", *schemas.ORDER.names)
+        return unmatched(records, self.faulty_lines(), "file_name")
 
-    def records_of(self, files: DataFrame) -> DataFrame:
-        """The typed records of the given well-formed files."""
-        return lookup(self._records(), files, "file_name", "left_semi")
 
-    def _records(self) -> DataFrame:
-        return self._parsed.where("is_record").select("file_name", "line_no", *schemas.ORDER.names)
+def faulty_lines(lines: DataFrame) -> DataFrame:
+    """``ParsedFiles.faulty_lines`` for when the records aren't needed, so that nothing has to be stored."""
+    # A filter would be pushed below the parsing and split the line again for every field. An explode stays put.
+    reason = F.explode(F.when(F.isnotnull("reason"), F.array("reason")))
+    return _parse(lines).select("file_name", "line_no", reason.alias("reason"), "line")
 
 
 def file_statuses(lines: DataFrame, ledger: DataFrame) -> DataFrame:
@@ -77,7 +66,8 @@ def _layouts(lines: DataFrame) -> DataFrame:
     return headers.select("file_name", F.size("names").alias("width"), *positions)
 
 
-def _parse(lines: DataFrame) -> DataFrame:
+def _parse(all_lines: DataFrame) -> DataFrame:
+    lines = all_lines.where(is_order_file())
     is_header = F.col("line_no") == 1
     is_complete = F.least(*[f"{name}_at" for name in NEEDED_COLUMNS]) > 0
     raw = {name: F.col(f"{name}_field") for name in NEEDED_COLUMNS}
@@ -94,7 +84,7 @@ def _parse(lines: DataFrame) -> DataFrame:
         .when(is_invalid("order_date"), "bad_date")
     )
     return (
-        lookup(lines, materialize(_layouts(lines)), "file_name", "inner")
+        lookup(lines, measured(_layouts(lines)), "file_name", "inner")
         .withColumn("content", csv_fields.without_carriage_return(F.col("line")))
         .withColumn("is_record", ~is_header & is_complete & (F.col("content") != ""))
         .withColumn("fields", csv_fields.split_fields(F.col("content")))
@@ -111,6 +101,5 @@ def _parse(lines: DataFrame) -> DataFrame:
             }
         )
         .withColumns({"unit_price": unit_price("amount", csv_fields.parse_double(text["quantity"])), "reason": reason})
-        .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
         .select("file_name", "line_no", "is_record", *schemas.ORDER.names, "reason", "line")
     )

@@ -46,8 +46,8 @@ def with_running(rows: DataFrame, order: Sequence[Column | str], **columns: Runn
     """Add one column per running aggregate. ``order`` must be unique and begin with any ``within`` columns."""
     sliced = checkpoint(rows.repartitionByRange(*order).withColumn(_SLICE, F.spark_partition_id()))
     slices = sliced.rdd.getNumPartitions()
-    # Adaptive execution leaves little data in a single slice, which needs neither a shuffle nor subtotals.
-    result = sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced.coalesce(1)
+    # Adaptive execution leaves little data in a single slice, which needs no subtotals.
+    result = sliced.repartitionById(slices, _SLICE) if slices > 1 else sliced
     for name, running in columns.items():
         in_slice = Window.partitionBy(_SLICE, *running.within).orderBy(*order)
         own = running.aggregate(running.value).over(in_slice.rowsBetween(Window.unboundedPreceding, -1))

@@ -54,9 +54,8 @@ def abc_classes(sales: DataFrame) -> DataFrame:
 def realised_prices(orders: DataFrame, products: DataFrame) -> DataFrame:
     """Per product and month, the unit price paid, and that in percent of the product's highest list price."""
     sold = orders.where(F.col("quantity") > 0).dropna(subset=["amount", "order_date", "product_id"])
-    list_prices = products.groupBy("product_id").agg(F.max("price").alias("list_price"))
     paid = money.unit_price("amount", "quantity")
-    return lookup(roll_up_by_month(sold, "product_id"), list_prices, "product_id").select(
+    return lookup(roll_up_by_month(sold, "product_id"), _list_prices(products), "product_id").select(
         "product_id",
         month(),
         units_sold(),
@@ -65,3 +64,15 @@ def realised_prices(orders: DataFrame, products: DataFrame) -> DataFrame:
         "list_price",
         F.when(F.col("list_price") > 0, money.percent_of(paid, F.col("list_price"))).alias("realisation"),
     )
+
+
+def overpriced(orders: DataFrame, products: DataFrame, factor: float) -> DataFrame:
+    """The orders whose unit price is at least ``factor`` times the product's highest list price."""
+    priced = lookup(orders, _list_prices(products).where(F.col("list_price") > 0), "product_id", "inner")
+    ratio = money.unit_price("amount", "quantity") / F.col("list_price")
+    suspects = priced.select("order_id", "order_date", "product_id", "quantity", "amount", "list_price")
+    return suspects.withColumn("price_ratio", ratio).where(F.col("price_ratio") >= factor)
+
+
+def _list_prices(products: DataFrame) -> DataFrame:
+    return products.groupBy("product_id").agg(F.max("price").alias("list_price"))

@@ -1,30 +1,24 @@
-"""Checks on the stored data: the figures logged after a load, the declared data tests and reconciliations."""
+"""Checks on the data: the figures logged after a load, faults per file, suspect rows and reconciliations."""
 
-from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
-from itertools import groupby
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import times, total
+from ordermill.functions.money import times, total, total_or_zero
+from ordermill.functions.text import strip
 from ordermill.operators.deliveries import ORDER_VALUES
 from ordermill.operators.joins import lookup
 from ordermill.operators.sales import Star
 
 FILE_FAULTS = ("null_order_ids", "incomplete_rows", "duplicate_ids", "unknown_customers", "unknown_products")
 
-
-@dataclass(frozen=True, order=True)
-class DataTest:
-    """A rule for one column. ``parent`` is the model whose column of that name a ``relationships`` test looks in."""
-
-    model: str
-    column: str
-    test: str
-    parent: str | None = None
+_COUNTED_FLAGS = {
+    "incomplete_rows": "incomplete",
+    "unknown_customers": "unknown_customer",
+    "unknown_products": "unknown_product",
+}
 
 
 @dataclass(frozen=True)
@@ -80,12 +74,11 @@ def with_row_faults(star: Star) -> DataFrame:
 
 def file_findings(checked: DataFrame, *earliest: str) -> DataFrame:
     """Per file of ``with_row_faults``, the counts of its faults, and the smallest value of the ``earliest`` columns."""
-    flags = {"incomplete_rows": "incomplete", "unknown_customers": "unknown_customer", "unknown_products": "unknown_product"}
     minima = [F.min(name).alias(name) for name in earliest]
     ids = checked.groupBy("file_name", "order_id").agg(
         F.count("*").alias("rows"),
         F.max("order_date").alias("latest"),
-        *[F.count_if(flag).alias(name) for name, flag in flags.items()],
+        *[F.count_if(flag).alias(name) for name, flag in _COUNTED_FLAGS.items()],
         *minima,
     )
     files = ids.groupBy("file_name").agg(
@@ -93,21 +86,38 @@ def file_findings(checked: DataFrame, *earliest: str) -> DataFrame:
         _sum_of_rows(F.isnull("order_id")).alias("null_order_ids"),
         F.count_if(F.isnotnull("order_id") & (F.col("rows") > 1)).alias("duplicate_ids"),
         F.max("latest").alias("latest_order_date"),
-        *[F.sum(name).alias(name) for name in flags],
+        *[F.sum(name).alias(name) for name in _COUNTED_FLAGS],
         *minima,
     )
     return files.withColumn("passed", F.greatest(*FILE_FAULTS) == 0)
 
 
-def count_failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test with its number of ``failures``. A model's not-null tests share one pass over it."""
-    results = []
-    for name, group in groupby(sorted(tests), key=lambda test: test.model):
-        own = list(group)
-        if not_null := [_outcome(test, F.count_if(F.isnull(test.column))) for test in own if test.test == "not_null"]:
-            results.append(models[name].agg(F.array(*not_null).alias("outcomes")).select(F.inline("outcomes")))
-        results += [_keyed_test(models, test) for test in own if test.test != "not_null"]
-    return reduce(DataFrame.union, results).withColumn("passed", F.col("failures") == 0)
+def repeated_listings(star: Star) -> DataFrame:
+    """The ids that a dimension lists more than once, with the revenue that the fact counts too often for each."""
+
+    def listed_again(name: str, dimension: DataFrame, key: str) -> DataFrame:
+        repeated = repeated_values(dimension.where(F.isnotnull(key)), key)
+        sold = star.orders.groupBy(key).agg(F.count("*").alias("order_rows"), total_or_zero("amount").alias("amount"))
+        return repeated.join(sold, key, "left").select(
+            F.lit(name).alias("dimension"),
+            F.col(key).alias("id"),
+            F.col("row_count").alias("listings"),
+            "order_rows",
+            times("amount", F.col("row_count") - 1).alias("surplus_revenue"),
+        )
+
+    customers = listed_again("customers", star.customers, "customer_id")
+    return customers.union(listed_again("products", star.products, "product_id")).fillna(0)
+
+
+def id_spellings(orders: DataFrame) -> DataFrame:
+    """The order ids that occur in several spellings, which differ only in case or in white space at their ends."""
+    spellings = orders.groupBy("order_id").agg(F.count("*").alias("rows"))
+    return (
+        spellings.groupBy(F.lower(strip(F.col("order_id"))).alias("plain_id"))
+        .agg(F.count("*").alias("spellings"), F.sum("rows").alias("row_count"))
+        .where(F.col("spellings") > 1)
+    )
 
 
 def reconcile(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
@@ -145,25 +155,3 @@ def reconcile(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _sum_of_rows(condition: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, F.col("rows"))), F.lit(0))
-
-
-def _outcome(test: DataTest, failures: Column) -> Column:
-    return F.struct(
-        F.lit(test.model).alias("model"),
-        F.lit(test.column).alias("column_name"),
-        F.lit(test.test).alias("test"),
-        failures.alias("failures"),
-    )
-
-
-def _keyed_test(models: Mapping[str, DataFrame], test: DataTest) -> DataFrame:
-    """A test that is decided on the column's distinct non-null values and their row counts."""
-    values = models[test.model].where(F.isnotnull(test.column)).groupBy(test.column).agg(F.count("*").alias("rows"))
-    if test.test == "unique":
-        failures = F.count_if(F.col("rows") > 1)
-    elif test.test == "relationships":
-        values = values.join(models[test.parent].select(test.column).distinct(), test.column, "left_anti")
-        failures = _sum_of_rows(F.lit(True))
-    else:
-        raise ValueError(f"Unknown kind of data test: {test.test!r}")
-    return values.agg(_outcome(test, failures).alias("outcome")).select("outcome.*")

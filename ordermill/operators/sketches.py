@@ -1,6 +1,8 @@
 """Estimates from summaries of fixed size. Tasks exchange only the summaries, never the rows."""
 
-from pyspark.sql import DataFrame, Window
+from math import ceil
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import month_start, month_text
@@ -13,7 +15,6 @@ HLL_REGISTER_BITS = 14
 QUANTILE_ACCURACY = 1000
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 HEAVY_SHARE = 0.002
-ID_COLUMNS = {"customer": "customer_id", "product": "product_id"}
 
 
 def active_customers(orders: DataFrame, products: DataFrame) -> DataFrame:
@@ -47,19 +48,14 @@ def amount_quantiles(fact: DataFrame) -> DataFrame:
 def heavy_hitters(orders: DataFrame, share: float = HEAVY_SHARE) -> DataFrame:
     """The customers and products that hold about ``share`` of the orders or more. None that does is missed.
 
-    A first pass keeps ``2 / share`` counters per task and yields as many candidates. A second counts only those,
-    so the long tail of ids is never shuffled.
+    Each task keeps a frequent-items sketch. Its counts are off by less than a quarter of ``share`` of the rows,
+    in whatever order they come.
     """
-    candidates = orders.stat.freqItems(list(ID_COLUMNS.values()), share / 2).first()
-    entries = []
-    for (kind, column), ids in zip(ID_COLUMNS.items(), candidates, strict=True):
-        listed = ", ".join(["NULL", *(f"{value}L" for value in ids if value is not None)])
-        candidate = F.when(F.expr(f"{column} IN ({listed})"), F.col(column))
-        entries.append(F.struct(F.lit(kind).alias("kind"), candidate.alias("id"), F.col(column).alias("any_id")))
-    return (
-        orders.select(F.inline(F.array(*entries)))
-        .groupBy("kind", "id")
-        .agg(F.count("any_id").alias("estimated_rows"))
-        .withColumn("total_rows", F.sum("estimated_rows").over(Window.partitionBy("kind")))
-        .where(F.isnotnull("id") & (F.col("estimated_rows") > F.col("total_rows") * share * 0.75))
-    )
+
+    def frequent(kind: str, column: str) -> DataFrame:
+        sketch = F.call_function("approx_top_k", column, F.lit(ceil(2 / share)), F.lit(ceil(12 / share)))
+        summary = orders.where(F.isnotnull(column)).agg(sketch.alias("items"), F.count("*").alias("total_rows"))
+        return summary.select(F.lit(kind).alias("kind"), F.inline("items").alias("id", "estimated_rows"), "total_rows")
+
+    both = frequent("customer", "customer_id").union(frequent("product", "product_id"))
+    return both.where(F.col("estimated_rows") >= F.col("total_rows") * share * 0.75)

@@ -130,16 +130,36 @@ def restatements(orders: DataFrame) -> DataFrame:
 def cube(sales: DataFrame) -> DataFrame:
     """Sales and exact buyer counts by month, segment and category, with every subtotal.
 
-    ``level`` adds 4, 2 and 1 for the month, the segment and the category being totalled over.
+    ``level`` adds 4, 2 and 1 for the month, the segment and the category being totalled over. A plain cube with a
+    distinct count would shuffle every order eight times. Here a customer's sums are brought together first, so the
+    eight copies are made and merged again within one task.
     """
+    bits = {"order_date": 4, "segment": 2, "category": 1}
+    cells = (
+        roll_up_by_month(sales, "segment", "category", "customer_id")
+        .repartition("customer_id")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
+        .withColumns({key: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(key)) for key, bit in bits.items()})
+    )
     return (
-        sales.withColumn("order_date", month_start("order_date"))
-        .cube("order_date", "segment", "category")
-        .agg(F.grouping_id().cast("int").alias("level"), F.count_distinct("customer_id").alias("buyers"), *measures(sales))
+        roll_up(cells, "customer_id", "level", *bits)
+        .groupBy("level", *bits)
+        .agg(F.count("customer_id").alias("buyers"), *measures(cells))
         .select("level", month(), "segment", "category", "fact_rows", "buyers", units_sold(), revenue())
     )
 
 
+def refunds(sales: DataFrame) -> DataFrame:
+    """Per month and category, the money taken, the money paid back, and the latter in percent of the former."""
+    amount = F.col("amount")
+    months = sales.groupBy(month_start("order_date").alias("order_date"), "category").agg(
+        money.total_or_zero(F.when(amount > 0, amount)).alias("gross_revenue"),
+        money.total_or_zero(F.when(amount < 0, -amount)).alias("refunded"),
+    )
+    rate = money.percent_of(F.col("refunded"), F.col("gross_revenue"))
+    return months.select(month(), "category", "gross_revenue", "refunded", rate.alias("refund_rate"))
+
+
 def _flags(ascending_cents: Column) -> Column:
     """For each flagged month in turn, the test that flagged it: its ``number``, and the ``total`` and ``months``."""
 

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from ordermill.operators import answers, routing, sessions
 from ordermill.operators.kpis import FIGURE_DEFAULTS
 from ordermill.operators.language_model import ChatEndpoint, LanguageModel, with_analyst_reply, with_planner_reply
-from ordermill.operators.marts import HEADLINE_MARTS, Headlines
+from ordermill.operators.marts import HEADLINE_MARTS, headline_rows
 from ordermill.plans.marts import publish_marts
 from ordermill.plans.serving import read_headlines
+from ordermill.scratch import checkpoint
 from ordermill.sources.warehouse import Warehouse, read_star, read_table
 
 log = logging.getLogger(__name__)
@@ -35,11 +36,11 @@ def plan_requests(requests: DataFrame, model: LanguageModel | None = None) -> Da
     return routing.with_tools(requests if model is None else with_planner_reply(requests, model))
 
 
-def answer_requests(requests: DataFrame, marts: Headlines, model: LanguageModel | None = None) -> DataFrame:
+def answer_requests(requests: DataFrame, mart_rows: DataFrame, model: LanguageModel | None = None) -> DataFrame:
     """Per request: its tools, their figures, and the ``answer`` or an ``error``."""
-    planned = answers.with_figures(plan_requests(requests, model), marts)
+    planned = answers.with_figures(plan_requests(requests, model), mart_rows)
     if model is not None:
-        payloads = dict(answers.tool_payloads(marts).select("tool", "payload").collect())
+        payloads = dict(answers.tool_payloads(mart_rows).select("tool", "payload").collect())
         planned = with_analyst_reply(planned, payloads, model)
     return answers.with_answer(planned).select(
         "request_id", "question", "tools", *FIGURE_DEFAULTS, "analyst_status", "answer", "error"
@@ -62,14 +63,14 @@ def llm_tool_planning(spark: SparkSession, data_dir: str, model: LanguageModel |
 
 def llm_answer_writing(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
     """Have the language model answer each question from its tools' data. Out of quota, the local summary answers."""
-    marts = Headlines.of(read_star(spark, data_dir))
-    answered = answer_requests(_requests(spark, data_dir), marts, model or configured_model(spark))
+    mart_rows = checkpoint(headline_rows(read_star(spark, data_dir)))
+    answered = answer_requests(_requests(spark, data_dir), mart_rows, model or configured_model(spark))
     return answered.select("request_id", "tools", "analyst_status", "answer", "error")
 
 
 def kpi_json(spark: SparkSession, data_dir: str) -> DataFrame:
     """The data that the answer writer is given: each tool's rows as one JSON array."""
-    return answers.tool_payloads(Headlines.of(read_star(spark, data_dir)))
+    return answers.tool_payloads(headline_rows(read_star(spark, data_dir)))
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:

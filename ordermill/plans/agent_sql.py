@@ -1,11 +1,11 @@
 """What the jobs of ``agent`` return when they replay the request log."""
 
 from ordermill.plans.kpis_sql import HEADLINE_FIGURES
+from ordermill.plans.shared_sql import stripped
 
-_PLANNED = r"""
+_PLANNED = f"""
 split AS (
-    SELECT *, [regexp_replace(piece, '^[\s\v\x{85}\pZ]+|[\s\v\x{85}\pZ]+$', '', 'g')
-               FOR piece IN string_split(planner_reply, ',')] AS pieces,
+    SELECT *, [{stripped("piece")} FOR piece IN string_split(planner_reply, ',')] AS pieces,
            [word FOR word IN ['segment', 'product', 'anomal'] IF contains(lower(question), word)][1] AS keyword
     FROM ask_requests),
 routed AS (

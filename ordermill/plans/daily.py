@@ -14,13 +14,13 @@ from ordermill.plans.fact import FactUpdate, read_fact
 from ordermill.plans.loading import OrderLoader
 from ordermill.plans.marts import build_models
 from ordermill.plans.quality import check_orders, run_data_tests
-from ordermill.sources.literals import literal_rows
+from ordermill.literals import literal_rows
 from ordermill.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 # The stages in their order, and how often each is tried. A failed load needs a look before it runs again.
-STAGE_ATTEMPTS = {"load": 1, "validate": 2, "transform": 2, "test": 2}
+STAGE_ATTEMPTS = {"load": 1, "validate": 2, "transform": 2, "test": 1}
 
 RUN_LOG = schemas.table(
     run=schemas.INT,

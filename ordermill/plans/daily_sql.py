@@ -1,10 +1,10 @@
 """What the job of ``daily`` returns."""
 
-from ordermill.plans.quality_sql import failure_counts
+from ordermill.plans.quality_sql import tested_models
 from ordermill.plans.shared_sql import APPENDED_DELIVERIES
 
 DAILY_RUN_STATUS = f"""
-WITH {APPENDED_DELIVERIES}, {failure_counts("loaded_orders")},
+WITH {APPENDED_DELIVERIES}, {tested_models("loaded_orders")},
 suspect AS (SELECT * FROM loaded_orders QUALIFY order_id IS NULL OR count(*) OVER (PARTITION BY order_id) > 1)
 SELECT 'load' AS stage, 1 AS position, 'ok' AS status, count(*) AS measure FROM appended
 UNION ALL SELECT 'validate', 2, if(count(*) > 0, 'warned', 'ok'), count(*) FROM suspect

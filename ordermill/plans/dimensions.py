@@ -46,11 +46,12 @@ def segment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _replace_from_csv(warehouse: Warehouse, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """All files are read to their end before any table is replaced, so a broken delivery leaves the old ones."""
+    """A file is read to its end before any table is given up for it, so a broken delivery leaves the old ones."""
     spark = warehouse.spark
 
     def parse(name: str) -> tuple[str, DataFrame]:
-        return name, materialize(read_csv_table(spark, paths[name], _CSV_SCHEMAS[name]))
+        rows = read_csv_table(spark, paths[name], _CSV_SCHEMAS[name])
+        return name, materialize(rows) if warehouse.exists(name) else rows
 
     parsed = dict(side_by_side(spark, parse, paths))
     return dict(side_by_side(spark, lambda name: (name, warehouse.replace(name, parsed[name])), parsed))

@@ -28,4 +28,4 @@ def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The management summary: revenue change, top product, top segment and unusual months, as figures and text."""
-    return kpis.with_summary(kpis.headline_figures(marts.Headlines.of(read_star(spark, data_dir))))
+    return kpis.with_summary(kpis.headline_figures(marts.headline_rows(read_star(spark, data_dir))))

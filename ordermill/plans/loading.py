@@ -3,20 +3,22 @@
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.functions.dates import utc_now
 from ordermill.operators import deliveries
-from ordermill.operators.order_files import ParsedFiles, file_statuses
+from ordermill.operators.joins import unmatched
+from ordermill.operators.order_files import ParsedFiles, faulty_lines, file_statuses
+from ordermill.scratch import materialize
 from ordermill.sources import landing
 from ordermill.sources.batches import BATCH
-from ordermill.sources.literals import literal_rows
 from ordermill.sources.warehouse import Warehouse, read_table
 
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantined_lines"
-FAILURE_REPORT = "malformed_files"
+LOGGED_FAULTS = 50
 
 _LOADED_FILES = schemas.table(file_name=schemas.TEXT, rows_read=schemas.BIGINT, rows_inserted=schemas.BIGINT)
 
@@ -45,34 +47,25 @@ class OrderLoader:
     def store_deliveries(self, delivered: DataFrame) -> None:
         """All of ``load_deliveries`` but the new entries in the ledger."""
         self.record_stored_files()
-        pending = deliveries.unrecorded(delivered, self.ledger.read())
-        if pending.isEmpty():
-            log.info("No new files")
-        else:
-            self._store(deliveries.with_paid_unit_price(pending))
+        self._store(deliveries.with_paid_unit_price(deliveries.unrecorded(delivered, self.ledger.read())))
 
-    def load_folder(self, landing_dir: str, *, skip_malformed: bool = False) -> list[str]:
-        """Load the CSV files of the landing folder that aren't in the ledger, and return the malformed ones' names.
+    def load_folder(self, landing_dir: str, *, skip_malformed: bool = False) -> str | None:
+        """Load the CSV files of the landing folder that aren't in the ledger. Returns the first malformed one, if any.
 
-        A malformed file adds nothing and stays unrecorded, so that it loads once it is repaired. It also holds
-        back all later files, which keeps the name order intact, unless ``skip_malformed`` lets them pass.
+        A malformed file adds nothing and stays unrecorded, so that it loads once it is repaired; the quarantine
+        table has its faulty lines. It also holds back all later files, which keeps the name order intact, unless
+        ``skip_malformed`` lets them pass.
         """
         spark = self.warehouse.spark
         self.record_stored_files()
-        listing = deliveries.unrecorded(landing.list_order_files(spark, landing_dir), self.ledger.read())
-        pending = sorted(row.file_name for row in listing.collect())
-        if not pending:
-            log.info("No new files")
-            return []
-        parsed = ParsedFiles(landing.read_order_files(spark, landing_dir, pending))
-        malformed = self._report_malformed(parsed)
-        first_held_back = min(malformed, default=None) if not skip_malformed else None
-        reached = pending if first_held_back is None else pending[: pending.index(first_held_back)]
-        if accepted := [(name,) for name in reached if name not in malformed]:
-            files = literal_rows(spark, schemas.LEDGER, accepted)
-            self._store(parsed.records_of(files), files)
-            self.record_stored_files()
-        return sorted(malformed)
+        files = materialize(deliveries.unrecorded(landing.list_order_files(spark, landing_dir), self.ledger.read()))
+        parsed = ParsedFiles(landing.read_order_files(spark, landing_dir, files))
+        quarantined = self.warehouse.replace(QUARANTINE, parsed.faulty_lines())
+        first_malformed = report_malformed(quarantined)
+        reached = F.lit(True) if skip_malformed or not first_malformed else F.col("file_name") < first_malformed
+        self._store(parsed.records().where(reached), unmatched(files.where(reached), quarantined, "file_name"))
+        self.record_stored_files()
+        return first_malformed
 
     def record_stored_files(self) -> None:
         """Enter in the ledger the files of every batch whose orders are stored but that the ledger doesn't have."""
@@ -87,18 +80,24 @@ class OrderLoader:
 
     def _store(self, records: DataFrame, files: DataFrame | None = None) -> None:
         """Append the new orders among ``records``. ``files`` may name more files: those without any record."""
+        if (records if files is None else files).isEmpty():
+            log.info("No new files to load")
+            return
         batch = self.orders.last_batch() + 1
         judged = deliveries.with_outcome(records, self.orders.read())
         self.loaded_files.write(batch, deliveries.file_counts(judged, files))
         self.orders.write(batch, judged.where("is_new").withColumn("created_at", utc_now()))
         log.info("Stored batch %d of the order table", batch)
 
-    def _report_malformed(self, parsed: ParsedFiles) -> set[str]:
-        self.warehouse.replace(QUARANTINE, parsed.faulty_lines())
-        report = self.warehouse.replace(FAILURE_REPORT, parsed.malformed_files()).collect()
-        for file in report:
-            log.error("%s is malformed: %s in line %d", file.file_name, file.first_reason, file.first_line_no)
-        return {file.file_name for file in report}
+
+def report_malformed(quarantined: DataFrame) -> str | None:
+    """Log the first of the quarantined lines, and return the name of the first malformed file, if there is one."""
+    faults = quarantined.drop("line").orderBy("file_name", "line_no").take(LOGGED_FAULTS)
+    for fault in faults:
+        log.error("%s is malformed: %s in line %d", fault.file_name, fault.reason, fault.line_no)
+    if len(faults) == LOGGED_FAULTS:
+        log.error("The quarantine table has any further faulty lines")
+    return faults[0].file_name if faults else None
 
 
 def incremental_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -133,10 +132,10 @@ def pending_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of all well-formed order files in one typed schema, whatever layout each file has."""
-    return ParsedFiles(read_table(spark, data_dir, "order_file_lines")).well_formed_records().drop("line_no")
+    return ParsedFiles(read_table(spark, data_dir, "order_file_lines")).records()
 
 
 def order_file_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the lines that keep an order file from loading, each with its reason, so that it can be repaired."""
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
-    return warehouse.replace(QUARANTINE, ParsedFiles(warehouse.read("order_file_lines")).faulty_lines())
+    return warehouse.replace(QUARANTINE, faulty_lines(warehouse.read("order_file_lines")))

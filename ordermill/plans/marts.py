@@ -1,28 +1,24 @@
 """Building the mart tables: one at a time from the sources, or all of them on top of the stored fact."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from ordermill.functions.money import total
 from ordermill.operators import marts
 from ordermill.operators.marts import Mart
-from ordermill.operators.sales import with_unit_price
+from ordermill.operators.sales import shared_roll_ups, with_unit_price
 from ordermill.plans.fact import FACT, FactUpdate, define_views, staging_models, update_fact
 from ordermill.session import side_by_side
 from ordermill.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 5
 
-_MONEY_COLUMNS = ("amount", "revenue", "lifetime_value")
-
 
 def publish_marts(warehouse: Warehouse, wanted: Sequence[Mart], fact: DataFrame | None = None) -> dict[str, DataFrame]:
     """Replace the tables of the ``wanted`` marts and return them by name. Without ``fact`` the sources are read."""
-    sales = marts.sales_for(warehouse.star(), wanted) if fact is None else fact
-    rolled_up = marts.inputs_for(sales, wanted)
+    grains = [mart.grain for mart in wanted]
+    sales = warehouse.star().sales(*set().union(*grains)) if fact is None else fact
+    rolled_up = dict(zip(wanted, shared_roll_ups(sales, grains), strict=True))
 
     def publish(mart: Mart) -> tuple[str, DataFrame]:
         return mart.name, warehouse.replace(mart.name, mart.build(rolled_up[mart]))
@@ -30,22 +26,22 @@ def publish_marts(warehouse: Warehouse, wanted: Sequence[Mart], fact: DataFrame
     return dict(side_by_side(warehouse.spark, publish, wanted))
 
 
-def build_models(warehouse: Warehouse, fact_update: FactUpdate) -> DataFrame:
+def build_models(warehouse: Warehouse, fact_update: FactUpdate) -> dict[tuple[str, str], DataFrame]:
     """Build all models, each after those it reads: the staging views, the fact, the enriched view and the marts.
 
-    Returns the ``kind``, ``row_count`` and ``total_amount`` of every model, which cost nothing unless asked for.
+    They are returned by their name and their kind, ``view`` or ``table``.
     """
     views = define_views(staging_models(warehouse.star()))
     fact = update_fact(warehouse, fact_update).drop("load_run")
     views |= define_views({"int_sales_enriched": with_unit_price(fact)})
     tables = {FACT: fact, **publish_marts(warehouse, marts.ALL_MARTS, fact)}
-    kinds = {"view": views, "table": tables}
-    return reduce(DataFrame.union, [_account(name, kind, rows) for kind in kinds for name, rows in kinds[kind].items()])
+    return {(name, "view" if name in views else "table"): model for name, model in (views | tables).items()}
 
 
 def warehouse_model_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build all eleven models from scratch and account for the rows and the money in each."""
-    return build_models(Warehouse.on_top_of(spark, data_dir, warehouse_dir), FactUpdate.FULL)
+    models = build_models(Warehouse.on_top_of(spark, data_dir, warehouse_dir), FactUpdate.FULL)
+    return marts.account_for(models, ["model", "kind"]).withColumnRenamed("total", "total_amount")
 
 
 def mart_refresh_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -86,13 +82,3 @@ def customer_ltv(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
 
 def _publish(mart: Mart, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
     return publish_marts(Warehouse.on_top_of(spark, data_dir, warehouse_dir), [mart])[mart.name]
-
-
-def _account(name: str, kind: str, model: DataFrame) -> DataFrame:
-    amounts = [total(column) for column in _MONEY_COLUMNS if column in model.columns]
-    return model.agg(
-        F.lit(name).alias("model"),
-        F.lit(kind).alias("kind"),
-        F.count("*").alias("row_count"),
-        (amounts[0] if amounts else F.lit(None).cast("double")).alias("total_amount"),
-    )

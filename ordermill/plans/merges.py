@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.operators import customers, deliveries, increments, marts
-from ordermill.operators.joins import lookup, measured
+from ordermill.operators.joins import matched
 from ordermill.plans.loading import OrderLoader
 from ordermill.sources.warehouse import Warehouse
 
@@ -33,8 +33,8 @@ def update_daily_mart(warehouse: Warehouse) -> DataFrame:
     if (latest := stored.last_batch()) not in merged:
         orders = stored.read(before=latest + 1)
         if merged:
-            touched = stored.read(since=merged[-1] + 1, before=latest + 1).select("order_date").distinct()
-            orders = lookup(orders, measured(touched), "order_date", "left_semi", nulls_match=True)
+            added = stored.read(since=merged[-1] + 1, before=latest + 1)
+            orders = matched(orders, added, "order_date", nulls_match=True)
         days = marts.daily_segment_revenue(warehouse.star().with_orders(orders).sales("order_date", "segment"))
         mart.upsert(latest, days.withColumn("refreshed", F.lit(bool(merged))))
     return mart.read()
@@ -69,9 +69,8 @@ def merge_into_fact(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     pending = deliveries.unrecorded(delivered, merged_files.read())
     if not pending.isEmpty():
         batch = merged_files.last_batch() + 1
-        orders = deliveries.last_versions(pending).unionByName(pending.where(F.isnull("order_id")))
-        held = deliveries.known_ids(pending, fact.read(before=batch))
-        fact.upsert(batch, increments.with_change(star.with_orders(orders).fact(), held))
+        orders = increments.merge_batch(pending, fact.read(before=batch))
+        fact.upsert(batch, star.with_orders(orders).fact("change"))
         merged_files.write(batch, pending.select("file_name").distinct())
     return fact.read()
 

@@ -21,6 +21,11 @@ def price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.realised_prices(read_orders(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
+def amount_outliers(spark: SparkSession, data_dir: str, factor: float = 10) -> DataFrame:
+    """The orders that cost ten times the list price or more, as when cents were booked as dollars."""
+    return products.overpriced(read_orders(spark, data_dir), read_table(spark, data_dir, "products"), factor)
+
+
 def products_bought_together(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
     """For each product, the others that most of its buyers also bought, with the lift of each pair."""
     return baskets.bought_together(read_orders(spark, data_dir), top)

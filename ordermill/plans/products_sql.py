@@ -36,6 +36,12 @@ SELECT sold.*, revenue / units_sold AS paid_unit_price, list_price,
 FROM sold LEFT JOIN (SELECT product_id, max(price) AS list_price FROM products GROUP BY ALL) USING (product_id)
 """
 
+AMOUNT_OUTLIERS = """
+SELECT order_id, order_date, product_id, quantity, amount, list_price, amount / quantity / list_price AS price_ratio
+FROM incremental_orders JOIN (SELECT product_id, max(price) AS list_price FROM products GROUP BY ALL) USING (product_id)
+WHERE list_price > 0 AND quantity <> 0 AND price_ratio >= 10
+"""
+
 PRODUCTS_BOUGHT_TOGETHER = """
 WITH bought AS (
     SELECT customer_id, product_id, count(*) OVER (PARTITION BY product_id) AS buyers FROM incremental_orders

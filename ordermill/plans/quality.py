@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.operators import quality
-from ordermill.operators.quality import DataTest, OrderFindings
+from ordermill.operators.data_tests import DataTest, count_failures, failing_values
 from ordermill.plans.fact import FACT, staging_models
-from ordermill.sources.literals import literal_rows
+from ordermill.literals import literal_rows
 from ordermill.sources.warehouse import Warehouse, read_orders, read_star, read_table
 
 log = logging.getLogger(__name__)
@@ -45,7 +45,7 @@ _CHECKS = schemas.table(
 _TEST_RUNS = schemas.table(tested_at=schemas.TIMESTAMP, status=schemas.TEXT, failed_tests=schemas.BIGINT)
 
 
-def check_orders(orders: DataFrame) -> OrderFindings:
+def check_orders(orders: DataFrame) -> quality.OrderFindings:
     """Log the state of the order table and warn about what is wrong with it. Nothing is changed or raised."""
     found = quality.inspect_orders(orders, LOGGED_DUPLICATES)
     log.info("The order table has %d rows, the latest of %s", found.total_rows, found.latest_order_date)
@@ -64,7 +64,7 @@ def run_data_tests(warehouse: Warehouse, fact: DataFrame) -> tuple[DataFrame, in
     The report replaces the table ``data_test_report``, and the verdict is added to ``data_test_runs``.
     """
     models = {**staging_models(warehouse.star()), FACT: fact}
-    report = warehouse.replace("data_test_report", quality.count_failures(models, DATA_TESTS))
+    report = warehouse.replace("data_test_report", count_failures(models, DATA_TESTS))
     failed = report.where(~F.col("passed")).collect()
     for test in failed:
         log.error("Test %s on %s.%s has %d failures", test.test, test.model, test.column_name, test.failures)
@@ -86,6 +86,12 @@ def data_test_report(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     return report
 
 
+def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The values that break each data test, with their numbers of rows: the list to work from after a failed run."""
+    star = read_star(spark, data_dir)
+    return failing_values({**staging_models(star), FACT: star.fact()}, DATA_TESTS)
+
+
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that are stored more than once, null included, with their numbers of rows."""
     return quality.repeated_values(read_orders(spark, data_dir), "order_id")
@@ -99,6 +105,17 @@ def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def dimension_fanout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customer and product ids that are listed more than once, with the revenue that this adds to the marts."""
+    return quality.repeated_listings(read_star(spark, data_dir))
+
+
+def order_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored or delivered ids that the load takes for different orders although only case or spaces differ."""
+    delivered = read_table(spark, data_dir, "daily_orders")
+    return quality.id_spellings(read_orders(spark, data_dir).select("order_id").union(delivered.select("order_id")))
+
+
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every order of the one-off snapshot, whether the stored orders lack it, agree with it or differ."""
     return quality.reconcile(read_table(spark, data_dir, "order_snapshot"), read_orders(spark, data_dir))

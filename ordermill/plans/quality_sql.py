@@ -1,6 +1,6 @@
 """What the jobs of ``quality`` return."""
 
-from ordermill.plans.shared_sql import TOTAL, fact_of
+from ordermill.plans.shared_sql import TOTAL, fact_of, stripped
 
 _NOT_NULL = {
     "stg_customers": ("customer_id", "customer_name"),
@@ -11,29 +11,39 @@ _NOT_NULL = {
 _PARENTS = {"customer_id": "customers", "product_id": "products"}
 
 
-def failure_counts(orders: str) -> str:
-    """Gives ``fct_sales`` and ``outcomes``, the data tests with the named table as the stored orders."""
+def _failing_rows() -> dict[tuple[str, str, str], str]:
+    """For each model, column and test, the rows that break it."""
     failing = {}
     for model, columns in _NOT_NULL.items():
         key = columns[0]
-        failing[model, key, "unique"] = f"(SELECT {key} FROM {model} GROUP BY {key} HAVING count({key}) > 1)"
+        failing[model, key, "unique"] = f"(FROM {model} QUALIFY count({key}) OVER (PARTITION BY {key}) > 1)"
         failing |= {(model, column, "not_null"): f"{model} WHERE {column} IS NULL" for column in columns}
     for key, parent in _PARENTS.items():
         orphans = f"stg_orders ANTI JOIN {parent} USING ({key}) WHERE {key} IS NOT NULL"
         failing["stg_orders", key, "relationships"] = orphans
-    counts = " UNION ALL ".join(
-        f"SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test, count(*) AS failures FROM {rows}"
-        for (model, column, test), rows in failing.items()
-    )
+    return failing
+
+
+def tested_models(orders: str) -> str:
+    """Gives ``fct_sales``, ``outcomes`` and ``offenders``, with the named table as the stored orders."""
+    outcomes, offenders = [], []
+    for (model, column, test), rows in _failing_rows().items():
+        name = f"SELECT '{model}' AS model, '{column}' AS column_name, '{test}' AS test"
+        counted = f"DISTINCT {column}" if test == "unique" else "*"
+        outcomes.append(f"{name}, count({counted}) AS failures FROM {rows}")
+        offenders.append(f"{name}, {column}::VARCHAR AS value, count(*) AS row_count FROM {rows} GROUP BY {column}")
     return f"""
     stg_customers AS (SELECT customer_id, name AS customer_name FROM customers),
     stg_products AS (SELECT * FROM products),
     stg_orders AS (SELECT * FROM {orders}),
     fct_sales AS ({fact_of(orders)}),
-    outcomes AS ({counts})"""
+    outcomes AS ({" UNION ALL ".join(outcomes)}),
+    offenders AS ({" UNION ALL ".join(offenders)})"""
+
 
+DATA_TEST_REPORT = f"WITH {tested_models('incremental_orders')} SELECT *, failures = 0 AS passed FROM outcomes"
 
-DATA_TEST_REPORT = f"WITH {failure_counts('incremental_orders')} SELECT *, failures = 0 AS passed FROM outcomes"
+DATA_TEST_FAILURES = f"WITH {tested_models('incremental_orders')} SELECT * FROM offenders"
 
 DUPLICATE_ORDERS = "SELECT order_id, count(*) AS row_count FROM incremental_orders GROUP BY ALL HAVING row_count >= 2"
 
@@ -52,6 +62,21 @@ SELECT order_id, customer_id, product_id, amount, order_date,
 FROM incremental_orders o WHERE unknown_customer OR unknown_product
 """
 
+DIMENSION_FANOUT = " UNION ALL ".join(
+    f"""
+    SELECT '{dimension}' AS dimension, {key} AS id, listings, count(created_at) AS order_rows,
+           (coalesce({TOTAL}, 0) * (listings - 1))::DOUBLE AS surplus_revenue
+    FROM (SELECT {key}, count({key}) AS listings FROM {dimension} GROUP BY ALL HAVING listings > 1)
+    LEFT JOIN incremental_orders USING ({key}) GROUP BY {key}, listings"""
+    for key, dimension in _PARENTS.items()
+)
+
+ORDER_ID_VARIANTS = f"""
+SELECT lower({stripped("order_id")}) AS plain_id, count(DISTINCT order_id) AS spellings, count(*) AS row_count
+FROM (SELECT order_id FROM incremental_orders UNION ALL SELECT order_id FROM daily_orders)
+GROUP BY ALL HAVING spellings > 1
+"""
+
 _VERSIONS = "list_sort(list(DISTINCT (customer_id, product_id, quantity, amount, order_date)))"
 
 SNAPSHOT_RECONCILIATION = f"""

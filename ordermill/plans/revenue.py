@@ -26,6 +26,11 @@ def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     return trends.cube(read_star(spark, data_dir).sales("order_date", "segment", "category", "customer_id"))
 
 
+def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each category's monthly takings was paid back, which the marts' net revenue hides."""
+    return trends.refunds(read_star(spark, data_dir).sales("order_date", "category"))
+
+
 def late_order_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each month's reported revenue was restated as late orders came in with later loads."""
     return trends.restatements(read_orders(spark, data_dir))

@@ -55,6 +55,14 @@ FROM (SELECT *, {MONTH} AS month FROM fact)
 GROUP BY CUBE (month, segment, category) HAVING count(*) > 0
 """
 
+REFUND_RATES = f"""
+WITH {FACT}
+SELECT {MONTH} AS month, category, coalesce({TOTAL} FILTER (amount > 0), 0)::DOUBLE AS gross_revenue,
+       coalesce(-{TOTAL} FILTER (amount < 0), 0)::DOUBLE AS refunded,
+       {percent("refunded", "gross_revenue")} AS refund_rate
+FROM fact GROUP BY 1, 2
+"""
+
 LATE_ORDER_RESTATEMENT = f"""
 WITH loads AS (
     SELECT {MONTH} AS order_month, strftime(created_at, '%Y-%m') AS load_month,

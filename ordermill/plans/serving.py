@@ -1,17 +1,14 @@
 """Handing marts out to readers outside the warehouse. Only the names on the allow-list can be read this way."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.functions.money import total
-from ordermill.operators.marts import HEADLINE_MARTS, SERVED_MARTS, Headlines
+from ordermill.operators.marts import HEADLINE_MARTS, SERVED_MARTS, account_for, as_mart_rows
 from ordermill.plans.marts import publish_marts
 from ordermill.session import side_by_side
-from ordermill.sources.literals import literal_rows
+from ordermill.literals import literal_rows
 from ordermill.sources.warehouse import Warehouse
 
 # The customer mart holds names of people and stays inside. The last name is reserved: no model builds it yet.
@@ -40,8 +37,9 @@ def read_mart(warehouse: Warehouse, name: str) -> DataFrame:
     return warehouse.read(name)
 
 
-def read_headlines(warehouse: Warehouse) -> Headlines:
-    return Headlines(*side_by_side(warehouse.spark, lambda mart: read_mart(warehouse, mart.name), HEADLINE_MARTS))
+def read_headlines(warehouse: Warehouse) -> DataFrame:
+    """The rows of the three marts from which every key figure and every answer is derived."""
+    return as_mart_rows({mart.name: read_mart(warehouse, mart.name) for mart in HEADLINE_MARTS})
 
 
 def export_marts(warehouse: Warehouse, names: Sequence[str], folder: str) -> DataFrame:
@@ -51,19 +49,21 @@ def export_marts(warehouse: Warehouse, names: Sequence[str], folder: str) -> Dat
     """
     spark = warehouse.spark
 
-    def export(name: str) -> DataFrame:
+    def export(name: str) -> tuple[tuple[str, str], DataFrame | None]:
         try:
             mart = read_mart(warehouse, name)
         except MartRefusedError:
-            return literal_rows(spark, _RECEIPT, [(name, "refused", None, None)])
+            return (name, "refused"), None
         except MartMissingError:
-            return literal_rows(spark, _RECEIPT, [(name, "missing", None, None)])
+            return (name, "missing"), None
         target = f"{folder}/{name}.json"
         mart.write.json(target, mode="overwrite", ignoreNullFields=False)
-        records = spark.read.schema(mart.schema).json(target)
-        return records.agg(F.lit(name), F.lit("served"), F.count("*"), total("revenue"))
+        return (name, "served"), spark.read.schema(mart.schema).json(target)
 
-    return reduce(DataFrame.union, side_by_side(spark, export, dict.fromkeys(names)), literal_rows(spark, _RECEIPT))
+    exports = dict(side_by_side(spark, export, dict.fromkeys(names)))
+    served = {outcome: records for outcome, records in exports.items() if records is not None}
+    receipts = literal_rows(spark, _RECEIPT, [(*outcome, None, None) for outcome in exports if outcome not in served])
+    return receipts.union(account_for(served, ["requested", "status"])) if served else receipts
 
 
 def serve_marts(

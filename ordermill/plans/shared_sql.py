@@ -10,6 +10,11 @@ def percent(part: str, whole: str) -> str:
     return f"CASE WHEN {whole} = 0 THEN 0 ELSE 100 * ({part})::DOUBLE / ({whole})::DOUBLE END"
 
 
+def stripped(text: str) -> str:
+    space = r"[\s\v\x{85}\pZ]+"
+    return f"regexp_replace({text}, '^{space}|{space}$', '', 'g')"
+
+
 def fact_of(orders: str, customers: str = "customers", carried: str = "") -> str:
     return f"""
     SELECT order_id, order_date, o.customer_id, o.product_id, quantity, amount,

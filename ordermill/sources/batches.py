@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import filesystem, schemas
-from ordermill.operators.joins import lookup, measured
+from ordermill.operators.joins import lookup, matched, measured
 from ordermill.scratch import materialize
-from ordermill.sources.literals import literal_rows
+from ordermill.literals import literal_rows
 
 BATCH = "batch"
 SNAPSHOT_EVERY = 30
@@ -31,10 +31,11 @@ class BatchTable:
         self.schema = schema
         self._history = history
 
-    def batches(self) -> list[int]:
+    def batches(self, *, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, in order."""
         markers = filesystem.glob(self.spark, self.path, f"{BATCH}=*/{_MARKER}")
-        return sorted(int(re.search(rf"=(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
+        numbers = (int(re.search(rf"=(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
+        return sorted(number for number in numbers if before is None or number < before)
 
     def last_batch(self) -> int:
         return max(self.batches(), default=0)
@@ -60,7 +61,7 @@ class BatchTable:
 
     def read(self, *, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the batches from ``since`` up to but not including ``before``, with their batch number."""
-        wanted = [batch for batch in self.batches() if batch >= since and (before is None or batch < before)]
+        wanted = [batch for batch in self.batches(before=before) if batch >= since]
         if self._history is None or since > 0:
             return self._read_batches(wanted)
         history = self._history.withColumn(BATCH, F.lit(0))
@@ -108,7 +109,7 @@ class UpsertTable:
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
 
     def batches(self, *, before: int | None = None) -> list[int]:
-        return [batch for batch in self._updates.batches() if before is None or batch < before]
+        return self._updates.batches(before=before)
 
     def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write the given batch and return it as stored. It may be written again, so no snapshot includes it yet."""
@@ -126,11 +127,10 @@ class UpsertTable:
 
     def read(self, *, before: int | None = None) -> DataFrame:
         """The rows that are current, or that were before the given batch."""
-        batches = self.batches(before=before)
-        snapshots = [batch for batch in self._snapshots.batches() if batch in batches]
+        batches, snapshots = self.batches(before=before), self._snapshots.batches(before=before)
         start = max(snapshots, default=min(batches, default=-1))
         rows = (self._snapshots if snapshots else self._updates).read(since=start, before=start + 1)
-        if start == max(batches, default=-1):
+        if start >= max(batches, default=-1):
             return rows.drop(BATCH)
         updates = self._updates.read(since=start + 1, before=before)
         replaced = updates.where(self._replacing).groupBy(self.key).agg(F.max(BATCH).alias("_replaced_in"))
@@ -140,6 +140,4 @@ class UpsertTable:
     def rows_for(self, changes: DataFrame, *, before: int) -> DataFrame:
         """What the table held before the given batch for the keys that occur in ``changes``."""
         held = self.read(before=before)
-        if not self.batches(before=before):
-            return held
-        return lookup(held, measured(changes.select(self.key).distinct()), self.key, "left_semi", nulls_match=True)
+        return matched(held, changes, self.key, nulls_match=True) if self.batches(before=before) else held

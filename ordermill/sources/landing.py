@@ -8,10 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, matched, measured
 from ordermill.operators.order_files import ORDER_FILE_SUFFIX
 from ordermill.scratch import materialize
 
+_NAMED_FILES = 64
 _TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{ORDER_FILE_SUFFIX}"}
 
 
@@ -21,10 +22,18 @@ def list_order_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(_file_name().alias("file_name"))
 
 
-def read_order_files(spark: SparkSession, folder: str, names: Sequence[str] | None = None) -> DataFrame:
-    """The numbered lines of the named order files, or of all. The other files aren't opened."""
-    text = spark.read.options(**_TEXT_OPTIONS).text(folder)
-    return number_lines(_located(text if names is None else text.where(_file_name().isin(list(names)))))
+def read_order_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """The numbered lines of the order files whose ``file_name`` is in ``files``.
+
+    Older files that still lie in the folder aren't opened: the scan is given the first few names, among which are
+    any stragglers, and takes the rest as the range behind them.
+    """
+    first = [row.file_name for row in files.orderBy("file_name").take(_NAMED_FILES)]
+    opened = _file_name().isin(first)
+    if len(first) == _NAMED_FILES:
+        opened |= _file_name() > first[-1]
+    text = spark.read.options(**_TEXT_OPTIONS).text(folder).where(opened)
+    return matched(number_lines(_located(text)), files, "file_name")
 
 
 def watch_order_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
@@ -49,7 +58,7 @@ def number_lines(located: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.min("position").alias("first_position"))
         .select("file_name", "block", (lines_before + 1 - F.col("first_position")).alias("shift"))
     )
-    numbered = lookup(scanned, materialize(blocks), ["file_name", "block"])
+    numbered = lookup(scanned, measured(blocks), ["file_name", "block"])
     return numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 

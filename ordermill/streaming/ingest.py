@@ -1,7 +1,5 @@
 """Streams that store orders: raw files into the order table, deliveries into the fact, and one row per order id."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,13 +7,12 @@ from ordermill import schemas
 from ordermill.functions.dates import utc_now
 from ordermill.operators import deliveries
 from ordermill.operators.order_files import ParsedFiles
+from ordermill.plans.loading import report_malformed
 from ordermill.sources import landing
 from ordermill.sources.batches import BATCH
 from ordermill.sources.warehouse import Warehouse, watch_table
 from ordermill.streaming.runner import CATCH_UP, Pace, run_stream
 
-log = logging.getLogger(__name__)
-
 _FAULTY_LINES = schemas.table(schemas.ORDER_FILE_LINES, reason=schemas.TEXT)
 _STREAMED_FACT = schemas.table(schemas.LEDGER, schemas.SALES_FACT)
 
@@ -31,9 +28,8 @@ def ingest_order_files(warehouse: Warehouse, landing_dir: str, pace: Pace = CATC
 
     def append(lines: DataFrame, batch: int) -> None:
         parsed = ParsedFiles(landing.number_lines(lines))
-        for file in quarantine.write(batch, parsed.faulty_lines()).select("file_name").distinct().collect():
-            log.error("%s is malformed and was set aside", file.file_name)
-        added = deliveries.new_orders(parsed.well_formed_records(), orders.read(before=batch))
+        report_malformed(quarantine.write(batch, parsed.faulty_lines()))
+        added = deliveries.new_orders(parsed.records(), orders.read(before=batch))
         orders.write(batch, added.withColumn("created_at", utc_now()))
 
     lines = landing.watch_order_files(warehouse.spark, landing_dir, pace.max_files_per_batch)

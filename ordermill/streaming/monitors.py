@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.operators import deliveries, quality, sessions
-from ordermill.operators.joins import lookup, measured
+from ordermill.operators.joins import matched
 from ordermill.sources.batches import BATCH
 from ordermill.sources.warehouse import Warehouse, watch_table
 from ordermill.streaming.runner import CATCH_UP, Pace, run_stream
@@ -54,7 +54,7 @@ def stream_quality_monitor(
         (begun_in,) = findings.rows_for(arrived, before=batch).agg(F.min("first_batch")).first()
         rows = checked.read(since=begun_in or batch)
         if begun_in:
-            rows = lookup(rows, measured(arrived.select("file_name").distinct()), "file_name", "left_semi")
+            rows = matched(rows, arrived, "file_name")
         found = findings.upsert(batch, quality.file_findings(rows.withColumnRenamed(BATCH, "first_batch"), "first_batch"))
         if faulty_files := found.where(~F.col("passed")).count():
             log.warning("%d files of batch %d have faults; see the table file_findings", faulty_files, batch)
