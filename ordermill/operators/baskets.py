@@ -45,7 +45,7 @@ def closest_products(baskets: DataFrame, buyers: DataFrame, top: int) -> DataFra
     most_common = Window.partitionBy("product_id").orderBy(F.desc("common_buyers"), "other_product_id")
     closest = (
         baskets.select("basket")
-        .mapInArrow(_tally_portions, _TALLY)
+        .mapInArrow(tally_baskets, _TALLY)
         .repartition("product_id")
         .select("product_id", F.inline(F.arrays_zip("others", "counts")))
         .where(F.col("others") != F.col("product_id"))
@@ -68,7 +68,7 @@ def bought_together(orders: DataFrame, top: int) -> DataFrame:
     )
 
 
-def _tally_portions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def tally_baskets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     portion, size = [], 0
     for batch in batches:
         portion.append(batch["basket"])

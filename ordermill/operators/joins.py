@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from functools import reduce
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,13 +10,15 @@ from pyspark.sql import functions as F
 from ordermill.scratch import materialize
 
 HOT_KEY_SAMPLE = 0.01
+# A hot key is cut into pieces of about this fraction of a partition.
+HOT_PIECE = 0.1
 # The Bloom filter has this many 64-bit words at most, enough for some fifty million keys.
 FILTER_WORDS = 2**22
 # It is only built for rows that are this many times larger than the keys.
 FILTER_PAYS_FROM = 20
 
 _KEY = "_key"
-_SALT = "_salt"
+_PLACE = "_place"
 
 Keys = str | Sequence[str]
 
@@ -88,25 +91,34 @@ def _key_set(table: DataFrame, on: Keys) -> DataFrame:
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """A shuffle join in which a hot key's rows go to a run of partitions, each with a copy of its table rows."""
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    hot_keys = _hot_keys(rows, key_hash, partitions)
-    if not hot_keys:
+    pieces = _pieces_of_hot_keys(rows, key_hash, partitions)
+    if not pieces:
         return rows.join(table, keys, how)
-    salts = F.when(key_hash.isin(hot_keys), partitions).otherwise(1)
+    pieces_by_hash = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
+    salts = F.when(key_hash.isin(list(pieces)), pieces_by_hash[key_hash]).otherwise(1)
+
+    def placed(side: DataFrame, salt: Column) -> DataFrame:
+        partition = F.pmod(key_hash % partitions + F.col(_PLACE), F.lit(partitions)).cast("int")
+        return side.withColumn(_PLACE, salt).withColumn(_PLACE, partition).repartitionById(partitions, _PLACE)
+
     # The input partition is the salt: it separates exact copies, which a hash of the row would not, and it is the
     # same when a lost task runs again, which a random number need not be.
-    spread = rows.withColumn(_SALT, F.spark_partition_id() % salts)
-    copied = table.withColumn(_SALT, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, _SALT], how).drop(_SALT)
+    spread = placed(rows, F.spark_partition_id() % salts)
+    copied = placed(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [*keys, _PLACE], how).drop(_PLACE)
 
 
-def _hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> list[int]:
-    """The hashes of the keys with more than one partition's worth of rows, of which there are below ``partitions``.
+def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> dict[int, int]:
+    """The hashes of the keys that would fill half a partition or more, and over how many to spread each.
 
-    The sample decides only how the rows are spread, never which are joined.
+    There can't be more than two such keys per partition. The sample decides only how the rows are spread, never
+    which are joined.
     """
     sample = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(partitions + 1))
+    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
     sampled = largest.pop(None, 0)
-    return [key for key, count in largest.items() if count * partitions > sampled]
+    filled = {key: count * partitions / sampled for key, count in largest.items()}
+    return {key: min(ceil(part / HOT_PIECE), partitions) for key, part in filled.items() if part >= 0.5}

@@ -5,10 +5,13 @@ unless they are given one. Without any, they replay the replies in the request l
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill import schemas
+from ordermill.literals import literal_rows
 from ordermill.operators import answers, routing, sessions
 from ordermill.operators.kpis import FIGURE_DEFAULTS
 from ordermill.operators.language_model import ChatEndpoint, LanguageModel, with_analyst_reply, with_planner_reply
@@ -23,6 +26,14 @@ log = logging.getLogger(__name__)
 MODEL_URL_SETTING = "spark.ordermill.model.url"
 MODEL_NAME_SETTING = "spark.ordermill.model.name"
 
+_NEW_REQUESTS = schemas.table(
+    request_id=schemas.BIGINT,
+    question=schemas.TEXT,
+    planner_reply=schemas.TEXT,
+    analyst_status=schemas.TEXT,
+    analyst_reply=schemas.TEXT,
+)
+
 
 def configured_model(spark: SparkSession) -> LanguageModel | None:
     if url := spark.conf.get(MODEL_URL_SETTING, None):
@@ -47,6 +58,12 @@ def answer_requests(requests: DataFrame, mart_rows: DataFrame, model: LanguageMo
     )
 
 
+def answer_questions(warehouse: Warehouse, questions: Sequence[str], model: LanguageModel | None = None) -> DataFrame:
+    """``answer_requests`` for new questions. Without a model, the keyword rule and the local summary answer them."""
+    unasked = [(number, question, "", "quota", None) for number, question in enumerate(questions, 1)]
+    return answer_requests(literal_rows(warehouse.spark, _NEW_REQUESTS, unasked), read_headlines(warehouse), model)
+
+
 def agent_batch_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Write an answer to every logged request from the served marts, and return its tools and main figures."""
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)

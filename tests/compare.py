@@ -1,7 +1,9 @@
 """Comparing Spark results with each other and with DuckDB, regardless of the order of the rows."""
 
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from importlib import import_module
+from importlib.util import find_spec
 from pathlib import Path
 
 import duckdb
@@ -10,6 +12,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_type
 
 
+def statement_of(job: Callable) -> str | None:
+    """The SQL that states the job's result: the constant of its name in the module next to its own."""
+    module = f"{job.__module__}_sql"
+    return getattr(import_module(module), job.__name__.upper(), None) if find_spec(module) else None
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     """The result of ``sql`` with every table of the folder as a view."""
     with duckdb.connect() as database:
