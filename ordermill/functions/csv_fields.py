@@ -7,8 +7,8 @@ header, and a faulty line has to be reported with its reason, so their lines are
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A comma and the field after it: quoted, with "" for a quote, or plain up to the next comma.
-_FIELD = r',("(?:[^"]++|"")*+"(?=,|\z)|[^,]*+)'
+# A comma and the field after it: what stands between its quotes, or else everything up to the next comma.
+_FIELD = r',"?((?<=")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,)[^,]*+)'
 _NUMBER = r"\A-?[0-9]++(\.[0-9]++)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BYTE_ORDER_MARK = "\ufeff"
@@ -23,16 +23,14 @@ def without_byte_order_mark(line: Column) -> Column:
 
 
 def split_fields(line: Column) -> Column:
-    """The line's fields, still in their quotes. Lines without a quote skip the regular expression."""
+    """The line's fields without their outer quotes. Lines without a quote skip the regular expression."""
     quoted_fields = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1)
     return F.when(line.contains('"'), quoted_fields).otherwise(F.split(line, ","))
 
 
-def field_text(field: Column) -> Column:
-    """What a field says: its text without the quotes, and null when that is empty."""
-    is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
-    inner = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+def parse_text(text: Column) -> Column:
+    """The text with doubled quotes made single; null when it is empty."""
+    return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
 
 
 def parse_double(text: Column) -> Column:

@@ -17,7 +17,10 @@ SEEDS = range(5)
 
 
 def customer_value_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers in five groups by recency, number of orders and lifetime value."""
+    """The customers in five groups by recency, number of orders and lifetime value.
+
+    The groups come from behaviour alone. They are numbered by mean lifetime value, with 5 the most valuable.
+    """
     return with_cluster(profiles(read_orders(spark, data_dir)))
 
 

@@ -26,7 +26,10 @@ PRIOR_ORDERS = 10
 
 
 def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each customer's chance of ordering again within 90 days, tested on the latest 90 days."""
+    """Each customer's chance of ordering again within 90 days, tested on the latest 90 days.
+
+    A low ``probability`` despite many ``past_orders`` marks a customer who is about to lapse.
+    """
     orders = _dated(read_orders(spark, data_dir)).where(F.col("quantity") > 0)
     return repeat_chances(orders, days_before_latest(orders, "order_date", REPEAT_HORIZON_DAYS), REPEAT_HORIZON_DAYS)
 
@@ -111,7 +114,7 @@ def _chance_to_return(past: DataFrame) -> Column:
     orders_overdue = _orders_per_day() * F.col("idle_days")
     measures = ["orders", "idle_days", "tenure_days", *[f"orders_{days}" for days in RECENT_DAYS], orders_overdue]
     features = [F.log1p(measure) for measure in measures]
-    examples = past.select(array_to_vector(F.array(*features)).alias("features"), _returned().cast("double").alias("label"))
+    examples = past.select(array_to_vector(F.array(*features)), _returned().cast("double")).toDF("features", "label")
     model = GeneralizedLinearRegression(family="binomial", regParam=RIDGE).fit(examples)
     terms = (feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

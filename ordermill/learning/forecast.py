@@ -35,10 +35,10 @@ def forecast(months: DataFrame, first_month: Column) -> DataFrame:
     step = months_from(first_month, "order_date")
     amount = F.col("amount")
     actuals = [total_or_zero(F.when(step == ahead, amount)) for ahead in range(HORIZON_MONTHS)]
-    past_year = total_or_zero(F.when(step.between(-SEASON_MONTHS, -1), amount))
+    past_year = F.greatest(total(F.when(step.between(-SEASON_MONTHS, -1), amount)), F.lit(0.0))
     categories = (
         months.groupBy("category")
-        .agg(F.min(step).alias("first"), F.greatest(past_year, F.lit(0.0)).alias("weight"), F.array(*actuals).alias("actuals"))
+        .agg(F.min(step).alias("first"), past_year.alias("weight"), F.array(*actuals).alias("actuals"))
         .where(F.col("first") < 0)
     )
     share = F.coalesce(F.try_divide("weight", categories.agg(F.sum("weight")).scalar()), F.lit(0.0))

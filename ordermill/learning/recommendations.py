@@ -4,7 +4,7 @@ Every product in a customer's basket votes for the products that its buyers most
 are close to everything, so their votes are damped. They fill the list of a customer whose basket yields too few.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.learning.holdout import days_before_latest
@@ -33,31 +33,33 @@ def recommend(bought: DataFrame, top: int) -> DataFrame:
     """Per customer, the ``top`` products that others bought and they didn't; fewer only if there are no more."""
     baskets = baskets_of(bought)
     buyers = buyer_counts(baskets)
-    owned = baskets.select("customer_id", F.explode("basket").alias("product_id"))
-    votes = lookup(owned, _votes_by_product(baskets, buyers), "product_id", "inner")
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.asc_nulls_last("sales_rank"), "product_id")
+    best_sellers = with_running(buyers, [F.desc("buyers"), "product_id"], slot=rows_before())
+    fillers = measured(best_sellers.select("slot", F.col("product_id").alias("best_seller")))
+    # A customer gets a slot per product owned and ``top`` more, so that enough of the slots' best sellers are new.
+    slots = (
+        baskets.repartition("customer_id")
+        .select("customer_id", F.posexplode(F.concat("basket", F.array_repeat(F.lit(None), top))))
+        .toDF("customer_id", "slot", "product_id")
+    )
+    filled = lookup(lookup(slots, _votes_by_product(baskets, buyers), "product_id"), fillers, "slot")
+    veto, filler = _vote("product_id", F.lit(None)), _vote("best_seller", -F.col("slot"))
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (
-        votes.select("customer_id", F.inline("votes"))
-        .unionByName(_best_sellers(baskets, buyers, top), allowMissingColumns=True)
-        .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+        filled.select("customer_id", F.inline(F.concat(F.array(veto, filler), F.coalesce("votes", F.array()))))
         .groupBy("customer_id", "product_id")
-        .agg(F.sum("vote").alias("score"), F.min("sales_rank").alias("sales_rank"), F.count("owned").alias("owned"))
-        .where(F.col("owned") == 0)
+        .agg(F.sum("vote").alias("score"), F.bool_or(F.isnull("vote")).alias("owned"))
+        .where(F.isnotnull("product_id") & ~F.col("owned"))
         .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
         .where(F.col("position") <= top)
     )
 
 
+def _vote(product: str, weight: Column) -> Column:
+    return F.struct(F.col(product).alias("product_id"), weight.cast("bigint").alias("vote"))
+
+
 def _votes_by_product(baskets: DataFrame, buyers: DataFrame) -> DataFrame:
     """Each product's ``votes``. They are whole numbers, so that their sums don't depend on the order of adding."""
     strength = F.col("common_buyers") / F.col("buyers") / F.pow("other_buyers", POPULARITY_DAMPING)
-    vote = F.struct(F.col("other_product_id").alias("product_id"), F.ceil(strength * 1e12).alias("vote"))
-    neighbours = closest_products(baskets, buyers, NEIGHBOURS)
-    return materialize(neighbours.groupBy("product_id").agg(F.collect_list(vote).alias("votes")))
-
-
-def _best_sellers(baskets: DataFrame, buyers: DataFrame, top: int) -> DataFrame:
-    """Per customer, just enough of the best sellers that ``top`` remain even if all of the basket is among them."""
-    ranked = with_running(buyers, [F.desc("buyers"), "product_id"], sales_rank=rows_before()).drop("buyers")
-    ranks = F.explode(F.sequence(F.lit(0).cast("bigint"), F.size("basket") + top - 1)).alias("sales_rank")
-    return lookup(baskets.select("customer_id", ranks), measured(ranked), "sales_rank", "inner")
+    votes = F.collect_list(_vote("other_product_id", strength * 1e12)).alias("votes")
+    return materialize(closest_products(baskets, buyers, NEIGHBOURS).groupBy("product_id").agg(votes))

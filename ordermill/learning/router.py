@@ -14,8 +14,8 @@ TEST_DAYS = 21
 HASH_BUCKETS = 2**16
 SMOOTHING = 0.1
 
-# A word, or a single character of the scripts that don't put spaces between their words.
-_UNSPACED = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
+# A word, or a single Thai, kana or Han character, since these scripts put no spaces between their words.
+_UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
 _TERM = rf"[{_UNSPACED}]|[\p{{L}}\p{{M}}&&[^{_UNSPACED}]]+"
 
 

@@ -31,7 +31,7 @@ def best_of_each_segment(star: Star, top: int) -> DataFrame:
 
 
 def profiles(orders: DataFrame) -> DataFrame:
-    """Per customer with dated orders: ``recency_days`` before the latest of all, ``total_orders``, ``lifetime_value``."""
+    """From the dated orders, each customer's ``recency_days``, ``total_orders`` and ``lifetime_value``."""
     customers = materialize(lifetime_values(orders.dropna(subset=["customer_id", "order_date"])))
     (today,) = customers.agg(F.max("last_order_date")).first()
     return customers.select(

@@ -47,13 +47,11 @@ def contested_ids(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
-def with_outcome(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add ``is_new`` for the rows to append: the first file with an id wins, repeats in it and null ids all stay."""
-    return _judged(deliveries, contested_ids(deliveries, stored)).drop("kept_file")
-
-
 def new_orders(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
-    return with_outcome(deliveries, stored).where("is_new").select(deliveries.columns)
+    """The delivered rows to append: the first file with an id wins, repeats within it and null ids all stay."""
+    contested = contested_ids(deliveries, stored).withColumn("_contested", F.lit(True))
+    is_new = F.isnull("_contested") | (F.col("kept_file") == F.col("file_name"))
+    return lookup(deliveries, contested, "order_id").where(is_new).select(deliveries.columns)
 
 
 def with_paid_unit_price(deliveries: DataFrame) -> DataFrame:
@@ -84,30 +82,34 @@ def last_versions(deliveries: DataFrame) -> DataFrame:
 
 
 def superseding(deliveries: DataFrame, counted: DataFrame) -> DataFrame:
-    """The ids for which a delivery is later than the ``counted`` version: its row, ``current``, and the ``withdrawn``."""
-    version, was_counted = F.struct(*counted.columns), F.col("_counted")
+    """The ``current`` and the ``withdrawn`` row of each id that has a later delivery than its ``counted`` one."""
+    version = F.struct(*counted.columns)
+    current, withdrawn = F.max_by(version, delivery_position()), F.max(F.when(F.col("_counted"), version))
     return (
         counted.withColumn("_counted", F.lit(True))
         .unionByName(deliveries.withColumn("_counted", F.lit(False)))
         .groupBy("order_id")
-        .agg(F.max_by(version, delivery_position()).alias("current"), F.max(F.when(was_counted, version)).alias("withdrawn"))
-        .where(~F.col("current").eqNullSafe(F.col("withdrawn")))
+        .agg(current.alias("current"), withdrawn.alias("withdrawn"))
+        .where(~F.equal_null("current", "withdrawn"))
         .drop("order_id")
     )
 
 
-def file_counts(judged: DataFrame, files: DataFrame | None = None) -> DataFrame:
-    """``rows_read`` and ``rows_inserted`` per file of ``with_outcome``. The ``files`` are listed even without rows."""
-    rows = judged.select("file_name", "is_new")
-    return (
-        (rows if files is None else rows.unionByName(files, allowMissingColumns=True))
-        .groupBy("file_name")
-        .agg(F.count("is_new").alias("rows_read"), F.count_if("is_new").alias("rows_inserted"))
-    )
+def rows_read(records: DataFrame, files: DataFrame | None = None) -> DataFrame:
+    """Each ``file_name`` with its number of records. The ``files`` are listed even if they have none."""
+    entries = records.select("file_name", F.lit(1).alias("rows"))
+    if files is not None:
+        entries = entries.union(files.select("file_name", F.lit(0)))
+    return entries.groupBy("file_name").agg(F.sum("rows").alias("rows_read"))
+
+
+def with_rows_inserted(files: DataFrame, inserted: DataFrame) -> DataFrame:
+    counts = inserted.groupBy("file_name").agg(F.count("*").alias("rows_inserted"))
+    return files.join(counts, "file_name", "left").fillna(0, "rows_inserted")
 
 
 def load_summary(counts: DataFrame, load_order: Sequence[str], rows_at_start: int) -> DataFrame:
-    """The ``file_counts`` with the size of the order table just before and after each file."""
+    """The files' ``counts`` with the size of the order table just before and after each file."""
     running = with_running(counts, load_order, inserted_before=sum_before(F.col("rows_inserted")))
     return running.withColumn("rows_before", F.col("inserted_before") + rows_at_start).select(
         "file_name",
@@ -122,12 +124,11 @@ def load_summary(counts: DataFrame, load_order: Sequence[str], rows_at_start: in
 def dropped_corrections(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The rows that a load would drop although they differ from every row it keeps for their order id."""
     contested = contested_ids(deliveries, stored)
-    outcome = _judged(deliveries, contested)
-    version = ["order_id", *ORDER_VALUES]
-    kept_from_files = outcome.where(F.col("kept_file") == F.col("file_name")).select(version)
-    kept_in_table = lookup(stored.select(version), contested, "order_id", "left_semi")
-    kept = materialize(kept_from_files.union(kept_in_table).distinct())
-    differing = lookup(outcome.where(~F.col("is_new")), kept, version, "left_anti", nulls_match=True)
+    resent = materialize(lookup(deliveries, contested, "order_id", "inner"))
+    is_kept, version = F.equal_null("kept_file", "file_name"), ["order_id", *ORDER_VALUES]
+    candidates = narrow_to(stored.select(version), contested, "order_id").union(resent.where(is_kept).select(version))
+    kept = materialize(candidates.distinct())
+    differing = lookup(resent.where(~is_kept), kept, version, "left_anti", nulls_match=True)
     kept_amounts = kept.groupBy("order_id").agg(F.max("amount").alias("kept_amount"))
     return lookup(differing, kept_amounts, "order_id").select(
         "file_name", "line_no", "order_id", "amount", "kept_file", "kept_amount"
@@ -142,10 +143,3 @@ def _beside_stored_ids(orders: DataFrame, stored: DataFrame) -> GroupedData:
 
 def _stored_rows() -> Column:
     return F.count("_stored").alias("stored_rows")
-
-
-def _judged(deliveries: DataFrame, contested: DataFrame) -> DataFrame:
-    """Add ``kept_file`` and ``is_new``, which is false where the order id was stored before the row's file."""
-    marked = lookup(deliveries, contested.withColumn("_contested", F.lit(True)), "order_id")
-    is_new = F.isnull("_contested") | F.col("kept_file").eqNullSafe(F.col("file_name"))
-    return marked.withColumn("is_new", is_new).drop("_contested")

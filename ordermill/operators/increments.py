@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import day_of
 from ordermill.functions.money import total_or_zero
 from ordermill.operators.deliveries import known_ids, last_versions
-from ordermill.operators.joins import lookup, measured
+from ordermill.operators.joins import lookup, measured, narrow_to
 from ordermill.operators.ordering import max_before, with_running
 
 
@@ -30,9 +30,13 @@ def above_greatest_id(orders: DataFrame, fact: DataFrame) -> DataFrame:
 
 def merge_batch(delivered: DataFrame, fact: DataFrame) -> DataFrame:
     """The last version of every delivered id and all rows without one, with their ``change`` to the fact."""
-    orders = last_versions(delivered).unionByName(delivered.where(F.isnull("order_id")))
-    held = known_ids(delivered, fact).withColumn("change", F.lit("updated"))
-    return lookup(orders, held, "order_id").fillna("inserted", "change")
+    held = narrow_to(fact.select("order_id"), delivered, "order_id").distinct().withColumn("change", F.lit("updated"))
+    return (
+        last_versions(delivered)
+        .join(held, "order_id", "left")
+        .unionByName(delivered.where(F.isnull("order_id")), allowMissingColumns=True)
+        .fillna("inserted", "change")
+    )
 
 
 def missed_by_greatest_id(orders: DataFrame) -> DataFrame:

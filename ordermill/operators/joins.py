@@ -17,7 +17,6 @@ FILTER_WORDS = 2**22
 # It is only built for rows that are this many times larger than the keys.
 FILTER_PAYS_FROM = 20
 
-_KEY = "_key"
 _PLACE = "_place"
 
 Keys = str | Sequence[str]
@@ -44,12 +43,15 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nu
     included, is spread over many. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
     """
     keys = [on] if isinstance(on, str) else list(on)
-    if nulls_match:
-        key = F.struct(*keys)
-        return lookup(rows.withColumn(_KEY, key), table.withColumn(_KEY, key).drop(*keys), _KEY, how).drop(_KEY)
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table), keys, how)
-    return _salted_join(rows, table, keys, how)
+        return _join(rows, F.broadcast(table), keys, how, nulls_match)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    pieces = _pieces_of_hot_keys(rows, key_hash, partitions)
+    if not pieces:
+        return _join(rows, table, keys, how, nulls_match)
+    spread, copied = _salted(rows, table, key_hash, pieces, partitions)
+    return _join(spread, copied, [*keys, _PLACE], how, nulls_match).drop(_PLACE)
 
 
 def matched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
@@ -90,13 +92,18 @@ def _key_set(table: DataFrame, on: Keys) -> DataFrame:
     return keys if fits_broadcast(keys) else materialize(keys.distinct())
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
-    """A shuffle join in which a hot key's rows go to a run of partitions, each with a copy of its table rows."""
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
-    pieces = _pieces_of_hot_keys(rows, key_hash, partitions)
-    if not pieces:
+def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:
+    if not nulls_match:
         return rows.join(table, keys, how)
+    twins = {key: f"_same_{key}" for key in keys}
+    same = [F.col(key) == F.col(twin) if key == _PLACE else F.equal_null(key, twin) for key, twin in twins.items()]
+    return rows.join(table.withColumnsRenamed(twins), same, how).drop(*twins.values())
+
+
+def _salted(
+    rows: DataFrame, table: DataFrame, key_hash: Column, pieces: dict[int, int], partitions: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides partitioned by key, with a hot key's rows in a run of partitions and its table rows in each."""
     pieces_by_hash = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
     salts = F.when(key_hash.isin(list(pieces)), pieces_by_hash[key_hash]).otherwise(1)
 
@@ -106,9 +113,7 @@ def _salted_join(rows: DataFrame, table: DataFrame, keys: list[str], how: str) -
 
     # The input partition is the salt: it separates exact copies, which a hash of the row would not, and it is the
     # same when a lost task runs again, which a random number need not be.
-    spread = placed(rows, F.spark_partition_id() % salts)
-    copied = placed(table, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [*keys, _PLACE], how).drop(_PLACE)
+    return placed(rows, F.spark_partition_id() % salts), placed(table, F.explode(F.sequence(F.lit(0), salts - 1)))
 
 
 def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> dict[int, int]:

@@ -5,6 +5,7 @@ everything downstream works alike on fresh and on logged replies.
 """
 
 import json
+import logging
 import os
 import urllib.error
 import urllib.request
@@ -22,6 +23,8 @@ from ordermill.operators.joins import lookup
 from ordermill.scratch import materialize
 from ordermill.session import ship_with_tasks
 
+log = logging.getLogger(__name__)
+
 LanguageModel = Callable[[str], str]
 
 API_KEY_VARIABLE = "ORDERMILL_MODEL_KEY"
@@ -69,19 +72,20 @@ class ChatEndpoint:
 
 def with_planner_reply(requests: DataFrame, model: LanguageModel) -> DataFrame:
     """Set ``planner_reply`` to what the model says about the tools for the question; null if the call fails."""
-    prompt = F.concat(F.lit(PLANNER_INSTRUCTIONS), "question")
-    return _with_call(requests, ["question"], prompt, model).withColumn("planner_reply", F.col("call.reply")).drop("call")
+    called = _with_call(requests, ["question"], F.concat(F.lit(PLANNER_INSTRUCTIONS), "question"), model)
+    return called.withColumn("planner_reply", F.col("call.reply")).drop("call")
 
 
 def with_analyst_reply(requests: DataFrame, payloads: Mapping[str, str], model: LanguageModel) -> DataFrame:
     """Set ``analyst_status`` and ``analyst_reply`` for requests that have their ``tools`` and those tools' figures."""
-    reports = [
-        F.when(F.array_contains("tools", tool), F.concat(F.lit(f"{tool}: {payloads[tool]}\n"), F.to_json(F.struct(*names))))
-        for tool, names in TOOL_FIGURES.items()
-    ]
-    prompt = F.concat_ws("\n", F.lit(WRITER_INSTRUCTIONS), *reports, F.lit(""), "question")
-    called = _with_call(requests, ["question", "tools"], prompt, model)
-    return called.withColumns({"analyst_status": F.col("call.status"), "analyst_reply": F.col("call.reply")}).drop("call")
+
+    def report(tool: str) -> Column:
+        text = F.concat(F.lit(f"{tool}: {payloads[tool]}\n"), F.to_json(F.struct(*TOOL_FIGURES[tool])))
+        return F.when(F.array_contains("tools", tool), text)
+
+    prompt = F.concat_ws("\n", F.lit(WRITER_INSTRUCTIONS), *map(report, TOOL_FIGURES), F.lit(""), "question")
+    outcome = {"analyst_status": F.col("call.status"), "analyst_reply": F.col("call.reply")}
+    return _with_call(requests, ["question", "tools"], prompt, model).withColumns(outcome).drop("call")
 
 
 def _with_call(requests: DataFrame, key: Sequence[str], prompt: Column, model: LanguageModel) -> DataFrame:
@@ -95,6 +99,7 @@ def _with_call(requests: DataFrame, key: Sequence[str], prompt: Column, model: L
         try:
             return "ok", model(text)
         except Exception as error:
+            log.warning("A call to the language model failed: %r", error)
             # By name, since a task's copy of the class is not the one that a model from another module imports.
             return "quota" if type(error).__name__ == QuotaExceededError.__name__ else "error", None
 

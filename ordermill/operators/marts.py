@@ -89,7 +89,7 @@ ALL_MARTS = (*SERVED_MARTS, CUSTOMER_LTV)
 
 
 def headline_rows(star: Star) -> DataFrame:
-    """The headline marts in one pass over the orders, as rows of ``mart``, ``group_key``, ``units_sold``, ``revenue``."""
+    """The headline marts from one pass, as rows of ``mart``, ``group_key``, ``units_sold``, ``revenue``."""
     keys = {MONTHLY_REVENUE: month_text("order_date"), REVENUE_BY_SEGMENT: "segment", TOP_PRODUCTS: "product_name"}
     columns = [mart.grain[0] for mart in keys]
     name = F.coalesce(*[F.when(F.grouping(mart.grain[0]) == 0, mart.name) for mart in keys])

@@ -7,11 +7,11 @@ size of a file nor the number of layouts matters.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill import schemas
 from ordermill.functions import csv_fields
 from ordermill.functions.money import unit_price
 from ordermill.operators.joins import lookup, measured, unmatched
 from ordermill.operators.ordering import rows_before, with_running
-from ordermill import schemas
 from ordermill.scratch import materialize
 
 ORDER_FILE_SUFFIX = ".csv"
@@ -60,8 +60,7 @@ def file_statuses(lines: DataFrame, ledger: DataFrame) -> DataFrame:
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file, the width of its header and the position of each needed column, 0 where it lacks one."""
     header = csv_fields.without_byte_order_mark(csv_fields.without_carriage_return(F.col("line")))
-    names = F.transform(csv_fields.split_fields(header), csv_fields.field_text)
-    headers = lines.where(F.col("line_no") == 1).select("file_name", names.alias("names"))
+    headers = lines.where(F.col("line_no") == 1).select("file_name", csv_fields.split_fields(header).alias("names"))
     positions = [F.array_position("names", name).cast("int").alias(f"{name}_at") for name in NEEDED_COLUMNS]
     return headers.select("file_name", F.size("names").alias("width"), *positions)
 
@@ -70,11 +69,10 @@ def _parse(all_lines: DataFrame) -> DataFrame:
     lines = all_lines.where(is_order_file())
     is_header = F.col("line_no") == 1
     is_complete = F.least(*[f"{name}_at" for name in NEEDED_COLUMNS]) > 0
-    raw = {name: F.col(f"{name}_field") for name in NEEDED_COLUMNS}
     text = {name: F.col(f"{name}_text") for name in NEEDED_COLUMNS}
 
     def is_invalid(name: str) -> Column:
-        return text[name].isNotNull() & F.isnull(name)
+        return (text[name] != "") & F.isnull(name)
 
     reason = (
         F.when(is_header & ~is_complete, "missing_column")
@@ -88,11 +86,10 @@ def _parse(all_lines: DataFrame) -> DataFrame:
         .withColumn("content", csv_fields.without_carriage_return(F.col("line")))
         .withColumn("is_record", ~is_header & is_complete & (F.col("content") != ""))
         .withColumn("fields", csv_fields.split_fields(F.col("content")))
-        .withColumns({f"{name}_field": F.get("fields", F.col(f"{name}_at") - 1) for name in NEEDED_COLUMNS})
-        .withColumns({f"{name}_text": csv_fields.field_text(raw[name]) for name in NEEDED_COLUMNS})
+        .withColumns({f"{name}_text": F.get("fields", F.col(f"{name}_at") - 1) for name in NEEDED_COLUMNS})
         .withColumns(
             {
-                "order_id": text["order_id"],
+                "order_id": csv_fields.parse_text(text["order_id"]),
                 "customer_id": csv_fields.parse_whole_number(text["customer_id"], "bigint"),
                 "product_id": csv_fields.parse_whole_number(text["product_id"], "bigint"),
                 "quantity": csv_fields.parse_whole_number(text["quantity"], "int"),

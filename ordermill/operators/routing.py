@@ -8,13 +8,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.dates import day_of
-from ordermill.functions.text import strip
+from ordermill.functions.text import ANY_SPACE
 
 TOOLS = ("top_products", "revenue_by_segment", "monthly_revenue", "anomalies_sales")
 DEFAULT_TOOL = "monthly_revenue"
 # The keywords and their tools. The first one that the question contains decides.
 KEYWORD_TOOLS = {"segment": "revenue_by_segment", "product": "top_products", "anomal": "anomalies_sales"}
 
+# A tool's name with nothing but white space between it and the commas, or the ends of the reply, around it.
+_LISTED_TOOL = rf"(?:\A|,){ANY_SPACE}*+({'|'.join(TOOLS)}){ANY_SPACE}*+(?=,|\z)"
+
 
 def keyword(question: Column) -> Column:
     """The keyword that decides the question, or null."""
@@ -28,7 +31,7 @@ def keyword_tool(question: Column) -> Column:
 
 def named_tools(reply: Column) -> Column:
     """The known tools in a planner's reply, each once, in the reply's order."""
-    return F.array_distinct(F.filter(F.transform(F.split(reply, ","), strip), lambda name: name.isin(*TOOLS)))
+    return F.array_distinct(F.regexp_extract_all(reply, F.lit(_LISTED_TOOL), 1))
 
 
 def with_tools(requests: DataFrame) -> DataFrame:
@@ -45,7 +48,7 @@ def with_tools(requests: DataFrame) -> DataFrame:
 
 def tool_choices(requests: DataFrame) -> DataFrame:
     """One row per request and chosen ``tool``, numbered by ``position``."""
-    chosen = with_tools(requests).select("*", F.posexplode("tools").alias("position", "tool"))
+    chosen = with_tools(requests).select("*", F.posexplode_outer("tools").alias("position", "tool"))
     return chosen.withColumn("position", F.col("position") + 1)
 
 

@@ -8,18 +8,18 @@ Throughout the library, *sales* are fact rows or sums of them. Sums say in ``fac
 
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill import schemas
 from ordermill.functions.dates import month_start
 from ordermill.functions.money import times, total, unit_price
 from ordermill.operators.joins import fits_broadcast, lookup, measured
-from ordermill import schemas
 from ordermill.scratch import materialize
 
-_COPIES = "_copies"
-
 
 def stage_customers(customers: DataFrame) -> DataFrame:
     return customers.select("customer_id", F.col("name").alias("customer_name"), "segment")
@@ -60,13 +60,13 @@ class Star:
         instead of multiplying the orders. When the keys all belong to a customer table too large to broadcast,
         the orders are summed per customer first, so the join meets every customer once.
         """
-        customers = _listings(self.customers, "customer_id", keys)
-        products = _listings(self.products, "product_id", keys)
-        orders = self.orders.withColumn("fact_rows", F.lit(1))
+        customers = _listings(self.customers, "customer_id", keys, "_customer_copies")
+        products = _listings(self.products, "product_id", keys, "_product_copies")
         if set(keys) <= set(self.customers.columns) and not fits_broadcast(customers):
-            per_customer = roll_up(_weighted(lookup(orders, products, "product_id")), "customer_id")
-            return _weighted(per_customer.join(customers, "customer_id", "left"))
-        return _weighted(lookup(_weighted(lookup(orders, customers, "customer_id")), products, "product_id"))
+            sold = _weighted(lookup(self.orders, products, "product_id"), "_product_copies")
+            return _weighted(roll_up(sold, "customer_id").join(customers, "customer_id", "left"), "_customer_copies")
+        joined = lookup(lookup(self.orders, customers, "customer_id"), products, "product_id")
+        return _weighted(joined, "_customer_copies", "_product_copies")
 
 
 def with_unit_price(fact: DataFrame) -> DataFrame:
@@ -105,17 +105,19 @@ def shared_roll_ups(sales: DataFrame, grains: Sequence[tuple[str, ...]]) -> list
     return [covering(grain) for grain in grains]
 
 
-def _listings(dimension: DataFrame, key: str, wanted: Sequence[str]) -> DataFrame:
-    """The dimension's distinct rows in its key and the wanted attributes, with the number of copies of each.
+def _listings(dimension: DataFrame, key: str, wanted: Sequence[str], copies: str) -> DataFrame:
+    """The dimension's distinct rows in its key and the wanted attributes, with the number of ``copies`` of each.
 
     Without attributes only repeated ids make a difference. They are few, so they can usually be broadcast.
     """
     attributes = [name for name in dimension.columns if name in wanted and name != key]
-    listings = dimension.where(F.isnotnull(key)).groupBy(key, *attributes).agg(F.count("*").alias(_COPIES))
-    return listings if attributes else measured(listings.where(F.col(_COPIES) > 1))
+    listings = dimension.where(F.isnotnull(key)).groupBy(key, *attributes).agg(F.count("*").alias(copies))
+    return listings if attributes else measured(listings.where(F.col(copies) > 1))
 
 
-def _weighted(sales: DataFrame) -> DataFrame:
-    copies = F.coalesce(_COPIES, F.lit(1))
-    counted = {name: F.col(name) * copies for name in ("quantity", "fact_rows")}
-    return sales.withColumns({**counted, "amount": times("amount", copies)}).drop(_COPIES)
+def _weighted(sales: DataFrame, *copies: str) -> DataFrame:
+    """The sales multiplied by the named counts, of which a null stands for one."""
+    weight = reduce(mul, [F.coalesce(name, F.lit(1)) for name in copies])
+    fact_rows = F.col("fact_rows") * weight if "fact_rows" in sales.columns else weight
+    counted = {"quantity": F.col("quantity") * weight, "amount": times("amount", weight), "fact_rows": fact_rows}
+    return sales.withColumns(counted).drop(*copies)

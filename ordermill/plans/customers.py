@@ -7,30 +7,48 @@ from ordermill.sources.warehouse import read_orders, read_star, read_table
 
 
 def top_customers_per_segment(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
-    """The most valuable customers of each segment, with their share of its revenue."""
+    """The most valuable customers of each segment, with their share of its revenue.
+
+    Values equal to the cent share a rank, so a segment can have more than ``top`` rows.
+    """
     return customers.best_of_each_segment(read_star(spark, data_dir), top)
 
 
 def customer_rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every customer scored from 1 to 5 on recency, number of orders and lifetime value."""
+    """Every customer scored from 1 to 5 on recency, number of orders and lifetime value.
+
+    A score is the fifth of all customers that one falls into, with 5 the best. Equal values score equally.
+    """
     return customers.rfm_scores(read_orders(spark, data_dir))
 
 
 def cohort_ltv_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each first-order cohort month by month: how many still buy, and how the value per customer builds up."""
+    """Each first-order cohort month by month: how many still buy, and how the value per customer builds up.
+
+    Months in which a cohort bought nothing are listed too, so that the curves have no gaps.
+    """
     return customers.cohort_curves(read_orders(spark, data_dir))
 
 
 def sales_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per day, how many visitors of the site view, then click, then purchase."""
+    """Per day, how many visitors of the site view, then click, then purchase.
+
+    Each step has to be strictly later than the one before, and on the same calendar day.
+    """
     return funnel.daily_funnel(read_table(spark, data_dir, "events"))
 
 
 def approx_active_customers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the distinct buyers per product category for every month, every year and all time."""
+    """Estimates of the distinct buyers per product category for every month, every year and all time.
+
+    The error is about one percent. A buyer counts once per period, so a year is less than the sum of its months.
+    """
     return sketches.active_customers(read_orders(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
 def approx_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customers and products that hold a large share of all orders."""
+    """The customers and products that hold a large share of all orders.
+
+    Every id with 0.2 percent of the rows is found, such as a guest account that would distort customer figures.
+    """
     return sketches.heavy_hitters(read_orders(spark, data_dir))

@@ -28,19 +28,28 @@ def load_snapshot(store: Warehouse, customers_csv: str, products_csv: str, order
 
 
 def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write the versions of every customer, with the dates on which each was valid."""
+    """Write the versions of every customer, with the dates on which each was valid.
+
+    ``valid_to`` is exclusive and null for a current version. Dropping out of a delivery ends a version too.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     return warehouse.replace("customer_history", history.customer_versions(warehouse.read("customer_exports")))
 
 
 def fct_sales_as_loaded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every order with the customer attributes that applied on the day it was loaded."""
+    """Every order with the customer attributes that applied on the day it was loaded.
+
+    This restores what a fact that was appended to daily would hold. Only that day's delivery is consulted.
+    """
     sources = Warehouse(spark, data_dir)
     return history.as_loaded(sources.read("incremental_orders"), sources.read("customer_exports"))
 
 
 def segment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How revenue would move between segments if the fact were refreshed from today's customer file."""
+    """How revenue would move between segments if the fact were refreshed from today's customer file.
+
+    Every order counts once. Where a customer is listed with several segments, the smallest is taken.
+    """
     sources = Warehouse(spark, data_dir)
     return history.segment_moves(*map(sources.read, ("incremental_orders", "customer_exports", "customers")))
 

@@ -76,17 +76,26 @@ def stg_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fct_sales_full_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the sales fact: every stored order with today's attributes of its customer and product."""
+    """Replace the sales fact: every stored order with today's attributes of its customer and product.
+
+    No order is lost: an unknown id leaves its attributes null, and an id that is listed twice gives two rows.
+    """
     return update_fact(Warehouse.on_top_of(spark, data_dir, warehouse_dir), FactUpdate.FULL).drop("load_run")
 
 
 def sales_enriched(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every fact row with the price that was paid per unit."""
+    """Every fact row with the price that was paid per unit.
+
+    That is the amount divided by the quantity, and null for a quantity of 0. Stored and list prices play no part.
+    """
     return with_unit_price(read_star(spark, data_dir).fact())
 
 
 def watermark_missed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per load day, the orders and revenue that updating the fact by its greatest id would lose."""
+    """Per load day, the orders and revenue that updating the fact by its greatest id would lose.
+
+    Ids compare as text, so ``7`` hides ``1001`` and most UUIDs. Run this before choosing that kind of update.
+    """
     return increments.missed_by_greatest_id(read_orders(spark, data_dir))
 
 

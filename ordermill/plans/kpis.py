@@ -7,12 +7,18 @@ from ordermill.sources.warehouse import read_star
 
 
 def revenue_delta(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The change in revenue from the previous month to the latest, absolute and in percent."""
+    """The change in revenue from the previous month to the latest, absolute and in percent.
+
+    The two months needn't be adjacent or complete. With fewer there is no row, and a change from 0 is 0 percent.
+    """
     return kpis.latest_change(marts.monthly_revenue(read_star(spark, data_dir).sales("order_date")))
 
 
 def product_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product name's part of the total revenue, in percent."""
+    """Each product name's part of the total revenue, in percent.
+
+    Refunds can make a share negative. If the total is 0, so is every share.
+    """
     return kpis.product_shares(marts.product_revenue(read_star(spark, data_dir).sales("product_name")))
 
 
@@ -22,10 +28,16 @@ def segment_share(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sales_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The months whose revenue is below 80 percent of the mean monthly revenue."""
+    """The months whose revenue is below 80 percent of the mean monthly revenue.
+
+    The mean is over all months that have any amount, the tested one and the null month included.
+    """
     return kpis.low_months(marts.monthly_revenue(read_star(spark, data_dir).sales("order_date")))
 
 
 def executive_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The management summary: revenue change, top product, top segment and unusual months, as figures and text."""
+    """The management summary: revenue change, top product, top segment and unusual months, as figures and text.
+
+    It needs no language model, so it is what a request is answered with when the model's quota runs out.
+    """
     return kpis.with_summary(kpis.headline_figures(marts.headline_rows(read_star(spark, data_dir))))

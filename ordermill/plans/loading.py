@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.functions.dates import utc_now
 from ordermill.operators import deliveries
-from ordermill.operators.joins import unmatched
+from ordermill.operators.joins import matched, unmatched
 from ordermill.operators.order_files import ParsedFiles, faulty_lines, file_statuses
 from ordermill.scratch import materialize
 from ordermill.sources import landing
@@ -20,12 +20,14 @@ log = logging.getLogger(__name__)
 QUARANTINE = "quarantined_lines"
 LOGGED_FAULTS = 50
 
-_LOADED_FILES = schemas.table(file_name=schemas.TEXT, rows_read=schemas.BIGINT, rows_inserted=schemas.BIGINT)
+_LOADED_FILES = schemas.table(file_name=schemas.TEXT, rows_read=schemas.BIGINT)
 
 
 class OrderLoader:
     """Appends daily files to a warehouse's order table, creating it if it is absent.
 
+    An order is dropped if its id was stored before its file; repeats within one file and orders without an id stay.
+
     All files of one load form one batch, which is written in three steps: the list of its files, its orders, and
     its entries in the ledger. The orders are the point of no return. A load that stops before them has left
     nothing that counts, and one that stops after them is finished by the next from the list of files.
@@ -35,58 +37,65 @@ class OrderLoader:
         self.warehouse = warehouse
         self.orders = warehouse.batch_table("incremental_orders", schemas.STORED_ORDERS)
         self.ledger = warehouse.batch_table("processed_files", schemas.LEDGER)
-        self.loaded_files = warehouse.batch_table("loaded_files", _LOADED_FILES)
+        self._loaded_files = warehouse.batch_table("loaded_files", _LOADED_FILES)
         self.orders.create_if_absent()
         self.ledger.create_if_absent()
 
+    def pending(self, rows: DataFrame) -> DataFrame:
+        """The rows whose ``file_name`` hasn't been loaded. A load that was stopped is finished first."""
+        self.record_stored_files()
+        return deliveries.unrecorded(rows, self.ledger.read())
+
     def load_deliveries(self, delivered: DataFrame) -> None:
-        """Load the files that aren't in the ledger, from rows that are already split into typed fields."""
+        """Load the pending files from rows that are already split into typed fields."""
         self.store_deliveries(delivered)
         self.record_stored_files()
 
     def store_deliveries(self, delivered: DataFrame) -> None:
         """All of ``load_deliveries`` but the new entries in the ledger."""
-        self.record_stored_files()
-        self._store(deliveries.with_paid_unit_price(deliveries.unrecorded(delivered, self.ledger.read())))
+        self._store(deliveries.with_paid_unit_price(self.pending(delivered)))
 
     def load_folder(self, landing_dir: str, *, skip_malformed: bool = False) -> str | None:
-        """Load the CSV files of the landing folder that aren't in the ledger. Returns the first malformed one, if any.
+        """Load the pending CSV files of the landing folder, and return the name of the first malformed one, if any.
 
         A malformed file adds nothing and stays unrecorded, so that it loads once it is repaired; the quarantine
         table has its faulty lines. It also holds back all later files, which keeps the name order intact, unless
         ``skip_malformed`` lets them pass.
         """
         spark = self.warehouse.spark
-        self.record_stored_files()
-        files = materialize(deliveries.unrecorded(landing.list_order_files(spark, landing_dir), self.ledger.read()))
+        files = materialize(self.pending(landing.list_order_files(spark, landing_dir)))
         parsed = ParsedFiles(landing.read_order_files(spark, landing_dir, files))
-        quarantined = self.warehouse.replace(QUARANTINE, parsed.faulty_lines())
-        first_malformed = report_malformed(quarantined)
-        reached = F.lit(True) if skip_malformed or not first_malformed else F.col("file_name") < first_malformed
-        self._store(parsed.records().where(reached), unmatched(files.where(reached), quarantined, "file_name"))
-        self.record_stored_files()
+        first_malformed = report_malformed(self.warehouse.replace(QUARANTINE, parsed.faulty_lines()))
+        if first_malformed and not skip_malformed:
+            files = files.where(F.col("file_name") < first_malformed)
+        self.load_parsed(parsed, files)
         return first_malformed
 
+    def load_parsed(self, parsed: ParsedFiles, files: DataFrame) -> None:
+        """Load those of the pending ``files`` that are well-formed."""
+        accepted = unmatched(files, parsed.faulty_lines(), "file_name")
+        self._store(matched(parsed.records(), files, "file_name"), accepted)
+        self.record_stored_files()
+
     def record_stored_files(self) -> None:
         """Enter in the ledger the files of every batch whose orders are stored but that the ledger doesn't have."""
         for batch in sorted(set(self.orders.batches()) - {0, *self.ledger.batches()}):
-            self.ledger.write(batch, self.loaded_files.read(since=batch, before=batch + 1))
+            files, stored = (table.read(since=batch, before=batch + 1) for table in (self._loaded_files, self.orders))
+            self.ledger.write(batch, deliveries.with_rows_inserted(files, stored))
 
     def audit(self) -> DataFrame:
         """Replace and return the audit table: what each file that was loaded into this warehouse did to it."""
-        files = self.loaded_files.read(before=self.orders.last_batch() + 1)
-        summary = deliveries.load_summary(files, [BATCH, "file_name"], self.orders.read(before=1).count())
-        return self.warehouse.replace("load_audit", summary)
+        files, rows_at_start = self.ledger.read(since=1), self.orders.read(before=1).count()
+        return self.warehouse.replace("load_audit", deliveries.load_summary(files, [BATCH, "file_name"], rows_at_start))
 
     def _store(self, records: DataFrame, files: DataFrame | None = None) -> None:
         """Append the new orders among ``records``. ``files`` may name more files: those without any record."""
-        if (records if files is None else files).isEmpty():
+        batch = self.orders.last_batch() + 1
+        if self._loaded_files.write(batch, deliveries.rows_read(records, files)).isEmpty():
             log.info("No new files to load")
             return
-        batch = self.orders.last_batch() + 1
-        judged = deliveries.with_outcome(records, self.orders.read())
-        self.loaded_files.write(batch, deliveries.file_counts(judged, files))
-        self.orders.write(batch, judged.where("is_new").withColumn("created_at", utc_now()))
+        added = deliveries.new_orders(records, self.orders.read())
+        self.orders.write(batch, added.withColumn("created_at", utc_now()))
         log.info("Stored batch %d of the order table", batch)
 
 
@@ -101,7 +110,10 @@ def report_malformed(quarantined: DataFrame) -> str | None:
 
 
 def incremental_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the waiting deliveries and return the orders that this added, each with the file it came from."""
+    """Load the waiting deliveries and return the orders that this added, each with the file it came from.
+
+    The unit price is computed from amount and quantity, because the file's own is before discounts.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     loader = OrderLoader(warehouse)
     next_batch = loader.orders.last_batch() + 1
@@ -110,7 +122,10 @@ def incremental_load(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the waiting deliveries and report per file the rows read and inserted, and the table's size."""
+    """Load the waiting deliveries and report per file the rows read and inserted, and the table's size.
+
+    A file that brought nothing new gets a ``reason``, which shows up a shop that keeps sending the same data.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     loader = OrderLoader(warehouse)
     loader.load_deliveries(warehouse.read("daily_orders"))
@@ -118,24 +133,37 @@ def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = N
 
 
 def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corrections that the next load would drop: re-sent orders whose values differ from the version kept."""
+    """The corrections that the next load would drop: re-sent orders whose values differ from the version kept.
+
+    Each comes with the file whose version is kept, null if that is stored already, and its greatest amount.
+    """
     sources = Warehouse(spark, data_dir)
     pending = deliveries.unrecorded(sources.read("daily_orders"), sources.read("processed_files"))
     return deliveries.dropped_corrections(pending, sources.read("incremental_orders"))
 
 
 def pending_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which landed files are ignored, which are done, and in what order the rest will load."""
+    """Which landed files are ignored, which are done, and in what order the rest will load.
+
+    Only names that end in ``.csv``, in lower case, are order files. Their content isn't looked at.
+    """
     sources = Warehouse(spark, data_dir)
     return file_statuses(sources.read("order_file_lines"), sources.read("processed_files"))
 
 
 def order_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all well-formed order files in one typed schema, whatever layout each file has."""
+    """The records of all well-formed order files in one typed schema, whatever layout each file has.
+
+    Ids and quantities are rounded half-even to whole numbers, and the unit price is computed before that rounding.
+    The ledger plays no part, so this also shows what files that were loaded long ago contained.
+    """
     return ParsedFiles(read_table(spark, data_dir, "order_file_lines")).records()
 
 
 def order_file_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Quarantine the lines that keep an order file from loading, each with its reason, so that it can be repaired."""
+    """Quarantine the lines that keep an order file from loading, each with its reason, so that it can be repaired.
+
+    The reason is the first of ``missing_column``, ``surplus_fields``, ``bad_number`` and ``bad_date`` that applies.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     return warehouse.replace(QUARANTINE, faulty_lines(warehouse.read("order_file_lines")))

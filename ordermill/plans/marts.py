@@ -39,24 +39,36 @@ def build_models(warehouse: Warehouse, fact_update: FactUpdate) -> dict[tuple[st
 
 
 def warehouse_model_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Build all eleven models from scratch and account for the rows and the money in each."""
+    """Build all eleven models from scratch and account for the rows and the money in each.
+
+    The figures are read back from the built models. The fact and all marts must show the same total.
+    """
     models = build_models(Warehouse.on_top_of(spark, data_dir, warehouse_dir), FactUpdate.FULL)
     return marts.account_for(models, ["model", "kind"]).withColumnRenamed("total", "total_amount")
 
 
 def mart_refresh_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the three headline marts and show the five rows with the highest revenue of each."""
+    """Replace the three headline marts and show the five rows with the highest revenue of each.
+
+    The preview is read from the written tables, as a quick check that they hold what is expected.
+    """
     stored = publish_marts(Warehouse.on_top_of(spark, data_dir, warehouse_dir), marts.HEADLINE_MARTS)
     return marts.preview(marts.as_mart_rows(stored), PREVIEW_ROWS)
 
 
 def monthly_revenue(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the mart of revenue per calendar month of the order date."""
+    """Replace the mart of revenue per calendar month of the order date.
+
+    Refunds count, a late order belongs to the month it was placed in, and undated orders form a null month.
+    """
     return _publish(marts.MONTHLY_REVENUE, spark, data_dir, warehouse_dir)
 
 
 def revenue_by_segment(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the mart of revenue per customer segment."""
+    """Replace the mart of revenue per customer segment.
+
+    Spellings of a segment stay apart. Orders without a known customer or segment form a null segment.
+    """
     return _publish(marts.REVENUE_BY_SEGMENT, spark, data_dir, warehouse_dir)
 
 
@@ -66,17 +78,26 @@ def revenue_by_segment_by_day(spark: SparkSession, data_dir: str, warehouse_dir:
 
 
 def top_products(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the mart of units and revenue per product name, ranked by revenue."""
+    """Replace the mart of units and revenue per product name, ranked by revenue.
+
+    Products of one name merge, and unknown ones form a null name. Revenues equal to the cent share a rank.
+    """
     return _publish(marts.TOP_PRODUCTS, spark, data_dir, warehouse_dir)
 
 
 def top_products_by_day(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the mart of units and revenue per order date and product name, ranked by revenue."""
+    """Replace the mart of units and revenue per order date and product name, ranked by revenue.
+
+    The rank runs over the whole table, not within a day, and rows without revenue come last.
+    """
     return _publish(marts.TOP_PRODUCTS_DAY, spark, data_dir, warehouse_dir)
 
 
 def customer_ltv(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Replace the mart of each customer's lifetime value and number of orders."""
+    """Replace the mart of each customer's lifetime value and number of orders.
+
+    A row stands for an id with one name and segment. Refunds and orders without an amount count as orders.
+    """
     return _publish(marts.CUSTOMER_LTV, spark, data_dir, warehouse_dir)
 
 

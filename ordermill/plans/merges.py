@@ -11,6 +11,7 @@ from ordermill import schemas
 from ordermill.operators import customers, deliveries, increments, marts
 from ordermill.operators.joins import matched
 from ordermill.plans.loading import OrderLoader
+from ordermill.scratch import materialize
 from ordermill.sources.warehouse import Warehouse
 
 _DAILY_MART = schemas.table(
@@ -61,22 +62,25 @@ def merge_into_fact(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     because the order table lets the first version win instead.
     """
     star = warehouse.star()
-    fact = warehouse.upsert_table("fct_sales_latest", _MERGED_FACT, ["order_id"], replacing=F.isnotnull("order_id"))
-    merged_files = warehouse.batch_table("fct_sales_latest_files", schemas.LEDGER)
+    fact = warehouse.upsert_table("fct_sales_latest", _MERGED_FACT, ["order_id"], nulls_match=False)
+    merged_files = warehouse.batch_table("fct_sales_latest_files", schemas.table(file_name=schemas.TEXT))
     if not merged_files.batches():
         fact.upsert(0, star.fact().withColumn("change", F.lit("kept")))
         merged_files.write(0, warehouse.read("processed_files"))
     pending = deliveries.unrecorded(delivered, merged_files.read())
     if not pending.isEmpty():
         batch = merged_files.last_batch() + 1
-        orders = increments.merge_batch(pending, fact.read(before=batch))
+        orders = materialize(increments.merge_batch(pending, fact.read(before=batch)))
         fact.upsert(batch, star.with_orders(orders).fact("change"))
         merged_files.write(batch, pending.select("file_name").distinct())
     return fact.read()
 
 
 def daily_mart_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the waiting deliveries and rewrite only the days of the daily segment mart that they touch."""
+    """Load the waiting deliveries and rewrite only the days of the daily segment mart that they touch.
+
+    Late orders touch old days. ``refreshed`` marks the rows that were rewritten since the mart was built.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     update_daily_mart(warehouse)
     OrderLoader(warehouse).load_deliveries(warehouse.read("daily_orders"))
@@ -84,7 +88,10 @@ def daily_mart_refresh(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def customer_ltv_merge(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Load the waiting deliveries and merge their orders into the lifetime value of each customer."""
+    """Load the waiting deliveries and merge their orders into the lifetime value of each customer.
+
+    ``change`` tells what last happened to a row: ``kept`` since the table was built, ``updated`` or ``inserted``.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     update_lifetime_values(warehouse)
     OrderLoader(warehouse).load_deliveries(warehouse.read("daily_orders"))
@@ -92,6 +99,9 @@ def customer_ltv_merge(spark: SparkSession, data_dir: str, warehouse_dir: str |
 
 
 def fct_sales_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Merge the waiting deliveries into the sales fact by order id, so that corrections take effect."""
+    """Merge the waiting deliveries into the sales fact by order id, so that corrections take effect.
+
+    ``change`` is ``kept``, ``updated`` or ``inserted``. Orders without an id replace nothing and are all added.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     return merge_into_fact(warehouse, warehouse.read("daily_orders"))

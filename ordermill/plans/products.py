@@ -7,17 +7,26 @@ from ordermill.sources.warehouse import read_orders, read_star, read_table
 
 
 def top_products_per_month(spark: SparkSession, data_dir: str, top: int = 10) -> DataFrame:
-    """The best product names of every month by revenue, with their share of the month."""
+    """The best product names of every month by revenue, with their share of the month.
+
+    Revenues equal to the cent share a rank, so a month can have more than ``top`` rows.
+    """
     return products.best_of_each_month(read_star(spark, data_dir).sales("order_date", "product_name"), top)
 
 
 def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The product names split into the few that carry 80 percent of the revenue, the next 15 percent and the tail."""
+    """The product names split into the few that carry 80 percent of the revenue, the next 15 percent and the tail.
+
+    Only names with positive revenue take part. A name's class goes by the share of those ahead of it.
+    """
     return products.abc_classes(read_star(spark, data_dir).sales("product_name"))
 
 
 def price_realisation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The unit price really paid per product and month, against the list price."""
+    """The unit price really paid per product and month, against the list price.
+
+    A ``realisation`` below 100 is the discount given. Refunds are left out, and large orders weigh more.
+    """
     return products.realised_prices(read_orders(spark, data_dir), read_table(spark, data_dir, "products"))
 
 
@@ -27,10 +36,16 @@ def amount_outliers(spark: SparkSession, data_dir: str, factor: float = 10) -> D
 
 
 def products_bought_together(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
-    """For each product, the others that most of its buyers also bought, with the lift of each pair."""
+    """For each product, the others that most of its buyers also bought, with the lift of each pair.
+
+    The counts are exact and leave no customer out. Ties go to the smaller product id.
+    """
     return baskets.bought_together(read_orders(spark, data_dir), top)
 
 
 def iterative_low_months(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each product's weak months, by repeating the 80 percent rule so that very low months can't hide others."""
+    """Each product's weak months, by repeating the 80 percent rule so that very low months can't hide others.
+
+    Each month comes with the repetition that flagged it and the mean it was held against then.
+    """
     return trends.repeatedly_low_months(read_orders(spark, data_dir))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.literals import literal_rows
 from ordermill.operators import quality
 from ordermill.operators.data_tests import DataTest, count_failures, failing_values
 from ordermill.plans.fact import FACT, staging_models
-from ordermill.literals import literal_rows
 from ordermill.sources.warehouse import Warehouse, read_orders, read_star, read_table
 
 log = logging.getLogger(__name__)
@@ -74,13 +74,19 @@ def run_data_tests(warehouse: Warehouse, fact: DataFrame) -> tuple[DataFrame, in
 
 
 def order_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The warn-only checks after a load: row count, null ids, repeated ids and the latest order date."""
+    """The warn-only checks after a load: row count, null ids, repeated ids and the latest order date.
+
+    The figures and the most repeated ids are logged. No table changes, and no finding makes the job fail.
+    """
     found = check_orders(read_orders(spark, data_dir))
     return literal_rows(spark, _CHECKS, [[getattr(found, name) for name in _CHECKS.names]])
 
 
 def data_test_report(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the 17 not-null, uniqueness and relationship tests on the staging models and the fact."""
+    """Run the 17 not-null, uniqueness and relationship tests on the staging models and the fact.
+
+    The run is recorded as failed if any test has failures, but the report is returned either way.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     report, _ = run_data_tests(warehouse, warehouse.star().fact())
     return report
@@ -98,7 +104,10 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_orders(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored orders that name a customer or a product that isn't known."""
+    """The stored orders that name a customer or a product that isn't known.
+
+    These are the rows behind the two relationship tests. A null id is missing, not unknown.
+    """
     flagged = quality.with_unknown_ids(read_star(spark, data_dir))
     return flagged.where(F.col("unknown_customer") | F.col("unknown_product")).select(
         "order_id", "customer_id", "product_id", "amount", "order_date", "unknown_customer", "unknown_product"
@@ -117,5 +126,8 @@ def order_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def snapshot_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every order of the one-off snapshot, whether the stored orders lack it, agree with it or differ."""
+    """For every order of the one-off snapshot, whether the stored orders lack it, agree with it or differ.
+
+    The snapshot's numeric ids match stored ids of exactly that text. How often a row is repeated doesn't matter.
+    """
     return quality.reconcile(read_table(spark, data_dir, "order_snapshot"), read_orders(spark, data_dir))

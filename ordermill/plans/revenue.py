@@ -7,22 +7,35 @@ from ordermill.sources.warehouse import read_orders, read_star
 
 
 def segment_month_growth(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly revenue per segment, with its share of the month and its change from the segment's month before."""
+    """Monthly revenue per segment, with its share of the month and its change from the segment's month before.
+
+    The month before is the segment's last one with sales. In its first month the change is null.
+    """
     return trends.segment_growth(read_star(spark, data_dir).sales("order_date", "segment"))
 
 
 def revenue_change_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each segment and product name contributed to the change between the two latest months."""
+    """What each segment and product name contributed to the change between the two latest months.
+
+    The contributions are in percentage points and add up to the overall change in percent.
+    """
     return trends.change_contributions(read_star(spark, data_dir))
 
 
 def daily_revenue_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The days on which a category earned less than 80 percent of the same weekday's mean of four weeks."""
+    """The days on which a category earned less than 80 percent of the same weekday's mean of four weeks.
+
+    A monthly check shows an outage weeks late. This one shows it the next day, also when nothing was sold at all.
+    """
     return trends.low_days(read_star(spark, data_dir).sales("order_date", "category"))
 
 
 def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Units, revenue and buyers by month, segment and category, with all subtotals."""
+    """Units, revenue and buyers by month, segment and category, with all subtotals.
+
+    Buyers can't be added up across groups, so each subtotal has its own exact count. ``level`` tells a column that
+    is totalled over from a real null.
+    """
     return trends.cube(read_star(spark, data_dir).sales("order_date", "segment", "category", "customer_id"))
 
 
@@ -32,10 +45,16 @@ def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def late_order_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How each month's reported revenue was restated as late orders came in with later loads."""
+    """How each month's reported revenue was restated as late orders came in with later loads.
+
+    ``reported_percent`` shows how long to wait until a month's figure can be trusted.
+    """
     return trends.restatements(read_orders(spark, data_dir))
 
 
 def approx_order_value_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimates of the median, 90th and 99th percentile of the order amounts per segment and month."""
+    """Estimates of the median, 90th and 99th percentile of the order amounts per segment and month.
+
+    Each is an amount that really occurs, within a thousandth of the group's rows from the exact position.
+    """
     return sketches.amount_quantiles(read_star(spark, data_dir).fact())

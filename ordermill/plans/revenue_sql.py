@@ -35,14 +35,15 @@ sold AS (
     SELECT category, order_date AS day, round({TOTAL}, 2) AS total FROM fact WHERE order_date IS NOT NULL GROUP BY ALL),
 calendar AS (
     SELECT category,
-           unnest(generate_series((SELECT min(day) FROM sold), (SELECT max(day) FROM sold), INTERVAL 1 DAY))::DATE AS day
+           unnest(generate_series((SELECT min(day) FROM sold), (SELECT max(day) FROM sold), INTERVAL 1 DAY)) AS day
     FROM (SELECT DISTINCT category FROM sold)),
-filled AS (SELECT category, day, coalesce(total, 0) AS total FROM calendar c LEFT JOIN (
-    SELECT category AS sold_category, day AS sold_day, total FROM sold)
-    ON sold_day = day AND sold_category IS NOT DISTINCT FROM category),
+filled AS (
+    SELECT c.category, c.day::DATE AS day, coalesce(total, 0) AS total
+    FROM calendar c LEFT JOIN sold s ON s.day = c.day AND s.category IS NOT DISTINCT FROM c.category),
 compared AS (
-    SELECT *, lag(total, 7) OVER own + lag(total, 14) OVER own + lag(total, 21) OVER own + lag(total, 28) OVER own AS four
-    FROM filled WINDOW own AS (PARTITION BY category ORDER BY day))
+    SELECT *, sum(total) OVER weeks_before AS four FROM filled
+    WINDOW weeks_before AS (PARTITION BY category, weekday(day) ORDER BY day ROWS BETWEEN 4 PRECEDING AND 1 PRECEDING)
+    QUALIFY count(*) OVER weeks_before = 4)
 SELECT category, day, total::DOUBLE AS revenue, four::DOUBLE / 4 AS expected_revenue
 FROM compared WHERE four > 0 AND total * 5 < four
 """

@@ -42,10 +42,11 @@ ORDER = table(
     order_date=DATE,
 )
 # In the order table created_at is the time of the load; in a delivery it is the time the order was placed.
+# An adopted order table may lack file_name, and an adopted ledger the counts. They are then null.
 STORED_ORDERS = table(ORDER, created_at=TIMESTAMP, file_name=TEXT)
 DELIVERIES = table(table(file_name=TEXT, line_no=BIGINT), ORDER, created_at=TIMESTAMP)
 ORDER_FILE_LINES = table(file_name=TEXT, line_no=BIGINT, line=TEXT)
-LEDGER = table(file_name=TEXT)
+LEDGER = table(file_name=TEXT, rows_read=BIGINT, rows_inserted=BIGINT)
 ORDER_SNAPSHOT = table(
     order_id=BIGINT, customer_id=BIGINT, product_id=BIGINT, quantity=INT, amount=DOUBLE, order_date=DATE
 )

@@ -7,14 +7,14 @@ completely or not at all, and writing it again after a crash replaces it instead
 import re
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import filesystem, schemas
+from ordermill.literals import literal_rows
 from ordermill.operators.joins import lookup, matched, measured
 from ordermill.scratch import materialize
-from ordermill.literals import literal_rows
 
 BATCH = "batch"
 SNAPSHOT_EVERY = 30
@@ -85,11 +85,11 @@ class BatchTable:
 
 
 class UpsertTable:
-    """A table in which the rows written for a key, null included, replace all that it held for that key before.
+    """A table in which the rows written for a key replace all that it held for that key before.
 
     An update writes only the keys that changed, however large the table is, and reading picks each key's newest
-    rows. Now and then the current rows are written out in full, so that reading stays cheap. If ``replacing`` is
-    given, only rows that meet it replace anything; the others are simply added.
+    rows. Now and then the current rows are written out in full, so that reading stays cheap. Unless
+    ``nulls_match``, rows with a null key replace nothing and are simply added.
     """
 
     def __init__(
@@ -99,11 +99,11 @@ class UpsertTable:
         schema: StructType,
         key: Sequence[str],
         *,
-        replacing: Column | None = None,
+        nulls_match: bool = True,
         snapshot_every: int = SNAPSHOT_EVERY,
     ):
         self.key = list(key)
-        self._replacing = F.lit(True) if replacing is None else replacing
+        self._nulls_match = nulls_match
         self._snapshot_every = snapshot_every
         self._updates = BatchTable(spark, f"{path}/updates", schema)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
@@ -133,11 +133,13 @@ class UpsertTable:
         if start >= max(batches, default=-1):
             return rows.drop(BATCH)
         updates = self._updates.read(since=start + 1, before=before)
-        replaced = updates.where(self._replacing).groupBy(self.key).agg(F.max(BATCH).alias("_replaced_in"))
-        versions = lookup(rows.unionByName(updates), measured(replaced), self.key, nulls_match=True)
+        replaced = updates.groupBy(self.key).agg(F.max(BATCH).alias("_replaced_in"))
+        versions = lookup(rows.unionByName(updates), measured(replaced), self.key, nulls_match=self._nulls_match)
         return versions.where(F.col(BATCH) >= F.coalesce("_replaced_in", BATCH)).select(self._updates.schema.names)
 
     def rows_for(self, changes: DataFrame, *, before: int) -> DataFrame:
         """What the table held before the given batch for the keys that occur in ``changes``."""
         held = self.read(before=before)
-        return matched(held, changes, self.key, nulls_match=True) if self.batches(before=before) else held
+        if not self.batches(before=before):
+            return held
+        return matched(held, changes, self.key, nulls_match=self._nulls_match)

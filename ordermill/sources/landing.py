@@ -3,8 +3,6 @@
 Like everywhere in Spark, names that start with ``_`` or ``.`` are hidden, and a file is seen once it has content.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 

@@ -4,37 +4,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.functions.dates import utc_now
 from ordermill.operators import deliveries
+from ordermill.operators.joins import matched
 from ordermill.operators.order_files import ParsedFiles
-from ordermill.plans.loading import report_malformed
+from ordermill.plans.loading import OrderLoader, report_malformed
+from ordermill.scratch import materialize
 from ordermill.sources import landing
 from ordermill.sources.batches import BATCH
 from ordermill.sources.warehouse import Warehouse, watch_table
 from ordermill.streaming.runner import CATCH_UP, Pace, run_stream
 
 _FAULTY_LINES = schemas.table(schemas.ORDER_FILE_LINES, reason=schemas.TEXT)
-_STREAMED_FACT = schemas.table(schemas.LEDGER, schemas.SALES_FACT)
+_STREAMED_FACT = schemas.table(schemas.table(file_name=schemas.TEXT), schemas.SALES_FACT)
 
 
 def ingest_order_files(warehouse: Warehouse, landing_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
-    """Watch a landing folder and append every CSV file once to ``streamed_orders``, which is returned.
+    """Watch a landing folder and load every CSV file once into the order table, which is returned.
 
-    The first file with an order id wins. A malformed file adds nothing and doesn't stop the stream; its faulty
-    lines go to ``streamed_quarantine``. The stream won't read it again, so deliver the repair under a new name.
+    The stream shares the table and the ledger with the batch load, so either can take over from the other, and a
+    replayed batch finds its files recorded. A malformed file adds nothing and doesn't stop the stream; its faulty
+    lines go to ``streamed_quarantine``. The stream won't read it again, but a batch load will once it is repaired.
     """
-    orders = warehouse.batch_table("streamed_orders", schemas.STORED_ORDERS)
+    loader = OrderLoader(warehouse)
     quarantine = warehouse.batch_table("streamed_quarantine", _FAULTY_LINES)
 
-    def append(lines: DataFrame, batch: int) -> None:
-        parsed = ParsedFiles(landing.number_lines(lines))
+    def load(arrived: DataFrame, batch: int) -> None:
+        lines = landing.number_lines(arrived)
+        files = materialize(loader.pending(lines.where(F.col("line_no") == 1).select("file_name")))
+        parsed = ParsedFiles(matched(lines, files, "file_name"))
         report_malformed(quarantine.write(batch, parsed.faulty_lines()))
-        added = deliveries.new_orders(parsed.records(), orders.read(before=batch))
-        orders.write(batch, added.withColumn("created_at", utc_now()))
+        loader.load_parsed(parsed, files)
 
-    lines = landing.watch_order_files(warehouse.spark, landing_dir, pace.max_files_per_batch)
-    run_stream(lines, warehouse, "order_files", append, pace)
-    return orders.read().drop(BATCH)
+    arriving = landing.watch_order_files(warehouse.spark, landing_dir, pace.max_files_per_batch)
+    run_stream(arriving, warehouse, "order_files", load, pace)
+    return loader.orders.read().drop(BATCH)
 
 
 def stream_fact_append(

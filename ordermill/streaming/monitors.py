@@ -52,15 +52,16 @@ def stream_quality_monitor(
     def check(delivered: DataFrame, batch: int) -> None:
         arrived = checked.write(batch, quality.with_row_faults(warehouse.star().with_orders(delivered)))
         (begun_in,) = findings.rows_for(arrived, before=batch).agg(F.min("first_batch")).first()
-        rows = checked.read(since=begun_in or batch)
+        rows = checked.read(since=begun_in or batch).withColumnRenamed(BATCH, "first_batch")
         if begun_in:
             rows = matched(rows, arrived, "file_name")
-        found = findings.upsert(batch, quality.file_findings(rows.withColumnRenamed(BATCH, "first_batch"), "first_batch"))
+        found = findings.upsert(batch, quality.file_findings(rows, "first_batch"))
         if faulty_files := found.where(~F.col("passed")).count():
             log.warning("%d files of batch %d have faults; see the table file_findings", faulty_files, batch)
 
     arriving = watch_table(spark, data_dir, "daily_orders", pace.max_files_per_batch)
-    run_stream(arriving.select("file_name", "order_id", *deliveries.ORDER_VALUES), warehouse, "file_findings", check, pace)
+    orders = arriving.select("file_name", "order_id", *deliveries.ORDER_VALUES)
+    run_stream(orders, warehouse, "file_findings", check, pace)
     return findings.read().drop("first_batch")
 
 

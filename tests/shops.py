@@ -74,10 +74,27 @@ SMALL_SHOP = {
 # Deliberately corrupted files, next to well-formed ones in every layout.
 ODD_FILES = {
     "a.csv": [HEADER, "1,1,101,2,10.5,2025-01-10", "", "1,1,101,2,10.5,2025-01-10", ",,,,,", "short,2"],
-    "b.csv": ["﻿order_date,note,amount,quantity,product_id,customer_id,order_id\r", '2024-02-29,"a, ""b""",9,2.5,3.5,17.0," x,""y"" "\r', "\r"],
-    "c.csv": ['"order_id","customer_id","product_id","quantity","unit_price","amount","order_date"', '"back\\","","-2.5","0","junk","-0.10",""', "1,9007199254740993,2,0.4,1,2,2025-01-11"],
+    "b.csv": [
+        "\N{ZERO WIDTH NO-BREAK SPACE}order_date,note,amount,quantity,product_id,customer_id,order_id\r",
+        '2024-02-29,"a, ""b""",9,2.5,3.5,17.0," x,""y"" "\r',
+        "\r",
+    ],
+    "c.csv": [
+        '"order_id","customer_id","product_id","quantity","unit_price","amount","order_date"',
+        '"back\\","","-2.5","0","junk","-0.10",""',
+        "1,9007199254740993,2,0.4,1,2,2025-01-11",
+    ],
     "d.csv": [HEADER],
-    "e.csv": [HEADER, "2,1,1,1,1,2025-01-10,extra", "3,1e3,1,1,1,x", "4,1,1,3000000000,1,", "5,1,1,1, 1,", "6,1,1,1,1,2025-02-30", "7,1,1,1,1,2025-1-5", "8,1,1,1,1,2025-01-05"],
+    "e.csv": [
+        HEADER,
+        "2,1,1,1,1,2025-01-10,",
+        "3,1e3,1,1,1,x",
+        "4,1,1,3000000000,1,",
+        "5,1,1,1, 1,",
+        "6,1,1,1,1,2025-02-30",
+        "7,1,1,1,1,2025-1-5",
+        "8,1,1,1,1,2025-01-05",
+    ],
     "f.csv": ["order_id,customer_id,product_id,quantity,total,order_date", "9,x,1,1,1,2025-01-10"],
     "g.CSV": [HEADER, "10,1,1,1,1,2025-01-10"],
     "h.csv.tmp": ["half a line"],
@@ -89,7 +106,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
     """A few hundred rows full of nulls, repeats, ties, refunds, hot keys and awkward text."""
     rng = random.Random(seed)
     pick = rng.choice
-    texts = [None, "", "a", "A", "a ", "é", "é", "～", "\U0001f600", 'say "hi",\nthere']
+    texts = [None, "", "a", "A", "a ", "é", "e\N{COMBINING ACUTE ACCENT}", "～", "\U0001f600", 'say "hi",\nthere']
     start = datetime(2024, 10, 1)
 
     def some_id() -> int | None:
@@ -104,18 +121,23 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             "quantity": pick([None, 0, -1, 1, 1, 2, 3]),
             "amount": pick([None, 0.0, -10.0, -45.0, 10.0, 10.0, 8.0, 0.1, 0.2, 19.99, 0.0004, 120.0]),
             "order_date": pick([None, *[start.date() + timedelta(days=rng.randrange(0, 400, 7))] * 9]),
-            "created_at": start + timedelta(days=rng.randrange(0, 450, 24), hours=pick([0, 48, 49]), minutes=pick([0, 1])),
+            "created_at": start + timedelta(days=24 * rng.randrange(19), hours=pick([0, 48, 49]), minutes=pick([0, 1])),
         }
 
     def some_customer() -> dict:
         return {"customer_id": some_id(), "name": pick(texts), "segment": pick(texts[:5]), "country": pick(texts[:2])}
 
+    def some_product() -> dict:
+        names = {"product_name": pick(texts), "category": pick(texts[:4])}
+        return {"product_id": some_id(), **names, "price": pick([None, 0.0, 5.0])}
+
     def some_request(number: int) -> dict:
-        tools = ["top_products", " monthly_revenue\n", "anomalies_sales\t", "revenue_by_segment", "Top_Products", ""]
+        tools = ["top_products", "\xa0monthly_revenue\n", "anomalies_sales\t", "revenue_by_segment", "Top_Products", ""]
+        later = timedelta(days=pick([0, 30]), minutes=30 * rng.randrange(12), microseconds=pick([0, 0, 1]))
         return {
             "request_id": number * 37 % 101,
             "session_id": pick(["default", "default", "Default", "s1", ""]),
-            "asked_at": start + timedelta(days=pick([0, 30]), minutes=30 * rng.randrange(12), microseconds=pick([0, 0, 1])),
+            "asked_at": start + later,
             "question": pick(["", "PRODUCTIVITY by Segment", "top\nproducts?", "Anomalías", "İ ségment", "how are we"]),
             "planner_reply": pick([None, *[",".join(rng.choices(tools, k=rng.randrange(6)))] * 5]),
             "analyst_status": pick(["ok", "ok", "quota", "error"]),
@@ -124,7 +146,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
 
     orders = [some_order() for _ in range(300)]
     orders += orders[:10]
-    numbered = [{**row, "order_id": int(row["order_id"])} for row in orders if (row["order_id"] or "").strip().isdigit()]
+    numbered = [{**row, "order_id": int(row["order_id"])} for row in orders if str(row["order_id"]).strip().isdigit()]
     steady = [some_customer() for _ in range(6)]
     file_names = ["a.csv", "B.csv", "b.csv", "c.csv", "é.csv", "～.csv", "\U0001f600.csv"]
     return {
@@ -142,11 +164,8 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             for month in (1, 3, 6, 9)
             for row in [*rng.sample(steady, 5), some_customer(), some_customer()]
         ],
-        "products": [
-            {"product_id": some_id(), "product_name": pick(texts), "category": pick(texts[:4]), "price": pick([None, 0.0, 5.0])}
-            for _ in range(9)
-        ],
-        "order_snapshot": [*numbered[::2], *numbered[:5], {**orders[0], "order_id": None}, {**orders[1], "order_id": -5}],
+        "products": [some_product() for _ in range(9)],
+        "order_snapshot": [*numbered[::2], *numbered[:5], *[{**orders[0], "order_id": other} for other in (None, -5)]],
         "ask_requests": [some_request(number) for number in range(100)],
         "events": [
             {

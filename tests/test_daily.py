@@ -75,14 +75,15 @@ def test_two_days_from_the_command_line(warehouse, tmp_path, capsys):
     land(tmp_path, dimensions)
     landing_dir = land(tmp_path / "landing", {"day1.csv": [HEADER, "9,1,101,1,500,2025-01-10"]})
     at = ["--warehouse", warehouse.root]
-    files = ["--landing", landing_dir, "--customers", f"{tmp_path}/customers.csv", "--products", f"{tmp_path}/products.csv"]
+    files = [f"--landing={landing_dir}", f"--customers={tmp_path}/customers.csv", f"--products={tmp_path}/products.csv"]
     assert main(["daily", *at, *files]) == 0
 
     second_day = [HEADER, "9,1,101,1,1,2025-01-10", "10,2,101,3,1500,2025-02-01"]
     land(tmp_path / "landing", {"day2.csv": ["not an order file"], "day3.csv": second_day})
     assert main(["daily", *at, *files]) == 1
     second_run = warehouse.read("run_log").where("run = 2").select("stage", "status", "measure")
-    assert_rows(second_run, [("load", "warned", 1), ("validate", "ok", 0), ("transform", "ok", 2), ("test", "failed", 1)])
+    stages = [("load", "warned", 1), ("validate", "ok", 0), ("transform", "ok", 2), ("test", "failed", 1)]
+    assert_rows(second_run, stages)
 
     assert main(["ask", *at, "How did sales go?", "Best product?"]) == 0
     answers = capsys.readouterr().out

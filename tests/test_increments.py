@@ -27,12 +27,12 @@ def grown_shop(spark, tmp_path):
     return warehouse
 
 
-@pytest.mark.parametrize(("how", "added"), [(FactUpdate.GREATEST_ID, ["8"]), (FactUpdate.NEW_KEYS, ["1008", "8", None])])
-def test_an_appending_update_keeps_old_attributes_and_adds_each_order_once(grown_shop, how, added):
+@pytest.mark.parametrize(("how", "new"), [(FactUpdate.GREATEST_ID, ["8"]), (FactUpdate.NEW_KEYS, ["1008", "8", None])])
+def test_an_appending_update_keeps_old_attributes_and_adds_each_order_once(grown_shop, how, new):
     update_fact(grown_shop, how)
     assert_rows(
         update_fact(grown_shop, how).select("order_id", "segment", "load_run"),
-        [*((order_id, "Consumer", 1) for order_id in ("1001", "7", None)), *((order_id, "New", 2) for order_id in added)],
+        [(order_id, "Consumer", 1) for order_id in ("1001", "7", None)] + [(order_id, "New", 2) for order_id in new],
     )
 
 

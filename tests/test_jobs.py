@@ -1,4 +1,4 @@
-"""Every job that has a statement in SQL returns what that statement does, and no job plans anything that can't scale."""
+"""Every job that has a statement in SQL returns what that statement does, with a plan that can scale."""
 
 import re
 

@@ -93,7 +93,8 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
     data_dir = request.getfixturevalue(shop)
     past, later = split_orders(data_dir, "quantity > 0 AND product_id IS NOT NULL", 90)
     owned, bought_later = (orders.groupby("customer_id").product_id.agg(set).to_dict() for orders in (past, later))
-    best_sellers = list(past.groupby("product_id").customer_id.nunique().sort_values(ascending=False, kind="stable").index)
+    buyers = past.groupby("product_id").customer_id.nunique()
+    best_sellers = list(buyers.sort_values(ascending=False, kind="stable").index)
     lists = {customer: [] for customer in owned}
     for customer, position, product, was_bought in sorted(rows_of(product_recommendations(spark, data_dir))):
         lists[customer].append(product)

@@ -52,7 +52,8 @@ def test_a_malformed_file_holds_back_later_ones_until_it_is_repaired(warehouse,
     started = datetime.now(UTC).replace(tzinfo=None, microsecond=0)
 
     assert loader.load_folder(folder) == "e.csv"
-    assert_rows(warehouse.read("processed_files"), [("a.csv",), ("b.csv",), ("c.csv",), ("d.csv",)])
+    ledger = [("a.csv", 4, 4), ("b.csv", 1, 1), ("c.csv", 2, 1), ("d.csv", 0, 0)]
+    assert_rows(warehouse.read("processed_files"), ledger)
     assert_rows(warehouse.read(loading.QUARANTINE).select("file_name").distinct(), [("e.csv",), ("f.csv",)])
 
     land(tmp_path / "landing", {"e.csv": [HEADER, "11,1,1,1,1,2025-01-05"]})

@@ -76,4 +76,5 @@ def test_an_export_writes_whole_marts_and_passes_over_the_rest(spark, small_dir,
         ],
     )
     lines = sorted(line for part in tmp_path.glob("*/part-*") for line in Path(part).read_text().splitlines())
-    assert list(map(json.loads, lines)) == [{"month": "2025-01", "revenue": 4950}, {"month": "2026-05", "revenue": 1500}]
+    records = [json.loads(line) for line in lines]
+    assert records == [{"month": "2025-01", "revenue": 4950}, {"month": "2026-05", "revenue": 1500}]

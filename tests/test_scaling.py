@@ -52,7 +52,8 @@ def test_the_bloom_filter_keeps_every_wanted_key_and_few_others(spark, monkeypat
 
 
 def test_sliced_ranks_equal_those_of_one_window(spark):
-    rows = spark.range(500).withColumn("score", F.when(F.col("id") % 2 == 0, 5).otherwise(F.nullif(F.col("id") % 9, F.lit(1))))
+    score = F.when(F.col("id") % 2 == 0, 5).otherwise(F.nullif(F.col("id") % 9, F.lit(1)))
+    rows = spark.range(500).withColumn("score", score)
     expected = rows.withColumn("rank", F.rank().over(Window.orderBy(F.desc_nulls_last("score"))))
     assert_rows(ordering.with_rank(rows, "rank", F.col("score"), ["id"]), rows_of(expected))
 
@@ -74,5 +75,6 @@ def test_baskets_tallied_in_portions_add_up_to_all_pairs(monkeypatch):
     tallied = Counter()
     for batch in baskets.tally_baskets(pa.record_batch({"basket": [basket]}) for basket in bought):
         for row in batch.to_pylist():
-            tallied.update({(row["product_id"], other): n for other, n in zip(row["others"], row["counts"], strict=True)})
+            for other, count in zip(row["others"], row["counts"], strict=True):
+                tallied[row["product_id"], other] += count
     assert tallied == Counter(pair for basket in bought for pair in product(basket, basket))

@@ -61,9 +61,9 @@ def test_every_landed_file_is_ingested_once(warehouse, tmp_path):
     folder = land(tmp_path / "landing", {"a.csv": [HEADER, "1,1,1,1,1,", ",1,1,1,2,"], "b.csv": [HEADER, "2,x"]})
     ingest.ingest_order_files(warehouse, folder)
 
-    other_layout = ["amount,order_date,quantity,product_id,customer_id,order_id", "3,,1,1,1,1", "4,,1,1,1,2", "5,,1,1,1,"]
-    land(tmp_path / "landing", {"c.csv": other_layout, "d.txt": [HEADER, "9,1,1,1,9,"]})
-    with crash_after_write("streamed_orders"), pytest.raises(StreamingQueryException):
+    reordered = ["amount,order_date,quantity,product_id,customer_id,order_id", "3,,1,1,1,1", "4,,1,1,1,2", "5,,1,1,1,"]
+    land(tmp_path / "landing", {"c.csv": reordered, "d.txt": [HEADER, "9,1,1,1,9,"]})
+    with crash_after_write("incremental_orders"), pytest.raises(StreamingQueryException):
         ingest.ingest_order_files(warehouse, folder)
 
     assert_rows(
