@@ -14,7 +14,7 @@ from ordermill.plans.daily import STAGE_ATTEMPTS, CsvDelivery, DailyJob
 from ordermill.plans.dimensions import load_snapshot
 from ordermill.plans.fact import FactUpdate, read_fact
 from ordermill.plans.loading import OrderLoader
-from ordermill.plans.marts import build_models
+from ordermill.plans.marts import build_models, open_for_sql
 from ordermill.plans.quality import check_orders, run_data_tests
 from ordermill.plans.serving import export_marts
 from ordermill.session import start_session
@@ -39,6 +39,7 @@ _OPTIONS = {
     "--to": {"required": True, "help": "the folder to write to"},
     "marts": {"nargs": "+"},
     "questions": {"nargs": "+"},
+    "query": {},
 }
 
 
@@ -102,6 +103,14 @@ def ask(args: Namespace) -> bool:
     return not any(row.error for row in rows)
 
 
+def sql(args: Namespace) -> bool:
+    """Show the first rows of a Spark SQL query on the source tables and the built models."""
+    warehouse = _warehouse(args)
+    open_for_sql(warehouse)
+    _show(warehouse.spark.sql(args.query))
+    return True
+
+
 def run(args: Namespace) -> bool:
     """Run one job on a folder of source tables, and show or store its result."""
     job = all_jobs()[args.job]
@@ -148,6 +157,7 @@ def _parser() -> ArgumentParser:
     add(check, *warehouse)
     add(export, *warehouse, "--to", "marts")
     add(ask, *warehouse, "questions")
+    add(sql, *warehouse, "query")
     add(jobs)
     one_job = add(run)
     one_job.add_argument("job", choices=list(all_jobs()), metavar="JOB", help="a name from 'jobs'")

@@ -1,0 +1,29 @@
+"""A Bloom filter kept as a DataFrame, which sorts out most rows that can't match a set of keys without a shuffle."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+# What is broadcast has at most this many rows of two numbers. That is enough for some fifty million keys.
+MAX_WORDS = 2**23
+
+
+class BloomFilter:
+    """A key's hash picks one of ``words`` 64-bit words and three bits in it. Null is a key like any other."""
+
+    def __init__(self, keys: DataFrame, words: int):
+        hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
+        word = F.pmod(hashed, F.lit(min(words, MAX_WORDS)))
+        picked = [F.call_function("shiftleft", one, F.shiftright(hashed, n).bitwiseAND(63)) for n in (40, 48, 56)]
+        bits = reduce(Column.bitwiseOR, picked)
+        self._words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
+        self._is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows with one of the keys, and a few percent of the others."""
+        return rows.join(self._words, self._is_set, "left_semi")
+
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that aren't ``candidates``."""
+        return rows.join(self._words, self._is_set, "left_anti")

@@ -11,8 +11,6 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.literals import literal_rows
-from ordermill.operators.joins import unmatched
-from ordermill.operators.quality import repeated_values
 
 _TEST_NAME = schemas.table(model=schemas.TEXT, column_name=schemas.TEXT, test=schemas.TEXT)
 
@@ -31,10 +29,11 @@ def count_failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -
     """One row per test with its ``failures``: repeated values for ``unique``, rows for the others."""
     failures = _failures(models, tests)
     declared = literal_rows(failures.sparkSession, _TEST_NAME, [(test.model, test.column, test.test) for test in tests])
+    counted = F.when(F.col("test") == "unique", F.count("row_count")).otherwise(F.sum(F.zeroifnull("row_count")))
     return (
         failures.unionByName(declared, allowMissingColumns=True)
         .groupBy(_TEST_NAME.names)
-        .agg(F.count("row_count").alias("failures"))
+        .agg(counted.alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )
 
@@ -45,7 +44,7 @@ def failing_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -
 
 
 def _failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """One row per failure. The not-null tests of a model share one pass over it."""
+    """The failing values with numbers of rows. The not-null tests of a model share one pass over it."""
     found, required = [], defaultdict(list)
     for test in tests:
         if test.test == "not_null":
@@ -67,10 +66,11 @@ def _nulls(model: DataFrame, columns: list[str]) -> DataFrame:
 
 
 def _offending_values(models: Mapping[str, DataFrame], test: DataTest) -> DataFrame:
-    values = models[test.model].select(test.column).where(F.isnotnull(test.column))
-    value = [F.lit(test.column), F.col(test.column).cast("string")]
+    values = models[test.model].where(F.isnotnull(test.column)).groupBy(test.column).count()
+    described = [F.lit(test.column), F.col(test.column).cast("string"), "count"]
     if test.test == "unique":
-        return repeated_values(values, test.column).select(*value, "row_count")
+        return values.where(F.col("count") > 1).select(described)
     if test.test == "relationships":
-        return unmatched(values, models[test.parent], test.column).select(*value, F.lit(1))
+        known = models[test.parent].select(test.column).distinct()
+        return values.join(known, test.column, "left_anti").select(described)
     raise ValueError(f"Unknown kind of data test: {test.test!r}")

@@ -14,7 +14,7 @@ def not_yet_in_fact(orders: DataFrame, fact: DataFrame) -> DataFrame:
     """The orders loaded after everything in the fact, unless it holds their id already.
 
     Going by the load time ``created_at`` keeps the earlier loads out of the scan, and it is the only way to tell
-    whether an order without an id is new.
+    whether an order without an id is new. It relies on later loads having later times.
     """
     (newest,) = fact.agg(F.max("created_at").cast("string")).first()
     if newest is None:

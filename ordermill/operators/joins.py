@@ -1,21 +1,20 @@
 """Joins that check a table's size before they broadcast it, and stay balanced when one key holds many rows."""
 
 from collections.abc import Sequence
-from functools import reduce
 from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.operators.bloom import MAX_WORDS, BloomFilter
 from ordermill.scratch import materialize
 
 HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into pieces of about this fraction of a partition.
 HOT_PIECE = 0.1
-# The Bloom filter has this many 64-bit words at most, enough for some fifty million keys.
-FILTER_WORDS = 2**22
-# It is only built for rows that are this many times larger than the keys.
-FILTER_PAYS_FROM = 20
+# A Bloom filter gets a word for this many bytes of stored keys, and pays for rows this many times their size.
+FILTER_BYTES_PER_WORD = 64
+FILTER_PAYS_FROM = 2
 
 _PLACE = "_place"
 
@@ -46,40 +45,58 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nu
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, nulls_match)
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    key_hash = F.xxhash64(*[F.col(key).try_cast(rows.schema[key].dataType) for key in keys])
+    key_hash = F.xxhash64(*_typed_like(rows, keys))
     pieces = _pieces_of_hot_keys(rows, key_hash, partitions)
     if not pieces:
         return _join(rows, table, keys, how, nulls_match)
-    spread, copied = _salted(rows, table, key_hash, pieces, partitions)
-    return _join(spread, copied, [*keys, _PLACE], how, nulls_match).drop(_PLACE)
+    sides = _salted(rows, table, key_hash, pieces, partitions)
+    # Left to hashing, some pieces would share a partition. Semi and anti joins have to put up with that, because
+    # Spark moves them below a repartitioning and would shuffle twice.
+    if how in ("left", "inner"):
+        sides = [side.repartitionById(partitions, _PLACE) for side in sides]
+    return _join(*sides, [*keys, _PLACE], how, nulls_match).drop(_PLACE)
 
 
 def matched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. Either side may be skewed."""
-    return lookup(rows, _key_set(others, on), on, "left_semi", nulls_match=nulls_match)
+    keys = _key_set(others, on)
+    if bloom := _bloom_filter(rows, keys):
+        rows = bloom.candidates(rows)
+    return lookup(rows, keys, on, "left_semi", nulls_match=nulls_match)
 
 
-def unmatched(rows: DataFrame, others: DataFrame, on: Keys) -> DataFrame:
-    """The ``rows`` whose key is null or doesn't occur in ``others``. Either side may be skewed."""
-    return lookup(rows, _key_set(others, on), on, "left_anti")
+def unmatched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
+    """The ``rows`` that aren't ``matched``."""
+    keys = _key_set(others, on)
+    bloom = _bloom_filter(rows, keys)
+    checked = lookup(bloom.candidates(rows) if bloom else rows, keys, on, "left_anti", nulls_match=nulls_match)
+    return checked.unionByName(bloom.ruled_out(rows)) if bloom else checked
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """``rows`` with at least those whose key is in ``wanted``: a cut to make before a shuffle on that key.
 
     It lets a day's orders be checked against years of history by scanning the history instead of shuffling it.
-    Few keys are broadcast as they are, many as a Bloom filter of bounded size.
+    Few keys are broadcast as they are, many as a Bloom filter of bounded size. With more, no cut is made.
     """
     keys = wanted.select(key)
-    if fits_broadcast(keys):
-        return rows.join(F.broadcast(keys), key, "left_semi")
-    if _estimated_bytes(rows) < _estimated_bytes(keys) * FILTER_PAYS_FROM:
-        return rows
-    hashed, one = F.xxhash64(key), F.lit(1).cast("bigint")
-    word = F.pmod(hashed, F.lit(FILTER_WORDS))
-    bits = reduce(Column.bitwiseOR, [F.call_function("shiftleft", one, F.shiftright(hashed, n)) for n in (40, 48, 56)])
-    words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
-    return rows.join(words, (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits), "left_semi")
+    if bloom := _bloom_filter(rows, keys):
+        return bloom.candidates(rows)
+    return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
+
+
+def _bloom_filter(rows: DataFrame, keys: DataFrame) -> BloomFilter | None:
+    """A filter for keys that are too many to broadcast, if they fit one and it would spare many of the rows."""
+    key_bytes = _estimated_bytes(keys)
+    words = key_bytes // FILTER_BYTES_PER_WORD + 1
+    if fits_broadcast(keys) or words > MAX_WORDS or _estimated_bytes(rows) < key_bytes * FILTER_PAYS_FROM:
+        return None
+    return BloomFilter(keys.select(_typed_like(rows, keys.columns)), words)
+
+
+def _typed_like(rows: DataFrame, keys: list[str]) -> list[Column]:
+    """The key columns in the types that they have in ``rows``. Equal numbers of different types hash differently."""
+    return [F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys]
 
 
 def _estimated_bytes(table: DataFrame) -> int:
@@ -102,18 +119,16 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, nulls_ma
 
 def _salted(
     rows: DataFrame, table: DataFrame, key_hash: Column, pieces: dict[int, int], partitions: int
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides partitioned by key, with a hot key's rows in a run of partitions and its table rows in each."""
+) -> list[DataFrame]:
+    """Both sides with a partition number: a run of them for a hot key, with a copy of its table rows for each."""
     pieces_by_hash = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
     salts = F.when(key_hash.isin(list(pieces)), pieces_by_hash[key_hash]).otherwise(1)
-
-    def placed(side: DataFrame, salt: Column) -> DataFrame:
-        partition = F.pmod(key_hash % partitions + F.col(_PLACE), F.lit(partitions)).cast("int")
-        return side.withColumn(_PLACE, salt).withColumn(_PLACE, partition).repartitionById(partitions, _PLACE)
-
     # The input partition is the salt: it separates exact copies, which a hash of the row would not, and it is the
     # same when a lost task runs again, which a random number need not be.
-    return placed(rows, F.spark_partition_id() % salts), placed(table, F.explode(F.sequence(F.lit(0), salts - 1)))
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    place = F.pmod(key_hash % partitions + F.col("_salt"), F.lit(partitions)).cast("int")
+    return [side.withColumn(_PLACE, place).drop("_salt") for side in (spread, copied)]
 
 
 def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> dict[int, int]:

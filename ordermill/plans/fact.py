@@ -12,6 +12,7 @@ from ordermill.sources.batches import BATCH, BatchTable
 from ordermill.sources.warehouse import Warehouse, read_orders, read_star, read_table
 
 FACT = "fct_sales"
+ENRICHED = "int_sales_enriched"
 
 _LOAD_TIME = "created_at"
 _STORED_FACT = schemas.table(schemas.SALES_FACT, created_at=schemas.TIMESTAMP)

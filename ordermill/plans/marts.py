@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ordermill.operators import marts
 from ordermill.operators.marts import Mart
 from ordermill.operators.sales import shared_roll_ups, with_unit_price
-from ordermill.plans.fact import FACT, FactUpdate, define_views, staging_models, update_fact
+from ordermill.plans.fact import ENRICHED, FACT, FactUpdate, define_views, read_fact, staging_models, update_fact
+from ordermill.schemas import SOURCE_TABLES
 from ordermill.session import side_by_side
 from ordermill.sources.warehouse import Warehouse
 
@@ -33,11 +34,19 @@ def build_models(warehouse: Warehouse, fact_update: FactUpdate) -> dict[tuple[st
     """
     views = define_views(staging_models(warehouse.star()))
     fact = update_fact(warehouse, fact_update).drop("load_run")
-    views |= define_views({"int_sales_enriched": with_unit_price(fact)})
+    views |= define_views({ENRICHED: with_unit_price(fact)})
     tables = {FACT: fact, **publish_marts(warehouse, marts.ALL_MARTS, fact)}
     return {(name, "view" if name in views else "table"): model for name, model in (views | tables).items()}
 
 
+def open_for_sql(warehouse: Warehouse) -> None:
+    """Make the source tables and all models of a built warehouse known to Spark SQL under their names."""
+    stored = [name for name in (*SOURCE_TABLES, *(mart.name for mart in marts.ALL_MARTS)) if warehouse.exists(name)]
+    fact = read_fact(warehouse).drop("load_run")
+    models = {**staging_models(warehouse.star()), FACT: fact, ENRICHED: with_unit_price(fact)}
+    define_views(models | {name: warehouse.read(name) for name in stored})
+
+
 def warehouse_model_build(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Build all eleven models from scratch and account for the rows and the money in each.
 

@@ -34,8 +34,8 @@ def update_daily_mart(warehouse: Warehouse) -> DataFrame:
     if (latest := stored.last_batch()) not in merged:
         orders = stored.read(before=latest + 1)
         if merged:
-            added = stored.read(since=merged[-1] + 1, before=latest + 1)
-            orders = matched(orders, added, "order_date", nulls_match=True)
+            touched = stored.read(since=merged[-1] + 1, before=latest + 1).select("order_date").distinct()
+            orders = matched(orders, touched, "order_date", nulls_match=True)
         days = marts.daily_segment_revenue(warehouse.star().with_orders(orders).sales("order_date", "segment"))
         mart.upsert(latest, days.withColumn("refreshed", F.lit(bool(merged))))
     return mart.read()

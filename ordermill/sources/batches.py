@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from ordermill import filesystem, schemas
 from ordermill.literals import literal_rows
-from ordermill.operators.joins import lookup, matched, measured
+from ordermill.operators.joins import lookup, matched, measured, unmatched
 from ordermill.scratch import materialize
 
 BATCH = "batch"
@@ -127,19 +127,27 @@ class UpsertTable:
 
     def read(self, *, before: int | None = None) -> DataFrame:
         """The rows that are current, or that were before the given batch."""
-        batches, snapshots = self.batches(before=before), self._snapshots.batches(before=before)
-        start = max(snapshots, default=min(batches, default=-1))
-        rows = (self._snapshots if snapshots else self._updates).read(since=start, before=start + 1)
-        if start >= max(batches, default=-1):
-            return rows.drop(BATCH)
-        updates = self._updates.read(since=start + 1, before=before)
-        replaced = updates.groupBy(self.key).agg(F.max(BATCH).alias("_replaced_in"))
-        versions = lookup(rows.unionByName(updates), measured(replaced), self.key, nulls_match=self._nulls_match)
-        return versions.where(F.col(BATCH) >= F.coalesce("_replaced_in", BATCH)).select(self._updates.schema.names)
+        return self._current(before, lambda rows: rows)
 
     def rows_for(self, changes: DataFrame, *, before: int) -> DataFrame:
         """What the table held before the given batch for the keys that occur in ``changes``."""
-        held = self.read(before=before)
         if not self.batches(before=before):
-            return held
-        return matched(held, changes, self.key, nulls_match=self._nulls_match)
+            return self.read(before=before)
+        keys = measured(changes.select(self.key).distinct())
+        return self._current(before, lambda rows: matched(rows, keys, self.key, nulls_match=self._nulls_match))
+
+    def _current(self, before: int | None, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The last snapshot, or else the first batch, without the keys updated since, and the newest of the updates."""
+        batches, snapshots = self.batches(before=before), self._snapshots.batches(before=before)
+        start = max(snapshots, default=min(batches, default=-1))
+        rows = wanted((self._snapshots if snapshots else self._updates).read(since=start, before=start + 1))
+        if later := [batch for batch in batches if batch > start]:
+            updates = wanted(self._updates.read(since=later[0], before=before))
+            untouched = unmatched(rows, updates, self.key, nulls_match=self._nulls_match)
+            rows = untouched.unionByName(self._newest(updates) if len(later) > 1 else updates)
+        return rows.select(self._updates.schema.names)
+
+    def _newest(self, updates: DataFrame) -> DataFrame:
+        newest = measured(updates.groupBy(self.key).agg(F.max(BATCH).alias("_newest")))
+        dated = lookup(updates, newest, self.key, nulls_match=self._nulls_match)
+        return dated.where(F.col(BATCH) == F.coalesce("_newest", BATCH)).drop("_newest")

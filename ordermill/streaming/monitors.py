@@ -54,7 +54,7 @@ def stream_quality_monitor(
         (begun_in,) = findings.rows_for(arrived, before=batch).agg(F.min("first_batch")).first()
         rows = checked.read(since=begun_in or batch).withColumnRenamed(BATCH, "first_batch")
         if begun_in:
-            rows = matched(rows, arrived, "file_name")
+            rows = matched(rows, arrived.select("file_name").distinct(), "file_name")
         found = findings.upsert(batch, quality.file_findings(rows, "first_batch"))
         if faulty_files := found.where(~F.col("passed")).count():
             log.warning("%d files of batch %d have faults; see the table file_findings", faulty_files, batch)

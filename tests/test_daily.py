@@ -90,6 +90,9 @@ def test_two_days_from_the_command_line(warehouse, tmp_path, capsys):
     assert "Revenue increased from $500 to $1,500, a change of 200.0%." in answers
     assert "Top product: Desk, with $2,000 or 100.0% of revenue." in answers
 
+    assert main(["sql", *at, "SELECT sum(computed_unit_price) + 0.5 FROM int_sales_enriched"]) == 0
+    assert "1000.5" in capsys.readouterr().out
+
 
 def test_a_job_is_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
