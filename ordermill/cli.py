@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill.jobs import all_jobs
 from ordermill.plans.agent import answer_questions, configured_model
-from ordermill.plans.daily import STAGE_ATTEMPTS, CsvDelivery, DailyJob
+from ordermill.plans.daily import STAGE_ATTEMPTS, DailyJob, Delivery
 from ordermill.plans.dimensions import load_snapshot
 from ordermill.plans.fact import FactUpdate, read_fact
 from ordermill.plans.loading import OrderLoader
@@ -45,7 +45,7 @@ _OPTIONS = {
 
 def daily(args: Namespace) -> bool:
     """Load the day's files, check them, build the fact and the marts, and test them; or resume a stopped run."""
-    delivery = CsvDelivery(args.landing, args.customers, args.products)
+    delivery = Delivery(args.landing, (args.customers, args.products))
     report = DailyJob(_warehouse(args), delivery, args.fact_update).run(args.until)
     _show(report.orderBy("position"))
     return report.where(F.col("status") == "failed").isEmpty()

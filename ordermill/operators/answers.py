@@ -43,9 +43,10 @@ def with_figures(planned: DataFrame, mart_rows: DataFrame) -> DataFrame:
 
 
 def with_answer(requests: DataFrame) -> DataFrame:
-    """Add the ``answer``: the model's reply or, out of quota, the local summary. A failure gets an ``error``."""
+    """Add the ``answer``: the model's reply or, out of quota, its tools' summary. A failure gets an ``error``."""
     status = F.col("analyst_status")
-    answer = F.when(status == "quota", kpis.summary_text()).when(status != "error", F.col("analyst_reply"))
+    lines = [F.when(F.array_contains("tools", tool), line) for tool, line in kpis.summary_lines().items()]
+    answer = F.when(status == "quota", F.concat_ws("\n", *lines)).when(status != "error", F.col("analyst_reply"))
     return requests.withColumns({"answer": answer, "error": F.when(status == "error", FAILURE_NOTICE)})
 
 

@@ -6,7 +6,7 @@ from an aggregate per order id, so that an id repeated millions of times costs n
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import unit_price
@@ -29,19 +29,25 @@ def unrecorded(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def known_ids(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """The distinct ids of ``orders`` that are also in ``stored``."""
-    ids = _beside_stored_ids(orders.select("order_id"), stored).agg(F.count("*").alias("rows"), _stored_rows())
-    return materialize(ids.where(F.col("stored_rows").between(1, F.col("rows") - 1)).select("order_id"))
+    candidates = narrow_to(stored.select("order_id"), orders, "order_id").distinct()
+    return candidates.join(orders.select("order_id").distinct(), "order_id", "left_semi")
 
 
 def contested_ids(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered ids that are stored already or come in several files; a small part of them as a rule.
 
-    ``kept_file`` is the first of those files, or null when the stored rows are the ones kept.
+    ``kept_file`` is the first of those files, or null when the stored rows are the ones kept. The two sides are
+    stacked and grouped, so the repeats of an id never meet as they would in a join.
     """
+    held = narrow_to(stored.select("order_id"), deliveries, "order_id").withColumn("stored", F.lit(True))
     first, last, is_stored = F.col("first"), F.col("last"), F.col("stored_rows") > 0
     return materialize(
-        _beside_stored_ids(deliveries.select("order_id", "file_name"), stored)
-        .agg(F.min("file_name").alias("first"), F.max("file_name").alias("last"), _stored_rows())
+        deliveries.select("order_id", "file_name")
+        .unionByName(held, allowMissingColumns=True)
+        .where(F.isnotnull("order_id"))
+        .groupBy("order_id")
+        .agg(F.min("file_name"), F.max("file_name"), F.count("stored"))
+        .toDF("order_id", "first", "last", "stored_rows")
         .where(first.isNotNull() & (is_stored | (first != last)))
         .select("order_id", F.when(~is_stored, first).alias("kept_file"))
     )
@@ -133,13 +139,3 @@ def dropped_corrections(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     return lookup(differing, kept_amounts, "order_id").select(
         "file_name", "line_no", "order_id", "amount", "kept_file", "kept_amount"
     )
-
-
-def _beside_stored_ids(orders: DataFrame, stored: DataFrame) -> GroupedData:
-    """The orders and the stored rows that may share their ids, grouped by id. Repeats never meet as in a join."""
-    held = narrow_to(stored.select("order_id"), orders, "order_id").withColumn("_stored", F.lit(True))
-    return orders.unionByName(held, allowMissingColumns=True).where(F.isnotnull("order_id")).groupBy("order_id")
-
-
-def _stored_rows() -> Column:
-    return F.count("_stored").alias("stored_rows")

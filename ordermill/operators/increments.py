@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ordermill.functions.dates import day_of
 from ordermill.functions.money import total_or_zero
 from ordermill.operators.deliveries import known_ids, last_versions
-from ordermill.operators.joins import lookup, measured, narrow_to
+from ordermill.operators.joins import lookup, measured, narrow_to, unmatched
 from ordermill.operators.ordering import max_before, with_running
 
 
@@ -20,7 +20,7 @@ def not_yet_in_fact(orders: DataFrame, fact: DataFrame) -> DataFrame:
     if newest is None:
         return orders
     later = orders.where(F.col("created_at") > F.lit(newest).cast("timestamp_ntz"))
-    return lookup(later, known_ids(later, fact), "order_id", "left_anti")
+    return unmatched(later, known_ids(later, fact), "order_id")
 
 
 def above_greatest_id(orders: DataFrame, fact: DataFrame) -> DataFrame:

@@ -80,28 +80,39 @@ def headline_figures(mart_rows: DataFrame) -> DataFrame:
 
 def with_summary(figures: DataFrame) -> DataFrame:
     """The ``headline_figures`` with defaults for the missing ones, and the ``summary`` that states them."""
-    return figures.select(*[_stated(name).alias(name) for name in FIGURE_DEFAULTS], summary_text().alias("summary"))
+    summary = F.concat_ws("\n", *summary_lines().values())
+    return figures.select(*[_stated(name).alias(name) for name in FIGURE_DEFAULTS], summary.alias("summary"))
 
 
-def summary_text() -> Column:
-    """The management summary of a row that has the columns of ``headline_figures``."""
+def summary_lines() -> dict[str, Column]:
+    """The lines that state the ``headline_figures`` of a row, by the tool whose figures they are."""
+
+    def dollars(figure: str) -> Column:
+        return money.money_text(_stated(figure))
+
+    def percent(figure: str) -> Column:
+        return money.percent_text(_stated(figure))
+
     change = _stated("current_revenue") - _stated("previous_revenue")
-    return F.format_string(
-        "Revenue %s from %s to %s, a change of %s.\n"
-        "Top product: %s, with %s or %s of revenue.\n"
-        "Top customer segment: %s, with %s of revenue.\n"
-        "Unusual months: %s.",
-        F.when(change > 0, "increased").when(change < 0, "decreased").otherwise("went"),
-        money.money_text(_stated("previous_revenue")),
-        money.money_text(_stated("current_revenue")),
-        money.percent_text(_stated("percent_change")),
-        _stated("top_product"),
-        money.money_text(_stated("top_product_revenue")),
-        money.percent_text(_stated("top_product_share")),
-        _stated("top_segment"),
-        money.percent_text(_stated("top_segment_share")),
-        _stated("anomaly_count"),
-    )
+    return {
+        "monthly_revenue": F.format_string(
+            "Revenue %s from %s to %s, a change of %s.",
+            F.when(change > 0, "increased").when(change < 0, "decreased").otherwise("went"),
+            dollars("previous_revenue"),
+            dollars("current_revenue"),
+            percent("percent_change"),
+        ),
+        "top_products": F.format_string(
+            "Top product: %s, with %s or %s of revenue.",
+            _stated("top_product"),
+            dollars("top_product_revenue"),
+            percent("top_product_share"),
+        ),
+        "revenue_by_segment": F.format_string(
+            "Top customer segment: %s, with %s of revenue.", _stated("top_segment"), percent("top_segment_share")
+        ),
+        "anomalies_sales": F.format_string("Unusual months: %s.", _stated("anomaly_count")),
+    }
 
 
 def _stated(figure: str) -> Column:

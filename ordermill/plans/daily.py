@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.literals import literal_rows
-from ordermill.plans.dimensions import refresh_dimensions
+from ordermill.plans.dimensions import Source, refresh_dimensions
 from ordermill.plans.fact import FactUpdate, read_fact
 from ordermill.plans.loading import OrderLoader
 from ordermill.plans.marts import build_models
@@ -36,12 +36,11 @@ Outcome = tuple[str, int | None]
 
 
 @dataclass(frozen=True)
-class CsvDelivery:
-    """Where the day's CSV files lie: the landing folder of the order files, and the two dimension files."""
+class Delivery:
+    """What a day brings: a landing folder or typed order files, and the customers and products if they are renewed."""
 
-    landing_dir: str
-    customers_csv: str
-    products_csv: str
+    orders: str | DataFrame
+    dimensions: tuple[Source, Source] | None = None
 
 
 class DailyJob:
@@ -60,9 +59,7 @@ class DailyJob:
     stage that didn't complete, instead of beginning a new one.
     """
 
-    def __init__(
-        self, warehouse: Warehouse, delivery: CsvDelivery | DataFrame, fact_update: FactUpdate = FactUpdate.NEW_KEYS
-    ):
+    def __init__(self, warehouse: Warehouse, delivery: Delivery, fact_update: FactUpdate = FactUpdate.NEW_KEYS):
         self.warehouse = warehouse
         self.delivery = delivery
         self.fact_update = fact_update
@@ -99,12 +96,13 @@ class DailyJob:
         return (1 if last is None else last.run + 1), self._loader.ledger.last_batch() + 1, 0
 
     def _load(self, first_batch: int) -> Outcome:
-        malformed = []
-        if isinstance(self.delivery, CsvDelivery):
-            refresh_dimensions(self.warehouse, self.delivery.customers_csv, self.delivery.products_csv)
-            malformed = self._loader.load_folder(self.delivery.landing_dir, skip_malformed=True)
+        orders, malformed = self.delivery.orders, None
+        if self.delivery.dimensions:
+            refresh_dimensions(self.warehouse, *self.delivery.dimensions)
+        if isinstance(orders, str):
+            malformed = self._loader.load_folder(orders, skip_malformed=True)
         else:
-            self._loader.load_deliveries(self.delivery)
+            self._loader.load_deliveries(orders)
         return ("warned" if malformed else "ok"), self._loader.orders.read(since=first_batch).count()
 
     def _validate(self) -> Outcome:
@@ -123,7 +121,7 @@ class DailyJob:
 def daily_run_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Run the daily job on the waiting deliveries, or resume it after a stop, and report every stage."""
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
-    return DailyJob(warehouse, warehouse.read("daily_orders"), FactUpdate.FULL).run()
+    return DailyJob(warehouse, Delivery(warehouse.read("daily_orders")), FactUpdate.FULL).run()
 
 
 def _attempt(stage: str, action: Callable[[], Outcome]) -> Outcome:

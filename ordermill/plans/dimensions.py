@@ -11,12 +11,15 @@ from ordermill.session import side_by_side
 from ordermill.sources.csv_tables import read_csv_table
 from ordermill.sources.warehouse import Warehouse
 
-_CSV_SCHEMAS = {"customers": schemas.CUSTOMERS, "products": schemas.PRODUCTS, "orders": schemas.ORDER_SNAPSHOT}
+# The path of a CSV file or of a folder of its parts, or rows that are typed already.
+Source = str | DataFrame
 
+_SCHEMAS = {"customers": schemas.CUSTOMERS, "products": schemas.PRODUCTS, "orders": schemas.ORDER_SNAPSHOT}
 
-def refresh_dimensions(warehouse: Warehouse, customers_csv: str, products_csv: str) -> dict[str, DataFrame]:
-    """Replace the tables ``customers`` and ``products`` from their CSV files, and return them by name."""
-    return _replace_from_csv(warehouse, {"customers": customers_csv, "products": products_csv})
+
+def refresh_dimensions(warehouse: Warehouse, customers: Source, products: Source) -> dict[str, DataFrame]:
+    """Replace the tables ``customers`` and ``products`` in full, and return them by name."""
+    return _replace_tables(warehouse, {"customers": customers, "products": products})
 
 
 def load_snapshot(store: Warehouse, customers_csv: str, products_csv: str, orders_csv: str) -> dict[str, DataFrame]:
@@ -24,7 +27,7 @@ def load_snapshot(store: Warehouse, customers_csv: str, products_csv: str, order
 
     ``orders`` is a table of its own. The incrementally loaded orders are neither read nor changed.
     """
-    return _replace_from_csv(store, {"customers": customers_csv, "products": products_csv, "orders": orders_csv})
+    return _replace_tables(store, {"customers": customers_csv, "products": products_csv, "orders": orders_csv})
 
 
 def customer_history(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -54,13 +57,14 @@ def segment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.segment_moves(*map(sources.read, ("incremental_orders", "customer_exports", "customers")))
 
 
-def _replace_from_csv(warehouse: Warehouse, paths: Mapping[str, str]) -> dict[str, DataFrame]:
-    """A file is read to its end before any table is given up for it, so a broken delivery leaves the old ones."""
+def _replace_tables(warehouse: Warehouse, sources: Mapping[str, Source]) -> dict[str, DataFrame]:
+    """A source is read to its end before any table is given up for it, so a broken delivery leaves the old ones."""
     spark = warehouse.spark
 
     def parse(name: str) -> tuple[str, DataFrame]:
-        rows = read_csv_table(spark, paths[name], _CSV_SCHEMAS[name])
+        source, schema = sources[name], _SCHEMAS[name]
+        rows = read_csv_table(spark, source, schema) if isinstance(source, str) else schemas.conform(source, schema)
         return name, materialize(rows) if warehouse.exists(name) else rows
 
-    parsed = dict(side_by_side(spark, parse, paths))
+    parsed = dict(side_by_side(spark, parse, sources))
     return dict(side_by_side(spark, lambda name: (name, warehouse.replace(name, parsed[name])), parsed))

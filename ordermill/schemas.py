@@ -1,5 +1,6 @@
 """The declared schemas of the source tables. Nothing that comes from outside is left to inference."""
 
+from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     BooleanType,
     DataType,
@@ -28,6 +29,11 @@ def table(*parts: StructType, **columns: DataType) -> StructType:
     return StructType(inherited + [StructField(name, data_type) for name, data_type in columns.items()])
 
 
+def conform(rows: DataFrame, schema: StructType) -> DataFrame:
+    """The rows in the schema's columns and types. A missing column or a value that doesn't fit is an error."""
+    return rows.select(schema.names).to(schema)
+
+
 CUSTOMERS = table(customer_id=BIGINT, name=TEXT, segment=TEXT, country=TEXT)
 CUSTOMER_EXPORTS = table(table(export_date=DATE), CUSTOMERS)
 PRODUCTS = table(product_id=BIGINT, product_name=TEXT, category=TEXT, price=DOUBLE)

@@ -13,25 +13,32 @@ Result = TypeVar("Result")
 
 MAX_PARALLEL_ACTIONS = 8
 
-DEFAULT_SETTINGS = {
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+# These give way to whatever the cluster or spark-submit says.
+SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Where a dimension's partitions turn out this small, they are hashed, and the orders needn't be sorted.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Order ids are never evicted from a stream's state, so it has to live on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 
 def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the library's defaults. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("ordermill").config(map={**DEFAULT_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("ordermill").config(map={**STARTUP_SETTINGS, **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in SQL_DEFAULTS.items():
+        spark.conf.set(name, given.get(name, value))
+    return spark
 
 
 def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:

@@ -46,7 +46,7 @@ class BatchTable:
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the given batch and return them as stored."""
-        self._typed(rows).write.mode("overwrite").parquet(self._folder(batch))
+        schemas.conform(rows, self.schema).write.mode("overwrite").parquet(self._folder(batch))
         return self._finish(batch)
 
     def append(self, rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ class BatchTable:
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Start the table again with ``rows`` as batch 1 and return them as stored."""
-        writer = self._typed(rows).withColumn(BATCH, F.lit(1)).write.partitionBy(BATCH)
+        writer = schemas.conform(rows, self.schema).withColumn(BATCH, F.lit(1)).write.partitionBy(BATCH)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
         return self._finish(1)
 
@@ -70,9 +70,6 @@ class BatchTable:
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
 
-    def _typed(self, rows: DataFrame) -> DataFrame:
-        return rows.select(self.schema.names).to(self.schema)
-
     def _finish(self, batch: int) -> DataFrame:
         filesystem.touch(self.spark, f"{self._folder(batch)}/{_MARKER}")
         return self.spark.read.schema(self.schema).parquet(self._folder(batch))

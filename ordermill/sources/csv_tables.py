@@ -1,6 +1,7 @@
 """Whole tables delivered as CSV: the customer file, the product file and the order snapshot."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_FORMAT = {
@@ -18,11 +19,15 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType) -> DataFr
     Columns are found by name and others are ignored. Empty fields are null. A missing column, a file with another
     header or a value of the wrong type is an error.
     """
-    # Only text can hold line breaks. Without it, a large file may be split among tasks.
-    has_text = any(isinstance(field.dataType, StringType) for field in schema)
-    reader = spark.read.options(**CSV_FORMAT, multiLine=has_text, enforceSchema=False, mode="FAILFAST")
+    multi_line = _has_line_breaks_in_fields(spark, path)
+    reader = spark.read.options(**CSV_FORMAT, multiLine=multi_line, enforceSchema=False, mode="FAILFAST")
     header = reader.csv(path).columns
     if missing := [name for name in schema.names if name not in header]:
         raise ValueError(f"{path} lacks the columns {', '.join(missing)}")
     in_file_order = [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
     return reader.schema(StructType(in_file_order)).csv(path).select(schema.names)
+
+
+def _has_line_breaks_in_fields(spark: SparkSession, path: str) -> bool:
+    """Whether any line ends inside quotes. Only then must each file be read by one task, so this scan pays."""
+    return not spark.read.text(path).where(F.regexp_count("value", F.lit('"')) % 2 == 1).isEmpty()

@@ -8,11 +8,12 @@ from pyspark.sql import SparkSession
 from ordermill.session import start_session
 from ordermill.sources.warehouse import Warehouse
 from tests import shops
+from tests.settings import settings
 
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
-    settings = {
+    small = {
         "spark.sql.shuffle.partitions": "4",
         # A zone with summer time shows up anything that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
@@ -20,7 +21,7 @@ def spark() -> SparkSession:
     }
     # The tests run thousands of tiny stages, which the optimising compiler only slows down.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
-    session = start_session("local[4]", settings)
+    session = start_session("local[4]", small)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -28,12 +29,9 @@ def spark() -> SparkSession:
 @pytest.fixture
 def as_on_a_cluster(spark: SparkSession) -> Iterator[None]:
     """Nothing counts as small: no table is broadcast and no partitions are merged."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    large = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, large):
+        yield
 
 
 @pytest.fixture

@@ -158,7 +158,7 @@ def odd_tables(seed: int = 1) -> dict[str, list[dict]]:
             for number, line in enumerate(lines, 1)
         ],
         "processed_files": [{"file_name": name} for name in ("b.csv", "b.csv", "gone.csv")],
-        "customers": [some_customer() for _ in range(9)],
+        "customers": [{"customer_id": 2, "name": "", "segment": ""}, *(some_customer() for _ in range(9))],
         "customer_exports": [
             {**row, "export_date": date(2025, month, 5)}
             for month in (1, 3, 6, 9)

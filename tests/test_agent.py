@@ -37,7 +37,7 @@ def test_every_logged_request_gets_a_reply_a_summary_or_an_error(spark, warehous
     agent.agent_batch_run(spark, data_dir, warehouse.root)
     replied, summarised, failed = warehouse.read("answers").orderBy("request_id").collect()
     assert (replied.answer, replied.error) == ("The laptop.", None)
-    assert "Consumer, with 48.8%" in summarised.answer and "Top product: N/A" in summarised.answer
+    assert summarised.answer == "Top customer segment: Consumer, with 48.8% of revenue."
     assert (failed.tools, failed.answer, failed.error) == (["monthly_revenue"], None, FAILURE_NOTICE)
 
 

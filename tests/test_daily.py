@@ -7,7 +7,7 @@ import pytest
 
 from ordermill.cli import main
 from ordermill.plans import daily
-from ordermill.plans.daily import DailyJob
+from ordermill.plans.daily import DailyJob, Delivery
 from ordermill.plans.loading import OrderLoader
 from ordermill.plans.quality import check_orders, order_quality_checks
 from ordermill.sources.warehouse import Warehouse
@@ -21,7 +21,7 @@ from tests.shops import HEADER, land, order
 def job(spark, tmp_path):
     waiting = shops.delivery({"a.csv": [order("new"), order("7"), order(None)]})
     warehouse = Warehouse.on_top_of(spark, shops.write(tmp_path, **shops.SMALL_SHOP, daily_orders=waiting))
-    return DailyJob(warehouse, warehouse.read("daily_orders"))
+    return DailyJob(warehouse, Delivery(warehouse.read("daily_orders")))
 
 
 def test_a_run_resumes_after_a_crash_and_a_stop_and_publishes_before_its_tests_fail(job):

@@ -4,9 +4,13 @@ import csv
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
 from ordermill.plans.dimensions import load_snapshot, refresh_dimensions
+from ordermill.schemas import CUSTOMERS
+from ordermill.sources.csv_tables import read_csv_table
 from tests.compare import assert_rows
+from tests.settings import settings
 
 # Made-up names that are hard on a CSV reader.
 NAMES = [" Ann ", 'Bo "B", Jr.', "two\nlines", "cr\rlf\r\n", "back\\", "#hash", "名前", "NULL", '"', "x" * 5000]
@@ -51,6 +55,15 @@ def test_a_broken_file_leaves_the_old_table(warehouse, customers_csv, products_c
     assert warehouse.read("customers").count() == len(NAMES)
 
 
+def test_a_large_file_without_line_breaks_in_its_fields_is_split_among_tasks(spark, tmp_path):
+    customers = [(7, name, None, None) for name in NAMES if "\n" not in name] * 3
+    path = write_csv(tmp_path / "large.csv", [CUSTOMERS.names, *customers])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4000"}):
+        rows = read_csv_table(spark, path, CUSTOMERS)
+        assert rows.select(F.spark_partition_id()).distinct().count() > 1
+        assert_rows(rows, customers)
+
+
 def test_a_snapshot_loaded_twice_is_there_once(warehouse, customers_csv, products_csv, tmp_path):
     orders = [(2**62 + 1, 1, None, -2, 1234567.891, date(2024, 2, 29))] * 2 + [(None,) * 6]
     header = ("order_id", "customer_id", "product_id", "quantity", "amount", "order_date")

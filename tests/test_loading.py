@@ -10,6 +10,7 @@ from ordermill.sources import landing
 from ordermill.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
 from tests.crashes import Crash, crash_before_write
+from tests.settings import settings
 from tests.shops import HEADER, ODD_FILES, land
 
 
@@ -37,11 +38,8 @@ def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, tmp_path):
     files = {"large 100%+ü.csv": [f"line {n}" for n in range(1, 400)], **{f"{n:02}.csv": ["x"] for n in range(70)}}
     folder = land(tmp_path / "landing", files)
     wanted = landing.list_order_files(spark, folder).where("file_name NOT IN ('03.csv', '68.csv')")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "500")
-    try:
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "500"}):
         lines = landing.read_order_files(spark, folder, wanted)
-    finally:
-        spark.conf.unset("spark.sql.files.maxPartitionBytes")
     del files["03.csv"], files["68.csv"]
     assert_rows(lines, [(name, n, line) for name in files for n, line in enumerate(files[name], 1)])
 
