@@ -26,7 +26,7 @@ SHOWN_ROWS = 50
 
 _OPTIONS = {
     "--warehouse": {"required": True, "help": "the folder of the warehouse's tables"},
-    "--base": {"help": "a folder of source tables that the warehouse continues; it is only read"},
+    "--base": {"help": "a folder of source tables for the warehouse to continue from now on; it is only read"},
     "--landing": {"required": True, "help": "the folder in which the daily order files arrive"},
     "--customers": {"required": True, "help": "the customer CSV file, or a folder of its parts"},
     "--products": {"required": True, "help": "the product CSV file, or a folder of its parts"},
@@ -168,7 +168,8 @@ def _parser() -> ArgumentParser:
 
 
 def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(start_session(), args.warehouse, args.base)
+    spark = start_session()
+    return Warehouse.on_top_of(spark, args.base, args.warehouse) if args.base else Warehouse(spark, args.warehouse)
 
 
 def _show(rows: DataFrame) -> None:

@@ -1,5 +1,7 @@
 """The few file operations that Spark's readers and writers don't offer, on any file system that Hadoop knows."""
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,23 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(resolved)
 
 
+def absolute(spark: SparkSession, path: str) -> str:
+    file_system, resolved = hadoop_path(spark, path)
+    return file_system.makeQualified(resolved).toString()
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, resolved = hadoop_path(spark, path)
+    with closing(file_system.open(resolved)) as file:
+        return file.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    file_system, resolved = hadoop_path(spark, path)
+    with closing(file_system.create(resolved)) as file:
+        file.write(text.encode())
+
+
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     file_system, resolved = hadoop_path(spark, f"{folder}/{pattern}")
     statuses = file_system.globStatus(resolved) or ()

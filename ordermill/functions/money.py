@@ -2,7 +2,8 @@
 
 Amounts are doubles, and a plain sum of doubles depends on the order of the rows. Counted in cents, ordinary amounts
 are whole numbers, which doubles add without error. So totals are exact and the same in every run, at the speed of
-double arithmetic, and the rare amount with a fraction of a cent still keeps it.
+double arithmetic, and the rare amount with a fraction of a cent still keeps it. Above 90 trillion dollars a total
+is rounded like any other double.
 """
 
 from fractions import Fraction

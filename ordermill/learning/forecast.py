@@ -4,6 +4,8 @@ The categories share one season, and the small ones are too noisy to show it. So
 the same month a year earlier times the recent growth, and split by the categories' shares of the past year.
 """
 
+from statistics import fmean, median
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -42,7 +44,7 @@ def forecast(months: DataFrame, first_month: Column) -> DataFrame:
         .where(F.col("first") < 0)
     )
     share = F.coalesce(F.try_divide("weight", categories.agg(F.sum("weight")).scalar()), F.lit(0.0))
-    totals = _shop_totals(months.select(step.alias("step"), "amount").where(F.col("step") < 0))
+    totals = F.lit(_shop_totals(months.select(step.alias("step"), "amount")))
     return categories.select("category", share.alias("share"), F.posexplode("actuals")).select(
         "category",
         month_text(F.add_months(first_month, "pos")).alias("month"),
@@ -51,19 +53,15 @@ def forecast(months: DataFrame, first_month: Column) -> DataFrame:
     )
 
 
-def _shop_totals(history: DataFrame) -> Column:
-    """The forecast totals as an array. A month without a counterpart a year earlier gets the recent mean."""
-    months = history.groupBy("step").agg(total("amount").alias("amount")).where(F.col("amount") > 0)
-    revenue = F.col("revenue")
-    recent = [F.try_element_at(revenue, F.lit(step)) for step in range(-RECENT_MONTHS, 0)]
-    earlier = [F.try_element_at(revenue, F.lit(step - SEASON_MONTHS)) for step in range(-RECENT_MONTHS, HORIZON_MONTHS)]
-    pairs = F.arrays_zip(F.array(*recent).alias("now"), F.array(*earlier[:RECENT_MONTHS]).alias("then"))
-    growth = F.coalesce(F.median(F.col("now") / F.col("then")), F.lit(1.0))
-    ahead = [F.coalesce(F.max(month) * growth, F.avg("now"), F.lit(0.0)) for month in earlier[RECENT_MONTHS:]]
-    return (
-        months.where(F.col("step") >= -SEASON_MONTHS - RECENT_MONTHS)
-        .agg(F.map_from_entries(F.collect_list(F.struct("step", "amount"))).alias("revenue"))
-        .select("revenue", F.inline(pairs))
-        .agg(F.array(*ahead))
-        .scalar()
-    )
+def _shop_totals(history: DataFrame) -> list[float]:
+    """The forecast for the whole shop, from its totals of the last eighteen months; ``step`` -1 is the last.
+
+    A month that has no counterpart with sales a year earlier gets the mean of the recent ones.
+    """
+    needed = history.where(F.col("step").between(-SEASON_MONTHS - RECENT_MONTHS, -1))
+    revenue = dict(needed.groupBy("step").agg(total("amount").alias("amount")).where(F.col("amount") > 0).collect())
+    recent = [step for step in range(-RECENT_MONTHS, 0) if step in revenue]
+    ratios = [revenue[step] / revenue[step - SEASON_MONTHS] for step in recent if step - SEASON_MONTHS in revenue]
+    growth, level = median(ratios or [1.0]), fmean([revenue[step] for step in recent] or [0.0])
+    year_before = [revenue.get(ahead - SEASON_MONTHS) for ahead in range(HORIZON_MONTHS)]
+    return [level if earlier is None else earlier * growth for earlier in year_before]

@@ -42,6 +42,7 @@ def recommend(bought: DataFrame, top: int) -> DataFrame:
         .toDF("customer_id", "slot", "product_id")
     )
     filled = lookup(lookup(slots, _votes_by_product(baskets, buyers), "product_id"), fillers, "slot")
+    # A null vote rules a product out, and best sellers get just enough to rank below all real votes, in order.
     veto, filler = _vote("product_id", F.lit(None)), _vote("best_seller", -F.col("slot"))
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
     return (

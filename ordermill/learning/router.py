@@ -13,6 +13,8 @@ from ordermill.sources.warehouse import read_table
 TEST_DAYS = 21
 HASH_BUCKETS = 2**16
 SMOOTHING = 0.1
+# In training, a longer question weighs no more than one of this many terms, so that pasted tables don't dominate.
+FULL_WEIGHT_TERMS = 10
 
 # A word, or a single Thai, kana or Han character, since these scripts put no spaces between their words.
 _UNSPACED = r"\u0e00-\u0e7f\u3040-\u30ff\u3400-\u9fff"
@@ -32,7 +34,7 @@ def question_router_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def with_predicted_tool(requests: DataFrame, examples: DataFrame) -> DataFrame:
     """Add ``predicted_tool``, by naive Bayes on the terms of the ``examples``' questions and their ``label``.
 
-    A term counts once per question, so a pasted table doesn't outvote it. Without examples the keyword rule decides.
+    A term counts once per question. Without examples the keyword rule decides.
     """
     (seen,) = examples.agg(F.collect_set("label")).first()
     if not seen:
@@ -50,5 +52,6 @@ def _terms(question: Column) -> Column:
 
 def _with_features(requests: DataFrame) -> DataFrame:
     with_terms = requests.withColumn("terms", _terms(F.col("question")))
-    weighted = with_terms.withColumn("weight", 10 / F.greatest(F.size("terms"), F.lit(10)))
+    length = F.greatest(F.size("terms"), F.lit(FULL_WEIGHT_TERMS))
+    weighted = with_terms.withColumn("weight", FULL_WEIGHT_TERMS / length)
     return HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS, binary=True).transform(weighted)

@@ -107,16 +107,11 @@ def lifetime_values(orders: DataFrame) -> DataFrame:
     )
 
 
-def merged_lifetime_values(held: DataFrame, added: DataFrame) -> DataFrame:
-    """The ``lifetime_values`` of new orders added to what a table held for the same customers, with the ``change``."""
-    return (
-        held.select(*added.columns, F.lit(True).alias("held"))
-        .union(added.withColumn("held", F.lit(False)))
-        .groupBy("customer_id")
-        .agg(
-            money.total("lifetime_value").alias("lifetime_value"),
-            F.sum("total_orders").alias("total_orders"),
-            F.max("last_order_date").alias("last_order_date"),
-            F.when(F.bool_or("held"), "updated").otherwise("inserted").alias("change"),
-        )
+def merged_lifetime_values(held_and_added: DataFrame) -> DataFrame:
+    """Sum the ``lifetime_values`` of new orders with those held for the same customers, and name the ``change``."""
+    return held_and_added.groupBy("customer_id").agg(
+        money.total("lifetime_value").alias("lifetime_value"),
+        F.sum("total_orders").alias("total_orders"),
+        F.max("last_order_date").alias("last_order_date"),
+        F.when(F.count("*") > 1, "updated").otherwise("inserted").alias("change"),
     )

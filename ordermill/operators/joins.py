@@ -32,7 +32,7 @@ def measured(table: DataFrame) -> DataFrame:
 
     This is for a table that is usually far smaller than its input, such as one row per file or per day.
     """
-    return table if fits_broadcast(table) else materialize(table)
+    return table if fits_broadcast(table) else materialize(table.hint("rebalance"))
 
 
 def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nulls_match: bool = False) -> DataFrame:
@@ -57,6 +57,13 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nu
     return _join(*sides, [*keys, _PLACE], how, nulls_match).drop(_PLACE)
 
 
+def lookup_rare(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
+    """A left ``lookup`` in a table that few of the rows match. Most of the others then bypass any shuffle."""
+    if bloom := _bloom_filter(rows, table.select(on)):
+        return lookup(bloom.candidates(rows), table, on).unionByName(bloom.ruled_out(rows), allowMissingColumns=True)
+    return lookup(rows, table, on)
+
+
 def matched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. Either side may be skewed."""
     keys = _key_set(others, on)
@@ -106,7 +113,7 @@ def _estimated_bytes(table: DataFrame) -> int:
 
 def _key_set(table: DataFrame, on: Keys) -> DataFrame:
     keys = table.select(on)
-    return keys if fits_broadcast(keys) else materialize(keys.distinct())
+    return keys if fits_broadcast(keys) else measured(keys.distinct())
 
 
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:

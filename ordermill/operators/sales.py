@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.functions.dates import month_start
 from ordermill.functions.money import times, total, unit_price
-from ordermill.operators.joins import fits_broadcast, lookup, measured
+from ordermill.operators.joins import fits_broadcast, lookup, lookup_rare, measured
 from ordermill.scratch import materialize
 
 
@@ -63,10 +63,9 @@ class Star:
         customers = _listings(self.customers, "customer_id", keys, "_customer_copies")
         products = _listings(self.products, "product_id", keys, "_product_copies")
         if set(keys) <= set(self.customers.columns) and not fits_broadcast(customers):
-            sold = _weighted(lookup(self.orders, products, "product_id"), "_product_copies")
+            sold = _weighted(_listed(self.orders, products), "_product_copies")
             return _weighted(roll_up(sold, "customer_id").join(customers, "customer_id", "left"), "_customer_copies")
-        joined = lookup(lookup(self.orders, customers, "customer_id"), products, "product_id")
-        return _weighted(joined, "_customer_copies", "_product_copies")
+        return _weighted(_listed(_listed(self.orders, customers), products), "_customer_copies", "_product_copies")
 
 
 def with_unit_price(fact: DataFrame) -> DataFrame:
@@ -108,13 +107,18 @@ def shared_roll_ups(sales: DataFrame, grains: Sequence[tuple[str, ...]]) -> list
 def _listings(dimension: DataFrame, key: str, wanted: Sequence[str], copies: str) -> DataFrame:
     """The dimension's distinct rows in its key and the wanted attributes, with the number of ``copies`` of each.
 
-    Without attributes only repeated ids make a difference. They are few, so they can usually be broadcast.
+    Without attributes only repeated ids make a difference. They are few, so the orders needn't be shuffled.
     """
     attributes = [name for name in dimension.columns if name in wanted and name != key]
     listings = dimension.where(F.isnotnull(key)).groupBy(key, *attributes).agg(F.count("*").alias(copies))
     return listings if attributes else measured(listings.where(F.col(copies) > 1))
 
 
+def _listed(orders: DataFrame, listings: DataFrame) -> DataFrame:
+    key, *attributes, _ = listings.columns
+    return lookup(orders, listings, key) if attributes else lookup_rare(orders, listings, key)
+
+
 def _weighted(sales: DataFrame, *copies: str) -> DataFrame:
     """The sales multiplied by the named counts, of which a null stands for one."""
     weight = reduce(mul, [F.coalesce(name, F.lit(1)) for name in copies])

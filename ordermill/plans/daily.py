@@ -119,7 +119,10 @@ class DailyJob:
 
 
 def daily_run_status(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Run the daily job on the waiting deliveries, or resume it after a stop, and report every stage."""
+    """Run the daily job on the waiting deliveries, or resume it after a stop, and report every stage.
+
+    Checks only warn. Failing data tests fail the run, but only after the marts are published.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     return DailyJob(warehouse, Delivery(warehouse.read("daily_orders")), FactUpdate.FULL).run()
 

@@ -4,14 +4,17 @@ The daily segment mart and the lifetime values follow the order table. Each of t
 the last batch of orders that it includes, so no load is merged twice or skipped, however often they are updated.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.functions.money import total
 from ordermill.operators import customers, deliveries, increments, marts
-from ordermill.operators.joins import matched
 from ordermill.plans.loading import OrderLoader
 from ordermill.scratch import materialize
+from ordermill.sources.batches import UpsertTable
 from ordermill.sources.warehouse import Warehouse
 
 _DAILY_MART = schemas.table(
@@ -29,30 +32,27 @@ _MERGED_FACT = schemas.table(schemas.SALES_FACT, change=schemas.TEXT)
 
 def update_daily_mart(warehouse: Warehouse) -> DataFrame:
     """Build the revenue per day and segment, or rewrite the days that the loads since the last update touched."""
+    grain = marts.REVENUE_BY_SEGMENT_DAY.grain
+
+    def summed(orders: DataFrame, is_first: bool) -> DataFrame:
+        days = marts.daily_segment_revenue(warehouse.star().with_orders(orders).sales(*grain))
+        return days.withColumn("refreshed", F.lit(not is_first))
+
+    def combined(days: DataFrame) -> DataFrame:
+        return days.groupBy(*grain).agg(total("revenue").alias("revenue"), F.lit(True).alias("refreshed"))
+
     mart = warehouse.upsert_table("daily_segment_revenue", _DAILY_MART, ["order_date"])
-    stored, merged = OrderLoader(warehouse).orders, mart.batches()
-    if (latest := stored.last_batch()) not in merged:
-        orders = stored.read(before=latest + 1)
-        if merged:
-            touched = stored.read(since=merged[-1] + 1, before=latest + 1).select("order_date").distinct()
-            orders = matched(orders, touched, "order_date", nulls_match=True)
-        days = marts.daily_segment_revenue(warehouse.star().with_orders(orders).sales("order_date", "segment"))
-        mart.upsert(latest, days.withColumn("refreshed", F.lit(bool(merged))))
-    return mart.read()
+    return _follow_orders(warehouse, mart, summed, combined)
 
 
 def update_lifetime_values(warehouse: Warehouse) -> DataFrame:
     """Build the lifetime value per customer, or add to it the orders of the loads since the last update."""
+
+    def summed(orders: DataFrame, is_first: bool) -> DataFrame:
+        return customers.lifetime_values(orders).withColumn("change", F.lit("kept" if is_first else "inserted"))
+
     table = warehouse.upsert_table("lifetime_values", _LIFETIME_VALUES, ["customer_id"])
-    stored, merged = OrderLoader(warehouse).orders, table.batches()
-    latest = stored.last_batch()
-    if not merged:
-        values = customers.lifetime_values(stored.read(before=latest + 1))
-        table.upsert(latest, values.withColumn("change", F.lit("kept")))
-    elif latest > merged[-1]:
-        added = customers.lifetime_values(stored.read(since=merged[-1] + 1, before=latest + 1))
-        table.upsert(latest, customers.merged_lifetime_values(table.rows_for(added, before=latest), added))
-    return table.read()
+    return _follow_orders(warehouse, table, summed, customers.merged_lifetime_values)
 
 
 def merge_into_fact(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
@@ -105,3 +105,17 @@ def fct_sales_upsert(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     return merge_into_fact(warehouse, warehouse.read("daily_orders"))
+
+
+def _follow_orders(
+    warehouse: Warehouse,
+    table: UpsertTable,
+    summed: Callable[[DataFrame, bool], DataFrame],
+    combined: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Merge into ``table`` the sums of the orders that it doesn't include yet. The earlier orders aren't read."""
+    stored, merged = OrderLoader(warehouse).orders, table.batches()
+    if (latest := stored.last_batch()) not in merged:
+        added = stored.read(since=max(merged, default=-1) + 1, before=latest + 1)
+        table.merge(latest, summed(added, not merged), combined)
+    return table.read()

@@ -11,6 +11,8 @@ from ordermill.schemas import SOURCE_TABLES
 from ordermill.scratch import new_folder
 from ordermill.sources.batches import BATCH, BatchTable, UpsertTable
 
+_BASE_NOTE = "_base"
+
 
 class Warehouse:
     """The tables under ``root``, optionally on top of those in a folder ``base`` that is never written to.
@@ -23,12 +25,22 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        self.base = Warehouse(spark, base) if base and str(base).rstrip("/") != self.root else None
+        if base is None and filesystem.exists(spark, note := f"{self.root}/{_BASE_NOTE}"):
+            base = filesystem.read_text(spark, note)
+        self.base = Warehouse(spark, base) if base else None
 
     @classmethod
     def on_top_of(cls, spark: SparkSession, data_dir: str, root: str | None = None) -> "Warehouse":
-        """A warehouse that starts with the tables of ``data_dir``. Without ``root`` it ends with the application."""
-        return cls(spark, root or new_folder(spark, "warehouse"), base=data_dir)
+        """A warehouse that starts with the tables of ``data_dir``.
+
+        Without ``root`` it ends with the application. With one it remembers its base for whoever opens it later.
+        """
+        if root is None:
+            return cls(spark, new_folder(spark, "warehouse"), data_dir)
+        base = filesystem.absolute(spark, str(data_dir))
+        if base != filesystem.absolute(spark, str(root)):
+            filesystem.write_text(spark, f"{root}/{_BASE_NOTE}", base)
+        return cls(spark, root)
 
     def path(self, name: str) -> str:
         if not name.isidentifier():
@@ -74,7 +86,7 @@ class Warehouse:
         return filesystem.exists(self.spark, self.path(name))
 
     def _holder(self, name: str) -> "Warehouse":
-        return self if self.base is None or self._holds(name) else self.base
+        return self if self.base is None or self._holds(name) else self.base._holder(name)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -90,9 +102,9 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A source table's rows as a stream, in which every Parquet file of the table arrives once."""
+    """A source table as a stream, in which each of its Parquet files in ``data_dir``, not in a base, arrives once."""
     reader = spark.readStream.schema(SOURCE_TABLES[name]).option("recursiveFileLookup", True)
     if max_files_per_batch:
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # A stream insists on a folder unless its path is a pattern. The pattern also matches a single file.
-    return reader.parquet(f"{Warehouse(spark, data_dir).root}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")

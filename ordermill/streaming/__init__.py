@@ -1,5 +1,6 @@
 """Structured Streaming jobs that keep warehouse tables current as files arrive.
 
 Each job works through what has arrived and then stops. Started again on the same warehouse it resumes where it
-left off, and a batch that is replayed after a crash overwrites its own output, so no row counts twice.
+left off, and a batch that is replayed after a crash overwrites its own output, so no row counts twice. A stream's
+checkpoint lies in the warehouse's folder ``_streams`` and belongs with its tables: keep or drop them together.
 """

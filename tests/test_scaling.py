@@ -58,6 +58,10 @@ def test_matching_behind_the_bloom_filter_is_exact(spark, skewed, nulls_match):
     assert_rows(joins.unmatched(skewed, keys, "key", nulls_match=nulls_match), rows_of(skewed.where(~is_listed)))
 
 
+def test_rows_that_bypass_the_join_with_a_rarely_matched_table_are_kept(skewed, table):
+    assert_rows(joins.lookup_rare(skewed, table, "key"), rows_of(skewed.join(table, "key", "left")))
+
+
 def test_sliced_ranks_equal_those_of_one_window(spark):
     score = F.when(F.col("id") % 2 == 0, 5).otherwise(F.nullif(F.col("id") % 9, F.lit(1)))
     rows = spark.range(500).withColumn("score", score)

@@ -38,6 +38,14 @@ def test_a_table_name_cannot_lead_out_of_the_warehouse(warehouse):
         warehouse.path("../elsewhere")
 
 
+def test_a_warehouse_remembers_the_history_that_it_continues(spark, small_dir, tmp_path):
+    adopting = Warehouse.on_top_of(spark, small_dir, str(tmp_path))
+    adopting.batch_table("incremental_orders", schemas.STORED_ORDERS).append(adopting.read("incremental_orders"))
+    trial = Warehouse.on_top_of(spark, str(tmp_path))
+    assert trial.read("incremental_orders").count() == 18
+    assert trial.read("customers").count() == 5
+
+
 def test_a_plain_table_is_not_appended_to(spark, small_dir):
     with pytest.raises(ValueError, match="plain table"):
         Warehouse(spark, small_dir).batch_table("incremental_orders", schemas.STORED_ORDERS)
