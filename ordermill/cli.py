@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.jobs import all_jobs
-from ordermill.plans.agent import answer_questions, configured_model
+from ordermill.plans.agent import SHARED_SESSION, answer_questions, configured_model
 from ordermill.plans.daily import STAGE_ATTEMPTS, DailyJob, Delivery
 from ordermill.plans.dimensions import load_snapshot
 from ordermill.plans.fact import FactUpdate, read_fact
@@ -37,6 +37,7 @@ _OPTIONS = {
     "--max-files-per-batch": {"type": int},
     "--poll-every": {"metavar": "INTERVAL", "help": "keep running and look for files this often, like '5 minutes'"},
     "--to": {"required": True, "help": "the folder to write to"},
+    "--session": {"default": SHARED_SESSION, "help": "the chat session to log the questions under"},
     "marts": {"nargs": "+"},
     "questions": {"nargs": "+"},
     "query": {},
@@ -94,9 +95,9 @@ def export(args: Namespace) -> bool:
 
 
 def ask(args: Namespace) -> bool:
-    """Answer business questions from the built marts."""
+    """Answer business questions from the built marts, and log them."""
     warehouse = _warehouse(args)
-    answers = answer_questions(warehouse, args.questions, configured_model(warehouse.spark))
+    answers = answer_questions(warehouse, args.questions, args.session, configured_model(warehouse.spark))
     rows = answers.orderBy("request_id").take(len(args.questions))
     for row in rows:
         print(f"{row.question} [{', '.join(row.tools)}]\n{row.answer or row.error}\n")
@@ -156,7 +157,7 @@ def _parser() -> ArgumentParser:
     add(build, *warehouse, "--fact-update")
     add(check, *warehouse)
     add(export, *warehouse, "--to", "marts")
-    add(ask, *warehouse, "questions")
+    add(ask, *warehouse, "--session", "questions")
     add(sql, *warehouse, "query")
     add(jobs)
     one_job = add(run)

@@ -6,6 +6,7 @@ unless they are given one. Without any, they replay the replies in the request l
 
 import logging
 from collections.abc import Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,14 +26,7 @@ log = logging.getLogger(__name__)
 
 MODEL_URL_SETTING = "spark.ordermill.model.url"
 MODEL_NAME_SETTING = "spark.ordermill.model.name"
-
-_NEW_REQUESTS = schemas.table(
-    request_id=schemas.BIGINT,
-    question=schemas.TEXT,
-    planner_reply=schemas.TEXT,
-    analyst_status=schemas.TEXT,
-    analyst_reply=schemas.TEXT,
-)
+SHARED_SESSION = "default"
 
 
 def configured_model(spark: SparkSession) -> LanguageModel | None:
@@ -48,28 +42,43 @@ def plan_requests(requests: DataFrame, model: LanguageModel | None = None) -> Da
 
 
 def answer_requests(requests: DataFrame, mart_rows: DataFrame, model: LanguageModel | None = None) -> DataFrame:
-    """Per request: its tools, their figures, and the ``answer`` or an ``error``."""
+    """Add each request's ``tools``, their figures, and the ``answer`` or an ``error``."""
     planned = answers.with_figures(plan_requests(requests, model), mart_rows)
     if model is not None:
         payloads = dict(answers.tool_payloads(mart_rows).select("tool", "payload").collect())
         planned = with_analyst_reply(planned, payloads, model)
-    return answers.with_answer(planned).select(
-        "request_id", "question", "tools", *FIGURE_DEFAULTS, "analyst_status", "answer", "error"
-    )
+    return answers.with_answer(planned)
+
 
+def answer_questions(
+    warehouse: Warehouse, questions: Sequence[str], session_id: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Answer new questions and add them to the request log, from which transcripts and usage reports are made.
 
-def answer_questions(warehouse: Warehouse, questions: Sequence[str], model: LanguageModel | None = None) -> DataFrame:
-    """``answer_requests`` for new questions. Without a model, the keyword rule and the local summary answer them."""
-    unasked = [(number, question, "", "quota", None) for number, question in enumerate(questions, 1)]
-    return answer_requests(literal_rows(warehouse.spark, _NEW_REQUESTS, unasked), read_headlines(warehouse), model)
+    Without a model the keyword rule and the local summary answer, as if it had named no tool and were out of quota.
+    """
+    request_log = warehouse.batch_table("ask_requests", schemas.ASK_REQUESTS)
+    (last_id,) = request_log.read().agg(F.max("request_id")).first()
+    numbered, now = enumerate(questions, (last_id or 0) + 1), datetime.now(UTC)
+    unasked = [(request_id, session_id, now, question, "", "quota", None) for request_id, question in numbered]
+    requests = literal_rows(warehouse.spark, schemas.ASK_REQUESTS, unasked)
+    answered = answer_requests(requests, read_headlines(warehouse), model)
+    request_log.append(answered)
+    return answered
 
 
 def agent_batch_run(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write an answer to every logged request from the served marts, and return its tools and main figures."""
+    """Write an answer to every logged request from the served marts, and return its tools and main figures.
+
+    The table ``answers`` gets the logged reply, the local summary where the model was out of quota, or an error.
+    No model is called. A figure is null unless the request's tools include the one that gives it.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     publish_marts(warehouse, HEADLINE_MARTS)
-    answered = warehouse.replace("answers", answer_requests(warehouse.read("ask_requests"), read_headlines(warehouse)))
-    return answered.select("request_id", "tools", "top_product", "top_segment", "percent_change", "anomaly_count")
+    answered = answer_requests(warehouse.read("ask_requests"), read_headlines(warehouse))
+    records = answered.select("request_id", "question", "tools", *FIGURE_DEFAULTS, "answer", "error")
+    stored = warehouse.replace("answers", records)
+    return stored.select("request_id", "tools", "top_product", "top_segment", "percent_change", "anomaly_count")
 
 
 def llm_tool_planning(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
@@ -91,14 +100,21 @@ def kpi_json(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_questions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The one tool that the keyword rule picks for each question, and the keyword that decided."""
+    """The one tool that the keyword rule picks for each question, and the keyword that decided.
+
+    A keyword matches in any case and inside a word. Without one, the tool is the monthly revenue.
+    """
     question = F.col("question")
     tool, keyword = routing.keyword_tool(question), routing.keyword(question)
     return _requests(spark, data_dir).select("request_id", tool.alias("tool"), keyword.alias("keyword"))
 
 
 def parse_tool_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The planner's free-text replies as ordered lists of known tools, with the fallbacks applied."""
+    """The planner's free-text replies as ordered lists of known tools, with the fallbacks applied.
+
+    Unknown and repeated names are left out. A failed call gives the monthly revenue, and a reply without any known
+    tool leaves the choice to the keyword rule; ``decided_by`` tells which it was.
+    """
     return routing.tool_choices(_requests(spark, data_dir)).select("request_id", "position", "tool", "decided_by")
 
 
@@ -108,7 +124,10 @@ def agent_usage_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def session_transcript(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Write every chat session's history as numbered turns of the user and the assistant."""
+    """Write every chat session's history as numbered turns of the user and the assistant.
+
+    Requests are in the order of their time, then of their id. One that failed has no turn of the assistant.
+    """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     return warehouse.replace("chat_history", sessions.transcript(warehouse.read("ask_requests")))
 

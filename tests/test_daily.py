@@ -89,6 +89,9 @@ def test_two_days_from_the_command_line(warehouse, tmp_path, capsys):
     answers = capsys.readouterr().out
     assert "Revenue increased from $500 to $1,500, a change of 200.0%." in answers
     assert "Top product: Desk, with $2,000 or 100.0% of revenue." in answers
+    assert main(["ask", *at, "--session", "board", "Any anomalies?"]) == 0
+    logged = warehouse.read("ask_requests").select("request_id", "session_id")
+    assert_rows(logged, [(1, "default"), (2, "default"), (3, "board")])
 
     assert main(["sql", *at, "SELECT sum(computed_unit_price) + 0.5 FROM int_sales_enriched"]) == 0
     assert "1000.5" in capsys.readouterr().out
