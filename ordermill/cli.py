@@ -37,6 +37,7 @@ _OPTIONS = {
     "--max-files-per-batch": {"type": int},
     "--poll-every": {"metavar": "INTERVAL", "help": "keep running and look for files this often, like '5 minutes'"},
     "--to": {"required": True, "help": "the folder to write to"},
+    "--output": {"help": "a new folder for the whole result as Parquet, instead of showing its first rows"},
     "--session": {"default": SHARED_SESSION, "help": "the chat session to log the questions under"},
     "marts": {"nargs": "+"},
     "questions": {"nargs": "+"},
@@ -105,10 +106,10 @@ def ask(args: Namespace) -> bool:
 
 
 def sql(args: Namespace) -> bool:
-    """Show the first rows of a Spark SQL query on the source tables and the built models."""
+    """Run a Spark SQL query on the source tables and the built models, and show or store its result."""
     warehouse = _warehouse(args)
     open_for_sql(warehouse)
-    _show(warehouse.spark.sql(args.query))
+    _hand_over(warehouse.spark.sql(args.query), args.output)
     return True
 
 
@@ -116,11 +117,7 @@ def run(args: Namespace) -> bool:
     """Run one job on a folder of source tables, and show or store its result."""
     job = all_jobs()[args.job]
     kept_in = {"warehouse_dir": args.warehouse} if "warehouse_dir" in inspect.signature(job).parameters else {}
-    result = job(start_session(), args.data, **kept_in)
-    if args.to:
-        result.write.parquet(args.to)
-    else:
-        _show(result)
+    _hand_over(job(start_session(), args.data, **kept_in), args.output)
     return True
 
 
@@ -158,13 +155,12 @@ def _parser() -> ArgumentParser:
     add(check, *warehouse)
     add(export, *warehouse, "--to", "marts")
     add(ask, *warehouse, "--session", "questions")
-    add(sql, *warehouse, "query")
+    add(sql, *warehouse, "--output", "query")
     add(jobs)
-    one_job = add(run)
+    one_job = add(run, "--output")
     one_job.add_argument("job", choices=list(all_jobs()), metavar="JOB", help="a name from 'jobs'")
     one_job.add_argument("--data", required=True, help="the folder of the source tables; it is only read")
     one_job.add_argument("--warehouse", help="where the tables that the job writes are kept; by default they aren't")
-    one_job.add_argument("--to", help="a new folder for the whole result, as Parquet")
     return parser
 
 
@@ -173,5 +169,12 @@ def _warehouse(args: Namespace) -> Warehouse:
     return Warehouse.on_top_of(spark, args.base, args.warehouse) if args.base else Warehouse(spark, args.warehouse)
 
 
+def _hand_over(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
 def _show(rows: DataFrame) -> None:
     rows.show(SHOWN_ROWS, truncate=False)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
 from ordermill.operators import history
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, short_lived_intermediates
 from ordermill.session import side_by_side
 from ordermill.sources.csv_tables import read_csv_table
 from ordermill.sources.warehouse import Warehouse
@@ -57,6 +57,7 @@ def segment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.segment_moves(*map(sources.read, ("incremental_orders", "customer_exports", "customers")))
 
 
+@short_lived_intermediates()
 def _replace_tables(warehouse: Warehouse, sources: Mapping[str, Source]) -> dict[str, DataFrame]:
     """A source is read to its end before any table is given up for it, so a broken delivery leaves the old ones."""
     spark = warehouse.spark

@@ -10,7 +10,7 @@ from ordermill.functions.dates import utc_now
 from ordermill.operators import deliveries
 from ordermill.operators.joins import matched, unmatched
 from ordermill.operators.order_files import ParsedFiles, faulty_lines, file_statuses
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, short_lived_intermediates
 from ordermill.sources import landing
 from ordermill.sources.batches import BATCH
 from ordermill.sources.warehouse import Warehouse, read_table
@@ -51,10 +51,12 @@ class OrderLoader:
         self.store_deliveries(delivered)
         self.record_stored_files()
 
+    @short_lived_intermediates()
     def store_deliveries(self, delivered: DataFrame) -> None:
         """All of ``load_deliveries`` but the new entries in the ledger."""
         self._store(deliveries.with_paid_unit_price(self.pending(delivered)))
 
+    @short_lived_intermediates()
     def load_folder(self, landing_dir: str, *, skip_malformed: bool = False) -> str | None:
         """Load the pending CSV files of the landing folder, and return the name of the first malformed one, if any.
 

@@ -9,12 +9,14 @@ from ordermill.operators.marts import Mart
 from ordermill.operators.sales import shared_roll_ups, with_unit_price
 from ordermill.plans.fact import ENRICHED, FACT, FactUpdate, define_views, read_fact, staging_models, update_fact
 from ordermill.schemas import SOURCE_TABLES
+from ordermill.scratch import short_lived_intermediates
 from ordermill.session import side_by_side
 from ordermill.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 5
 
 
+@short_lived_intermediates()
 def publish_marts(warehouse: Warehouse, wanted: Sequence[Mart], fact: DataFrame | None = None) -> dict[str, DataFrame]:
     """Replace the tables of the ``wanted`` marts and return them by name. Without ``fact`` the sources are read."""
     grains = [mart.grain for mart in wanted]

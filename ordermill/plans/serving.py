@@ -13,8 +13,6 @@ from ordermill.sources.warehouse import Warehouse
 
 # The customer mart holds names of people and stays inside. The last name is reserved: no model builds it yet.
 ALLOWED_MARTS = (*(mart.name for mart in SERVED_MARTS), "monthly_revenue_month")
-# Unless told otherwise, an export asks for every allowed name and for two that have to be refused.
-STANDARD_REQUEST = (*ALLOWED_MARTS, "mart_customer_ltv", "TOP_PRODUCTS")
 
 _RECEIPT = schemas.table(
     requested=schemas.TEXT, status=schemas.TEXT, row_count=schemas.BIGINT, total_revenue=schemas.DOUBLE
@@ -67,7 +65,7 @@ def export_marts(warehouse: Warehouse, names: Sequence[str], folder: str) -> Dat
 
 
 def serve_marts(
-    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, names: Sequence[str] = STANDARD_REQUEST
+    spark: SparkSession, data_dir: str, warehouse_dir: str | None = None, names: Sequence[str] = ALLOWED_MARTS
 ) -> DataFrame:
     """Rebuild the served marts and export the requested ones as JSON records, with a receipt for every name."""
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)

@@ -8,5 +8,4 @@ WITH {FACT}
 SELECT mart AS requested, 'served' AS status, row_count, total AS total_revenue
 FROM ({MART_SIZES}) WHERE mart <> 'mart_customer_ltv'
 UNION ALL SELECT 'monthly_revenue_month', 'missing', NULL, NULL
-UNION ALL SELECT unnest(['mart_customer_ltv', 'TOP_PRODUCTS']), 'refused', NULL, NULL
 """

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.filesystem import hadoop_path
 
-_written_in_scope: ContextVar[list[str] | None] = ContextVar("written_in_scope", default=None)
+_written_in_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -54,20 +54,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = new_folder(spark, "intermediate")
     rows.write.mode("append").parquet(folder)
     if (written := _written_in_scope.get()) is not None:
-        written.append(folder)
+        written.append((spark, folder))
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager
-def short_lived_intermediates(spark: SparkSession) -> Iterator[None]:
-    """Remove the tables materialized inside the block when it ends, so that a stream doesn't pile them up."""
-    written: list[str] = []
+def short_lived_intermediates() -> Iterator[None]:
+    """Remove the tables materialized inside a block or a decorated function when it ends, so that none pile up."""
+    written: list[tuple[SparkSession, str]] = []
     token = _written_in_scope.set(written)
     try:
         yield
     finally:
         _written_in_scope.reset(token)
-        for folder in written:
+        for spark, folder in written:
             file_system, path = hadoop_path(spark, folder)
             file_system.delete(path, True)
             file_system.cancelDeleteOnExit(path)

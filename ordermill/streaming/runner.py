@@ -32,9 +32,9 @@ def run_stream(
     before that number and to write under it.
     """
 
+    @short_lived_intermediates()
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        with short_lived_intermediates(warehouse.spark):
-            apply(batch, batch_id + 1)
+        apply(batch, batch_id + 1)
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
     query = (

@@ -63,8 +63,9 @@ def stream_hourly_orders(
 ) -> DataFrame:
     """Keep orders and revenue per hour of placing current, and show how much of each hour arrived late.
 
-    Files have to arrive whole and in name order. Spark's own watermark won't do here: it drops late rows, and it
-    moves once per batch, so the result would depend on how the files happen to be batched.
+    An order is late if it was placed over 48 hours before the newest one of all earlier files, which have to arrive
+    whole and in name order. Spark's own watermark won't do here: it drops late rows, and it moves once per batch,
+    so the result would depend on how the files happen to be batched.
     """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     hours = warehouse.upsert_table("hourly_orders", _HOURS, ["hour_start"])

@@ -100,5 +100,5 @@ def test_two_days_from_the_command_line(warehouse, tmp_path, capsys):
 def test_a_job_is_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert main(["jobs"]) == 0
     assert "sales_anomalies" in capsys.readouterr().out
-    assert main(["run", "sales_anomalies", "--data", small_dir, "--to", f"{tmp_path}/low"]) == 0
+    assert main(["run", "sales_anomalies", "--data", small_dir, "--output", f"{tmp_path}/low"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/low"), [("2026-05", 1500.0, "Below expected range")])

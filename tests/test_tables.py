@@ -56,7 +56,7 @@ def test_intermediates_lie_in_the_shared_folder_and_only_short_lived_ones_go(spa
         return Path(rows.inputFiles()[0].removeprefix("file://")).parent
 
     lasting = folder_of(scratch.materialize(spark.range(1)))
-    with scratch.short_lived_intermediates(spark):
+    with scratch.short_lived_intermediates():
         brief = folder_of(scratch.materialize(spark.range(1)))
     assert lasting.parent == Path(scratch.shared_folder(spark).removeprefix("file:"))
     assert lasting.exists() and not brief.exists()
