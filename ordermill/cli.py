@@ -1,6 +1,7 @@
 """Load, model, test and query an order warehouse. The exit status is 1 if a test fails or a file holds up a load."""
 
 import inspect
+import json
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
@@ -12,7 +13,7 @@ from ordermill.jobs import all_jobs
 from ordermill.plans.agent import SHARED_SESSION, answer_questions, configured_model
 from ordermill.plans.daily import STAGE_ATTEMPTS, DailyJob, Delivery
 from ordermill.plans.dimensions import load_snapshot
-from ordermill.plans.fact import FactUpdate, read_fact
+from ordermill.plans.fact import FactUpdate, fact_ids, read_fact
 from ordermill.plans.loading import OrderLoader
 from ordermill.plans.marts import build_models, open_for_sql
 from ordermill.plans.quality import check_orders, run_data_tests
@@ -33,6 +34,8 @@ _OPTIONS = {
     "--orders": {"required": True, "help": "the order snapshot's CSV file, or a folder of its parts"},
     "--fact-update": {"type": FactUpdate, "choices": list(FactUpdate), "default": FactUpdate.NEW_KEYS},
     "--until": {"choices": list(STAGE_ATTEMPTS), "default": "test", "help": "stop after this stage"},
+    "--check-new-only": {"action": "store_true", "help": "check only the orders that no earlier run has checked"},
+    "--buckets": {"type": int, "required": True, "help": "about one for every ten million orders that are expected"},
     "--skip-malformed": {"action": "store_true", "help": "load the files behind a malformed one too"},
     "--max-files-per-batch": {"type": int},
     "--poll-every": {"metavar": "INTERVAL", "help": "keep running and look for files this often, like '5 minutes'"},
@@ -48,7 +51,7 @@ _OPTIONS = {
 def daily(args: Namespace) -> bool:
     """Load the day's files, check them, build the fact and the marts, and test them; or resume a stopped run."""
     delivery = Delivery(args.landing, (args.customers, args.products))
-    report = DailyJob(_warehouse(args), delivery, args.fact_update).run(args.until)
+    report = DailyJob(_warehouse(args), delivery, args.fact_update, check_new_only=args.check_new_only).run(args.until)
     _show(report.orderBy("position"))
     return report.where(F.col("status") == "failed").isEmpty()
 
@@ -74,16 +77,24 @@ def snapshot(args: Namespace) -> bool:
 
 
 def build(args: Namespace) -> bool:
-    """Bring the fact up to date and rebuild the marts."""
+    """Bring the fact and the marts up to date."""
     build_models(_warehouse(args), args.fact_update)
     return True
 
 
+def index(args: Namespace) -> bool:
+    """Keep the ids of the orders and the fact in buckets, so that not even a very large load shuffles the history."""
+    warehouse = _warehouse(args)
+    for ids in (OrderLoader(warehouse).ids, fact_ids(warehouse)):
+        ids.build(args.buckets)
+    return True
+
+
 def check(args: Namespace) -> bool:
     """Check the order table and run the data tests on the built models."""
     warehouse = _warehouse(args)
     check_orders(warehouse.read("incremental_orders"))
-    report, failed_tests = run_data_tests(warehouse, read_fact(warehouse))
+    report, failed_tests = run_data_tests(warehouse, warehouse.star(), read_fact(warehouse))
     _show(report.orderBy("passed", "model", "column_name"))
     return failed_tests == 0
 
@@ -117,7 +128,7 @@ def run(args: Namespace) -> bool:
     """Run one job on a folder of source tables, and show or store its result."""
     job = all_jobs()[args.job]
     kept_in = {"warehouse_dir": args.warehouse} if "warehouse_dir" in inspect.signature(job).parameters else {}
-    _hand_over(job(start_session(), args.data, **kept_in), args.output)
+    _hand_over(job(start_session(), args.data, **kept_in, **dict(args.set)), args.output)
     return True
 
 
@@ -147,11 +158,12 @@ def _parser() -> ArgumentParser:
         return own
 
     warehouse = ("--warehouse", "--base")
-    add(daily, *warehouse, "--landing", "--customers", "--products", "--fact-update", "--until")
+    add(daily, *warehouse, "--landing", "--customers", "--products", "--fact-update", "--check-new-only", "--until")
     add(load, *warehouse, "--landing", "--skip-malformed")
     add(watch, *warehouse, "--landing", "--max-files-per-batch", "--poll-every")
     add(snapshot, *warehouse, "--customers", "--products", "--orders")
     add(build, *warehouse, "--fact-update")
+    add(index, *warehouse, "--buckets")
     add(check, *warehouse)
     add(export, *warehouse, "--to", "marts")
     add(ask, *warehouse, "--session", "questions")
@@ -161,9 +173,17 @@ def _parser() -> ArgumentParser:
     one_job.add_argument("job", choices=list(all_jobs()), metavar="JOB", help="a name from 'jobs'")
     one_job.add_argument("--data", required=True, help="the folder of the source tables; it is only read")
     one_job.add_argument("--warehouse", help="where the tables that the job writes are kept; by default they aren't")
+    one_job.add_argument(
+        "--set", type=_parameter, action="append", default=[], metavar="NAME=JSON", help="like top=10 or backtest=false"
+    )
     return parser
 
 
+def _parameter(text: str) -> tuple[str, object]:
+    name, _, value = text.partition("=")
+    return name, json.loads(value)
+
+
 def _warehouse(args: Namespace) -> Warehouse:
     spark = start_session()
     return Warehouse.on_top_of(spark, args.base, args.warehouse) if args.base else Warehouse(spark, args.warehouse)

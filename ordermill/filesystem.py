@@ -32,7 +32,10 @@ def absolute(spark: SparkSession, path: str) -> str:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file; empty if there is no such file."""
     file_system, resolved = hadoop_path(spark, path)
+    if not file_system.exists(resolved):
+        return ""
     with closing(file_system.open(resolved)) as file:
         return file.readAllBytes().decode()
 

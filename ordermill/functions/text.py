@@ -3,12 +3,17 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Unicode's white space, as a class for regular expressions and as the characters themselves.
 ANY_SPACE = r"\p{IsWhite_Space}"
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def strip(text: Column) -> Column:
-    """The text without Unicode white space at either end. Spark's ``trim`` removes plain spaces only."""
-    return F.regexp_replace(text, rf"\A{ANY_SPACE}++|(?<!{ANY_SPACE}){ANY_SPACE}++\z", "")
+    """The text without Unicode white space at either end. By itself, Spark's ``trim`` removes plain spaces only."""
+    return F.btrim(text, F.lit(_WHITE_SPACE))
 
 
 def nulls_last(*columns: str) -> list[Column]:

@@ -1 +1,5 @@
-"""Models fitted to the order history and the question log."""
+"""Models fitted to the order history and the question log.
+
+The jobs that predict orders hold back the latest days and show each prediction next to what happened. With
+``backtest=False`` they learn from the whole history instead and predict the days to come.
+"""

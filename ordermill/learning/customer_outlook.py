@@ -25,19 +25,23 @@ SETTLING_DAYS = 60
 PRIOR_ORDERS = 10
 
 
-def repeat_purchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def repeat_purchase_model(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """Each customer's chance of ordering again within 90 days, tested on the latest 90 days.
 
     A low ``probability`` despite many ``past_orders`` marks a customer who is about to lapse.
     """
     orders = _dated(read_orders(spark, data_dir)).where(F.col("quantity") > 0)
-    return repeat_chances(orders, days_before_latest(orders, "order_date", REPEAT_HORIZON_DAYS), REPEAT_HORIZON_DAYS)
+    cutoff = days_before_latest(orders, "order_date", REPEAT_HORIZON_DAYS if backtest else 0)
+    chances = repeat_chances(orders, cutoff, REPEAT_HORIZON_DAYS)
+    return chances if backtest else chances.drop("ordered_again")
 
 
-def customer_ltv_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+def customer_ltv_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
     """What each customer will spend in the next 180 days, tested on the latest 180 days."""
     orders = _dated(read_orders(spark, data_dir))
-    return spending_forecast(orders, days_before_latest(orders, "order_date", SPEND_HORIZON_DAYS), SPEND_HORIZON_DAYS)
+    cutoff = days_before_latest(orders, "order_date", SPEND_HORIZON_DAYS if backtest else 0)
+    spending = spending_forecast(orders, cutoff, SPEND_HORIZON_DAYS)
+    return spending if backtest else spending.drop("actual_value")
 
 
 def repeat_chances(orders: DataFrame, cutoff: Column, horizon_days: int) -> DataFrame:

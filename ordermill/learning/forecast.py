@@ -9,8 +9,9 @@ from statistics import fmean, median
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ordermill.functions.dates import month_text, months_from
+from ordermill.functions.dates import month_start, month_text, months_from
 from ordermill.functions.money import total, total_or_zero
+from ordermill.learning.holdout import latest_day
 from ordermill.operators.sales import roll_up_by_month
 from ordermill.scratch import materialize
 from ordermill.sources.warehouse import read_star
@@ -21,11 +22,16 @@ SEASON_MONTHS = 12
 RECENT_MONTHS = 6
 
 
-def revenue_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each category's revenue forecast three months ahead, tested on the latest three months."""
-    months = monthly_sales(read_star(spark, data_dir).sales("order_date", "category"))
-    (latest,) = months.agg(F.max("order_date")).first()
-    return forecast(months, F.add_months(F.lit(latest).cast("date"), 1 - HORIZON_MONTHS))
+def revenue_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
+    """Each category's revenue forecast three months ahead, tested on the latest three months.
+
+    Without the backtest it begins with the first month that isn't over, since part of a month would read as a slump.
+    """
+    star = read_star(spark, data_dir)
+    months = monthly_sales(star.sales("order_date", "category"))
+    if backtest:
+        return forecast(months, F.add_months(latest_day(months, "order_date"), 1 - HORIZON_MONTHS))
+    return forecast(months, month_start(F.date_add(latest_day(star.orders, "order_date"), 1))).drop("actual_revenue")
 
 
 def monthly_sales(sales: DataFrame) -> DataFrame:

@@ -4,7 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def days_before_latest(rows: DataFrame, day: Column | str, days: int) -> Column:
-    """The date that lies ``days`` before the latest ``day``. As a constant, filters on it reach the scan."""
+def latest_day(rows: DataFrame, day: Column | str) -> Column:
+    """The greatest ``day`` of the rows. As a constant, filters on it reach the scan."""
     (latest,) = rows.agg(F.max(day)).first()
-    return F.date_sub(F.lit(latest).cast("date"), days)
+    return F.lit(latest).cast("date")
+
+
+def days_before_latest(rows: DataFrame, day: Column | str, days: int) -> Column:
+    return F.date_sub(latest_day(rows, day), days)

@@ -11,6 +11,7 @@ from ordermill.learning.holdout import days_before_latest
 from ordermill.operators.baskets import baskets_of, buyer_counts, closest_products, purchases
 from ordermill.operators.joins import lookup, measured
 from ordermill.operators.ordering import rows_before, with_running
+from ordermill.operators.partitioning import spread_for_expansion
 from ordermill.scratch import materialize
 from ordermill.sources.warehouse import read_orders
 
@@ -19,9 +20,11 @@ NEIGHBOURS = 25
 POPULARITY_DAMPING = 0.4
 
 
-def product_recommendations(spark: SparkSession, data_dir: str, top: int = 5) -> DataFrame:
+def product_recommendations(spark: SparkSession, data_dir: str, top: int = 5, backtest: bool = True) -> DataFrame:
     """Five products for each customer, from the purchases until 90 days ago, and whether they were bought since."""
     bought = purchases(read_orders(spark, data_dir)).dropna(subset="order_date")
+    if not backtest:
+        return recommend(bought, top)
     is_later = F.col("order_date") > days_before_latest(bought, "order_date", TEST_DAYS)
     key = ["customer_id", "product_id"]
     later = bought.where(is_later).select(key).distinct().withColumn("bought_later", F.lit(True))
@@ -37,7 +40,7 @@ def recommend(bought: DataFrame, top: int) -> DataFrame:
     fillers = measured(best_sellers.select("slot", F.col("product_id").alias("best_seller")))
     # A customer gets a slot per product owned and ``top`` more, so that enough of the slots' best sellers are new.
     slots = (
-        baskets.repartition("customer_id")
+        spread_for_expansion(baskets, "customer_id")
         .select("customer_id", F.posexplode(F.concat("basket", F.array_repeat(F.lit(None), top))))
         .toDF("customer_id", "slot", "product_id")
     )

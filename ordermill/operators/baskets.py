@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.operators.joins import lookup, measured
+from ordermill.operators.partitioning import spread_for_expansion
 from ordermill.scratch import materialize
 from ordermill.session import ship_with_tasks
 
@@ -43,10 +44,9 @@ def buyer_counts(baskets: DataFrame) -> DataFrame:
 def closest_products(baskets: DataFrame, buyers: DataFrame, top: int) -> DataFrame:
     """For each product the ``top`` others by ``common_buyers``, with the ``buyers`` and ``other_buyers`` of the two."""
     most_common = Window.partitionBy("product_id").orderBy(F.desc("common_buyers"), "other_product_id")
+    tallies = baskets.select("basket").mapInArrow(tally_baskets, _TALLY)
     closest = (
-        baskets.select("basket")
-        .mapInArrow(tally_baskets, _TALLY)
-        .repartition("product_id")
+        spread_for_expansion(tallies, "product_id")
         .select("product_id", F.inline(F.arrays_zip("others", "counts")))
         .where(F.col("others") != F.col("product_id"))
         .groupBy("product_id", F.col("others").alias("other_product_id"))

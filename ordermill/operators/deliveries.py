@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import unit_price
-from ordermill.operators.joins import lookup, lookup_rare, narrow_to, unmatched
+from ordermill.operators.joins import lookup, lookup_rare, matched, narrow_to, unmatched
 from ordermill.operators.ordering import sum_before, with_running
 from ordermill.scratch import materialize
 
@@ -27,10 +27,16 @@ def unrecorded(rows: DataFrame, ledger: DataFrame) -> DataFrame:
     return unmatched(rows, ledger, "file_name")
 
 
-def known_ids(orders: DataFrame, stored: DataFrame) -> DataFrame:
-    """The distinct ids of ``orders`` that are also in ``stored``."""
+def unstored(orders: DataFrame, stored: DataFrame) -> DataFrame:
+    """The orders whose id is null or not in ``stored``."""
     candidates = narrow_to(stored.select("order_id"), orders, "order_id").distinct()
-    return candidates.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    known = candidates.join(orders.select("order_id").distinct(), "order_id", "left_semi")
+    return unmatched(orders, known, "order_id")
+
+
+def lost_orders(deliveries: DataFrame, ledger: DataFrame, stored: DataFrame) -> DataFrame:
+    """The orders of files in the ledger that aren't stored. Those without an id can't be traced and are left out."""
+    return unstored(matched(deliveries.dropna(subset="order_id"), ledger, "file_name"), stored)
 
 
 def contested_ids(deliveries: DataFrame, stored: DataFrame) -> DataFrame:

@@ -5,22 +5,21 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import day_of
 from ordermill.functions.money import total_or_zero
-from ordermill.operators.deliveries import known_ids, last_versions
-from ordermill.operators.joins import lookup, measured, narrow_to, unmatched
+from ordermill.operators.deliveries import last_versions
+from ordermill.operators.joins import lookup, measured, narrow_to
 from ordermill.operators.ordering import max_before, with_running
 
 
-def not_yet_in_fact(orders: DataFrame, fact: DataFrame) -> DataFrame:
-    """The orders loaded after everything in the fact, unless it holds their id already.
+def loaded_after(orders: DataFrame, fact: DataFrame) -> DataFrame:
+    """The orders that were loaded after everything in the fact. Both have the ``order_batch`` of their load.
 
-    Going by the load time ``created_at`` keeps the earlier loads out of the scan, and it is the only way to tell
-    whether an order without an id is new. It relies on later loads having later times.
+    This keeps the earlier loads out of the scan, and it is the only way to tell whether an order without an id is
+    new. Batch numbers don't depend on any clock. Only in an adopted history, batch 0, does ``created_at`` decide.
     """
-    (newest,) = fact.agg(F.max("created_at").cast("string")).first()
-    if newest is None:
-        return orders
-    later = orders.where(F.col("created_at") > F.lit(newest).cast("timestamp_ntz"))
-    return unmatched(later, known_ids(later, fact), "order_id")
+    batch, load_time = F.col("order_batch"), F.col("created_at")
+    last_batch, last_adopted = fact.agg(F.max(batch), F.max(F.when(batch == 0, load_time)).cast("string")).first()
+    is_later = F.lit(True) if last_adopted is None else load_time > F.lit(last_adopted).cast("timestamp_ntz")
+    return orders.where((batch > (last_batch or 0)) | ((batch == 0) & is_later))
 
 
 def above_greatest_id(orders: DataFrame, fact: DataFrame) -> DataFrame:

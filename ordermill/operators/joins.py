@@ -6,15 +6,15 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.bloom import MAX_WORDS, BloomFilter
+from ordermill.operators.bloom import MAX_KEYS, BloomFilter
 from ordermill.scratch import materialize
+from ordermill.session import shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into pieces of about this fraction of a partition.
 HOT_PIECE = 0.1
-# A Bloom filter gets a word for this many bytes of stored keys, and pays for rows this many times their size.
-FILTER_BYTES_PER_WORD = 64
-FILTER_PAYS_FROM = 2
+# A Bloom filter pays when there are this many stored bytes to filter for each key in it.
+FILTER_PAYS_FROM = 40
 
 _PLACE = "_place"
 
@@ -44,7 +44,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nu
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, nulls_match)
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*_typed_like(rows, keys))
     pieces = _pieces_of_hot_keys(rows, key_hash, partitions)
     if not pieces:
@@ -93,12 +93,16 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
 
 
 def _bloom_filter(rows: DataFrame, keys: DataFrame) -> BloomFilter | None:
-    """A filter for keys that are too many to broadcast, if they fit one and it would spare many of the rows."""
-    key_bytes = _estimated_bytes(keys)
-    words = key_bytes // FILTER_BYTES_PER_WORD + 1
-    if fits_broadcast(keys) or words > MAX_WORDS or _estimated_bytes(rows) < key_bytes * FILTER_PAYS_FROM:
+    """A filter for keys that are too many to broadcast, if they fit one and it would spare many of the rows.
+
+    The keys are counted, because Spark's estimate for one day's part of a table is that of the whole table.
+    """
+    if fits_broadcast(keys):
+        return None
+    key_count = keys.count()
+    if key_count > MAX_KEYS or _estimated_bytes(rows) < key_count * FILTER_PAYS_FROM:
         return None
-    return BloomFilter(keys.select(_typed_like(rows, keys.columns)), words)
+    return BloomFilter(keys.select(_typed_like(rows, keys.columns)), key_count)
 
 
 def _typed_like(rows: DataFrame, keys: list[str]) -> list[Column]:

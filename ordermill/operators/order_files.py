@@ -57,12 +57,36 @@ def file_statuses(lines: DataFrame, ledger: DataFrame) -> DataFrame:
     return numbered.select("file_name", "status", position.alias("load_position"), "line_count")
 
 
+def layouts_in_use(lines: DataFrame) -> DataFrame:
+    """Per distinct list of header ``columns``: whether it ``is_complete``, and the files and records that have it."""
+    order_lines = lines.where(is_order_file())
+    is_record = (F.col("line_no") > 1) & (csv_fields.without_carriage_return(F.col("line")) != "")
+    sizes = order_lines.groupBy("file_name").agg(F.count_if(is_record).alias("records"))
+    columns = F.transform("names", lambda name: F.coalesce(csv_fields.parse_text(name), F.lit("")))
+    is_complete = F.size(F.array_except(F.lit(list(NEEDED_COLUMNS)), "names")) == 0
+    return (
+        _headers(order_lines)
+        .select("file_name", columns.alias("columns"), is_complete.alias("is_complete"))
+        .join(sizes, "file_name")
+        .groupBy("columns", "is_complete")
+        .agg(
+            F.count("*").alias("files"),
+            F.sum("records").alias("records"),
+            F.min("file_name").alias("first_file"),
+            F.max("file_name").alias("last_file"),
+        )
+    )
+
+
+def _headers(lines: DataFrame) -> DataFrame:
+    header = csv_fields.without_byte_order_mark(csv_fields.without_carriage_return(F.col("line")))
+    return lines.where(F.col("line_no") == 1).select("file_name", csv_fields.split_fields(header).alias("names"))
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
     """Per file, the width of its header and the position of each needed column, 0 where it lacks one."""
-    header = csv_fields.without_byte_order_mark(csv_fields.without_carriage_return(F.col("line")))
-    headers = lines.where(F.col("line_no") == 1).select("file_name", csv_fields.split_fields(header).alias("names"))
     positions = [F.array_position("names", name).cast("int").alias(f"{name}_at") for name in NEEDED_COLUMNS]
-    return headers.select("file_name", F.size("names").alias("width"), *positions)
+    return _headers(lines).select("file_name", F.size("names").alias("width"), *positions)
 
 
 def _parse(all_lines: DataFrame) -> DataFrame:

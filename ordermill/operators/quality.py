@@ -6,10 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from ordermill.functions.money import times, total, total_or_zero
+from ordermill.functions.dates import day_of
+from ordermill.functions.money import percent_of, times, total, total_or_zero
 from ordermill.functions.text import strip
 from ordermill.operators.deliveries import ORDER_VALUES
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import lookup, matched, narrow_to
 from ordermill.operators.sales import Star
 
 FILE_FAULTS = ("null_order_ids", "incomplete_rows", "duplicate_ids", "unknown_customers", "unknown_products")
@@ -92,6 +93,17 @@ def file_findings(checked: DataFrame, *earliest: str) -> DataFrame:
     return files.withColumn("passed", F.greatest(*FILE_FAULTS) == 0)
 
 
+def faults_by_load_day(checked: DataFrame) -> DataFrame:
+    """Per day of ``created_at`` in ``with_row_faults``, the rows with each fault, and with any."""
+    flags = {"null_order_ids": F.isnull("order_id"), **{name: F.col(flag) for name, flag in _COUNTED_FLAGS.items()}}
+    days = checked.groupBy(day_of("created_at").alias("load_day")).agg(
+        F.count("*").alias("total_rows"),
+        *[F.count_if(flag).alias(name) for name, flag in flags.items()],
+        F.count_if(F.greatest(*flags.values())).alias("faulty_rows"),
+    )
+    return days.withColumn("faulty_percent", percent_of(F.col("faulty_rows"), F.col("total_rows")))
+
+
 def repeated_listings(star: Star) -> DataFrame:
     """The ids that a dimension lists more than once, with the revenue that the fact counts too often for each."""
 
@@ -111,11 +123,15 @@ def repeated_listings(star: Star) -> DataFrame:
 
 
 def id_spellings(orders: DataFrame) -> DataFrame:
-    """The order ids that occur in several spellings, which differ only in case or in white space at their ends."""
-    spellings = orders.groupBy("order_id").agg(F.count("*").alias("rows"))
+    """The order ids that occur in several spellings, which differ only in case or in white space at their ends.
+
+    Of two spellings, one isn't the plain one. Such ids are rare, so only they and their plain twins are shuffled.
+    """
+    ids = orders.select("order_id", F.lower(strip(F.col("order_id"))).alias("plain_id"))
     return (
-        spellings.groupBy(F.lower(strip(F.col("order_id"))).alias("plain_id"))
-        .agg(F.count("*").alias("spellings"), F.sum("rows").alias("row_count"))
+        matched(ids, ids.where(F.col("order_id") != F.col("plain_id")), "plain_id")
+        .groupBy("plain_id")
+        .agg(F.count_distinct("order_id").alias("spellings"), F.count("*").alias("row_count"))
         .where(F.col("spellings") > 1)
     )
 
@@ -126,7 +142,7 @@ def reconcile(snapshot: DataFrame, stored: DataFrame) -> DataFrame:
     The two sides are stacked and counted per distinct version of an order, so repeats never meet in a join.
     """
     exported = snapshot.select(F.col("order_id").cast("string"), *ORDER_VALUES, F.lit(True).alias("in_snapshot"))
-    numbered = stored.where(F.col("order_id").rlike(r"\A-?[0-9]+\z"))
+    numbered = narrow_to(stored.where(F.col("order_id").rlike(r"\A-?[0-9]+\z")), exported, "order_id")
     in_snapshot = F.col("in_snapshot")
     versions = (
         exported.where(F.col("order_id").isNotNull())

@@ -21,11 +21,11 @@ _LISTED_TOOL = rf"(?:\A|,){ANY_SPACE}*+({'|'.join(TOOLS)}){ANY_SPACE}*+(?=,|\z)"
 
 def keyword(question: Column) -> Column:
     """The keyword that decides the question, or null."""
-    return F.coalesce(*[F.when(F.lower(question).contains(word), word) for word in KEYWORD_TOOLS])
+    return F.coalesce(*[F.when(_mentions(question, word), word) for word in KEYWORD_TOOLS])
 
 
 def keyword_tool(question: Column) -> Column:
-    matches = [F.when(F.lower(question).contains(word), tool) for word, tool in KEYWORD_TOOLS.items()]
+    matches = [F.when(_mentions(question, word), tool) for word, tool in KEYWORD_TOOLS.items()]
     return F.coalesce(*matches, F.lit(DEFAULT_TOOL))
 
 
@@ -65,3 +65,8 @@ def daily_usage(requests: DataFrame) -> DataFrame:
             F.count_if(F.col("analyst_status") == "error").alias("failed_answers"),
         )
     )
+
+
+def _mentions(question: Column, word: str) -> Column:
+    """Whether the question holds the ASCII word in any case. This spares a lower-cased copy of it for each word."""
+    return question.rlike(f"(?i){word}")

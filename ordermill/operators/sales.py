@@ -18,7 +18,6 @@ from ordermill import schemas
 from ordermill.functions.dates import month_start
 from ordermill.functions.money import times, total, unit_price
 from ordermill.operators.joins import fits_broadcast, lookup, lookup_rare, measured
-from ordermill.scratch import materialize
 
 
 def stage_customers(customers: DataFrame) -> DataFrame:
@@ -88,20 +87,28 @@ def roll_up_by_month(sales: DataFrame, *keys: str) -> DataFrame:
     return roll_up(sales, month_start("order_date").alias("order_date"), *keys)
 
 
-def shared_roll_ups(sales: DataFrame, grains: Sequence[tuple[str, ...]]) -> list[DataFrame]:
-    """For each grain, sales that are fine enough to be rolled up to it. Together they cost one pass over ``sales``."""
-    if len(grains) == 1:
-        return [sales]
-    finest = [grain for grain in dict.fromkeys(grains) if not any(set(grain) < set(other) for other in grains)]
-    keys = sorted(set().union(*finest))
-    totalled = [F.grouping(key).alias(f"all_{key}") for key in keys]
-    stacked = materialize(sales.groupingSets([list(grain) for grain in finest], *keys).agg(*measures(sales), *totalled))
+class RollUps:
+    """Roll-ups to several grains, stacked in one table of *totals*, so that together they cost one pass.
 
-    def covering(grain: tuple[str, ...]) -> DataFrame:
-        kept = next(other for other in finest if set(grain) <= set(other))
-        return stacked.where(" AND ".join(f"all_{key} = {int(key not in kept)}" for key in keys))
+    Only the finest grains are kept. The column ``grain`` tells which of them a row belongs to.
+    """
 
-    return [covering(grain) for grain in grains]
+    def __init__(self, grains: Sequence[tuple[str, ...]]):
+        self._finest = [own for own in dict.fromkeys(grains) if not any(set(own) < set(other) for other in grains)]
+        self.keys = sorted(set().union(*grains))
+
+    def totals(self, sales: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+        """The totals of ``sales``, added to the ``earlier`` ones. They are sorted so that a scan can skip grains."""
+        grain = F.concat_ws(",", *[F.when(F.grouping(key) == 0, key) for key in self.keys]).alias("grain")
+        summed = sales.groupingSets([list(own) for own in self._finest], *self.keys).agg(grain, *measures(sales))
+        if earlier is not None:
+            summed = roll_up(summed.unionByName(earlier), *self.keys, "grain")
+        return summed.sortWithinPartitions("grain")
+
+    def covering(self, totals: DataFrame, grain: tuple[str, ...]) -> DataFrame:
+        """Sales from ``totals`` that are fine enough to be rolled up to ``grain``."""
+        kept = next(own for own in self._finest if set(grain) <= set(own))
+        return totals.where(F.col("grain") == ",".join(sorted(kept)))
 
 
 def _listings(dimension: DataFrame, key: str, wanted: Sequence[str], copies: str) -> DataFrame:

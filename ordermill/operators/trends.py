@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from ordermill.functions import money
 from ordermill.functions.dates import day_of, month_start, month_text, months_from
 from ordermill.operators.marts import month, revenue, units_sold
+from ordermill.operators.partitioning import spread_for_expansion
 from ordermill.operators.sales import Star, measures, roll_up, roll_up_by_month
 from ordermill.scratch import checkpoint
 
@@ -136,8 +137,7 @@ def cube(sales: DataFrame) -> DataFrame:
     """
     bits = {"order_date": 4, "segment": 2, "category": 1}
     cells = (
-        roll_up_by_month(sales, "segment", "category", "customer_id")
-        .repartition("customer_id")
+        spread_for_expansion(roll_up_by_month(sales, "segment", "category", "customer_id"), "customer_id")
         .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
         .withColumns({key: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(key)) for key, bit in bits.items()})
     )

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.literals import literal_rows
+from ordermill.operators.sales import stage_orders
 from ordermill.plans.dimensions import Source, refresh_dimensions
 from ordermill.plans.fact import FactUpdate, read_fact
 from ordermill.plans.loading import OrderLoader
@@ -25,6 +26,7 @@ STAGE_ATTEMPTS = {"load": 1, "validate": 2, "transform": 2, "test": 1}
 RUN_LOG = schemas.table(
     run=schemas.INT,
     first_batch=schemas.INT,
+    last_batch=schemas.INT,
     stage=schemas.TEXT,
     position=schemas.INT,
     status=schemas.TEXT,
@@ -57,23 +59,35 @@ class DailyJob:
 
     A stage that raises is entered as ``error`` and stops the job. The next start finishes that run, from the
     stage that didn't complete, instead of beginning a new one.
+
+    With ``check_new_only``, validation and tests leave out the orders that an earlier run has checked. They then
+    cost as much as the day's orders instead of the whole history, and an old fault fails only one run.
     """
 
-    def __init__(self, warehouse: Warehouse, delivery: Delivery, fact_update: FactUpdate = FactUpdate.NEW_KEYS):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        delivery: Delivery,
+        fact_update: FactUpdate = FactUpdate.NEW_KEYS,
+        *,
+        check_new_only: bool = False,
+    ):
         self.warehouse = warehouse
         self.delivery = delivery
         self.fact_update = fact_update
+        self.check_new_only = check_new_only
         self._loader = OrderLoader(warehouse)
         self._log = warehouse.batch_table("run_log", RUN_LOG)
 
     def run(self, until: str = "test") -> DataFrame:
         """Start or resume a run, take it through the stage ``until`` and return its completed stages."""
         run, first_batch, completed = self._starting_point()
+        unchecked = self._first_unchecked_batch(run) if self.check_new_only else 0
         actions = {
             "load": lambda: self._load(first_batch),
-            "validate": self._validate,
+            "validate": lambda: self._validate(unchecked),
             "transform": self._transform,
-            "test": self._test,
+            "test": lambda: self._test(unchecked),
         }
         stages = list(STAGE_ATTEMPTS)
         for stage in stages[completed : stages.index(until) + 1]:
@@ -82,7 +96,8 @@ class DailyJob:
                 outcome = _attempt(stage, actions[stage])
             finally:
                 log.info("Run %d, stage %s: %s (%s)", run, stage, *outcome)
-                entry = (run, first_batch, stage, stages.index(stage) + 1, *outcome, datetime.now(UTC))
+                batches = first_batch, self._loader.orders.last_batch()
+                entry = (run, *batches, stage, stages.index(stage) + 1, *outcome, datetime.now(UTC))
                 self._log.append(literal_rows(self.warehouse.spark, RUN_LOG, [entry]))
         entries = self._log.read().where((F.col("run") == run) & (F.col("status") != "error"))
         return entries.select("stage", "position", "status", "measure")
@@ -95,6 +110,12 @@ class DailyJob:
             return last.run, last.first_batch, completed
         return (1 if last is None else last.run + 1), self._loader.ledger.last_batch() + 1, 0
 
+    def _first_unchecked_batch(self, run: int) -> int:
+        """Every earlier run has checked what the order table held at the end of its load."""
+        earlier_loads = self._log.read().where((F.col("run") < run) & (F.col("stage") == "load"))
+        (checked,) = earlier_loads.agg(F.max("last_batch")).first()
+        return 0 if checked is None else checked + 1
+
     def _load(self, first_batch: int) -> Outcome:
         orders, malformed = self.delivery.orders, None
         if self.delivery.dimensions:
@@ -105,16 +126,17 @@ class DailyJob:
             self._loader.load_deliveries(orders)
         return ("warned" if malformed else "ok"), self._loader.orders.read(since=first_batch).count()
 
-    def _validate(self) -> Outcome:
-        suspect_rows = check_orders(self._loader.orders.read()).suspect_rows
+    def _validate(self, from_batch: int) -> Outcome:
+        suspect_rows = check_orders(self._loader.orders.read(since=from_batch)).suspect_rows
         return ("warned" if suspect_rows else "ok"), suspect_rows
 
     def _transform(self) -> Outcome:
         build_models(self.warehouse, self.fact_update)
         return "ok", read_fact(self.warehouse).count()
 
-    def _test(self) -> Outcome:
-        _, failed_tests = run_data_tests(self.warehouse, read_fact(self.warehouse))
+    def _test(self, from_batch: int) -> Outcome:
+        star = self.warehouse.star().with_orders(stage_orders(self._loader.orders.read(since=from_batch)))
+        _, failed_tests = run_data_tests(self.warehouse, star, read_fact(self.warehouse, from_batch))
         return ("failed" if failed_tests else "ok"), failed_tests
 
 

@@ -6,8 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
 from ordermill.operators import history
-from ordermill.scratch import materialize, short_lived_intermediates
-from ordermill.session import side_by_side
 from ordermill.sources.csv_tables import read_csv_table
 from ordermill.sources.warehouse import Warehouse
 
@@ -57,15 +55,13 @@ def segment_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.segment_moves(*map(sources.read, ("incremental_orders", "customer_exports", "customers")))
 
 
-@short_lived_intermediates()
 def _replace_tables(warehouse: Warehouse, sources: Mapping[str, Source]) -> dict[str, DataFrame]:
-    """A source is read to its end before any table is given up for it, so a broken delivery leaves the old ones."""
-    spark = warehouse.spark
+    """The tables are replaced together, so one broken file leaves all the old ones."""
 
-    def parse(name: str) -> tuple[str, DataFrame]:
+    def parse(name: str) -> DataFrame:
         source, schema = sources[name], _SCHEMAS[name]
-        rows = read_csv_table(spark, source, schema) if isinstance(source, str) else schemas.conform(source, schema)
-        return name, materialize(rows) if warehouse.exists(name) else rows
+        if isinstance(source, str):
+            return read_csv_table(warehouse.spark, source, schema)
+        return schemas.conform(source, schema)
 
-    parsed = dict(side_by_side(spark, parse, sources))
-    return dict(side_by_side(spark, lambda name: (name, warehouse.replace(name, parsed[name])), parsed))
+    return warehouse.replace_all(sources, parse)

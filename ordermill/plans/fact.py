@@ -6,16 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import schemas
-from ordermill.operators import increments
+from ordermill.operators import deliveries, increments
 from ordermill.operators.sales import Star, stage_customers, stage_orders, stage_products, with_unit_price
+from ordermill.scratch import short_lived_intermediates
 from ordermill.sources.batches import BATCH, BatchTable
+from ordermill.sources.id_index import IdIndex
 from ordermill.sources.warehouse import Warehouse, read_orders, read_star, read_table
 
 FACT = "fct_sales"
 ENRICHED = "int_sales_enriched"
 
-_LOAD_TIME = "created_at"
-_STORED_FACT = schemas.table(schemas.SALES_FACT, created_at=schemas.TIMESTAMP)
+# When a stored fact row's order was loaded, and in which batch of the order table.
+_ORIGIN = schemas.table(created_at=schemas.TIMESTAMP, order_batch=schemas.INT)
 
 
 class FactUpdate(StrEnum):
@@ -31,9 +33,6 @@ class FactUpdate(StrEnum):
     GREATEST_ID = "greatest-id"
 
 
-_INCREMENTS = {FactUpdate.NEW_KEYS: increments.not_yet_in_fact, FactUpdate.GREATEST_ID: increments.above_greatest_id}
-
-
 def staging_models(star: Star) -> dict[str, DataFrame]:
     return {"stg_customers": star.customers, "stg_products": star.products, "stg_orders": star.orders}
 
@@ -45,20 +44,36 @@ def define_views(views: dict[str, DataFrame]) -> dict[str, DataFrame]:
     return views
 
 
+def fact_table(warehouse: Warehouse) -> BatchTable:
+    return warehouse.batch_table(FACT, schemas.table(schemas.SALES_FACT, _ORIGIN))
+
+
+def fact_ids(warehouse: Warehouse) -> IdIndex:
+    return IdIndex(warehouse, "fct_sales_ids", fact_table(warehouse))
+
+
+@short_lived_intermediates()
 def update_fact(warehouse: Warehouse, how: FactUpdate, orders: DataFrame | None = None) -> DataFrame:
-    """Create the fact table or bring it up to date with ``orders``, by default the stored ones. Returns all of it."""
-    table, star = _fact_table(warehouse), warehouse.star()
-    staged = stage_orders(warehouse.read("incremental_orders") if orders is None else orders, _LOAD_TIME)
+    """Create the fact table or bring it up to date, and return all of it.
+
+    ``orders`` takes the place of the stored orders. Like those, it needs the column ``batch``.
+    """
+    table, star = fact_table(warehouse), warehouse.star()
+    orders = warehouse.read_with_batch("incremental_orders") if orders is None else orders
+    staged = stage_orders(orders.withColumnRenamed(BATCH, "order_batch"), *_ORIGIN.names)
     if how == FactUpdate.FULL or not table.batches():
-        table.replace(star.with_orders(staged).fact(_LOAD_TIME))
+        table.replace(star.with_orders(staged).fact(*_ORIGIN.names))
     else:
-        table.append(star.with_orders(_INCREMENTS[how](staged, table.read())).fact(_LOAD_TIME))
+        table.append(star.with_orders(_increment(warehouse, how, staged)).fact(*_ORIGIN.names))
     return read_fact(warehouse)
 
 
-def read_fact(warehouse: Warehouse) -> DataFrame:
-    """The stored fact, with the number of the ``load_run`` that added each row."""
-    return _fact_table(warehouse).read().select(*schemas.SALES_FACT.names, F.col(BATCH).alias("load_run"))
+def read_fact(warehouse: Warehouse, from_order_batch: int = 0) -> DataFrame:
+    """The stored fact, or its rows from a batch of the order table on, with the ``load_run`` that added each."""
+    rows = fact_table(warehouse).read()
+    if from_order_batch:
+        rows = rows.where(F.col("order_batch") >= from_order_batch)
+    return rows.select(*schemas.SALES_FACT.names, F.col(BATCH).alias("load_run"))
 
 
 def stg_customers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,5 +115,9 @@ def watermark_missed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return increments.missed_by_greatest_id(read_orders(spark, data_dir))
 
 
-def _fact_table(warehouse: Warehouse) -> BatchTable:
-    return warehouse.batch_table(FACT, _STORED_FACT)
+def _increment(warehouse: Warehouse, how: FactUpdate, orders: DataFrame) -> DataFrame:
+    fact = fact_table(warehouse).read()
+    if how == FactUpdate.GREATEST_ID:
+        return increments.above_greatest_id(orders, fact)
+    later = increments.loaded_after(orders, fact)
+    return deliveries.unstored(later, fact_ids(warehouse).stored_among(later))

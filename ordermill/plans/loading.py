@@ -9,10 +9,12 @@ from ordermill import schemas
 from ordermill.functions.dates import utc_now
 from ordermill.operators import deliveries
 from ordermill.operators.joins import matched, unmatched
-from ordermill.operators.order_files import ParsedFiles, faulty_lines, file_statuses
+from ordermill.operators.order_files import ParsedFiles, faulty_lines, file_statuses, layouts_in_use
 from ordermill.scratch import materialize, short_lived_intermediates
+from ordermill.session import shuffle_partitions
 from ordermill.sources import landing
 from ordermill.sources.batches import BATCH
+from ordermill.sources.id_index import IdIndex
 from ordermill.sources.warehouse import Warehouse, read_table
 
 log = logging.getLogger(__name__)
@@ -37,6 +39,7 @@ class OrderLoader:
         self.warehouse = warehouse
         self.orders = warehouse.batch_table("incremental_orders", schemas.STORED_ORDERS)
         self.ledger = warehouse.batch_table("processed_files", schemas.LEDGER)
+        self.ids = IdIndex(warehouse, "order_ids", self.orders)
         self._loaded_files = warehouse.batch_table("loaded_files", _LOADED_FILES)
         self.orders.create_if_absent()
         self.ledger.create_if_absent()
@@ -96,7 +99,7 @@ class OrderLoader:
         if self._loaded_files.write(batch, deliveries.rows_read(records, files)).isEmpty():
             log.info("No new files to load")
             return
-        added = deliveries.new_orders(records, self.orders.read())
+        added = deliveries.new_orders(records, self.ids.stored_among(records))
         self.orders.write(batch, added.withColumn("created_at", utc_now()))
         log.info("Stored batch %d of the order table", batch)
 
@@ -116,11 +119,17 @@ def incremental_load(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
     The unit price is computed from amount and quantity, because the file's own is before discounts.
     """
-    warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
-    loader = OrderLoader(warehouse)
-    next_batch = loader.orders.last_batch() + 1
-    loader.load_deliveries(warehouse.read("daily_orders"))
-    return loader.orders.read(since=next_batch).select("file_name", *schemas.ORDER.names)
+    return _load_waiting(OrderLoader(Warehouse.on_top_of(spark, data_dir, warehouse_dir)))
+
+
+def indexed_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Put the stored order ids into buckets, then load the waiting deliveries against them.
+
+    It adds the same orders as ``incremental_load``, and no later load into this warehouse shuffles the history.
+    """
+    loader = OrderLoader(Warehouse.on_top_of(spark, data_dir, warehouse_dir))
+    loader.ids.build(shuffle_partitions(spark))
+    return _load_waiting(loader)
 
 
 def load_audit(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -144,6 +153,16 @@ def redelivery_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return deliveries.dropped_corrections(pending, sources.read("incremental_orders"))
 
 
+def unstored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The orders that the order table lacks although the ledger has their file, so that no load will ever add them.
+
+    The ledger goes by name alone. This finds the files that were loaded half written, or were changed afterwards.
+    """
+    sources = Warehouse(spark, data_dir)
+    lost = deliveries.lost_orders(*map(sources.read, ("daily_orders", "processed_files", "incremental_orders")))
+    return lost.select("file_name", "line_no", "order_id", *deliveries.ORDER_VALUES)
+
+
 def pending_order_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which landed files are ignored, which are done, and in what order the rest will load.
 
@@ -162,6 +181,14 @@ def order_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     return ParsedFiles(read_table(spark, data_dir, "order_file_lines")).records()
 
 
+def order_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The header layouts that the order files come in, each with its numbers of files and records.
+
+    A layout's first and last file, in name order, show when a sender began to add, rename or reorder columns.
+    """
+    return layouts_in_use(read_table(spark, data_dir, "order_file_lines"))
+
+
 def order_file_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
     """Quarantine the lines that keep an order file from loading, each with its reason, so that it can be repaired.
 
@@ -169,3 +196,9 @@ def order_file_rejects(spark: SparkSession, data_dir: str, warehouse_dir: str |
     """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     return warehouse.replace(QUARANTINE, faulty_lines(warehouse.read("order_file_lines")))
+
+
+def _load_waiting(loader: OrderLoader) -> DataFrame:
+    next_batch = loader.orders.last_batch() + 1
+    loader.load_deliveries(loader.warehouse.read("daily_orders"))
+    return loader.orders.read(since=next_batch).select("file_name", *schemas.ORDER.names)

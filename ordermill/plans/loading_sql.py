@@ -4,6 +4,8 @@ from ordermill.plans.shared_sql import APPENDED_DELIVERIES, ORDER_COLUMNS, PARSE
 
 INCREMENTAL_LOAD = f"WITH {APPENDED_DELIVERIES} SELECT file_name, {ORDER_COLUMNS} FROM appended"
 
+INDEXED_LOAD = INCREMENTAL_LOAD
+
 LOAD_AUDIT = f"""
 WITH {APPENDED_DELIVERIES},
 files AS (
@@ -45,3 +47,17 @@ FROM files
 ORDER_FILE_PARSE = f"WITH {PARSED_FILES} SELECT file_name, {ORDER_COLUMNS} FROM records"
 
 ORDER_FILE_REJECTS = f"WITH {PARSED_FILES} SELECT * FROM faults"
+
+ORDER_FILE_LAYOUTS = f"""
+WITH {PARSED_FILES},
+files AS (SELECT file_name, count_if(line_no > 1 AND content <> '') AS records FROM cleaned GROUP BY ALL)
+SELECT [coalesce(name, '') FOR name IN names] AS columns, whole AS is_complete, count(*) AS files,
+       sum(records)::BIGINT AS records, min(file_name) AS first_file, max(file_name) AS last_file
+FROM headers JOIN files USING (file_name) GROUP BY 1, 2
+"""
+
+UNSTORED_ORDERS = """
+SELECT file_name, line_no, order_id, customer_id, product_id, quantity, amount, order_date
+FROM daily_orders SEMI JOIN processed_files USING (file_name) ANTI JOIN incremental_orders USING (order_id)
+WHERE order_id IS NOT NULL
+"""

@@ -6,27 +6,50 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.operators import marts
 from ordermill.operators.marts import Mart
-from ordermill.operators.sales import shared_roll_ups, with_unit_price
-from ordermill.plans.fact import ENRICHED, FACT, FactUpdate, define_views, read_fact, staging_models, update_fact
+from ordermill.operators.sales import RollUps, with_unit_price
+from ordermill.plans.fact import (
+    ENRICHED,
+    FACT,
+    FactUpdate,
+    define_views,
+    fact_table,
+    read_fact,
+    staging_models,
+    update_fact,
+)
+from ordermill.plans.loading import OrderLoader
 from ordermill.schemas import SOURCE_TABLES
-from ordermill.scratch import short_lived_intermediates
-from ordermill.session import side_by_side
+from ordermill.scratch import materialize, short_lived_intermediates
 from ordermill.sources.warehouse import Warehouse
 
 PREVIEW_ROWS = 5
+TOTALS = "sales_totals"
+
+_ALL_ROLL_UPS = RollUps([mart.grain for mart in marts.ALL_MARTS])
 
 
 @short_lived_intermediates()
-def publish_marts(warehouse: Warehouse, wanted: Sequence[Mart], fact: DataFrame | None = None) -> dict[str, DataFrame]:
-    """Replace the tables of the ``wanted`` marts and return them by name. Without ``fact`` the sources are read."""
-    grains = [mart.grain for mart in wanted]
-    sales = warehouse.star().sales(*set().union(*grains)) if fact is None else fact
-    rolled_up = dict(zip(wanted, shared_roll_ups(sales, grains), strict=True))
+def publish_marts(warehouse: Warehouse, wanted: Sequence[Mart]) -> dict[str, DataFrame]:
+    """Replace the tables of the ``wanted`` marts from one pass over the sources, and return them by name."""
+    roll_ups = RollUps([mart.grain for mart in wanted])
+    totals = materialize(roll_ups.totals(warehouse.star().sales(*roll_ups.keys)))
+    return _publish_from(totals, roll_ups, warehouse, wanted)
+
 
-    def publish(mart: Mart) -> tuple[str, DataFrame]:
-        return mart.name, warehouse.replace(mart.name, mart.build(rolled_up[mart]))
+def update_totals(warehouse: Warehouse) -> DataFrame:
+    """Bring the stored totals, from which all marts are made, up to date with the fact, and return them.
 
-    return dict(side_by_side(warehouse.spark, publish, wanted))
+    Only the fact rows that were appended since the last update are read. If the fact was built anew, or the last
+    update didn't finish, all are.
+    """
+    fact, covered = fact_table(warehouse), warehouse.notes(TOTALS).get("covers")
+    if covered == fact.bookmark():
+        return warehouse.read(TOTALS)
+    added = fact.appended_since(covered)
+    sales, earlier = (fact.read(), None) if added is None else (added, warehouse.read(TOTALS))
+    totals = warehouse.replace(TOTALS, _ALL_ROLL_UPS.totals(sales, earlier))
+    warehouse.set_notes(TOTALS, covers=fact.bookmark())
+    return totals
 
 
 def build_models(warehouse: Warehouse, fact_update: FactUpdate) -> dict[tuple[str, str], DataFrame]:
@@ -37,7 +60,7 @@ def build_models(warehouse: Warehouse, fact_update: FactUpdate) -> dict[tuple[st
     views = define_views(staging_models(warehouse.star()))
     fact = update_fact(warehouse, fact_update).drop("load_run")
     views |= define_views({ENRICHED: with_unit_price(fact)})
-    tables = {FACT: fact, **publish_marts(warehouse, marts.ALL_MARTS, fact)}
+    tables = {FACT: fact, **_publish_from(update_totals(warehouse), _ALL_ROLL_UPS, warehouse, marts.ALL_MARTS)}
     return {(name, "view" if name in views else "table"): model for name, model in (views | tables).items()}
 
 
@@ -54,8 +77,21 @@ def warehouse_model_build(spark: SparkSession, data_dir: str, warehouse_dir: str
 
     The figures are read back from the built models. The fact and all marts must show the same total.
     """
-    models = build_models(Warehouse.on_top_of(spark, data_dir, warehouse_dir), FactUpdate.FULL)
-    return marts.account_for(models, ["model", "kind"]).withColumnRenamed("total", "total_amount")
+    return _account(build_models(Warehouse.on_top_of(spark, data_dir, warehouse_dir), FactUpdate.FULL))
+
+
+def warehouse_model_update(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Load the waiting deliveries, carry only their orders through the fact into the marts, and account for all.
+
+    Models that don't exist yet are first built from the stored orders. With unchanged dimensions the figures equal
+    those of a build from scratch.
+    """
+    warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
+    if not fact_table(warehouse).batches():
+        update_fact(warehouse, FactUpdate.FULL)
+        update_totals(warehouse)
+    OrderLoader(warehouse).load_deliveries(warehouse.read("daily_orders"))
+    return _account(build_models(warehouse, FactUpdate.NEW_KEYS))
 
 
 def mart_refresh_preview(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -112,5 +148,18 @@ def customer_ltv(spark: SparkSession, data_dir: str, warehouse_dir: str | None =
     return _publish(marts.CUSTOMER_LTV, spark, data_dir, warehouse_dir)
 
 
+@short_lived_intermediates()
 def _publish(mart: Mart, spark: SparkSession, data_dir: str, warehouse_dir: str | None) -> DataFrame:
-    return publish_marts(Warehouse.on_top_of(spark, data_dir, warehouse_dir), [mart])[mart.name]
+    warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
+    return warehouse.replace(mart.name, mart.build(warehouse.star().sales(*mart.grain)))
+
+
+def _publish_from(
+    totals: DataFrame, roll_ups: RollUps, warehouse: Warehouse, wanted: Sequence[Mart]
+) -> dict[str, DataFrame]:
+    named = {mart.name: mart for mart in wanted}
+    return warehouse.replace_all(named, lambda name: named[name].build(roll_ups.covering(totals, named[name].grain)))
+
+
+def _account(models: dict[tuple[str, str], DataFrame]) -> DataFrame:
+    return marts.account_for(models, ["model", "kind"]).withColumnRenamed("total", "total_amount")

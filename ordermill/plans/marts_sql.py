@@ -1,6 +1,6 @@
 """What the jobs of ``marts`` return."""
 
-from ordermill.plans.shared_sql import FACT, MART_ROWS, MONTH, TOTAL
+from ordermill.plans.shared_sql import APPENDED_DELIVERIES, FACT, MART_ROWS, MONTH, TOTAL, fact_of
 
 _REVENUE_RANK = f"rank() OVER (ORDER BY round({TOTAL}, 2) DESC NULLS LAST)"
 
@@ -53,12 +53,15 @@ WINDOW best_first AS (PARTITION BY mart ORDER BY round(revenue, 2) DESC NULLS LA
 QUALIFY position <= 5
 """
 
-WAREHOUSE_MODEL_BUILD = f"""
-WITH {FACT}
+_MODEL_SIZES = f"""
 SELECT 'fct_sales' AS model, 'table' AS kind, count(*) AS row_count, {TOTAL}::DOUBLE AS total_amount FROM fact
 UNION ALL SELECT 'int_sales_enriched', 'view', count(*), {TOTAL}::DOUBLE FROM fact
-UNION ALL SELECT 'stg_orders', 'view', count(*), {TOTAL}::DOUBLE FROM incremental_orders
+UNION ALL SELECT 'stg_orders', 'view', count(*), {TOTAL}::DOUBLE FROM loaded_orders
 UNION ALL SELECT 'stg_customers', 'view', count(*), NULL FROM customers
 UNION ALL SELECT 'stg_products', 'view', count(*), NULL FROM products
 UNION ALL SELECT mart, 'table', row_count, total FROM ({MART_SIZES})
 """
+
+WAREHOUSE_MODEL_BUILD = f"WITH loaded_orders AS (SELECT * FROM incremental_orders), {FACT} {_MODEL_SIZES}"
+
+WAREHOUSE_MODEL_UPDATE = f"WITH {APPENDED_DELIVERIES}, fact AS ({fact_of('loaded_orders')}) {_MODEL_SIZES}"

@@ -10,6 +10,7 @@ from ordermill import schemas
 from ordermill.literals import literal_rows
 from ordermill.operators import quality
 from ordermill.operators.data_tests import DataTest, count_failures, failing_values
+from ordermill.operators.sales import Star
 from ordermill.plans.fact import FACT, staging_models
 from ordermill.sources.warehouse import Warehouse, read_orders, read_star, read_table
 
@@ -58,12 +59,12 @@ def check_orders(orders: DataFrame) -> quality.OrderFindings:
     return found
 
 
-def run_data_tests(warehouse: Warehouse, fact: DataFrame) -> tuple[DataFrame, int]:
+def run_data_tests(warehouse: Warehouse, star: Star, fact: DataFrame) -> tuple[DataFrame, int]:
     """Run every data test, whatever the others find, and return the report and the number of failed tests.
 
     The report replaces the table ``data_test_report``, and the verdict is added to ``data_test_runs``.
     """
-    models = {**staging_models(warehouse.star()), FACT: fact}
+    models = {**staging_models(star), FACT: fact}
     report = warehouse.replace("data_test_report", count_failures(models, DATA_TESTS))
     failed = report.where(~F.col("passed")).collect()
     for test in failed:
@@ -88,7 +89,8 @@ def data_test_report(spark: SparkSession, data_dir: str, warehouse_dir: str | No
     The run is recorded as failed if any test has failures, but the report is returned either way.
     """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
-    report, _ = run_data_tests(warehouse, warehouse.star().fact())
+    star = warehouse.star()
+    report, _ = run_data_tests(warehouse, star, star.fact())
     return report
 
 
@@ -98,6 +100,15 @@ def data_test_failures(spark: SparkSession, data_dir: str) -> DataFrame:
     return failing_values({**staging_models(star), FACT: star.fact()}, DATA_TESTS)
 
 
+def load_quality_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per load day, the stored orders that lack an id or a value, or name an unknown customer or product.
+
+    The data tests say that something is wrong somewhere in the history. This says since when, and if it gets worse.
+    """
+    star = read_star(spark, data_dir).with_orders(read_orders(spark, data_dir))
+    return quality.faults_by_load_day(quality.with_row_faults(star))
+
+
 def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order ids that are stored more than once, null included, with their numbers of rows."""
     return quality.repeated_values(read_orders(spark, data_dir), "order_id")

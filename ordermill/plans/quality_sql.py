@@ -62,6 +62,23 @@ SELECT order_id, customer_id, product_id, amount, order_date,
 FROM incremental_orders o WHERE unknown_customer OR unknown_product
 """
 
+LOAD_QUALITY_TREND = """
+WITH flagged AS (
+    SELECT created_at::DATE AS load_day, order_id IS NULL AS no_id,
+           customer_id IS NULL OR product_id IS NULL OR quantity IS NULL OR amount IS NULL AS incomplete,
+           customer_id IS NOT NULL
+               AND NOT EXISTS (SELECT 1 FROM customers c WHERE c.customer_id = o.customer_id) AS no_customer,
+           product_id IS NOT NULL
+               AND NOT EXISTS (SELECT 1 FROM products p WHERE p.product_id = o.product_id) AS no_product
+    FROM incremental_orders o)
+SELECT load_day, count(*) AS total_rows, count(*) FILTER (no_id) AS null_order_ids,
+       count(*) FILTER (incomplete) AS incomplete_rows, count(*) FILTER (no_customer) AS unknown_customers,
+       count(*) FILTER (no_product) AS unknown_products,
+       count(*) FILTER (no_id OR incomplete OR no_customer OR no_product) AS faulty_rows,
+       100 * faulty_rows / total_rows AS faulty_percent
+FROM flagged GROUP BY load_day
+"""
+
 DIMENSION_FANOUT = " UNION ALL ".join(
     f"""
     SELECT '{dimension}' AS dimension, {key} AS id, listings, count(created_at) AS order_rows,

@@ -47,18 +47,18 @@ def export_marts(warehouse: Warehouse, names: Sequence[str], folder: str) -> Dat
     """
     spark = warehouse.spark
 
-    def export(name: str) -> tuple[tuple[str, str], DataFrame | None]:
+    def export(name: str) -> tuple[str, DataFrame | None]:
         try:
             mart = read_mart(warehouse, name)
         except MartRefusedError:
-            return (name, "refused"), None
+            return "refused", None
         except MartMissingError:
-            return (name, "missing"), None
+            return "missing", None
         target = f"{folder}/{name}.json"
         mart.write.json(target, mode="overwrite", ignoreNullFields=False)
-        return (name, "served"), spark.read.schema(mart.schema).json(target)
+        return "served", spark.read.schema(mart.schema).json(target)
 
-    exports = dict(side_by_side(spark, export, dict.fromkeys(names)))
+    exports = {(name, status): records for name, (status, records) in side_by_side(spark, export, names).items()}
     served = {outcome: records for outcome, records in exports.items() if records is not None}
     receipts = literal_rows(spark, _RECEIPT, [(*outcome, None, None) for outcome in exports if outcome not in served])
     return receipts.union(account_for(served, ["requested", "status"])) if served else receipts

@@ -1,8 +1,9 @@
 """Starting Spark, running independent actions side by side, and getting Python code to the executors."""
 
 import sys
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import TypeVar
 
@@ -19,16 +20,15 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The session has no jars of its own to keep apart, and a class loader per session slows down code generation.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 # These give way to whatever the cluster or spark-submit says.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     # Where a dimension's partitions turn out this small, they are hashed, and the orders needn't be sorted.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-    # Order ids are never evicted from a stream's state, so it has to live on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
 }
 
 
@@ -42,11 +42,32 @@ def start_session(master: str | None = None, settings: Mapping[str, str] | None
     return spark
 
 
-def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> list[Result]:
-    """Run ``action`` on every item at once, so that one job's last tasks don't leave the cluster idle."""
+@contextmanager
+def defaulting_to(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Within the block, apply those of the settings that the session hasn't been given a value for."""
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: Iterable[Item]) -> dict[Item, Result]:
+    """Each distinct item's ``action``. They run at once, so that one job's last tasks don't leave the cluster idle."""
+    distinct = dict.fromkeys(items)
+    if len(distinct) < 2:
+        return {item: action(item) for item in distinct}
+    in_thread = inheritable_thread_target(spark)
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item) for item in items]
-        return [job.result() for job in running]
+        running = {item: pool.submit(copy_context().run, in_thread(action), item) for item in distinct}
+        return {item: job.result() for item, job in running.items()}
 
 
 def ship_with_tasks(module_name: str) -> None:

@@ -6,6 +6,7 @@ completely or not at all, and writing it again after a crash replaces it instead
 
 import re
 from collections.abc import Callable, Sequence
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ BATCH = "batch"
 SNAPSHOT_EVERY = 30
 
 _MARKER = "_SUCCESS"
+_EDITION = "_edition"
 
 
 class BatchTable:
@@ -57,6 +59,7 @@ class BatchTable:
         """Start the table again with ``rows`` as batch 1 and return them as stored."""
         writer = schemas.conform(rows, self.schema).withColumn(BATCH, F.lit(1)).write.partitionBy(BATCH)
         writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
+        filesystem.write_text(self.spark, f"{self.path}/{_EDITION}", uuid4().hex)
         return self._finish(1)
 
     def read(self, *, since: int = 0, before: int | None = None) -> DataFrame:
@@ -67,6 +70,18 @@ class BatchTable:
         history = self._history.withColumn(BATCH, F.lit(0))
         return history.unionByName(self._read_batches(wanted)) if wanted else history
 
+    def bookmark(self) -> str:
+        """A name for the present content, by which a table that is derived from this one notes what it covers."""
+        return f"{self._edition()}:{self.last_batch()}"
+
+    def appended_since(self, bookmark: str | None) -> DataFrame | None:
+        """The rows added after the bookmark was taken. None without one, or if the table has been replaced since."""
+        edition, _, batch = (bookmark or "").partition(":")
+        return self.read(since=int(batch) + 1) if batch and edition == self._edition() else None
+
+    def _edition(self) -> str:
+        return filesystem.read_text(self.spark, f"{self.path}/{_EDITION}")
+
     def _folder(self, batch: int) -> str:
         return f"{self.path}/{BATCH}={batch}"
 

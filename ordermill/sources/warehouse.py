@@ -1,17 +1,21 @@
 """A warehouse: one folder with a Parquet table ``<name>.parquet`` for every name."""
 
-from collections.abc import Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import filesystem
 from ordermill.operators.sales import Star
 from ordermill.schemas import SOURCE_TABLES
-from ordermill.scratch import new_folder
+from ordermill.scratch import materialize, new_folder, short_lived_intermediates
+from ordermill.session import side_by_side
 from ordermill.sources.batches import BATCH, BatchTable, UpsertTable
 
 _BASE_NOTE = "_base"
+_TABLE_NOTES = "_notes.json"
 
 
 class Warehouse:
@@ -25,8 +29,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str, base: str | None = None):
         self.spark = spark
         self.root = str(root).rstrip("/")
-        if base is None and filesystem.exists(spark, note := f"{self.root}/{_BASE_NOTE}"):
-            base = filesystem.read_text(spark, note)
+        base = base or filesystem.read_text(spark, f"{self.root}/{_BASE_NOTE}")
         self.base = Warehouse(spark, base) if base else None
 
     @classmethod
@@ -55,18 +58,46 @@ class Warehouse:
         holder, schema = self._holder(name), SOURCE_TABLES.get(name)
         if schema is None:
             return self.spark.read.parquet(holder.path(name))
-        if filesystem.glob(self.spark, holder.path(name), f"{BATCH}=*"):
+        if holder._holds_batches(name):
             return holder.batch_table(name, schema).read().drop(BATCH)
         return self.spark.read.schema(schema).parquet(holder.path(name))
 
+    def read_with_batch(self, name: str) -> DataFrame:
+        """A source table with the ``batch`` in which this warehouse appended each row, and 0 for all other rows."""
+        if self._holds_batches(name):
+            return self.batch_table(name, SOURCE_TABLES[name]).read()
+        return self.read(name).withColumn(BATCH, F.lit(0))
+
     def star(self) -> Star:
         """The stored orders and the two dimensions, through their staging models."""
         return Star.staged(self.read("incremental_orders"), self.read("customers"), self.read("products"))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the table's whole content and return them as stored."""
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+        """Make ``rows`` the table's whole content and return them as stored. They may come from the table itself."""
+        return self.replace_all([name], lambda _: rows)[name]
+
+    @short_lived_intermediates()
+    def replace_all(self, names: Iterable[str], content: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
+        """Replace each named table by its ``content``, and return them as stored.
+
+        Spark empties a folder before it computes what to write there. So the new content of the tables that exist
+        is first computed elsewhere, and if any of it fails, they all stay as they were.
+        """
+        names = list(names)
+        existing = [name for name in names if self.exists(name)]
+
+        def compute(name: str) -> DataFrame:
+            return materialize(content(name)) if name in existing else self._overwrite(name, content(name))
+
+        computed = side_by_side(self.spark, compute, names)
+        return computed | side_by_side(self.spark, lambda name: self._overwrite(name, computed[name]), existing)
+
+    def notes(self, name: str) -> dict:
+        """What ``set_notes`` last said about the table. Replacing the table clears it."""
+        return json.loads(filesystem.read_text(self.spark, f"{self.path(name)}/{_TABLE_NOTES}") or "{}")
+
+    def set_notes(self, name: str, **notes: str | int) -> None:
+        filesystem.write_text(self.spark, f"{self.path(name)}/{_TABLE_NOTES}", json.dumps(notes))
 
     def batch_table(self, name: str, schema: StructType) -> BatchTable:
         path = self.path(name)
@@ -82,9 +113,19 @@ class Warehouse:
         """Where a stream that writes to this warehouse keeps its checkpoint."""
         return f"{self.root}/_streams/{stream}"
 
+    def _overwrite(self, name: str, rows: DataFrame) -> DataFrame:
+        # Not every file system empties a folder in one step, and the notes mustn't outlast any of the rows.
+        if self.notes(name):
+            self.set_notes(name)
+        rows.write.mode("overwrite").parquet(self.path(name))
+        return self.spark.read.schema(rows.schema).parquet(self.path(name))
+
     def _holds(self, name: str) -> bool:
         return filesystem.exists(self.spark, self.path(name))
 
+    def _holds_batches(self, name: str) -> bool:
+        return bool(filesystem.glob(self.spark, self.path(name), f"{BATCH}=*"))
+
     def _holder(self, name: str) -> "Warehouse":
         return self if self.base is None or self._holds(name) else self.base._holder(name)
 

@@ -6,8 +6,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from ordermill.scratch import short_lived_intermediates
+from ordermill.session import defaulting_to
 from ordermill.sources.warehouse import Warehouse
 
+# Order ids are never evicted from a stream's state. So it lives on disk, and a batch saves only what it changed.
+STATE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -37,13 +47,14 @@ def run_stream(
         apply(batch, batch_id + 1)
 
     trigger = {"processingTime": pace.poll_every} if pace.poll_every else {"availableNow": True}
-    query = (
+    writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(apply_batch)
         .option("checkpointLocation", warehouse.progress_folder(name))
         .trigger(**trigger)
-        .start()
     )
+    with defaulting_to(rows.sparkSession, STATE_DEFAULTS):
+        query = writer.start()
     try:
         query.awaitTermination()
     finally:

@@ -40,6 +40,25 @@ def test_a_run_resumes_after_a_crash_and_a_stop_and_publishes_before_its_tests_f
     assert_rows(job.warehouse.read("data_test_runs").select("status", "failed_tests"), [("failed", 2)])
 
 
+def test_checking_only_new_orders_leaves_out_what_was_checked_and_nothing_else(spark, tmp_path):
+    history = [order("1"), order("1"), order(None)]
+    data_dir = shops.write(tmp_path, **{**shops.SMALL_SHOP, "incremental_orders": history})
+    warehouse = Warehouse.on_top_of(spark, data_dir)
+
+    def findings():
+        report = DailyJob(warehouse, Delivery(warehouse.read("daily_orders")), check_new_only=True).run()
+        return report.where("stage IN ('validate', 'test')").select("stage", "measure")
+
+    assert_rows(findings(), [("validate", 3), ("test", 4)])
+
+    shops.add_part(data_dir, "daily_orders", shops.delivery({"between.csv": [order("2", customer_id=99)]}))
+    OrderLoader(warehouse).load_deliveries(warehouse.read("daily_orders"))
+    shops.add_part(data_dir, "daily_orders", shops.delivery({"next.csv": [order("3", quantity=None)]}))
+    assert_rows(findings(), [("validate", 0), ("test", 2)])
+    failed = warehouse.read("data_test_report").where("NOT passed").select("model", "column_name")
+    assert_rows(failed, [("stg_orders", "customer_id"), ("fct_sales", "quantity")])
+
+
 def test_the_load_is_never_retried(job):
     with patch.object(OrderLoader, "load_deliveries", side_effect=Crash) as load, pytest.raises(Crash):
         job.run()
@@ -77,6 +96,7 @@ def test_two_days_from_the_command_line(warehouse, tmp_path, capsys):
     at = ["--warehouse", warehouse.root]
     files = [f"--landing={landing_dir}", f"--customers={tmp_path}/customers.csv", f"--products={tmp_path}/products.csv"]
     assert main(["daily", *at, *files]) == 0
+    assert main(["index", *at, "--buckets", "2"]) == 0
 
     second_day = [HEADER, "9,1,101,1,1,2025-01-10", "10,2,101,3,1500,2025-02-01"]
     land(tmp_path / "landing", {"day2.csv": ["not an order file"], "day3.csv": second_day})
@@ -102,3 +122,9 @@ def test_a_job_is_listed_and_run_by_name(spark, small_dir, tmp_path, capsys):
     assert "sales_anomalies" in capsys.readouterr().out
     assert main(["run", "sales_anomalies", "--data", small_dir, "--output", f"{tmp_path}/low"]) == 0
     assert_rows(spark.read.parquet(f"{tmp_path}/low"), [("2026-05", 1500.0, "Below expected range")])
+
+
+def test_a_job_takes_its_parameters_from_the_command_line(spark, small_dir, tmp_path):
+    assert main(["run", "top_products_per_month", "--data", small_dir, "--set=top=1", f"--output={tmp_path}/top"]) == 0
+    best = spark.read.parquet(f"{tmp_path}/top").select("month", "product_name")
+    assert_rows(best, [("2025-01", "Laptop"), ("2026-05", "Chair")])

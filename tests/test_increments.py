@@ -1,12 +1,14 @@
 """Tables that later runs update instead of rebuilding."""
 
 from datetime import datetime
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
-from ordermill.plans import merges
-from ordermill.plans.fact import FactUpdate, update_fact
+from ordermill.plans import marts, marts_sql, merges
+from ordermill.plans.fact import FactUpdate, fact_ids, fact_table, update_fact
+from ordermill.plans.loading import OrderLoader
 from ordermill.sources.warehouse import Warehouse
 from tests import shops
 from tests.compare import assert_matches_sql, assert_rows, statement_of
@@ -41,6 +43,57 @@ def test_a_full_refresh_leaves_nothing_of_earlier_runs(grown_shop):
     assert_rows(update_fact(grown_shop, FactUpdate.FULL).select("segment", "load_run"), [("New", 1)] * 7)
 
 
+def test_new_keys_are_found_through_the_bucketed_ids_too(grown_shop):
+    fact_ids(grown_shop).build(buckets=2)
+    added = update_fact(grown_shop, FactUpdate.NEW_KEYS).where("load_run = 2")
+    assert_rows(added.select("order_id"), [("1008",), ("8",), (None,)])
+
+
+def test_a_load_time_in_the_future_does_not_keep_later_loads_out_of_the_fact(spark, tmp_path):
+    history = [order("early", created_at=datetime(2999, 1, 1))]
+    waiting = shops.delivery({"a.csv": [order("new"), order(None)]})
+    warehouse = Warehouse.on_top_of(spark, shops.write(tmp_path, incremental_orders=history, daily_orders=waiting))
+    update_fact(warehouse, FactUpdate.NEW_KEYS)
+    OrderLoader(warehouse).load_deliveries(warehouse.read("daily_orders"))
+    update_fact(warehouse, FactUpdate.NEW_KEYS)
+    fact = update_fact(warehouse, FactUpdate.NEW_KEYS)
+    assert_rows(fact.select("order_id", "load_run"), [("early", 1), ("new", 2), (None, 2)])
+
+
+def segment_totals(warehouse):
+    return marts.update_totals(warehouse).where("grain = 'order_date,segment'").select("segment", "amount")
+
+
+def test_the_totals_read_only_what_the_fact_gained_unless_it_was_built_anew(grown_shop):
+    marts.update_totals(grown_shop)
+    update_fact(grown_shop, FactUpdate.NEW_KEYS)
+    fact = fact_table(grown_shop)
+    fact.write(1, fact.read(since=2).limit(0))
+    assert_rows(segment_totals(grown_shop), [("Consumer", 30.0), ("New", 30.0)])
+
+    update_fact(grown_shop, FactUpdate.FULL)
+    assert_rows(segment_totals(grown_shop), [("New", 70.0)])
+
+
+def test_totals_whose_update_was_stopped_count_no_order_twice(grown_shop):
+    marts.update_totals(grown_shop)
+    update_fact(grown_shop, FactUpdate.NEW_KEYS)
+    with patch.object(Warehouse, "set_notes", side_effect=[None, Crash]), pytest.raises(Crash):
+        marts.update_totals(grown_shop)
+    assert_rows(segment_totals(grown_shop), [("Consumer", 30.0), ("New", 30.0)])
+
+
+def test_models_updated_load_by_load_equal_a_build_from_scratch(spark, warehouse, tmp_path):
+    tables = shops.odd_tables(seed=4)
+    delivered = tables.pop("daily_orders")
+    data_dir = shops.write(tmp_path / "data", **tables, daily_orders=[r for r in delivered if r["file_name"] < "d"])
+    marts.warehouse_model_update(spark, data_dir, warehouse.root)
+
+    shops.add_part(data_dir, "daily_orders", [row for row in delivered if row["file_name"] > "d"])
+    updated = marts.warehouse_model_update(spark, data_dir, warehouse.root)
+    assert_matches_sql(updated, data_dir, marts_sql.WAREHOUSE_MODEL_UPDATE)
+
+
 @pytest.mark.parametrize(
     ("job", "last_table", "mark"),
     [

@@ -1,6 +1,6 @@
 """The models beat their baselines on days that they haven't seen, and learn nothing from those days."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pytest
@@ -131,6 +131,27 @@ def test_predictions_are_finite_and_ignore_the_tested_days(spark, odd_dir, tmp_p
     assert_rows(altered.select([0, 1, 3]), rows_of(original.select([0, 1, 3])))
 
 
+@pytest.mark.parametrize(
+    ("model", "tested_days", "outcome"),
+    [
+        (customer_ltv_forecast, 180, "actual_value"),
+        (repeat_purchase_model, 90, "ordered_again"),
+        (revenue_forecast, 90, "actual_revenue"),
+        (product_recommendations, 90, "bought_later"),
+    ],
+)
+def test_a_prediction_for_the_days_to_come_is_the_one_tested_after_them(spark, tmp_path, model, tested_days, outcome):
+    today, tables = date(2025, 11, 30), shops.odd_tables()
+    tables["incremental_orders"].append(shops.order("last", day=today.isoformat()))
+    data_dir = shops.write(tmp_path, **tables)
+    predicted = rows_of(model(spark, data_dir, backtest=False))
+
+    later = shops.order("later", day=(today + timedelta(days=tested_days)).isoformat())
+    shops.add_part(data_dir, "incremental_orders", [later])
+    assert predicted
+    assert_rows(model(spark, data_dir).drop(outcome), predicted)
+
+
 @pytest.mark.parametrize("model", MODELS)
 def test_without_history_there_is_nothing_to_predict(spark, empty_dir, model):
     assert model(spark, empty_dir).collect() == []

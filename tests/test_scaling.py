@@ -50,6 +50,11 @@ def test_the_bloom_filter_keeps_every_wanted_key_and_few_others(spark):
     assert len(kept) < 8000
 
 
+def test_a_few_keys_filtered_out_of_a_large_table_still_narrow_the_history(spark):
+    history = spark.range(100_000).select(F.col("id").cast("string"))
+    assert joins.narrow_to(history, history.where(F.col("id").endswith("00")), "id").count() < 8000
+
+
 @pytest.mark.parametrize("nulls_match", [False, True])
 def test_matching_behind_the_bloom_filter_is_exact(spark, skewed, nulls_match):
     keys = spark.range(0, 900, 3).select(F.nullif(F.col("id"), F.lit(0)).cast("int").alias("key"))

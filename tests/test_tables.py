@@ -3,6 +3,8 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import SparkRuntimeException
+from pyspark.sql import functions as F
 
 from ordermill import schemas, scratch
 from ordermill.literals import literal_rows
@@ -33,6 +35,23 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
     assert_rows(table.read(before=2), batches[0])
 
 
+def test_tables_stay_as_they_were_if_one_of_their_replacements_fails(spark, warehouse):
+    warehouse.replace_all(["sound", "failing"], lambda _: spark.range(1))
+    content = {"sound": spark.range(5), "failing": spark.range(5).where(F.isnull(F.assert_true(F.col("id") < 3)))}
+    with pytest.raises(SparkRuntimeException):
+        warehouse.replace_all(content, content.get)
+    for name in content:
+        assert_rows(warehouse.read(name), [(0,)])
+
+
+def test_a_table_can_be_replaced_from_itself_and_loses_its_notes(spark, warehouse):
+    numbers = warehouse.replace("numbers", spark.range(2))
+    warehouse.set_notes("numbers", checked=1)
+    assert warehouse.notes("numbers") == {"checked": 1}
+    assert_rows(warehouse.replace("numbers", numbers.withColumn("id", F.col("id") + 1)), [(1,), (2,)])
+    assert warehouse.notes("numbers") == {}
+
+
 def test_a_table_name_cannot_lead_out_of_the_warehouse(warehouse):
     with pytest.raises(ValueError, match="not a valid table name"):
         warehouse.path("../elsewhere")
