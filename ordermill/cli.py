@@ -17,7 +17,7 @@ from ordermill.plans.fact import FactUpdate, fact_ids, read_fact
 from ordermill.plans.loading import OrderLoader
 from ordermill.plans.marts import build_models, open_for_sql
 from ordermill.plans.quality import check_orders, run_data_tests
-from ordermill.plans.serving import export_marts
+from ordermill.plans.serving import PUBLISHED_FIGURES, export_marts
 from ordermill.session import start_session
 from ordermill.sources.warehouse import Warehouse
 from ordermill.streaming.ingest import ingest_order_files
@@ -40,8 +40,10 @@ _OPTIONS = {
     "--max-files-per-batch": {"type": int},
     "--poll-every": {"metavar": "INTERVAL", "help": "keep running and look for files this often, like '5 minutes'"},
     "--to": {"required": True, "help": "the folder to write to"},
+    "--overwrite": {"action": "store_true", "help": "replace earlier exports of the same marts"},
     "--output": {"help": "a new folder for the whole result as Parquet, instead of showing its first rows"},
     "--session": {"default": SHARED_SESSION, "help": "the chat session to log the questions under"},
+    "figure": {"choices": list(PUBLISHED_FIGURES)},
     "marts": {"nargs": "+"},
     "questions": {"nargs": "+"},
     "query": {},
@@ -101,11 +103,17 @@ def check(args: Namespace) -> bool:
 
 def export(args: Namespace) -> bool:
     """Write marts on the allow-list as JSON records."""
-    receipts = export_marts(_warehouse(args), args.marts, args.to)
+    receipts = export_marts(_warehouse(args), args.marts, args.to, overwrite=args.overwrite)
     _show(receipts)
     return receipts.where(F.col("status") != "served").isEmpty()
 
 
+def figure(args: Namespace) -> bool:
+    """Show or store a key figure, from the built marts."""
+    _hand_over(PUBLISHED_FIGURES[args.figure](_warehouse(args)), args.output)
+    return True
+
+
 def ask(args: Namespace) -> bool:
     """Answer business questions from the built marts, and log them."""
     warehouse = _warehouse(args)
@@ -165,7 +173,8 @@ def _parser() -> ArgumentParser:
     add(build, *warehouse, "--fact-update")
     add(index, *warehouse, "--buckets")
     add(check, *warehouse)
-    add(export, *warehouse, "--to", "marts")
+    add(export, *warehouse, "--to", "--overwrite", "marts")
+    add(figure, *warehouse, "--output", "figure")
     add(ask, *warehouse, "--session", "questions")
     add(sql, *warehouse, "--output", "query")
     add(jobs)

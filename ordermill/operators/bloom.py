@@ -5,6 +5,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions.bits import bit_at
+
 # What is broadcast has at most this many rows of two numbers.
 MAX_WORDS = 2**23
 KEYS_PER_WORD = 6
@@ -15,10 +17,9 @@ class BloomFilter:
     """A key's hash picks one of the filter's 64-bit words and three bits in it. Null is a key like any other."""
 
     def __init__(self, keys: DataFrame, key_count: int):
-        hashed, one = F.xxhash64(*keys.columns), F.lit(1).cast("bigint")
+        hashed = F.xxhash64(*keys.columns)
         word = F.pmod(hashed, F.lit(min(key_count // KEYS_PER_WORD + 1, MAX_WORDS)))
-        picked = [F.call_function("shiftleft", one, F.shiftright(hashed, n).bitwiseAND(63)) for n in (40, 48, 56)]
-        bits = reduce(Column.bitwiseOR, picked)
+        bits = reduce(Column.bitwiseOR, [bit_at(F.shiftright(hashed, shift)) for shift in (40, 48, 56)])
         self._words = F.broadcast(keys.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits")))
         self._is_set = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
 

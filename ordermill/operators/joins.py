@@ -143,13 +143,12 @@ def _salted(
 
 
 def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> dict[int, int]:
-    """The hashes of the keys that would fill half a partition or more, and over how many to spread each.
+    """The hashes of the keys that would fill half a partition or more, hottest first, and over how many to spread each.
 
-    There can't be more than two such keys per partition. The sample decides only how the rows are spread, never
-    which are joined.
+    There can't be more than two such keys per partition, and only they leave the executors. The sample decides how
+    the rows are spread, never which are joined.
     """
-    sample = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0)
-    largest = dict(sample.rollup("key").count().orderBy(F.desc("count")).take(2 * partitions + 1))
-    sampled = largest.pop(None, 0)
-    filled = {key: count * partitions / sampled for key, count in largest.items()}
-    return {key: min(ceil(part / HOT_PIECE), partitions) for key, part in filled.items() if part >= 0.5}
+    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+    hot = sorted(counts.where(filled >= 0.5).select(filled, "key").collect(), reverse=True)
+    return {key: min(ceil(part / HOT_PIECE), partitions) for part, key in hot}

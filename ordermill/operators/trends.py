@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.functions import money
+from ordermill.functions.bits import bit_at
 from ordermill.functions.dates import day_of, month_start, month_text, months_from
 from ordermill.operators.marts import month, revenue, units_sold
 from ordermill.operators.partitioning import spread_for_expansion
@@ -132,19 +133,28 @@ def cube(sales: DataFrame) -> DataFrame:
     """Sales and exact buyer counts by month, segment and category, with every subtotal.
 
     ``level`` adds 4, 2 and 1 for the month, the segment and the category being totalled over. A plain cube with a
-    distinct count would shuffle every order eight times. Here a customer's sums are brought together first, so the
-    eight copies are made and merged again within one task.
+    distinct count would shuffle every order eight times. Here 64 customers with neighbouring ids form a block, in
+    which each has one bit. A block's sums are brought together first, so the eight copies are made and merged again
+    within one task, and a group's buyers are the bits that are set.
     """
-    bits = {"order_date": 4, "segment": 2, "category": 1}
+    levels = {"order_date": 4, "segment": 2, "category": 1}
+
+    def per_block(rows: DataFrame, *keys: str) -> DataFrame:
+        return rows.groupBy("block", *keys).agg(F.bit_or("members").alias("members"), *measures(rows))
+
+    customer = F.col("customer_id")
+    in_blocks = sales.withColumns(
+        {"order_date": month_start("order_date"), "block": F.shiftright(customer, 6), "members": bit_at(customer)}
+    )
     cells = (
-        spread_for_expansion(roll_up_by_month(sales, "segment", "category", "customer_id"), "customer_id")
-        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(bits.values())))))
-        .withColumns({key: F.when(F.col("level").bitwiseAND(bit) == 0, F.col(key)) for key, bit in bits.items()})
+        spread_for_expansion(per_block(in_blocks, *levels), "block")
+        .withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(sum(levels.values())))))
+        .withColumns({key: F.when(F.col("level").bitwiseAND(own) == 0, F.col(key)) for key, own in levels.items()})
     )
     return (
-        roll_up(cells, "customer_id", "level", *bits)
-        .groupBy("level", *bits)
-        .agg(F.count("customer_id").alias("buyers"), *measures(cells))
+        per_block(cells, "level", *levels)
+        .groupBy("level", *levels)
+        .agg(F.zeroifnull(F.sum(F.bit_count("members"))).alias("buyers"), *measures(cells))
         .select("level", month(), "segment", "category", "fact_rows", "buyers", units_sold(), revenue())
     )
 

@@ -1,4 +1,7 @@
-"""The key figures, computed straight from the sources without storing a mart."""
+"""The key figures, computed straight from the sources without storing a mart.
+
+Where the marts are published already, ``serving.PUBLISHED_FIGURES`` gives the same figures without reading an order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 

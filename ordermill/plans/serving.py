@@ -1,11 +1,12 @@
 """Handing marts out to readers outside the warehouse. Only the names on the allow-list can be read this way."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill import schemas
 from ordermill.literals import literal_rows
+from ordermill.operators import kpis
 from ordermill.operators.marts import HEADLINE_MARTS, SERVED_MARTS, account_for, as_mart_rows
 from ordermill.plans.marts import publish_marts
 from ordermill.session import side_by_side
@@ -40,8 +41,18 @@ def read_headlines(warehouse: Warehouse) -> DataFrame:
     return as_mart_rows({mart.name: read_mart(warehouse, mart.name) for mart in HEADLINE_MARTS})
 
 
-def export_marts(warehouse: Warehouse, names: Sequence[str], folder: str) -> DataFrame:
-    """Write each named mart as JSON lines to ``<folder>/<name>.json``.
+# What the jobs of the same names compute from the orders, at the cost of reading a published mart.
+PUBLISHED_FIGURES: dict[str, Callable[[Warehouse], DataFrame]] = {
+    "revenue_delta": lambda warehouse: kpis.latest_change(read_mart(warehouse, "monthly_revenue")),
+    "product_share": lambda warehouse: kpis.product_shares(read_mart(warehouse, "top_products")),
+    "segment_share": lambda warehouse: kpis.segment_shares(read_mart(warehouse, "revenue_by_segment")),
+    "sales_anomalies": lambda warehouse: kpis.low_months(read_mart(warehouse, "monthly_revenue")),
+    "executive_summary": lambda warehouse: kpis.with_summary(kpis.headline_figures(read_headlines(warehouse))),
+}
+
+
+def export_marts(warehouse: Warehouse, names: Sequence[str], folder: str, *, overwrite: bool = False) -> DataFrame:
+    """Write each named mart as JSON lines to ``<folder>/<name>.json``, which has to be new unless ``overwrite``.
 
     Returns a receipt per name: ``served`` with the records and revenue that were written, ``missing`` or ``refused``.
     """
@@ -55,7 +66,7 @@ def export_marts(warehouse: Warehouse, names: Sequence[str], folder: str) -> Dat
         except MartMissingError:
             return "missing", None
         target = f"{folder}/{name}.json"
-        mart.write.json(target, mode="overwrite", ignoreNullFields=False)
+        mart.write.json(target, mode="overwrite" if overwrite else "errorifexists", ignoreNullFields=False)
         return "served", spark.read.schema(mart.schema).json(target)
 
     exports = {(name, status): records for name, (status, records) in side_by_side(spark, export, names).items()}
@@ -70,4 +81,4 @@ def serve_marts(
     """Rebuild the served marts and export the requested ones as JSON records, with a receipt for every name."""
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     publish_marts(warehouse, SERVED_MARTS)
-    return export_marts(warehouse, names, f"{warehouse.root}/exports")
+    return export_marts(warehouse, names, f"{warehouse.root}/exports", overwrite=True)

@@ -73,6 +73,11 @@ def test_a_malformed_file_holds_back_later_ones_until_it_is_repaired(warehouse,
     assert all(started <= row.created_at <= datetime.now(UTC).replace(tzinfo=None) for row in stored)
 
 
+def test_an_empty_landing_folder_gives_an_empty_order_table(warehouse, tmp_path):
+    assert OrderLoader(warehouse).load_folder(land(tmp_path / "landing", {})) is None
+    assert warehouse.read("incremental_orders").isEmpty()
+
+
 @pytest.mark.parametrize("table", ["loaded_files", "incremental_orders", "processed_files"])
 def test_a_load_that_stops_before_any_of_its_writes_is_finished_by_the_next(spark, odd_dir, warehouse, table):
     with crash_before_write(table), pytest.raises(Crash):

@@ -4,12 +4,13 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from ordermill.operators.marts import HEADLINE_MARTS
-from ordermill.plans import kpis, marts, serving
+from ordermill.plans import kpis, marts, revenue, serving
 from ordermill.sources.warehouse import Warehouse
 from tests import shops
-from tests.compare import assert_rows
+from tests.compare import assert_matches_sql, assert_rows, statement_of
 from tests.shops import order
 
 
@@ -57,6 +58,19 @@ def test_a_mart_is_replaced_in_full(spark, small_dir, odd_dir, warehouse):
     assert_rows(warehouse.read("monthly_revenue"), [("2025-01", 4950.0), ("2026-05", 1500.0)])
 
 
+def test_the_figures_from_published_marts_are_those_from_the_orders(spark, odd_dir):
+    warehouse = Warehouse.on_top_of(spark, odd_dir)
+    marts.publish_marts(warehouse, HEADLINE_MARTS)
+    for name, figure in serving.PUBLISHED_FIGURES.items():
+        assert_matches_sql(figure(warehouse), odd_dir, statement_of(getattr(kpis, name)))
+
+
+def test_the_cube_tells_all_customer_ids_apart(spark, tmp_path):
+    customer_ids = [0, 63, 64, 127, -1, -64, -65, 2**63 - 1, -(2**63)]
+    data_dir = shops.write(tmp_path, incremental_orders=[order("a", own) for own in [*customer_ids, None] * 2])
+    assert_rows(revenue.revenue_cube(spark, data_dir).select("buyers", "fact_rows").distinct(), [(9, 20)])
+
+
 @pytest.mark.parametrize("name", ["customers", "mart_customer_ltv", "Top_Products", "../top_products", ""])
 def test_names_outside_the_allow_list_are_refused(spark, small_dir, name):
     with pytest.raises(serving.MartRefusedError):
@@ -78,3 +92,13 @@ def test_an_export_writes_whole_marts_and_passes_over_the_rest(spark, small_dir,
     lines = sorted(line for part in tmp_path.glob("*/part-*") for line in Path(part).read_text().splitlines())
     records = [json.loads(line) for line in lines]
     assert records == [{"month": "2025-01", "revenue": 4950}, {"month": "2026-05", "revenue": 1500}]
+
+
+def test_an_export_replaces_an_earlier_one_only_on_request(spark, small_dir, warehouse, tmp_path):
+    marts.monthly_revenue(spark, small_dir, warehouse.root)
+    earlier = tmp_path / "monthly_revenue.json"
+    earlier.write_text("{}")
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        serving.export_marts(warehouse, ["monthly_revenue"], str(tmp_path))
+    assert earlier.read_text() == "{}"
+    assert serving.export_marts(warehouse, ["monthly_revenue"], str(tmp_path), overwrite=True).first().row_count == 2
