@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 # A comma and the field after it: what stands between its quotes, or else everything up to the next comma.
 _FIELD = r',"?((?<=")(?:[^"]++|"")*+(?="(?:,|\z))|(?<=,)[^,]*+)'
-_NUMBER = r"\A-?[0-9]++(\.[0-9]++)?\z"
+_NUMBER_OR_NOTHING = r"(?:-?[0-9]++(?:\.[0-9]++)?)?"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _BYTE_ORDER_MARK = "\ufeff"
 
@@ -33,16 +33,25 @@ def parse_text(text: Column) -> Column:
     return F.when(text != "", F.replace(text, F.lit('""'), F.lit('"')))
 
 
-def parse_double(text: Column) -> Column:
-    """A plain decimal number; null for anything else, exponents and numbers too large for a double included."""
-    number = F.when(text.rlike(_NUMBER), text.try_cast("double"))
+def are_plain_numbers(*texts: Column) -> Column:
+    """Whether each text is null, empty or a plain decimal number. One match for all costs less than one for each.
+
+    Spark's casts would also take exponents, plus signs, spaces and words like ``NaN``.
+    """
+    joined = F.concat_ws(",", *[F.coalesce(text, F.lit("")) for text in texts])
+    return joined.rlike(rf"\A{','.join([_NUMBER_OR_NOTHING] * len(texts))}\z")
+
+
+def parse_double(plain_number: Column) -> Column:
+    """The number as a double; null if it is too large for one."""
+    number = plain_number.try_cast("double")
     return F.when(F.abs(number) < float("inf"), number)
 
 
-def parse_whole_number(text: Column, data_type: str) -> Column:
-    """A plain decimal number rounded half-even; null if it is something else or doesn't fit ``data_type``."""
-    rounded = F.bround(text.try_cast("decimal(38,19)")).try_cast(data_type)
-    return F.when(text.rlike(_NUMBER), F.when(text.contains("."), rounded).otherwise(text.try_cast(data_type)))
+def parse_whole_number(plain_number: Column, data_type: str) -> Column:
+    """The number rounded half-even; null if it doesn't fit ``data_type``."""
+    rounded = F.bround(plain_number.try_cast("decimal(38,19)")).try_cast(data_type)
+    return F.when(plain_number.contains("."), rounded).otherwise(plain_number.try_cast(data_type))
 
 
 def parse_date(text: Column) -> Column:

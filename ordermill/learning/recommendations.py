@@ -16,6 +16,7 @@ from ordermill.scratch import materialize
 from ordermill.sources.warehouse import read_orders
 
 TEST_DAYS = 90
+# The k of this nearest-neighbour model. A product's neighbours are chosen from exact counts over all products.
 NEIGHBOURS = 25
 POPULARITY_DAMPING = 0.4
 

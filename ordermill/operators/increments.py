@@ -18,8 +18,11 @@ def loaded_after(orders: DataFrame, fact: DataFrame) -> DataFrame:
     """
     batch, load_time = F.col("order_batch"), F.col("created_at")
     last_batch, last_adopted = fact.agg(F.max(batch), F.max(F.when(batch == 0, load_time)).cast("string")).first()
-    is_later = F.lit(True) if last_adopted is None else load_time > F.lit(last_adopted).cast("timestamp_ntz")
-    return orders.where((batch > (last_batch or 0)) | ((batch == 0) & is_later))
+    appended, adopted = orders.where(batch > (last_batch or 0)), orders.where(batch == 0)
+    if last_adopted is not None:
+        adopted = adopted.where(load_time > F.lit(last_adopted).cast("timestamp_ntz"))
+    # An adopted history seldom grows. Counting reads one of its columns, where the union would read them all.
+    return appended.union(adopted) if adopted.count() else appended
 
 
 def above_greatest_id(orders: DataFrame, fact: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into pieces of about this fraction of a partition.
 HOT_PIECE = 0.1
 # A Bloom filter pays when there are this many stored bytes to filter for each key in it.
-FILTER_PAYS_FROM = 40
+FILTER_PAYS_FROM = 12
 
 _PLACE = "_place"
 
@@ -59,7 +59,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nu
 
 def lookup_rare(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     """A left ``lookup`` in a table that few of the rows match. Most of the others then bypass any shuffle."""
-    if bloom := _bloom_filter(rows, table.select(on)):
+    if not fits_broadcast(table) and (bloom := _bloom_filter(rows, table.select(on))):
         return lookup(bloom.candidates(rows), table, on).unionByName(bloom.ruled_out(rows), allowMissingColumns=True)
     return lookup(rows, table, on)
 

@@ -34,9 +34,12 @@ class ParsedFiles:
         return self._parsed.where(F.isnotnull("reason")).select("file_name", "line_no", "reason", "line")
 
     def records(self) -> DataFrame:
-        """The typed records of all files that aren't malformed."""
-        records = self._parsed.where("is_record").select("file_name", *schemas.ORDER.names)
-        return unmatched(records, self.faulty_lines(), "file_name")
+        """The typed records of all files, malformed ones included."""
+        return self._parsed.where("is_record").select("file_name", *schemas.ORDER.names)
+
+    def well_formed(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` whose ``file_name`` isn't that of a malformed file."""
+        return unmatched(rows, self.faulty_lines(), "file_name")
 
 
 def faulty_lines(lines: DataFrame) -> DataFrame:
@@ -94,6 +97,7 @@ def _parse(all_lines: DataFrame) -> DataFrame:
     is_header = F.col("line_no") == 1
     is_complete = F.least(*[f"{name}_at" for name in NEEDED_COLUMNS]) > 0
     text = {name: F.col(f"{name}_text") for name in NEEDED_COLUMNS}
+    number = {name: F.when(F.col("is_plain") & (text[name] != ""), text[name]) for name in NUMBER_COLUMNS}
 
     def is_invalid(name: str) -> Column:
         return (text[name] != "") & F.isnull(name)
@@ -111,16 +115,17 @@ def _parse(all_lines: DataFrame) -> DataFrame:
         .withColumn("is_record", ~is_header & is_complete & (F.col("content") != ""))
         .withColumn("fields", csv_fields.split_fields(F.col("content")))
         .withColumns({f"{name}_text": F.get("fields", F.col(f"{name}_at") - 1) for name in NEEDED_COLUMNS})
+        .withColumn("is_plain", csv_fields.are_plain_numbers(*[text[name] for name in NUMBER_COLUMNS]))
         .withColumns(
             {
                 "order_id": csv_fields.parse_text(text["order_id"]),
-                "customer_id": csv_fields.parse_whole_number(text["customer_id"], "bigint"),
-                "product_id": csv_fields.parse_whole_number(text["product_id"], "bigint"),
-                "quantity": csv_fields.parse_whole_number(text["quantity"], "int"),
-                "amount": csv_fields.parse_double(text["amount"]),
+                "customer_id": csv_fields.parse_whole_number(number["customer_id"], "bigint"),
+                "product_id": csv_fields.parse_whole_number(number["product_id"], "bigint"),
+                "quantity": csv_fields.parse_whole_number(number["quantity"], "int"),
+                "amount": csv_fields.parse_double(number["amount"]),
                 "order_date": csv_fields.parse_date(text["order_date"]),
             }
         )
-        .withColumns({"unit_price": unit_price("amount", csv_fields.parse_double(text["quantity"])), "reason": reason})
-        .select("file_name", "line_no", "is_record", *schemas.ORDER.names, "reason", "line")
+        .withColumn("unit_price", unit_price("amount", number["quantity"].cast("double")))
+        .select("file_name", "line_no", "is_record", *schemas.ORDER.names, reason.alias("reason"), "line")
     )

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.functions.dates import utc_now
 from ordermill.operators import deliveries
-from ordermill.operators.joins import matched, unmatched
 from ordermill.operators.order_files import ParsedFiles, faulty_lines, file_statuses, layouts_in_use
 from ordermill.scratch import materialize, short_lived_intermediates
 from ordermill.session import shuffle_partitions
@@ -44,10 +43,10 @@ class OrderLoader:
         self.orders.create_if_absent()
         self.ledger.create_if_absent()
 
-    def pending(self, rows: DataFrame) -> DataFrame:
-        """The rows whose ``file_name`` hasn't been loaded. A load that was stopped is finished first."""
+    def pending(self, files: DataFrame) -> DataFrame:
+        """Those of the distinct ``files`` that haven't been loaded. A load that was stopped is finished first."""
         self.record_stored_files()
-        return deliveries.unrecorded(rows, self.ledger.read())
+        return materialize(files.join(self.ledger.read().select("file_name").distinct(), "file_name", "left_anti"))
 
     def load_deliveries(self, delivered: DataFrame) -> None:
         """Load the pending files from rows that are already split into typed fields."""
@@ -57,7 +56,8 @@ class OrderLoader:
     @short_lived_intermediates()
     def store_deliveries(self, delivered: DataFrame) -> None:
         """All of ``load_deliveries`` but the new entries in the ledger."""
-        self._store(deliveries.with_paid_unit_price(self.pending(delivered)))
+        self.record_stored_files()
+        self._store(deliveries.with_paid_unit_price(deliveries.unrecorded(delivered, self.ledger.read())))
 
     @short_lived_intermediates()
     def load_folder(self, landing_dir: str, *, skip_malformed: bool = False) -> str | None:
@@ -68,18 +68,23 @@ class OrderLoader:
         ``skip_malformed`` lets them pass.
         """
         spark = self.warehouse.spark
-        files = materialize(self.pending(landing.list_order_files(spark, landing_dir)))
+        files = self.pending(landing.list_order_files(spark, landing_dir))
         parsed = ParsedFiles(landing.read_order_files(spark, landing_dir, files))
         first_malformed = report_malformed(self.warehouse.replace(QUARANTINE, parsed.faulty_lines()))
-        if first_malformed and not skip_malformed:
-            files = files.where(F.col("file_name") < first_malformed)
-        self.load_parsed(parsed, files)
+        self.load_parsed(parsed, files, first_malformed, skip_malformed=skip_malformed)
         return first_malformed
 
-    def load_parsed(self, parsed: ParsedFiles, files: DataFrame) -> None:
-        """Load those of the pending ``files`` that are well-formed."""
-        accepted = unmatched(files, parsed.faulty_lines(), "file_name")
-        self._store(matched(parsed.records(), files, "file_name"), accepted)
+    def load_parsed(
+        self, parsed: ParsedFiles, files: DataFrame, first_malformed: str | None, *, skip_malformed: bool
+    ) -> None:
+        """Load the pending ``files`` that were ``parsed``: those before the first malformed one, or all sound ones."""
+
+        def accepted(rows: DataFrame) -> DataFrame:
+            if first_malformed is None:
+                return rows
+            return parsed.well_formed(rows) if skip_malformed else rows.where(F.col("file_name") < first_malformed)
+
+        self._store(accepted(parsed.records()), accepted(files))
         self.record_stored_files()
 
     def record_stored_files(self) -> None:
@@ -178,7 +183,8 @@ def order_file_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     Ids and quantities are rounded half-even to whole numbers, and the unit price is computed before that rounding.
     The ledger plays no part, so this also shows what files that were loaded long ago contained.
     """
-    return ParsedFiles(read_table(spark, data_dir, "order_file_lines")).records()
+    parsed = ParsedFiles(read_table(spark, data_dir, "order_file_lines"))
+    return parsed.well_formed(parsed.records())
 
 
 def order_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:

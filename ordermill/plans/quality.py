@@ -47,9 +47,9 @@ _TEST_RUNS = schemas.table(tested_at=schemas.TIMESTAMP, status=schemas.TEXT, fai
 
 
 def check_orders(orders: DataFrame) -> quality.OrderFindings:
-    """Log the state of the order table and warn about what is wrong with it. Nothing is changed or raised."""
+    """Log the state of the stored orders and warn about what is wrong with them. Nothing is changed or raised."""
     found = quality.inspect_orders(orders, LOGGED_DUPLICATES)
-    log.info("The order table has %d rows, the latest of %s", found.total_rows, found.latest_order_date)
+    log.info("Checked %d orders, the latest of %s", found.total_rows, found.latest_order_date)
     log.log(logging.WARNING if found.null_order_ids else logging.INFO, "%d orders have no id", found.null_order_ids)
     if found.duplicate_ids:
         listed = ", ".join(f"{order_id!r} ({count} rows)" for order_id, count in found.most_repeated)

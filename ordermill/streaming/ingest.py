@@ -8,7 +8,6 @@ from ordermill.operators import deliveries
 from ordermill.operators.joins import matched
 from ordermill.operators.order_files import ParsedFiles
 from ordermill.plans.loading import OrderLoader, report_malformed
-from ordermill.scratch import materialize
 from ordermill.sources import landing
 from ordermill.sources.batches import BATCH
 from ordermill.sources.warehouse import Warehouse, watch_table
@@ -30,10 +29,10 @@ def ingest_order_files(warehouse: Warehouse, landing_dir: str, pace: Pace = CATC
 
     def load(arrived: DataFrame, batch: int) -> None:
         lines = landing.number_lines(arrived)
-        files = materialize(loader.pending(lines.where(F.col("line_no") == 1).select("file_name")))
+        files = loader.pending(lines.where(F.col("line_no") == 1).select("file_name"))
         parsed = ParsedFiles(matched(lines, files, "file_name"))
-        report_malformed(quarantine.write(batch, parsed.faulty_lines()))
-        loader.load_parsed(parsed, files)
+        first_malformed = report_malformed(quarantine.write(batch, parsed.faulty_lines()))
+        loader.load_parsed(parsed, files, first_malformed, skip_malformed=True)
 
     arriving = landing.watch_order_files(warehouse.spark, landing_dir, pace.max_files_per_batch)
     run_stream(arriving, warehouse, "order_files", load, pace)

@@ -1,10 +1,12 @@
-"""Stopping a job at a chosen point, as the loss of its process would."""
+"""Stopping a job at a chosen point, as the loss of its process would, and losing what an executor holds."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+from pyspark.sql import SparkSession
+
 from ordermill.sources.batches import BatchTable
 
 
@@ -24,6 +26,15 @@ def crash_after_write(table: str) -> Iterator[None]:
         yield
 
 
+def lose_executor_data(spark: SparkSession) -> None:
+    """Drop all shuffle output and all cached blocks."""
+    context = spark.sparkContext._jsc
+    environment = context.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd_id in list(context.getPersistentRDDs()):
+        environment.blockManager().removeRdd(rdd_id)
+
+
 def _crashing(table: str, *, after: bool):
     write = BatchTable.write
 

@@ -6,6 +6,7 @@ import pytest
 
 from ordermill.jobs import all_jobs
 from tests.compare import assert_matches_sql, statement_of
+from tests.crashes import lose_executor_data
 
 JOBS = all_jobs()
 STATED_JOBS = [name for name, job in JOBS.items() if statement_of(job)]
@@ -62,8 +63,10 @@ def test_on_the_sample_tables(spark, sample_dir, name):
 
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("name", LARGE_TABLE_JOBS)
-def test_when_nothing_is_small(spark, odd_dir, name):
-    check(spark, name, odd_dir)
+def test_when_nothing_is_small_and_again_after_losing_the_executors(spark, odd_dir, name):
+    result = check(spark, name, odd_dir)
+    lose_executor_data(spark)
+    assert_matches_sql(result, odd_dir, statement_of(JOBS[name]))
 
 
 @pytest.mark.parametrize("name", EMPTY_INPUT_JOBS)

@@ -11,7 +11,7 @@ from ordermill.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
 from tests.crashes import Crash, crash_before_write
 from tests.settings import settings
-from tests.shops import HEADER, ODD_FILES, land
+from tests.shops import HEADER, ODD_FILES, land, write
 
 
 def test_each_file_is_read_by_its_own_header(spark, odd_dir):
@@ -34,6 +34,15 @@ def test_a_faulty_line_gets_the_first_reason_that_applies(spark, odd_dir):
     )
 
 
+def test_only_plain_decimals_are_numbers_in_any_column(spark, tmp_path):
+    # Deliberately corrupted fields.
+    faulty = ['"1,2"', "+1", ".5", "5.", "-", "NaN", "1d", "1 ", "\N{ARABIC-INDIC DIGIT ONE}", "9" * 400]
+    records = [f"x,{',' * column}{text}" for text in faulty for column in range(4)]
+    lines = [{"file_name": "a.csv", "line_no": n, "line": line} for n, line in enumerate([HEADER, *records], 1)]
+    rejects = loading.order_file_rejects(spark, write(tmp_path, order_file_lines=lines))
+    assert_rows(rejects.select("line", "reason"), [(record, "bad_number") for record in records])
+
+
 def test_a_file_read_in_many_blocks_keeps_its_line_numbers(spark, tmp_path):
     files = {"large 100%+ü.csv": [f"line {n}" for n in range(1, 400)], **{f"{n:02}.csv": ["x"] for n in range(70)}}
     folder = land(tmp_path / "landing", files)
