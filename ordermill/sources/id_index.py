@@ -5,6 +5,7 @@ ids it can filter the history while scanning it. Beyond that the join would shuf
 that are stored in buckets are partitioned for that join already, so only the new ones are shuffled.
 """
 
+from functools import cached_property
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,8 @@ class IdIndex:
     """The table ``name`` with the ids of ``source``. It is optional: until it is built, ``source`` itself is read.
 
     The index notes how much of ``source`` it covers, and catches up whenever it is asked. The note is written last,
-    so a crash can only make it enter some ids twice, which changes no answer.
+    so a crash can only make it enter some ids twice, which changes no answer. It is built anew if ``source`` was
+    replaced, or if the history that ``source`` continues has gained or lost rows.
     """
 
     def __init__(self, warehouse: Warehouse, name: str, source: BatchTable):
@@ -37,7 +39,8 @@ class IdIndex:
         notes = self.warehouse.notes(self.name)
         if not notes:
             return self.source.read().select("order_id")
-        buckets, covered = notes["buckets"], notes.get("covers")
+        buckets = notes["buckets"]
+        covered = notes["covers"] if notes.get("adopted_rows") == self._adopted_rows else None
         if covered != self.source.bookmark():
             if (added := self.source.appended_since(covered)) is None:
                 self.build(buckets)
@@ -46,9 +49,14 @@ class IdIndex:
         index = self.warehouse.spark.table(self._declare(buckets))
         return materialize(index.join(_ids_by_bucket(orders, buckets), "order_id", "left_semi"))
 
+    @cached_property
+    def _adopted_rows(self) -> int:
+        return self.source.read(before=1).count()
+
     def _enter(self, orders: DataFrame, buckets: int, *, overwrite: bool) -> None:
         _ids_by_bucket(orders, buckets).write.insertInto(self._declare(buckets), overwrite)
-        self.warehouse.set_notes(self.name, buckets=buckets, covers=self.source.bookmark())
+        covered = self.source.bookmark()
+        self.warehouse.set_notes(self.name, buckets=buckets, covers=covered, adopted_rows=self._adopted_rows)
 
     def _declare(self, buckets: int) -> str:
         """Enter the folder in the session's catalog, the only place for Spark to learn of buckets; return its name."""

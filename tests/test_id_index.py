@@ -8,6 +8,7 @@ import pytest
 from ordermill import schemas
 from ordermill.literals import literal_rows
 from ordermill.sources import id_index
+from ordermill.sources.batches import BatchTable
 from ordermill.sources.id_index import IdIndex
 from ordermill.sources.warehouse import Warehouse
 from tests.compare import assert_rows
@@ -47,6 +48,14 @@ def test_the_index_forgets_the_ids_of_a_replaced_table(spark, index):
     assert_rows(index.stored_among(ids(spark, "7", "9")), [("9",)])
 
 
+def test_the_index_notices_that_an_adopted_history_has_grown(spark, warehouse):
+    def continuing(*history):
+        return IdIndex(warehouse, "ids", BatchTable(spark, warehouse.path("orders"), IDS, ids(spark, *history)))
+
+    continuing("7").build(buckets=2)
+    assert_rows(continuing("7", "8").stored_among(ids(spark, "8", "9")), [("8",)])
+
+
 @pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize("buckets", [2, 7])
 def test_only_the_new_ids_are_shuffled(spark, index, capsys, buckets):
