@@ -8,12 +8,14 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.filesystem import hadoop_path
 
-_written_in_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar("written_in_scope", default=None)
+_folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_written_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("written_in_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -25,6 +27,8 @@ def shared_folder(spark: SparkSession) -> str:
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can read and write.")
         folder = tempfile.mkdtemp(prefix="ordermill-")
+        file_system, path = hadoop_path(spark, folder)
+        file_system.deleteOnExit(path)
     if not checkpoint_dir:
         context.setCheckpointDir(folder)
     return folder.rstrip("/")
@@ -53,21 +57,29 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
     rows.write.mode("append").parquet(folder)
+    table = spark.read.schema(rows.schema).parquet(folder)
+    _folder_of[table] = folder
     if (written := _written_in_scope.get()) is not None:
-        written.append((spark, folder))
-    return spark.read.schema(rows.schema).parquet(folder)
+        written.append(table)
+    return table
+
+
+def discard(*tables: DataFrame) -> None:
+    """Remove tables that ``materialize`` returned and that nothing will read again. Any other is left alone."""
+    for table in tables:
+        if folder := _folder_of.pop(table, None):
+            file_system, path = hadoop_path(table.sparkSession, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
 
 
 @contextmanager
 def short_lived_intermediates() -> Iterator[None]:
     """Remove the tables materialized inside a block or a decorated function when it ends, so that none pile up."""
-    written: list[tuple[SparkSession, str]] = []
+    written: list[DataFrame] = []
     token = _written_in_scope.set(written)
     try:
         yield
     finally:
         _written_in_scope.reset(token)
-        for spark, folder in written:
-            file_system, path = hadoop_path(spark, folder)
-            file_system.delete(path, True)
-            file_system.cancelDeleteOnExit(path)
+        discard(*written)
