@@ -22,7 +22,7 @@ def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
     return pa.record_batch([pa.array(values, field.type) for values, field in zip(zip(*rows), schema)], schema=schema)
 
 
-def in_portions(items: Iterable[Item], weight: Callable[[Item], int], limit: int) -> Iterator[list[Item]]:
+def in_portions(items: Iterable[Item], weight: Callable[[Item], float], limit: float) -> Iterator[list[Item]]:
     """Runs of consecutive items, each ending with the item that brings its weight to ``limit``."""
     portion, held = [], 0
     for item in items:

@@ -11,6 +11,11 @@ def text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
 
 
+def valid_text_bytes() -> Column:
+    """``text_bytes`` with U+FFFD for whatever isn't UTF-8, which Spark's strings don't rule out."""
+    return F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary")
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

@@ -36,8 +36,10 @@ Keep = Literal["smallest", "largest"]
 Entry = tuple[int, bytes, int | None, dict, int]
 
 
-def distinct_texts(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int = TRIE_BYTES) -> DataFrame:
-    """Of the rows with identical text, the one with the smallest or largest ``doc_id``, and their ``group_size``.
+def distinct_texts(
+    docs: DataFrame, keep: Keep = "smallest", trie_bytes: int = TRIE_BYTES, count_as: str | None = None
+) -> DataFrame:
+    """Of the rows with identical text, the one with the smallest or largest ``doc_id``, and optionally their count.
 
     A null text equals the empty one, and stays null if its row is kept. A null id loses against any other. Of rows
     that agree in id and text exactly one stays, the same in every run. Texts of any length are compared whole, and
@@ -45,7 +47,7 @@ def distinct_texts(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int = T
     """
     if keep not in ("smallest", "largest"):
         raise ValueError("keep must be 'smallest' or 'largest'")
-    docs = docs.drop("group_size")
+    docs = docs.drop(count_as) if count_as else docs
     # The other columns travel under their positions, so their names can't clash with anything.
     carried = {at: f"c{at}" for at, name in enumerate(docs.columns) if name.lower() != "text"}
     entries = docs.select(
@@ -53,14 +55,14 @@ def distinct_texts(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int = T
         text_bytes().alias("content"),
         F.col("doc_id"),
         F.struct(F.isnull("text").alias("is_null"), *(docs[at].alias(as_) for at, as_ in carried.items())).alias("row"),
-        F.lit(1).cast("long").alias("group_size"),
+        F.lit(1).cast("long").alias("copies"),
     )
     combined = _through_tries(entries, _combine, keep, trie_bytes)
     at_owners = combined.repartition(F.length("content"), F.xxhash64("content")).sortWithinPartitions("subtree")
     text = F.when(~F.col("row.is_null"), F.col("content").cast("string"))
     return _through_tries(at_owners, _own, keep, trie_bytes).select(
         *((F.col("row")[carried[at]] if at in carried else text).alias(name) for at, name in enumerate(docs.columns)),
-        "group_size",
+        *([F.col("copies").alias(count_as)] if count_as else []),
     )
 
 
@@ -70,7 +72,7 @@ def copy_groups(docs: DataFrame, keep: Keep = "smallest", trie_bytes: int = TRIE
     ``kept`` says that the row has the id of the one that stays, so it also holds for repeats of that row.
     """
     digest = F.sha2(text_bytes(), 256).alias("text_sha256")
-    keepers = distinct_texts(docs.select("doc_id", "text"), keep, trie_bytes)
+    keepers = distinct_texts(docs.select("doc_id", "text"), keep, trie_bytes, count_as="group_size")
     groups = materialize(keepers.select(digest, F.col("doc_id").alias("keep_id"), "group_size"))
     members = lookup(materialize(docs.select("doc_id", digest)), groups, "text_sha256")
     kept = F.equal_null("doc_id", "keep_id").alias("kept")

@@ -1,13 +1,23 @@
 """The corpus operators with their production parameters, as jobs on a folder of tables."""
 
-from pyspark.sql import DataFrame, SparkSession
+from fractions import Fraction
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ordermill.llm.byte_bpe import tokenizer_path
 from ordermill.llm.columns import text_bytes
 from ordermill.llm.exact_dedup import copy_groups
+from ordermill.llm.jaccard_join import near_duplicate_groups
+from ordermill.llm.language_id import identify_languages, train_language_model
+from ordermill.llm.packing import pack_documents
+from ordermill.llm.quality import score_quality, train_quality_model
 from ordermill.llm.sharding import assign_shards, document_size
+from ordermill.llm.shingles import Similarity
 from ordermill.sources.warehouse import read_table
 
+PACKING_TOKENIZER = "byte_bpe_50k.json"
+
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
     """The place of every document in shards of nearly equal bytes, with a checksum of the text that arrived there."""
@@ -25,3 +35,36 @@ def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> Dat
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every document, the one with the largest id among those with the very same text."""
     return copy_groups(read_table(spark, data_dir, "documents"), keep="largest")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted language of every document, by a model that hasn't seen the ``held_out`` third."""
+    docs = read_table(spark, data_dir, "documents").withColumn("held_out", _fold(3) == 1)
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality score of every document, by a model that hasn't seen the labels of the ``held_out`` fifth."""
+    held_out = (_fold(5) == 0).alias("held_out")
+    docs = read_table(spark, data_dir, "documents")
+    model = train_quality_model(docs, read_table(spark, data_dir, "labels").where(~held_out))
+    return score_quality(docs, model).select("doc_id", held_out, "score", "predicted")
+
+
+def near_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The group of every document, where two link from a Jaccard similarity of 0.85 of their four-word shingles."""
+    groups = near_duplicate_groups(read_table(spark, data_dir, "documents"), Similarity(4, Fraction("0.85")))
+    return groups.select("doc_id", "n_shingles", "component_id")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The place of every piece of every document in sequences of 2048 tokens, with a checksum of its ids."""
+    pieces = pack_documents(read_table(spark, data_dir, "documents"), tokenizer_path(PACKING_TOKENIZER, tokenizer_dir))
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
+
+
+def _fold(folds: int) -> Column:
+    """A split by the checksum of the id as text. A row without an id is in no fold, and so never held out."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))
