@@ -16,6 +16,15 @@ def valid_text_bytes() -> Column:
     return F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary")
 
 
+def text_hash() -> Column:
+    return F.xxhash64(text_bytes()).alias("text_hash")
+
+
+def document_key() -> Column:
+    """Identifies a document even where ids are null or repeat, and is never null itself."""
+    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

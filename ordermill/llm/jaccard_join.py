@@ -12,21 +12,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.columns import unused_name
+from ordermill.llm.columns import document_key, unused_name
 from ordermill.llm.components import connected_components, with_roots
 from ordermill.llm.jaccard_tiles import link_tiles
-from ordermill.llm.shingles import BLOCK_BYTES, Similarity, shingle_profiles, text_hash
+from ordermill.llm.shingles import BLOCK_BYTES, Similarity, shingle_profiles
+from ordermill.llm.steps import written_steps
 from ordermill.operators.joins import lookup
-from ordermill.scratch import checkpoint, materialize, short_lived_intermediates
-from ordermill.session import defaulting_to
+from ordermill.scratch import checkpoint, materialize
 
 SLICE_SHINGLES = 1 << 17
 
 # What a set counts in a slice besides its shingles, which bounds the number of tiny sets there.
 _SET_OVERHEAD = 256
 _CELL = ["hub", "band"]
-# Every step ends in a written table, so its shuffle files can go at once instead of at some garbage collection.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def near_duplicate_groups(
@@ -46,7 +44,7 @@ def near_duplicate_groups(
     only if it has no other. Other columns are ignored, and no rows give no rows. The two sizes bound the memory of a
     task and don't change the result.
     """
-    with short_lived_intermediates(), defaulting_to(docs.sparkSession, _FREE_SHUFFLES):
+    with written_steps(docs.sparkSession):
         profiles = materialize(shingle_profiles(docs, similarity, block_bytes))
         row = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash")
         may_link = F.col("fingerprint").isNotNull()
@@ -77,7 +75,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     others = [docs[at] for at, name in enumerate(docs.columns) if name.lower() != "text"]
     repeats = Window.partitionBy(key).orderBy(F.isnull("text"), F.to_json(F.struct(*others)))
     return (
-        docs.withColumn(key, F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash()))
+        docs.withColumn(key, document_key())
         .withColumn(number, F.row_number().over(repeats))
         .where(F.col(number) == 1)
         .join(firsts.select(F.struct("doc_id", "text_hash").alias(key)).distinct(), key)

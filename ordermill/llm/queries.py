@@ -10,13 +10,17 @@ from ordermill.llm.columns import text_bytes
 from ordermill.llm.exact_dedup import copy_groups
 from ordermill.llm.jaccard_join import near_duplicate_groups
 from ordermill.llm.language_id import identify_languages, train_language_model
+from ordermill.llm.line_dedup import drop_repeated_runs
+from ordermill.llm.neighbours import build_index, nearest_neighbours
 from ordermill.llm.packing import pack_documents
 from ordermill.llm.quality import score_quality, train_quality_model
+from ordermill.llm.sentence_pieces import decode_ids, encode_texts
 from ordermill.llm.sharding import assign_shards, document_size
 from ordermill.llm.shingles import Similarity
 from ordermill.sources.warehouse import read_table
 
 PACKING_TOKENIZER = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def balanced_shards(spark: SparkSession, data_dir: str, shards: int = 24) -> DataFrame:
@@ -65,6 +69,26 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pieces.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 20, query_every: int = 20) -> DataFrame:
+    """The nearest neighbours, among all embeddings, of those whose id is a multiple of ``query_every``."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(build_index(vectors), vectors.where(F.col("vec_id") % query_every == 0), k)
+
+
+def sentence_piece_ids(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """The ids of every document, and whether decoding them gives its text back."""
+    model_file = tokenizer_path(PIECE_MODEL, tokenizer_dir)
+    coded = decode_ids(encode_texts(read_table(spark, data_dir, "documents"), model_file), model_file)
+    round_trip = F.equal_null("decoded", "text").alias("round_trip")
+    return coded.select("doc_id", "ids", F.array_size("ids").alias("n_tokens"), round_trip)
+
+
+def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document without the runs of lines that occur earlier in the corpus, and where those came from."""
+    cleaned = drop_repeated_runs(read_table(spark, data_dir, "documents"))
+    return cleaned.select("doc_id", "text", "removed_lines", "removed_runs")
+
+
 def _fold(folds: int) -> Column:
     """A split by the checksum of the id as text. A row without an id is in no fold, and so never held out."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds, F.lit(-1))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from ordermill.llm.arrays import batch_of, binary_array, flat_bytes, run_starts, sorted_distinct
-from ordermill.llm.columns import text_bytes
+from ordermill.llm.columns import text_bytes, text_hash
 from ordermill.llm.words import WHITE_SPACE, hashed_ngrams, hashed_words
 from ordermill.session import shuffle_partitions
 
@@ -62,11 +62,6 @@ class Similarity:
         return F.floor(size * self.threshold.denominator / self.threshold.numerator)
 
 
-def text_hash() -> Column:
-    """Tells apart the rows that have the same ``doc_id``."""
-    return F.xxhash64(text_bytes()).alias("text_hash")
-
-
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:
     """Each text's sorted 64-bit shingle hashes. Fewer words than a shingle has are one shingle, and none are none."""
     data, offsets = flat_bytes(texts)
