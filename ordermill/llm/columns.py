@@ -25,6 +25,11 @@ def document_key() -> Column:
     return F.struct(F.col("doc_id").cast("long").alias("doc_id"), text_hash())
 
 
+def named(name: str) -> Column:
+    """The column of exactly this name, even if it holds dots."""
+    return F.col(f"`{name.replace('`', '``')}`")
+
+
 def unused_name(rows: DataFrame, stem: str) -> str:
     """A name for a working column that none of the caller's columns has."""
     taken = {name.lower() for name in rows.columns}

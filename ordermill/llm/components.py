@@ -22,7 +22,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         if remaining.isEmpty():
             return roots
         edges, merged = remaining, _contraction(remaining)
-        earlier, roots = roots, materialize(with_roots(roots, merged, "root").unionByName(merged))
+        earlier, roots = roots, materialize(merged.unionByName(with_roots(roots, merged, "root")))
         discard(earlier)
 
 

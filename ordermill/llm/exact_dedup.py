@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from ordermill.llm.arrays import batch_of, in_portions, rows_of
-from ordermill.llm.columns import text_bytes
+from ordermill.llm.columns import named, text_bytes
 from ordermill.llm.patricia import PatriciaTrie
 from ordermill.operators.joins import lookup
 from ordermill.scratch import materialize
@@ -49,19 +49,20 @@ def distinct_texts(
         raise ValueError("keep must be 'smallest' or 'largest'")
     docs = docs.drop(count_as) if count_as else docs
     # The other columns travel under their positions, so their names can't clash with anything.
-    carried = {at: f"c{at}" for at, name in enumerate(docs.columns) if name.lower() != "text"}
+    carried = {name: f"c{at}" for at, name in enumerate(docs.columns) if name.lower() != "text"}
+    row = F.struct(F.isnull("text").alias("is_null"), *(named(name).alias(field) for name, field in carried.items()))
     entries = docs.select(
         (F.crc32(text_bytes()) % SUBTREES).alias("subtree"),
         text_bytes().alias("content"),
         F.col("doc_id"),
-        F.struct(F.isnull("text").alias("is_null"), *(docs[at].alias(as_) for at, as_ in carried.items())).alias("row"),
+        row.alias("row"),
         F.lit(1).cast("long").alias("copies"),
     )
     combined = _through_tries(entries, _combine, keep, trie_bytes)
     at_owners = combined.repartition(F.length("content"), F.xxhash64("content")).sortWithinPartitions("subtree")
     text = F.when(~F.col("row.is_null"), F.col("content").cast("string"))
     return _through_tries(at_owners, _own, keep, trie_bytes).select(
-        *((F.col("row")[carried[at]] if at in carried else text).alias(name) for at, name in enumerate(docs.columns)),
+        *((F.col("row")[carried[name]] if name in carried else text).alias(name) for name in docs.columns),
         *([F.col("copies").alias(count_as)] if count_as else []),
     )
 

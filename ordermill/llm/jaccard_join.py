@@ -12,7 +12,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ordermill.llm.columns import document_key, unused_name
+from ordermill.llm.columns import document_key, named, unused_name
 from ordermill.llm.components import connected_components, with_roots
 from ordermill.llm.jaccard_tiles import link_tiles
 from ordermill.llm.shingles import BLOCK_BYTES, Similarity, shingle_profiles
@@ -72,7 +72,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     """One row, unchanged, of each of the ``near_duplicate_groups``: that with the smallest id, and only once."""
     key, number = unused_name(docs, "key"), unused_name(docs, "number")
     firsts = near_duplicate_groups(docs, similarity).where("is_first")
-    others = [docs[at] for at, name in enumerate(docs.columns) if name.lower() != "text"]
+    others = [named(name) for name in docs.columns if name.lower() != "text"]
     repeats = Window.partitionBy(key).orderBy(F.isnull("text"), F.to_json(F.struct(*others)))
     return (
         docs.withColumn(key, document_key())

@@ -19,6 +19,7 @@ from ordermill.scratch import materialize
 # The vector components in a shard of the index or a block of queries.
 GROUP_VALUES = 1 << 20
 LEAF_SIZE = 128
+RELAXATION = 1.2
 
 _SEARCHED_VALUES = 1 << 15
 _TREE = "dimension int, shard long, ids binary, vectors binary, vantages binary, radii binary"
@@ -45,7 +46,7 @@ def build_index(vectors: DataFrame, shard_values: int = GROUP_VALUES, leaf_size:
 
 
 def nearest_neighbours(
-    index: DataFrame, queries: DataFrame, k: int, relaxation: float = 1.2, block_values: int = GROUP_VALUES
+    index: DataFrame, queries: DataFrame, k: int, relaxation: float = RELAXATION, block_values: int = GROUP_VALUES
 ) -> DataFrame:
     """For each query the ``k`` largest inner products found: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
