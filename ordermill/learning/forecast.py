@@ -1,11 +1,11 @@
 """A forecast of the monthly revenue per product category.
 
-The categories share one season, and the small ones are too noisy to show it. So the shop's total is forecast, as
-the same month a year earlier times the recent growth, and split by the categories' shares of the past year.
+The categories share one season, and the small ones are too noisy to show it. So the shop's total is forecast, as a
+growth rate and a factor per calendar month, and split by the categories' shares. All months of the history count in
+both, the older ones less.
 """
 
-from statistics import fmean, median
-
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,8 +18,12 @@ from ordermill.sources.warehouse import read_star
 
 HORIZON_MONTHS = 3
 SEASON_MONTHS = 12
-# Growth is the median over this many months, so that an outage in this year or the last doesn't bend it.
-RECENT_MONTHS = 6
+HALF_LIFE_MONTHS = 12
+# A month that is off by more than about this fraction loses weight, so that an outage doesn't bend the fit.
+USUAL_ERROR = 0.05
+# Draws growth and season towards none, which decides where the history is too short to tell them apart.
+SHRINKAGE = 0.1
+REWEIGHTINGS = 30
 
 
 def revenue_forecast(spark: SparkSession, data_dir: str, backtest: bool = True) -> DataFrame:
@@ -43,10 +47,10 @@ def forecast(months: DataFrame, first_month: Column) -> DataFrame:
     step = months_from(first_month, "order_date")
     amount = F.col("amount")
     actuals = [total_or_zero(F.when(step == ahead, amount)) for ahead in range(HORIZON_MONTHS)]
-    past_year = F.greatest(total(F.when(step.between(-SEASON_MONTHS, -1), amount)), F.lit(0.0))
+    weight = F.greatest(F.sum(F.when(step < 0, amount * F.pow(2.0, step / HALF_LIFE_MONTHS))), F.lit(0.0))
     categories = (
         months.groupBy("category")
-        .agg(F.min(step).alias("first"), past_year.alias("weight"), F.array(*actuals).alias("actuals"))
+        .agg(F.min(step).alias("first"), weight.alias("weight"), F.array(*actuals).alias("actuals"))
         .where(F.col("first") < 0)
     )
     share = F.coalesce(F.try_divide("weight", categories.agg(F.sum("weight")).scalar()), F.lit(0.0))
@@ -60,14 +64,20 @@ def forecast(months: DataFrame, first_month: Column) -> DataFrame:
 
 
 def _shop_totals(history: DataFrame) -> list[float]:
-    """The forecast for the whole shop, from its totals of the last eighteen months; ``step`` -1 is the last.
+    """The forecast for the whole shop: a Huber regression on the logarithm of each month's total before ``step`` 0."""
+    months = history.where(F.col("step") < 0).groupBy("step").agg(total("amount").alias("amount"))
+    earning = sorted(months.where(F.col("amount") > 0).collect())
+    if not earning:
+        return [0.0] * HORIZON_MONTHS
+    steps, amounts = map(np.array, zip(*earning))
+    features, target, recency = _features(steps), np.log(amounts), 2.0 ** ((steps - steps[-1]) / HALF_LIFE_MONTHS)
+    penalty, weights = np.diag([0.0] + [SHRINKAGE] * (1 + SEASON_MONTHS)), recency
+    for _ in range(REWEIGHTINGS):
+        fit = np.linalg.solve(features.T * weights @ features + penalty, features.T * weights @ target)
+        weights = recency * USUAL_ERROR / np.maximum(np.abs(target - features @ fit), USUAL_ERROR)
+    return np.exp(_features(np.arange(HORIZON_MONTHS)) @ fit).tolist()
 
-    A month that has no counterpart with sales a year earlier gets the mean of the recent ones.
-    """
-    needed = history.where(F.col("step").between(-SEASON_MONTHS - RECENT_MONTHS, -1))
-    revenue = dict(needed.groupBy("step").agg(total("amount").alias("amount")).where(F.col("amount") > 0).collect())
-    recent = [step for step in range(-RECENT_MONTHS, 0) if step in revenue]
-    ratios = [revenue[step] / revenue[step - SEASON_MONTHS] for step in recent if step - SEASON_MONTHS in revenue]
-    growth, level = median(ratios or [1.0]), fmean([revenue[step] for step in recent] or [0.0])
-    year_before = [revenue.get(ahead - SEASON_MONTHS) for ahead in range(HORIZON_MONTHS)]
-    return [level if earlier is None else earlier * growth for earlier in year_before]
+
+def _features(steps: np.ndarray) -> np.ndarray:
+    """The level, the time in years and the calendar month."""
+    return np.column_stack([np.ones(len(steps)), steps / SEASON_MONTHS, np.eye(SEASON_MONTHS)[steps % SEASON_MONTHS]])

@@ -1,24 +1,28 @@
 """Product recommendations from what other customers bought together.
 
-Every product in a customer's basket votes for the products that its buyers most often bought as well. Best sellers
-are close to everything, so their votes are damped. They fill the list of a customer whose basket yields too few.
+Every product in a customer's basket votes for all products that its buyers bought as well, with the square of their
+number, so that a few strong ties outweigh many chance ones. Best sellers are close to everything, so votes for them are
+damped. They win ties, and so fill the list of a customer whose basket yields too few.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Iterator
+from functools import reduce
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ordermill.learning.holdout import days_before_latest
-from ordermill.operators.baskets import baskets_of, buyer_counts, closest_products, purchases
-from ordermill.operators.joins import lookup, measured
-from ordermill.operators.ordering import rows_before, with_running
-from ordermill.operators.partitioning import spread_for_expansion
+from ordermill.operators.baskets import baskets_of, buyer_counts, common_buyers, purchases
 from ordermill.scratch import materialize
 from ordermill.sources.warehouse import read_orders
 
 TEST_DAYS = 90
-# The k of this nearest-neighbour model. A product's neighbours are chosen from exact counts over all products.
-NEIGHBOURS = 25
-POPULARITY_DAMPING = 0.4
+POPULARITY_DAMPING = 0.8
+# The most votes that are broadcast at once. A larger catalogue is scored in several ranges of products.
+VOTES_PER_BLOCK = 1 << 22
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, top: int = 5, backtest: bool = True) -> DataFrame:
@@ -36,35 +40,41 @@ def product_recommendations(spark: SparkSession, data_dir: str, top: int = 5, ba
 def recommend(bought: DataFrame, top: int) -> DataFrame:
     """Per customer, the ``top`` products that others bought and they didn't; fewer only if there are no more."""
     baskets = baskets_of(bought)
-    buyers = buyer_counts(baskets)
-    best_sellers = with_running(buyers, [F.desc("buyers"), "product_id"], slot=rows_before())
-    fillers = measured(best_sellers.select("slot", F.col("product_id").alias("best_seller")))
-    # A customer gets a slot per product owned and ``top`` more, so that enough of the slots' best sellers are new.
-    slots = (
-        spread_for_expansion(baskets, "customer_id")
-        .select("customer_id", F.posexplode(F.concat("basket", F.array_repeat(F.lit(None), top))))
-        .toDF("customer_id", "slot", "product_id")
-    )
-    filled = lookup(lookup(slots, _votes_by_product(baskets, buyers), "product_id"), fillers, "slot")
-    # A null vote rules a product out, and best sellers get just enough to rank below all real votes, in order.
-    veto, filler = _vote("product_id", F.lit(None)), _vote("best_seller", -F.col("slot"))
-    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), "product_id")
-    return (
-        filled.select("customer_id", F.inline(F.concat(F.array(veto, filler), F.coalesce("votes", F.array()))))
-        .groupBy("customer_id", "product_id")
-        .agg(F.sum("vote").alias("score"), F.bool_or(F.isnull("vote")).alias("owned"))
-        .where(F.isnotnull("product_id") & ~F.col("owned"))
-        .select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
-        .where(F.col("position") <= top)
-    )
+    catalogue = buyer_counts(baskets).toArrow().sort_by([("buyers", "descending"), ("product_id", "ascending")])
+    pairs, ids = materialize(common_buyers(baskets)), sorted(catalogue["product_id"].to_pylist()) or [0]
+    width = max(VOTES_PER_BLOCK // len(ids), 1)
+    ranges = [(ids[start], ids[start : start + width][-1]) for start in range(0, len(ids), width)]
+    candidates = reduce(DataFrame.union, [_best_in_range(baskets, pairs, catalogue, *ends, top) for ends in ranges])
+    best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("buyers"), "product_id")
+    ranked = candidates.select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
+    return ranked.where(F.col("position") <= top)
 
 
-def _vote(product: str, weight: Column) -> Column:
-    return F.struct(F.col(product).alias("product_id"), weight.cast("bigint").alias("vote"))
+def _best_in_range(
+    baskets: DataFrame, pairs: DataFrame, catalogue: pa.Table, first_id: int, last_id: int, top: int
+) -> DataFrame:
+    """Each customer's best new products within a range of ids. The ``catalogue`` has the best sellers first."""
+    products = catalogue["product_id"].combine_chunks()
+    offered = catalogue.filter((pc.field("product_id") >= first_id) & (pc.field("product_id") <= last_id))
+    counts = pairs.where(F.col("other_product_id").between(first_id, last_id)).toArrow()
+    votes = np.zeros((len(products), len(offered)))
+    voters = pc.index_in(counts["product_id"], products).to_numpy()
+    votes[voters, pc.index_in(counts["other_product_id"], offered["product_id"]).to_numpy()] = counts["common_buyers"]
+    votes = votes**2 / np.outer(catalogue["buyers"], offered["buyers"].to_numpy() ** POPULARITY_DAMPING)
+    # A product rules itself out.
+    votes[pc.index_in(offered["product_id"], products).to_numpy(), np.arange(len(offered))] = -np.inf
+    shared = baskets.sparkSession.sparkContext.broadcast(votes)
 
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            owned = pc.index_in(batch["basket"].flatten(), products).to_numpy()
+            chosen, scores = [], []
+            for basket in np.split(owned, np.cumsum(batch["basket"].value_lengths())[:-1]):
+                totals = shared.value[np.sort(basket)].sum(axis=0)
+                chosen.append(np.argsort(-totals, kind="stable")[:top].copy())
+                scores.append(totals[chosen[-1]])
+            best = offered.take(np.concatenate(chosen)).append_column("score", [np.concatenate(scores)])
+            best = best.append_column("customer_id", [np.repeat(batch["customer_id"].to_numpy(), len(chosen[0]))])
+            yield from best.filter(pc.is_finite(best["score"])).to_batches()
 
-def _votes_by_product(baskets: DataFrame, buyers: DataFrame) -> DataFrame:
-    """Each product's ``votes``. They are whole numbers, so that their sums don't depend on the order of adding."""
-    strength = F.col("common_buyers") / F.col("buyers") / F.pow("other_buyers", POPULARITY_DAMPING)
-    votes = F.collect_list(_vote("other_product_id", strength * 1e12)).alias("votes")
-    return materialize(closest_products(baskets, buyers, NEIGHBOURS).groupBy("product_id").agg(votes))
+    return baskets.mapInArrow(score, "product_id bigint, buyers bigint, score double, customer_id bigint")

@@ -41,19 +41,23 @@ def buyer_counts(baskets: DataFrame) -> DataFrame:
     return measured(products.groupBy("product_id").agg(F.count("*").alias("buyers")))
 
 
-def closest_products(baskets: DataFrame, buyers: DataFrame, top: int) -> DataFrame:
-    """For each product the ``top`` others by ``common_buyers``, with the ``buyers`` and ``other_buyers`` of the two."""
-    most_common = Window.partitionBy("product_id").orderBy(F.desc("common_buyers"), "other_product_id")
+def common_buyers(baskets: DataFrame) -> DataFrame:
+    """The ``common_buyers`` of each ``product_id`` and every ``other_product_id`` that has any."""
     tallies = baskets.select("basket").mapInArrow(tally_baskets, _TALLY)
-    closest = (
+    return (
         spread_for_expansion(tallies, "product_id")
         .select("product_id", F.inline(F.arrays_zip("others", "counts")))
         .where(F.col("others") != F.col("product_id"))
         .groupBy("product_id", F.col("others").alias("other_product_id"))
         .agg(F.sum("counts").alias("common_buyers"))
-        .withColumn("position", F.row_number().over(most_common))
-        .where(F.col("position") <= top)
     )
+
+
+def closest_products(baskets: DataFrame, buyers: DataFrame, top: int) -> DataFrame:
+    """For each product the ``top`` others by ``common_buyers``, with the ``buyers`` and ``other_buyers`` of the two."""
+    most_common = Window.partitionBy("product_id").orderBy(F.desc("common_buyers"), "other_product_id")
+    ranked = common_buyers(baskets).withColumn("position", F.row_number().over(most_common))
+    closest = ranked.where(F.col("position") <= top)
     other_buyers = buyers.toDF("other_product_id", "other_buyers")
     return lookup(closest.join(buyers, "product_id"), other_buyers, "other_product_id", "inner")
 

@@ -5,6 +5,7 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
+from ordermill.learning import recommendations
 from ordermill.learning.clusters import customer_value_clusters
 from ordermill.learning.customer_outlook import customer_ltv_forecast, repeat_purchase_model
 from ordermill.learning.forecast import revenue_forecast
@@ -88,6 +89,22 @@ def test_the_revenue_forecast_beats_repeating_the_last_month(spark, sample_dir):
     assert error < sum(abs(actual - revenue.get((category, last_known), 0.0)) for category, _, actual in expected)
 
 
+def test_even_the_oldest_month_counts_in_the_forecast(spark, tmp_path):
+    def forecast(first_amount):
+        days = [f"{year}-{month:02}-01" for year in (2022, 2023, 2024) for month in range(1, 13)]
+        orders = [shops.order(day, amount=100.0 if day > days[0] else first_amount, day=day) for day in days]
+        data_dir = shops.write(tmp_path / str(first_amount), incremental_orders=orders)
+        return [row.forecast_revenue for row in revenue_forecast(spark, data_dir).collect()]
+
+    assert forecast(100.0) == pytest.approx([100] * 3) != forecast(10_000.0)
+
+
+def test_recommendations_do_not_depend_on_how_the_catalogue_is_cut(spark, odd_dir, monkeypatch):
+    whole = rows_of(product_recommendations(spark, odd_dir, top=2))
+    monkeypatch.setattr(recommendations, "VOTES_PER_BLOCK", 24)
+    assert_rows(product_recommendations(spark, odd_dir, top=2), whole)
+
+
 @pytest.mark.parametrize("shop", ["sample_dir", "odd_dir"])
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
