@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.jobs import all_jobs
 from ordermill.plans.agent import SHARED_SESSION, answer_questions, configured_model
+from ordermill.plans.compaction import compact_orders
 from ordermill.plans.daily import STAGE_ATTEMPTS, DailyJob, Delivery
 from ordermill.plans.dimensions import load_snapshot
 from ordermill.plans.fact import FactUpdate, fact_ids, read_fact
@@ -85,13 +86,19 @@ def build(args: Namespace) -> bool:
 
 
 def index(args: Namespace) -> bool:
-    """Keep the ids of the orders and the fact in buckets, so that not even a very large load shuffles the history."""
+    """Write the bucketed ids of the orders and the fact anew, to merge their files or change the number of buckets."""
     warehouse = _warehouse(args)
     for ids in (OrderLoader(warehouse).ids, fact_ids(warehouse)):
         ids.build(args.buckets)
     return True
 
 
+def compact(args: Namespace) -> bool:
+    """Merge the batches that the loads of each past month have left in the order table and the ledger."""
+    compact_orders(OrderLoader(_warehouse(args)))
+    return True
+
+
 def check(args: Namespace) -> bool:
     """Check the order table and run the data tests on the built models."""
     warehouse = _warehouse(args)
@@ -172,6 +179,7 @@ def _parser() -> ArgumentParser:
     add(snapshot, *warehouse, "--customers", "--products", "--orders")
     add(build, *warehouse, "--fact-update")
     add(index, *warehouse, "--buckets")
+    add(compact, *warehouse)
     add(check, *warehouse)
     add(export, *warehouse, "--to", "--overwrite", "marts")
     add(figure, *warehouse, "--output", "figure")

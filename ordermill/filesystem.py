@@ -21,6 +21,12 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(resolved)
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    file_system, resolved = hadoop_path(spark, path)
+    status = file_system.getFileStatus(resolved)
+    return status.isFile() and status.getLen() > 0
+
+
 def touch(spark: SparkSession, path: str) -> None:
     file_system, resolved = hadoop_path(spark, path)
     file_system.createNewFile(resolved)
@@ -48,5 +54,30 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 def glob(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     file_system, resolved = hadoop_path(spark, f"{folder}/{pattern}")
-    statuses = file_system.globStatus(resolved) or ()
-    return [statuses[index].getPath().toString() for index in range(len(statuses))]
+    return _paths(spark, file_system.globStatus(resolved))
+
+
+def list_folder(spark: SparkSession, folder: str) -> list[str]:
+    """The paths of everything in a folder. Unlike ``glob``, this copes with any name."""
+    file_system, resolved = hadoop_path(spark, folder)
+    return _paths(spark, file_system.listStatus(resolved))
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file. Local checksum files are bypassed, since Hadoop can't name them for a name with a colon."""
+    (source_system, source_path), destination = hadoop_path(spark, source), hadoop_path(spark, target)
+    if source_system.getScheme() == "file":
+        source_system = source_system.getRawFileSystem()
+    _file_util(spark).copy(source_system, source_path, *destination, False, spark._jsc.hadoopConfiguration())
+
+
+def _paths(spark: SparkSession, statuses) -> list[str]:
+    """The paths are joined in the JVM, because a call for each would take far longer than the listing."""
+    if not statuses:
+        return []
+    paths = getattr(spark._jvm, "scala.Predef").genericWrapArray(_file_util(spark).stat2Paths(statuses))
+    return paths.mkString("\0").split("\0")
+
+
+def _file_util(spark: SparkSession):
+    return getattr(spark._jvm, "org.apache.hadoop.fs.FileUtil")

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill.functions.money import unit_price
-from ordermill.operators.joins import lookup, lookup_rare, matched, narrow_to, unmatched
+from ordermill.operators.joins import lookup, matched, narrow_to, unmatched
 from ordermill.operators.ordering import sum_before, with_running
 from ordermill.scratch import materialize
 
@@ -63,7 +63,7 @@ def new_orders(deliveries: DataFrame, stored: DataFrame) -> DataFrame:
     """The delivered rows to append: the first file with an id wins, repeats within it and null ids all stay."""
     contested = contested_ids(deliveries, stored).withColumn("_contested", F.lit(True))
     is_new = F.isnull("_contested") | (F.col("kept_file") == F.col("file_name"))
-    return lookup_rare(deliveries, contested, "order_id").where(is_new).select(deliveries.columns)
+    return lookup(deliveries, contested, "order_id").where(is_new).select(deliveries.columns)
 
 
 def with_paid_unit_price(deliveries: DataFrame) -> DataFrame:

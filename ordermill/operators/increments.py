@@ -5,24 +5,33 @@ from pyspark.sql import functions as F
 
 from ordermill.functions.dates import day_of
 from ordermill.functions.money import total_or_zero
-from ordermill.operators.deliveries import last_versions
-from ordermill.operators.joins import lookup, measured, narrow_to
+from ordermill.operators.deliveries import ORDER_VALUES, last_versions
+from ordermill.operators.joins import lookup, measured, narrow_to, unmatched
 from ordermill.operators.ordering import max_before, with_running
 
 
-def loaded_after(orders: DataFrame, fact: DataFrame) -> DataFrame:
-    """The orders that were loaded after everything in the fact. Both have the ``order_batch`` of their load.
+def appended_after(orders: DataFrame, fact: DataFrame) -> DataFrame:
+    """The orders of the loads that came after all those in the fact. Both have the ``order_batch`` of their load.
 
-    This keeps the earlier loads out of the scan, and it is the only way to tell whether an order without an id is
-    new. Batch numbers don't depend on any clock. Only in an adopted history, batch 0, does ``created_at`` decide.
+    This keeps the earlier loads out of the scan. Batch numbers don't depend on any clock.
     """
-    batch, load_time = F.col("order_batch"), F.col("created_at")
-    last_batch, last_adopted = fact.agg(F.max(batch), F.max(F.when(batch == 0, load_time)).cast("string")).first()
-    appended, adopted = orders.where(batch > (last_batch or 0)), orders.where(batch == 0)
-    if last_adopted is not None:
-        adopted = adopted.where(load_time > F.lit(last_adopted).cast("timestamp_ntz"))
-    # An adopted history seldom grows. Counting reads one of its columns, where the union would read them all.
-    return appended.union(adopted) if adopted.count() else appended
+    (last_batch,) = fact.agg(F.max("order_batch")).first()
+    return orders.where(F.col("order_batch") > (last_batch or 0))
+
+
+def possibly_unseen(orders: DataFrame, fact: DataFrame) -> DataFrame:
+    """All orders with an id, and those without one that the fact lacks, whenever they were loaded.
+
+    An order without an id is recognized by its values, its load time and its batch.
+    """
+    has_id, identity = F.isnotnull("order_id"), [*ORDER_VALUES, "created_at", "order_batch"]
+    unseen = unmatched(orders.where(~has_id), fact.where(~has_id), identity, nulls_match=True)
+    return orders.where(has_id).unionByName(unseen)
+
+
+def fingerprint(orders: DataFrame) -> str:
+    """A value that changes when the orders' ids or load times do. It costs a scan of these two, and no shuffle."""
+    return str(orders.agg(F.sum(F.xxhash64("order_id", "created_at").cast("decimal(38, 0)"))).first()[0])
 
 
 def above_greatest_id(orders: DataFrame, fact: DataFrame) -> DataFrame:

@@ -6,15 +6,12 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.bloom import MAX_KEYS, BloomFilter
 from ordermill.scratch import materialize
 from ordermill.session import shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into pieces of about this fraction of a partition.
 HOT_PIECE = 0.1
-# A Bloom filter pays when there are this many stored bytes to filter for each key in it.
-FILTER_PAYS_FROM = 12
 
 _PLACE = "_place"
 
@@ -46,7 +43,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nu
         return _join(rows, F.broadcast(table), keys, how, nulls_match)
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*_typed_like(rows, keys))
-    pieces = _pieces_of_hot_keys(rows, key_hash, partitions)
+    pieces = pieces_of_hot_keys(rows, key_hash, partitions)
     if not pieces:
         return _join(rows, table, keys, how, nulls_match)
     sides = _salted(rows, table, key_hash, pieces, partitions)
@@ -57,52 +54,49 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nu
     return _join(*sides, [*keys, _PLACE], how, nulls_match).drop(_PLACE)
 
 
-def lookup_rare(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
-    """A left ``lookup`` in a table that few of the rows match. Most of the others then bypass any shuffle."""
-    if not fits_broadcast(table) and (bloom := _bloom_filter(rows, table.select(on))):
-        return lookup(bloom.candidates(rows), table, on).unionByName(bloom.ruled_out(rows), allowMissingColumns=True)
-    return lookup(rows, table, on)
-
-
 def matched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. Either side may be skewed."""
-    keys = _key_set(others, on)
-    if bloom := _bloom_filter(rows, keys):
-        rows = bloom.candidates(rows)
-    return lookup(rows, keys, on, "left_semi", nulls_match=nulls_match)
+    return lookup(rows, key_set(others, on), on, "left_semi", nulls_match=nulls_match)
 
 
 def unmatched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
     """The ``rows`` that aren't ``matched``."""
-    keys = _key_set(others, on)
-    bloom = _bloom_filter(rows, keys)
-    checked = lookup(bloom.candidates(rows) if bloom else rows, keys, on, "left_anti", nulls_match=nulls_match)
-    return checked.unionByName(bloom.ruled_out(rows)) if bloom else checked
+    return lookup(rows, key_set(others, on), on, "left_anti", nulls_match=nulls_match)
+
+
+def key_set(table: DataFrame, on: Keys) -> DataFrame:
+    """The table's keys, fit for a semi or anti ``lookup``: few enough to broadcast, or else without repeats."""
+    keys = table.select(on)
+    return keys if fits_broadcast(keys) else measured(keys.distinct())
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """``rows`` with at least those whose key is in ``wanted``: a cut to make before a shuffle on that key.
 
-    It lets a day's orders be checked against years of history by scanning the history instead of shuffling it.
-    Few keys are broadcast as they are, many as a Bloom filter of bounded size. With more, no cut is made.
+    It is made only if the keys can be broadcast, and then lets a history be scanned instead of shuffled.
     """
     keys = wanted.select(key)
-    if bloom := _bloom_filter(rows, keys):
-        return bloom.candidates(rows)
     return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 
-def _bloom_filter(rows: DataFrame, keys: DataFrame) -> BloomFilter | None:
-    """A filter for keys that are too many to broadcast, if they fit one and it would spare many of the rows.
+def pieces_of_hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> dict[int, int]:
+    """The hashes of the keys that would fill half a partition or more, hottest first, and over how many to spread each.
 
-    The keys are counted, because Spark's estimate for one day's part of a table is that of the whole table.
+    There can't be more than two such keys per partition, and only they leave the executors. The sample decides how
+    the rows are spread, never which are joined.
     """
-    if fits_broadcast(keys):
-        return None
-    key_count = keys.count()
-    if key_count > MAX_KEYS or _estimated_bytes(rows) < key_count * FILTER_PAYS_FROM:
-        return None
-    return BloomFilter(keys.select(_typed_like(rows, keys.columns)), key_count)
+    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
+    hot = sorted(counts.where(filled >= 0.5).select(filled, "key").collect(), reverse=True)
+    return {key: min(ceil(part / HOT_PIECE), partitions) for part, key in hot}
+
+
+def salt_count(key_hash: Column, pieces: dict[int, int]) -> Column:
+    """Into how many pieces the key is cut, given the ``pieces_of_hot_keys``."""
+    if not pieces:
+        return F.lit(1)
+    pieces_by_hash = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
+    return F.when(key_hash.isin(list(pieces)), pieces_by_hash[key_hash]).otherwise(1)
 
 
 def _typed_like(rows: DataFrame, keys: list[str]) -> list[Column]:
@@ -115,11 +109,6 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _key_set(table: DataFrame, on: Keys) -> DataFrame:
-    keys = table.select(on)
-    return keys if fits_broadcast(keys) else measured(keys.distinct())
-
-
 def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, nulls_match: bool) -> DataFrame:
     if not nulls_match:
         return rows.join(table, keys, how)
@@ -132,23 +121,10 @@ def _salted(
     rows: DataFrame, table: DataFrame, key_hash: Column, pieces: dict[int, int], partitions: int
 ) -> list[DataFrame]:
     """Both sides with a partition number: a run of them for a hot key, with a copy of its table rows for each."""
-    pieces_by_hash = F.map_from_arrays(F.lit(list(pieces)).cast("array<bigint>"), F.lit(list(pieces.values())))
-    salts = F.when(key_hash.isin(list(pieces)), pieces_by_hash[key_hash]).otherwise(1)
+    salts = salt_count(key_hash, pieces)
     # The input partition is the salt: it separates exact copies, which a hash of the row would not, and it is the
     # same when a lost task runs again, which a random number need not be.
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     place = F.pmod(key_hash % partitions + F.col("_salt"), F.lit(partitions)).cast("int")
     return [side.withColumn(_PLACE, place).drop("_salt") for side in (spread, copied)]
-
-
-def _pieces_of_hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> dict[int, int]:
-    """The hashes of the keys that would fill half a partition or more, hottest first, and over how many to spread each.
-
-    There can't be more than two such keys per partition, and only they leave the executors. The sample decides how
-    the rows are spread, never which are joined.
-    """
-    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
-    filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
-    hot = sorted(counts.where(filled >= 0.5).select(filled, "key").collect(), reverse=True)
-    return {key: min(ceil(part / HOT_PIECE), partitions) for part, key in hot}

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.functions.dates import month_start
 from ordermill.functions.money import times, total, unit_price
-from ordermill.operators.joins import fits_broadcast, lookup, lookup_rare, measured
+from ordermill.operators.joins import fits_broadcast, lookup, measured
 
 
 def stage_customers(customers: DataFrame) -> DataFrame:
@@ -62,9 +62,10 @@ class Star:
         customers = _listings(self.customers, "customer_id", keys, "_customer_copies")
         products = _listings(self.products, "product_id", keys, "_product_copies")
         if set(keys) <= set(self.customers.columns) and not fits_broadcast(customers):
-            sold = _weighted(_listed(self.orders, products), "_product_copies")
+            sold = _weighted(lookup(self.orders, products, "product_id"), "_product_copies")
             return _weighted(roll_up(sold, "customer_id").join(customers, "customer_id", "left"), "_customer_copies")
-        return _weighted(_listed(_listed(self.orders, customers), products), "_customer_copies", "_product_copies")
+        listed = lookup(lookup(self.orders, customers, "customer_id"), products, "product_id")
+        return _weighted(listed, "_customer_copies", "_product_copies")
 
 
 def with_unit_price(fact: DataFrame) -> DataFrame:
@@ -121,11 +122,6 @@ def _listings(dimension: DataFrame, key: str, wanted: Sequence[str], copies: str
     return listings if attributes else measured(listings.where(F.col(copies) > 1))
 
 
-def _listed(orders: DataFrame, listings: DataFrame) -> DataFrame:
-    key, *attributes, _ = listings.columns
-    return lookup(orders, listings, key) if attributes else lookup_rare(orders, listings, key)
-
-
 def _weighted(sales: DataFrame, *copies: str) -> DataFrame:
     """The sales multiplied by the named counts, of which a null stands for one."""
     weight = reduce(mul, [F.coalesce(name, F.lit(1)) for name in copies])

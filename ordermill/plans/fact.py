@@ -52,19 +52,36 @@ def fact_ids(warehouse: Warehouse) -> IdIndex:
     return IdIndex(warehouse, "fct_sales_ids", fact_table(warehouse))
 
 
+def star_with_origins(warehouse: Warehouse, orders: DataFrame | None = None) -> Star:
+    """The warehouse's star, whose orders, or the given ones with their ``batch``, tell when they were loaded."""
+    orders = warehouse.read_with_batch("incremental_orders") if orders is None else orders
+    return warehouse.star().with_orders(stage_orders(orders.withColumnRenamed(BATCH, "order_batch"), *_ORIGIN.names))
+
+
+def stored_fact_rows(star: Star) -> DataFrame:
+    """The rows for the fact table, from a ``star_with_origins``."""
+    return star.fact(*_ORIGIN.names)
+
+
 @short_lived_intermediates()
 def update_fact(warehouse: Warehouse, how: FactUpdate, orders: DataFrame | None = None) -> DataFrame:
     """Create the fact table or bring it up to date, and return all of it.
 
     ``orders`` takes the place of the stored orders. Like those, it needs the column ``batch``.
     """
-    table, star = fact_table(warehouse), warehouse.star()
-    orders = warehouse.read_with_batch("incremental_orders") if orders is None else orders
-    staged = stage_orders(orders.withColumnRenamed(BATCH, "order_batch"), *_ORIGIN.names)
-    if how == FactUpdate.FULL or not table.batches():
-        table.replace(star.with_orders(staged).fact(*_ORIGIN.names))
+    table, star = fact_table(warehouse), star_with_origins(warehouse, orders)
+    is_built = bool(table.batches())
+    if is_built and how == FactUpdate.GREATEST_ID:
+        warehouse.set_notes(FACT)
+        table.append(stored_fact_rows(star.with_orders(increments.above_greatest_id(star.orders, table.read()))))
+        return read_fact(warehouse)
+
+    history = increments.fingerprint(star.orders.where(F.col("order_batch") == 0))
+    if is_built and how == FactUpdate.NEW_KEYS:
+        table.append(stored_fact_rows(star.with_orders(_unseen_orders(warehouse, star.orders, history))))
     else:
-        table.append(star.with_orders(_increment(warehouse, how, staged)).fact(*_ORIGIN.names))
+        table.replace(stored_fact_rows(star))
+    warehouse.set_notes(FACT, complete_for=history)
     return read_fact(warehouse)
 
 
@@ -115,9 +132,8 @@ def watermark_missed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return increments.missed_by_greatest_id(read_orders(spark, data_dir))
 
 
-def _increment(warehouse: Warehouse, how: FactUpdate, orders: DataFrame) -> DataFrame:
-    fact = fact_table(warehouse).read()
-    if how == FactUpdate.GREATEST_ID:
-        return increments.above_greatest_id(orders, fact)
-    later = increments.loaded_after(orders, fact)
-    return deliveries.unstored(later, fact_ids(warehouse).stored_among(later))
+def _unseen_orders(warehouse: Warehouse, orders: DataFrame, history: str) -> DataFrame:
+    """If the fact was complete for the adopted ``history`` as it is now, only later loads can bring anything."""
+    fact, was_complete = fact_table(warehouse).read(), warehouse.notes(FACT).get("complete_for") == history
+    candidates = increments.appended_after(orders, fact) if was_complete else increments.possibly_unseen(orders, fact)
+    return deliveries.unstored(candidates, fact_ids(warehouse).stored_among(candidates))

@@ -10,7 +10,6 @@ from ordermill.functions.dates import utc_now
 from ordermill.operators import deliveries
 from ordermill.operators.order_files import ParsedFiles, faulty_lines, file_statuses, layouts_in_use
 from ordermill.scratch import materialize, short_lived_intermediates
-from ordermill.session import shuffle_partitions
 from ordermill.sources import landing
 from ordermill.sources.batches import BATCH
 from ordermill.sources.id_index import IdIndex
@@ -19,7 +18,6 @@ from ordermill.sources.warehouse import Warehouse, read_table
 log = logging.getLogger(__name__)
 
 QUARANTINE = "quarantined_lines"
-LOGGED_FAULTS = 50
 
 _LOADED_FILES = schemas.table(file_name=schemas.TEXT, rows_read=schemas.BIGINT)
 
@@ -34,12 +32,13 @@ class OrderLoader:
     nothing that counts, and one that stops after them is finished by the next from the list of files.
     """
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, quarantine: str = QUARANTINE):
         self.warehouse = warehouse
+        self.quarantine = quarantine
         self.orders = warehouse.batch_table("incremental_orders", schemas.STORED_ORDERS)
         self.ledger = warehouse.batch_table("processed_files", schemas.LEDGER)
         self.ids = IdIndex(warehouse, "order_ids", self.orders)
-        self._loaded_files = warehouse.batch_table("loaded_files", _LOADED_FILES)
+        self.loaded_files = warehouse.batch_table("loaded_files", _LOADED_FILES)
         self.orders.create_if_absent()
         self.ledger.create_if_absent()
 
@@ -60,37 +59,33 @@ class OrderLoader:
         self._store(deliveries.with_paid_unit_price(deliveries.unrecorded(delivered, self.ledger.read())))
 
     @short_lived_intermediates()
-    def load_folder(self, landing_dir: str, *, skip_malformed: bool = False) -> str | None:
+    def load_folder(self, landing_dir: str, *, skip_malformed: bool = False, up_to: str | None = None) -> str | None:
         """Load the pending CSV files of the landing folder, and return the name of the first malformed one, if any.
 
         A malformed file adds nothing and stays unrecorded, so that it loads once it is repaired; the quarantine
         table has its faulty lines. It also holds back all later files, which keeps the name order intact, unless
-        ``skip_malformed`` lets them pass.
+        ``skip_malformed`` lets them pass. Files whose names sort after ``up_to`` are left for a later load.
         """
-        spark = self.warehouse.spark
-        files = self.pending(landing.list_order_files(spark, landing_dir))
+        spark, name = self.warehouse.spark, F.col("file_name")
+        landed = landing.list_order_files(spark, landing_dir)
+        files = self.pending(landed if up_to is None else landed.where(name <= up_to))
         parsed = ParsedFiles(landing.read_order_files(spark, landing_dir, files))
-        first_malformed = report_malformed(self.warehouse.replace(QUARANTINE, parsed.faulty_lines()))
-        self.load_parsed(parsed, files, first_malformed, skip_malformed=skip_malformed)
-        return first_malformed
-
-    def load_parsed(
-        self, parsed: ParsedFiles, files: DataFrame, first_malformed: str | None, *, skip_malformed: bool
-    ) -> None:
-        """Load the pending ``files`` that were ``parsed``: those before the first malformed one, or all sound ones."""
+        first_malformed = report_malformed(self.warehouse.replace(self.quarantine, parsed.faulty_lines()))
 
         def accepted(rows: DataFrame) -> DataFrame:
             if first_malformed is None:
                 return rows
-            return parsed.well_formed(rows) if skip_malformed else rows.where(F.col("file_name") < first_malformed)
+            return parsed.well_formed(rows) if skip_malformed else rows.where(name < first_malformed)
 
         self._store(accepted(parsed.records()), accepted(files))
         self.record_stored_files()
+        return first_malformed
 
     def record_stored_files(self) -> None:
         """Enter in the ledger the files of every batch whose orders are stored but that the ledger doesn't have."""
-        for batch in sorted(set(self.orders.batches()) - {0, *self.ledger.batches()}):
-            files, stored = (table.read(since=batch, before=batch + 1) for table in (self._loaded_files, self.orders))
+        recorded, last_stored = self.ledger.last_batch(), self.orders.last_batch()
+        for batch in (batch for batch in self.loaded_files.batches() if recorded < batch <= last_stored):
+            files, stored = (table.read(since=batch, before=batch + 1) for table in (self.loaded_files, self.orders))
             self.ledger.write(batch, deliveries.with_rows_inserted(files, stored))
 
     def audit(self) -> DataFrame:
@@ -101,7 +96,7 @@ class OrderLoader:
     def _store(self, records: DataFrame, files: DataFrame | None = None) -> None:
         """Append the new orders among ``records``. ``files`` may name more files: those without any record."""
         batch = self.orders.last_batch() + 1
-        if self._loaded_files.write(batch, deliveries.rows_read(records, files)).isEmpty():
+        if self.loaded_files.write(batch, deliveries.rows_read(records, files)).isEmpty():
             log.info("No new files to load")
             return
         added = deliveries.new_orders(records, self.ids.stored_among(records))
@@ -110,13 +105,13 @@ class OrderLoader:
 
 
 def report_malformed(quarantined: DataFrame) -> str | None:
-    """Log the first of the quarantined lines, and return the name of the first malformed file, if there is one."""
-    faults = quarantined.drop("line").orderBy("file_name", "line_no").take(LOGGED_FAULTS)
-    for fault in faults:
-        log.error("%s is malformed: %s in line %d", fault.file_name, fault.reason, fault.line_no)
-    if len(faults) == LOGGED_FAULTS:
-        log.error("The quarantine table has any further faulty lines")
-    return faults[0].file_name if faults else None
+    """Log every malformed file with its first fault, and return the name of the first such file, if there is one."""
+    files = quarantined.groupBy("file_name").agg(F.min(F.struct("line_no", "reason")), F.count("*"))
+    first = None
+    for name, (line_no, reason), faults in files.toLocalIterator():
+        log.error("%s is malformed: %s in line %d, the first of %d faulty lines", name, reason, line_no, faults)
+        first = min(name, first or name)
+    return first
 
 
 def incremental_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
@@ -128,12 +123,12 @@ def incremental_load(spark: SparkSession, data_dir: str, warehouse_dir: str | No
 
 
 def indexed_load(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
-    """Put the stored order ids into buckets, then load the waiting deliveries against them.
+    """Put the stored order ids into buckets unless they are, then load the waiting deliveries against them.
 
     It adds the same orders as ``incremental_load``, and no later load into this warehouse shuffles the history.
     """
     loader = OrderLoader(Warehouse.on_top_of(spark, data_dir, warehouse_dir))
-    loader.ids.build(shuffle_partitions(spark))
+    loader.ids.build_if_absent()
     return _load_waiting(loader)
 
 

@@ -14,7 +14,7 @@ from ordermill.functions.money import total
 from ordermill.operators import customers, deliveries, increments, marts
 from ordermill.plans.loading import OrderLoader
 from ordermill.scratch import materialize
-from ordermill.sources.batches import UpsertTable
+from ordermill.sources.upserts import UpsertTable
 from ordermill.sources.warehouse import Warehouse
 
 _DAILY_MART = schemas.table(
@@ -70,7 +70,7 @@ def merge_into_fact(warehouse: Warehouse, delivered: DataFrame) -> DataFrame:
     pending = deliveries.unrecorded(delivered, merged_files.read())
     if not pending.isEmpty():
         batch = merged_files.last_batch() + 1
-        orders = materialize(increments.merge_batch(pending, fact.read(before=batch)))
+        orders = materialize(increments.merge_batch(pending, fact.rows_for(pending, before=batch)))
         fact.upsert(batch, star.with_orders(orders).fact("change"))
         merged_files.write(batch, pending.select("file_name").distinct())
     return fact.read()

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.filesystem import hadoop_path
 
+_own_folders: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _written_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("written_in_scope", default=None)
 
@@ -40,9 +41,15 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _own_folders.add(folder)
     return folder
 
 
+def is_scratch(folder: str) -> bool:
+    """Whether ``new_folder`` made the folder."""
+    return folder in _own_folders
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep their partitions as they are."""
     shared_folder(rows.sparkSession)
@@ -71,6 +78,7 @@ def discard(*tables: DataFrame) -> None:
             file_system, path = hadoop_path(table.sparkSession, folder)
             file_system.delete(path, True)
             file_system.cancelDeleteOnExit(path)
+            _own_folders.discard(folder)
 
 
 @contextmanager

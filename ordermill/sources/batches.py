@@ -1,27 +1,42 @@
 """Parquet tables that grow one numbered batch at a time.
 
 Batch ``n`` lives in the partition folder ``batch=n`` and counts once a success marker lies there. So a batch is seen
-completely or not at all, and writing it again after a crash replaces it instead of doubling it.
+completely or not at all, and writing it again after a crash replaces it instead of doubling it. A run of batches can
+be merged into one folder, whose marker then hides theirs.
 """
 
+import logging
 import re
-from collections.abc import Callable, Sequence
-from uuid import uuid4
+from collections.abc import Sequence
+from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import filesystem, schemas
 from ordermill.literals import literal_rows
-from ordermill.operators.joins import lookup, matched, measured, unmatched
-from ordermill.scratch import materialize
+from ordermill.session import side_by_side
+from ordermill.sources.versions import Version, current_version, next_version, publish
+
+log = logging.getLogger(__name__)
 
 BATCH = "batch"
-SNAPSHOT_EVERY = 30
+# The underscore hides merged batches from file streams, which would take their rows for new.
+MERGED = "_merged"
 
 _MARKER = "_SUCCESS"
-_EDITION = "_edition"
+_NUMBERS = re.compile(rf"(?:/{BATCH}=|/(?P<first>\d+)-)(?P<last>\d+)/{_MARKER}$")
+
+
+class Part(NamedTuple):
+    """A finished folder with the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+    folder: str
+    is_merged: bool
 
 
 class BatchTable:
@@ -34,132 +49,120 @@ class BatchTable:
         self._history = history
 
     def batches(self, *, before: int | None = None) -> list[int]:
-        """The numbers of the finished batches, in order."""
-        markers = filesystem.glob(self.spark, self.path, f"{BATCH}=*/{_MARKER}")
-        numbers = (int(re.search(rf"=(\d+)/{_MARKER}$", marker)[1]) for marker in markers)
-        return sorted(number for number in numbers if before is None or number < before)
+        """The numbers of the finished batches, in order. Merged ones count as the last of them."""
+        return [part.last for part in self.parts() if before is None or part.last < before]
 
     def last_batch(self) -> int:
         return max(self.batches(), default=0)
 
+    def parts(self) -> list[Part]:
+        """The folders that make up the table, in order."""
+        parts: list[Part] = []
+        for part in self._finished_folders():
+            if not parts or part.last > parts[-1].last:
+                parts.append(part)
+        return parts
+
+    def folder(self, batch: int) -> str:
+        return f"{self._version().folder}/{BATCH}={batch}"
+
     def create_if_absent(self) -> None:
         if self._history is None and not self.batches():
             self.write(0, literal_rows(self.spark, self.schema))
 
     def write(self, batch: int, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the given batch and return them as stored."""
-        schemas.conform(rows, self.schema).write.mode("overwrite").parquet(self._folder(batch))
-        return self._finish(batch)
+        folder = self.folder(batch)
+        schemas.conform(rows, self.schema).write.mode("overwrite").parquet(folder)
+        return self.finish(folder)
+
+    def finish(self, folder: str) -> DataFrame:
+        """Let a written folder count and return its rows."""
+        self._mark(folder)
+        return self.spark.read.schema(self.schema).parquet(folder)
 
     def append(self, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the next batch and return them as stored."""
         return self.write(self.last_batch() + 1, rows)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
-        """Start the table again with ``rows`` as batch 1 and return them as stored."""
-        writer = schemas.conform(rows, self.schema).withColumn(BATCH, F.lit(1)).write.partitionBy(BATCH)
-        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self.path)
-        filesystem.write_text(self.spark, f"{self.path}/{_EDITION}", uuid4().hex)
-        return self._finish(1)
+    def replace(self, rows: DataFrame, batch: Column | None = None) -> None:
+        """Start the table again with ``rows``. If that fails at any point, it stays as it was."""
+        publish(self.spark, self.stage(rows, batch))
+
+    def stage(self, rows: DataFrame, batch: Column | None = None) -> Version:
+        """Write ``rows`` as the table's next version, not yet in effect: as batch 1, or in the batches given."""
+        version = next_version(self.spark, self.path)
+        numbered = rows.withColumn(BATCH, F.lit(1) if batch is None else batch)
+        numbered = schemas.conform(numbered if batch is None else numbered.hint("rebalance", BATCH), self._with_batch())
+        writer = numbered.write.partitionBy(BATCH).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(version.folder)
+        folders = filesystem.glob(self.spark, version.folder, f"{BATCH}=*")
+        side_by_side(self.spark, self._mark, folders)
+        if not folders:
+            empty = f"{version.folder}/{BATCH}=1"
+            literal_rows(self.spark, self.schema).write.parquet(empty)
+            self._mark(empty)
+        return version
+
+    def merge(self, parts: Sequence[Part]) -> None:
+        """Store consecutive parts as one. Their rows keep their batch numbers, so no reader notices."""
+        folder = f"{self._version().folder}/{MERGED}/{parts[0].first}-{parts[-1].last}"
+        self._read_parts(parts).hint("rebalance").sortWithinPartitions(BATCH).write.mode("overwrite").parquet(folder)
+        self._mark(folder)
+
+    def superseded(self) -> list[Part]:
+        """The folders that are still there although their rows have been merged into another."""
+        return sorted(set(self._finished_folders()) - set(self.parts()))
+
+    def remove_superseded(self) -> None:
+        """Remove the superseded folders that this application wrote itself. Any others are only reported."""
+        for part in self.superseded():
+            if filesystem.read_text(self.spark, f"{part.folder}/{_MARKER}") == self.spark.sparkContext.applicationId:
+                file_system, folder = filesystem.hadoop_path(self.spark, part.folder)
+                file_system.delete(folder, True)
+            else:
+                log.info("%s is no longer read and can be archived", part.folder)
 
     def read(self, *, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the batches from ``since`` up to but not including ``before``, with their batch number."""
-        wanted = [batch for batch in self.batches(before=before) if batch >= since]
-        if self._history is None or since > 0:
-            return self._read_batches(wanted)
-        history = self._history.withColumn(BATCH, F.lit(0))
-        return history.unionByName(self._read_batches(wanted)) if wanted else history
+        wanted = [part for part in self.parts() if part.last >= since and (before is None or part.first < before)]
+        rows = self._read_parts(wanted, self._history if since <= 0 else None)
+        if any(part.is_merged for part in wanted):
+            rows = rows.where(F.col(BATCH).between(since, wanted[-1].last if before is None else before - 1))
+        return rows
 
     def bookmark(self) -> str:
         """A name for the present content, by which a table that is derived from this one notes what it covers."""
-        return f"{self._edition()}:{self.last_batch()}"
+        return f"{self._version().number}:{self.last_batch()}"
 
     def appended_since(self, bookmark: str | None) -> DataFrame | None:
         """The rows added after the bookmark was taken. None without one, or if the table has been replaced since."""
-        edition, _, batch = (bookmark or "").partition(":")
-        return self.read(since=int(batch) + 1) if batch and edition == self._edition() else None
-
-    def _edition(self) -> str:
-        return filesystem.read_text(self.spark, f"{self.path}/{_EDITION}")
-
-    def _folder(self, batch: int) -> str:
-        return f"{self.path}/{BATCH}={batch}"
-
-    def _finish(self, batch: int) -> DataFrame:
-        filesystem.touch(self.spark, f"{self._folder(batch)}/{_MARKER}")
-        return self.spark.read.schema(self.schema).parquet(self._folder(batch))
-
-    def _read_batches(self, batches: Sequence[int]) -> DataFrame:
-        schema = schemas.table(self.schema, **{BATCH: schemas.INT})
-        if not batches:
-            return literal_rows(self.spark, schema)
-        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*map(self._folder, batches))
-
-
-class UpsertTable:
-    """A table in which the rows written for a key replace all that it held for that key before.
-
-    An update writes only the keys that changed, however large the table is, and reading picks each key's newest
-    rows. Now and then the current rows are written out in full, so that reading stays cheap. Unless
-    ``nulls_match``, rows with a null key replace nothing and are simply added.
-    """
-
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str],
-        *,
-        nulls_match: bool = True,
-        snapshot_every: int = SNAPSHOT_EVERY,
-    ):
-        self.key = list(key)
-        self._nulls_match = nulls_match
-        self._snapshot_every = snapshot_every
-        self._updates = BatchTable(spark, f"{path}/updates", schema)
-        self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
-
-    def batches(self, *, before: int | None = None) -> list[int]:
-        return self._updates.batches(before=before)
-
-    def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Write the given batch and return it as stored. It may be written again, so no snapshot includes it yet."""
-        earlier, last_snapshot = self.batches(before=batch), self._snapshots.last_batch()
-        if sum(number > last_snapshot for number in earlier) >= self._snapshot_every:
-            self._snapshots.write(earlier[-1], self.read(before=batch))
-        return self._updates.write(batch, rows)
-
-    def merge(self, batch: int, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
-        """Upsert ``rows``, combined with what the table holds for their keys, if it holds anything."""
-        if self.batches(before=batch):
-            rows = materialize(rows)
-            rows = combine(rows.unionByName(self.rows_for(rows, before=batch)))
-        self.upsert(batch, rows)
-
-    def read(self, *, before: int | None = None) -> DataFrame:
-        """The rows that are current, or that were before the given batch."""
-        return self._current(before, lambda rows: rows)
-
-    def rows_for(self, changes: DataFrame, *, before: int) -> DataFrame:
-        """What the table held before the given batch for the keys that occur in ``changes``."""
-        if not self.batches(before=before):
-            return self.read(before=before)
-        keys = measured(changes.select(self.key).distinct())
-        return self._current(before, lambda rows: matched(rows, keys, self.key, nulls_match=self._nulls_match))
-
-    def _current(self, before: int | None, wanted: Callable[[DataFrame], DataFrame]) -> DataFrame:
-        """The last snapshot, or else the first batch, without the keys updated since, and the newest of the updates."""
-        batches, snapshots = self.batches(before=before), self._snapshots.batches(before=before)
-        start = max(snapshots, default=min(batches, default=-1))
-        rows = wanted((self._snapshots if snapshots else self._updates).read(since=start, before=start + 1))
-        if later := [batch for batch in batches if batch > start]:
-            updates = wanted(self._updates.read(since=later[0], before=before))
-            untouched = unmatched(rows, updates, self.key, nulls_match=self._nulls_match)
-            rows = untouched.unionByName(self._newest(updates) if len(later) > 1 else updates)
-        return rows.select(self._updates.schema.names)
-
-    def _newest(self, updates: DataFrame) -> DataFrame:
-        newest = measured(updates.groupBy(self.key).agg(F.max(BATCH).alias("_newest")))
-        dated = lookup(updates, newest, self.key, nulls_match=self._nulls_match)
-        return dated.where(F.col(BATCH) == F.coalesce("_newest", BATCH)).drop("_newest")
+        version, _, batch = (bookmark or "").partition(":")
+        return self.read(since=int(batch) + 1) if batch and version == str(self._version().number) else None
+
+    def _version(self) -> Version:
+        return current_version(self.spark, self.path)
+
+    def _finished_folders(self) -> list[Part]:
+        """In the order of their batches, a merged folder before those that it covers."""
+        markers = filesystem.glob(self.spark, self._version().folder, f"{{{BATCH}=*,{MERGED}/*}}/{_MARKER}")
+        parts = [
+            Part(int(found["first"] or found["last"]), int(found["last"]), folder, found["first"] is not None)
+            for folder, found in ((marker.rpartition("/")[0], _NUMBERS.search(marker)) for marker in markers)
+        ]
+        return sorted(parts, key=lambda part: (part.first, -part.last, not part.is_merged))
+
+    def _mark(self, folder: str) -> None:
+        filesystem.write_text(self.spark, f"{folder}/{_MARKER}", self.spark.sparkContext.applicationId)
+
+    def _with_batch(self) -> StructType:
+        return schemas.table(self.schema, **{BATCH: schemas.INT})
+
+    def _read_parts(self, parts: Sequence[Part], history: DataFrame | None = None) -> DataFrame:
+        sources = [] if history is None else [history.withColumn(BATCH, F.lit(0))]
+        if merged := [part.folder for part in parts if part.is_merged]:
+            sources.append(self.spark.read.schema(self._with_batch()).parquet(*merged))
+        if single := [part.folder for part in parts if not part.is_merged]:
+            reader = self.spark.read.schema(self._with_batch()).option("basePath", single[0].rpartition("/")[0])
+            sources.append(reader.parquet(*single))
+        return reduce(DataFrame.unionByName, sources) if sources else literal_rows(self.spark, self._with_batch())

@@ -1,23 +1,26 @@
 """The order ids of a table that only grows, kept as a bucketed Spark table.
 
-To tell new orders from stored ones, a load joins its ids with those of the whole history. Up to some fifty million
-ids it can filter the history while scanning it. Beyond that the join would shuffle every stored id, every day. Ids
-that are stored in buckets are partitioned for that join already, so only the new ones are shuffled.
+To tell new orders from stored ones, a load joins its ids with those of the whole history. Ids that are stored in
+buckets are partitioned for that join already, so only the new ones are shuffled.
 """
 
 from functools import cached_property
-from hashlib import sha256
 
 from pyspark.sql import DataFrame
 
-from ordermill import filesystem
+from ordermill import schemas
 from ordermill.scratch import materialize
+from ordermill.session import shuffle_partitions
 from ordermill.sources.batches import BatchTable
+from ordermill.sources.buckets import declare_buckets
 from ordermill.sources.warehouse import Warehouse
 
 
 class IdIndex:
-    """The table ``name`` with the ids of ``source``. It is optional: until it is built, ``source`` itself is read.
+    """The table ``name`` with the ids of ``source``.
+
+    A lasting warehouse builds it on first use. One that ends with the application reads ``source`` instead, since
+    building would cost the very shuffle that it saves later runs.
 
     The index notes how much of ``source`` it covers, and catches up whenever it is asked. The note is written last,
     so a crash can only make it enter some ids twice, which changes no answer. It is built anew if ``source`` was
@@ -34,12 +37,16 @@ class IdIndex:
         self.warehouse.set_notes(self.name, buckets=buckets)
         self._enter(self.source.read(), buckets, overwrite=True)
 
+    def build_if_absent(self) -> None:
+        if not self.warehouse.notes(self.name):
+            self.build(shuffle_partitions(self.warehouse.spark))
+
     def stored_among(self, orders: DataFrame) -> DataFrame:
         """Stored values of ``order_id``: at least those that ``orders`` has too."""
         notes = self.warehouse.notes(self.name)
-        if not notes:
+        if not notes and not self.warehouse.is_lasting:
             return self.source.read().select("order_id")
-        buckets = notes["buckets"]
+        buckets = notes.get("buckets") or shuffle_partitions(self.warehouse.spark)
         covered = notes["covers"] if notes.get("adopted_rows") == self._adopted_rows else None
         if covered != self.source.bookmark():
             if (added := self.source.appended_since(covered)) is None:
@@ -59,14 +66,8 @@ class IdIndex:
         self.warehouse.set_notes(self.name, buckets=buckets, covers=covered, adopted_rows=self._adopted_rows)
 
     def _declare(self, buckets: int) -> str:
-        """Enter the folder in the session's catalog, the only place for Spark to learn of buckets; return its name."""
-        spark = self.warehouse.spark
-        folder = filesystem.absolute(spark, self.warehouse.path(self.name))
-        table = f"{self.name}_{buckets}_{sha256(folder.encode()).hexdigest()[:16]}"
-        layout = f"(order_id STRING) USING parquet CLUSTERED BY (order_id) INTO {buckets} BUCKETS"
-        spark.sql(f"CREATE TABLE IF NOT EXISTS {table} {layout} LOCATION {{folder}}", folder=folder)
-        spark.catalog.refreshTable(table)
-        return table
+        folder, schema = self.warehouse.path(self.name), schemas.table(order_id=schemas.TEXT)
+        return declare_buckets(self.warehouse.spark, folder, schema, schema.names, buckets)
 
 
 def _ids_by_bucket(orders: DataFrame, buckets: int) -> DataFrame:

@@ -1,23 +1,40 @@
 """The landing folder, where the shops drop their daily order files.
 
-Like everywhere in Spark, names that start with ``_`` or ``.`` are hidden, and a file is seen once it has content.
+Every file whose name ends in ``.csv`` counts, whatever its age, once it has content.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ordermill import filesystem, schemas
+from ordermill.literals import literal_rows
 from ordermill.operators.joins import lookup, matched, measured
 from ordermill.operators.order_files import ORDER_FILE_SUFFIX
-from ordermill.scratch import materialize
+from ordermill.scratch import materialize, new_folder
+from ordermill.sources.warehouse import FILES_OF_ANY_AGE
 
 _NAMED_FILES = 64
-_TEXT_OPTIONS = {"lineSep": "\n", "pathGlobFilter": f"*{ORDER_FILE_SUFFIX}"}
+# Spark's readers skip names that start like this.
+_HIDDEN = ("_", ".")
+_TEXT_OPTIONS = {
+    "lineSep": "\n",
+    "pathGlobFilter": f"*{ORDER_FILE_SUFFIX}",
+    # Hadoop's usual local file system looks for a checksum file, and fails to name it if the name has a colon.
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
 
 
 def list_order_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_name`` of every order file. No file is opened."""
     files = spark.read.format("binaryFile").options(**_TEXT_OPTIONS).load(folder)
-    return files.select(_file_name().alias("file_name"))
+    return files.select(_file_name().alias("file_name")).union(_name_table(spark, hidden_order_files(spark, folder)))
+
+
+def hidden_order_files(spark: SparkSession, folder: str) -> list[str]:
+    names = (path.rpartition("/")[2] for path in filesystem.list_folder(spark, folder))
+    hidden = (name for name in names if name.startswith(_HIDDEN) and name.endswith(ORDER_FILE_SUFFIX))
+    return [name for name in hidden if filesystem.has_content(spark, f"{folder}/{name}")]
 
 
 def read_order_files(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
@@ -29,17 +46,17 @@ def read_order_files(spark: SparkSession, folder: str, files: DataFrame) -> Data
     first = [row.file_name for row in files.orderBy("file_name").take(_NAMED_FILES)]
     opened = _file_name().isin(first)
     if len(first) == _NAMED_FILES:
-        opened |= _file_name() > first[-1]
+        opened |= _file_name().between(first[-1], files.agg(F.max("file_name")).first()[0])
     text = spark.read.options(**_TEXT_OPTIONS).text(folder).where(opened)
-    return matched(number_lines(_located(text)), files, "file_name")
+    lines = matched(number_lines(_located(text)), files, "file_name")
+    if hidden := hidden_order_files(spark, folder):
+        return lines.unionByName(_read_hidden(spark, folder, matched(files, _name_table(spark, hidden), "file_name")))
+    return lines
 
 
-def watch_order_files(spark: SparkSession, folder: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """The lines of new order files as a stream. Pass each batch to ``number_lines``."""
-    reader = spark.readStream.options(**_TEXT_OPTIONS)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    return _located(reader.text(folder))
+def watch_order_files(spark: SparkSession, folder: str) -> DataFrame:
+    """A stream that has a batch whenever order files have arrived, other than hidden ones."""
+    return spark.readStream.options(**_TEXT_OPTIONS, **FILES_OF_ANY_AGE).text(folder)
 
 
 def number_lines(located: DataFrame) -> DataFrame:
@@ -60,6 +77,20 @@ def number_lines(located: DataFrame) -> DataFrame:
     return numbered.select("file_name", (F.col("position") + F.col("shift")).alias("line_no"), "line")
 
 
+def _read_hidden(spark: SparkSession, folder: str, files: DataFrame) -> DataFrame:
+    """The lines of hidden files, from copies in the shared folder that are named by a hash."""
+    copies = new_folder(spark, "hidden-order-files")
+    named = files.select("file_name", F.concat(F.sha2("file_name", 256), F.lit(ORDER_FILE_SUFFIX)).alias("copy"))
+    for name, copy in named.toLocalIterator():
+        filesystem.copy(spark, f"{folder}/{name}", f"{copies}/{copy}")
+    lines = number_lines(_located(spark.read.options(**_TEXT_OPTIONS).text(copies)))
+    return lookup(lines.withColumnRenamed("file_name", "copy"), named, "copy").drop("copy")
+
+
+def _name_table(spark: SparkSession, names: list[str]) -> DataFrame:
+    return literal_rows(spark, schemas.table(file_name=schemas.TEXT), [(name,) for name in names])
+
+
 def _located(text: DataFrame) -> DataFrame:
     block = F.col("_metadata.file_block_start").alias("block")
     return text.select(_file_name().alias("file_name"), block, F.col("value").alias("line"))

@@ -1,18 +1,23 @@
-"""A warehouse: one folder with a Parquet table ``<name>.parquet`` for every name."""
+"""A warehouse: one folder with a Parquet table for every name."""
 
 import json
 from collections.abc import Callable, Iterable, Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ordermill import filesystem
 from ordermill.operators.sales import Star
 from ordermill.schemas import SOURCE_TABLES
-from ordermill.scratch import materialize, new_folder, short_lived_intermediates
+from ordermill.scratch import is_scratch, new_folder, short_lived_intermediates
 from ordermill.session import side_by_side
-from ordermill.sources.batches import BATCH, BatchTable, UpsertTable
+from ordermill.sources.batches import BATCH, MERGED, BatchTable
+from ordermill.sources.upserts import UpsertTable
+from ordermill.sources.versions import Version, current_version, next_version, publish
+
+# By default a file stream skips, without a word, any file that is a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "365000d"}
 
 _BASE_NOTE = "_base"
 _TABLE_NOTES = "_notes.json"
@@ -45,11 +50,20 @@ class Warehouse:
             filesystem.write_text(spark, f"{root}/{_BASE_NOTE}", base)
         return cls(spark, root)
 
+    @cached_property
+    def is_lasting(self) -> bool:
+        """Whether the tables outlive the application, so that work done now can pay in a later run."""
+        return not is_scratch(self.root)
+
     def path(self, name: str) -> str:
         if not name.isidentifier():
             raise ValueError(f"{name!r} is not a valid table name")
         return f"{self.root}/{name}.parquet"
 
+    def location(self, name: str) -> str:
+        """The folder with the table's Parquet files at present. Replacing the table changes it."""
+        return current_version(self.spark, self.path(name)).folder
+
     def exists(self, name: str) -> bool:
         return self._holder(name)._holds(name)
 
@@ -57,16 +71,36 @@ class Warehouse:
         """The table's rows. Source tables are read with their declared schema."""
         holder, schema = self._holder(name), SOURCE_TABLES.get(name)
         if schema is None:
-            return self.spark.read.parquet(holder.path(name))
+            return self.spark.read.parquet(holder.location(name))
         if holder._holds_batches(name):
             return holder.batch_table(name, schema).read().drop(BATCH)
-        return self.spark.read.schema(schema).parquet(holder.path(name))
+        return self.spark.read.schema(schema).parquet(holder.location(name))
 
     def read_with_batch(self, name: str) -> DataFrame:
         """A source table with the ``batch`` in which this warehouse appended each row, and 0 for all other rows."""
-        if self._holds_batches(name):
-            return self.batch_table(name, SOURCE_TABLES[name]).read()
-        return self.read(name).withColumn(BATCH, F.lit(0))
+        return self.as_batches(name).read()
+
+    def as_batches(self, name: str) -> BatchTable:
+        """A source table to read batch by batch. Of a plain table, all is batch 0."""
+        if self._holds_plain(name):
+            return BatchTable(self.spark, self.path(name), SOURCE_TABLES[name], self.read(name))
+        return self.batch_table(name, SOURCE_TABLES[name])
+
+    def watch(self, name: str, max_files_per_batch: int | None = None) -> DataFrame:
+        """A source table as a stream, in which each of its Parquet files arrives once, those of a base included."""
+        table = BatchTable(self.spark, self.path(name), SOURCE_TABLES[name])
+        originals = {part.first for part in table.superseded() if not part.is_merged}
+        if any(part.is_merged and not {part.first, part.last} <= originals for part in table.parts()):
+            raise ValueError(f"{table.path} can't be streamed, because batches that were compacted have been removed")
+        reader = self.spark.readStream.schema(table.schema).options(recursiveFileLookup=True, **FILES_OF_ANY_AGE)
+        if max_files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
+        # A stream insists on an existing folder unless its path is a pattern. The pattern also matches a single file.
+        parent, _, own = self.location(name).rpartition("/")
+        files = reader.parquet(f"{parent}/{{{own}}}")
+        if self.base is None or self._holds_plain(name):
+            return files
+        return self.base.watch(name, max_files_per_batch).unionByName(files)
 
     def star(self) -> Star:
         """The stored orders and the two dimensions, through their staging models."""
@@ -80,28 +114,35 @@ class Warehouse:
     def replace_all(self, names: Iterable[str], content: Callable[[str], DataFrame]) -> dict[str, DataFrame]:
         """Replace each named table by its ``content``, and return them as stored.
 
-        Spark empties a folder before it computes what to write there. So the new content of the tables that exist
-        is first computed elsewhere, and if any of it fails, they all stay as they were.
+        All are written before any takes effect, so if one fails, they all stay as they were.
         """
-        names = list(names)
-        existing = [name for name in names if self.exists(name)]
 
-        def compute(name: str) -> DataFrame:
-            return materialize(content(name)) if name in existing else self._overwrite(name, content(name))
+        def write(name: str) -> tuple[Version, DataFrame]:
+            rows = content(name)
+            version = self.stage(name, rows)
+            return version, self.spark.read.schema(rows.schema).parquet(version.folder)
 
-        computed = side_by_side(self.spark, compute, names)
-        return computed | side_by_side(self.spark, lambda name: self._overwrite(name, computed[name]), existing)
+        staged = side_by_side(self.spark, write, names)
+        for version, _ in staged.values():
+            publish(self.spark, version)
+        return {name: stored for name, (_, stored) in staged.items()}
+
+    def stage(self, name: str, rows: DataFrame) -> Version:
+        """Write ``rows`` as the table's next version, which no reader sees until it is published."""
+        version = next_version(self.spark, self.path(name))
+        rows.write.mode("overwrite").parquet(version.folder)
+        return version
 
     def notes(self, name: str) -> dict:
         """What ``set_notes`` last said about the table. Replacing the table clears it."""
-        return json.loads(filesystem.read_text(self.spark, f"{self.path(name)}/{_TABLE_NOTES}") or "{}")
+        return json.loads(filesystem.read_text(self.spark, f"{self.location(name)}/{_TABLE_NOTES}") or "{}")
 
     def set_notes(self, name: str, **notes: str | int) -> None:
-        filesystem.write_text(self.spark, f"{self.path(name)}/{_TABLE_NOTES}", json.dumps(notes))
+        filesystem.write_text(self.spark, f"{self.location(name)}/{_TABLE_NOTES}", json.dumps(notes))
 
     def batch_table(self, name: str, schema: StructType) -> BatchTable:
         path = self.path(name)
-        if filesystem.is_file(self.spark, path) or filesystem.glob(self.spark, path, "*.parquet"):
+        if self._holds_plain(name):
             raise ValueError(f"{path} is a plain table; to continue it, use its folder as the base")
         continues = name in SOURCE_TABLES and self.base is not None and self.base.exists(name)
         return BatchTable(self.spark, path, schema, self.base.read(name) if continues else None)
@@ -113,18 +154,15 @@ class Warehouse:
         """Where a stream that writes to this warehouse keeps its checkpoint."""
         return f"{self.root}/_streams/{stream}"
 
-    def _overwrite(self, name: str, rows: DataFrame) -> DataFrame:
-        # Not every file system empties a folder in one step, and the notes mustn't outlast any of the rows.
-        if self.notes(name):
-            self.set_notes(name)
-        rows.write.mode("overwrite").parquet(self.path(name))
-        return self.spark.read.schema(rows.schema).parquet(self.path(name))
-
     def _holds(self, name: str) -> bool:
-        return filesystem.exists(self.spark, self.path(name))
+        return filesystem.exists(self.spark, self.location(name))
 
     def _holds_batches(self, name: str) -> bool:
-        return bool(filesystem.glob(self.spark, self.path(name), f"{BATCH}=*"))
+        return bool(filesystem.glob(self.spark, self.location(name), f"{{{BATCH}=*,{MERGED}}}"))
+
+    def _holds_plain(self, name: str) -> bool:
+        folder = self.location(name)
+        return filesystem.is_file(self.spark, folder) or bool(filesystem.glob(self.spark, folder, "*.parquet"))
 
     def _holder(self, name: str) -> "Warehouse":
         return self if self.base is None or self._holds(name) else self.base._holder(name)
@@ -143,9 +181,4 @@ def read_star(spark: SparkSession, data_dir: str) -> Star:
 
 
 def watch_table(spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None) -> DataFrame:
-    """A source table as a stream, in which each of its Parquet files in ``data_dir``, not in a base, arrives once."""
-    reader = spark.readStream.schema(SOURCE_TABLES[name]).option("recursiveFileLookup", True)
-    if max_files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
-    # A stream insists on a folder unless its path is a pattern. The pattern also matches a single file.
-    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
+    return Warehouse(spark, data_dir).watch(name, max_files_per_batch)

@@ -5,37 +5,44 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.operators import deliveries
-from ordermill.operators.joins import matched
-from ordermill.operators.order_files import ParsedFiles
-from ordermill.plans.loading import OrderLoader, report_malformed
+from ordermill.plans.loading import OrderLoader
+from ordermill.scratch import short_lived_intermediates
 from ordermill.sources import landing
 from ordermill.sources.batches import BATCH
+from ordermill.sources.id_index import IdIndex
 from ordermill.sources.warehouse import Warehouse, watch_table
 from ordermill.streaming.runner import CATCH_UP, Pace, run_stream
 
-_FAULTY_LINES = schemas.table(schemas.ORDER_FILE_LINES, reason=schemas.TEXT)
 _STREAMED_FACT = schemas.table(schemas.table(file_name=schemas.TEXT), schemas.SALES_FACT)
 
 
 def ingest_order_files(warehouse: Warehouse, landing_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Watch a landing folder and load every CSV file once into the order table, which is returned.
 
-    The stream shares the table and the ledger with the batch load, so either can take over from the other, and a
-    replayed batch finds its files recorded. A malformed file adds nothing and doesn't stop the stream; its faulty
-    lines go to ``streamed_quarantine``. The stream won't read it again, but a batch load will once it is repaired.
+    The stream only tells that something has arrived. What is loaded then are all the files that the ledger lacks, in
+    name order, so neither their times nor the batches decide which of them brings an order first. Spark doesn't see
+    names that start with ``_`` or ``.`` arrive; they are loaded with the next other file or the next start.
+
+    The table and the ledger are those of the batch load, so either can take over from the other. A malformed file
+    adds nothing and doesn't stop the stream. Its faulty lines are in ``streamed_quarantine`` until it is repaired.
     """
-    loader = OrderLoader(warehouse)
-    quarantine = warehouse.batch_table("streamed_quarantine", _FAULTY_LINES)
-
-    def load(arrived: DataFrame, batch: int) -> None:
-        lines = landing.number_lines(arrived)
-        files = loader.pending(lines.where(F.col("line_no") == 1).select("file_name"))
-        parsed = ParsedFiles(matched(lines, files, "file_name"))
-        first_malformed = report_malformed(quarantine.write(batch, parsed.faulty_lines()))
-        loader.load_parsed(parsed, files, first_malformed, skip_malformed=True)
-
-    arriving = landing.watch_order_files(warehouse.spark, landing_dir, pace.max_files_per_batch)
-    run_stream(arriving, warehouse, "order_files", load, pace)
+    spark, loader = warehouse.spark, OrderLoader(warehouse, quarantine="streamed_quarantine")
+    batch_size = pace.max_files_per_batch
+
+    @short_lived_intermediates()
+    def load_pending() -> None:
+        waiting = loader.pending(landing.list_order_files(spark, landing_dir))
+        while True:
+            batch = waiting.orderBy("file_name").limit(batch_size) if batch_size else waiting
+            (last,) = batch.agg(F.max("file_name")).first()
+            if last is None:
+                return
+            loader.load_folder(landing_dir, skip_malformed=True, up_to=last)
+            waiting = waiting.where(F.col("file_name") > last)
+
+    if landing.hidden_order_files(spark, landing_dir):
+        load_pending()
+    run_stream(landing.watch_order_files(spark, landing_dir), warehouse, "order_files", lambda *_: load_pending(), pace)
     return loader.orders.read().drop(BATCH)
 
 
@@ -48,12 +55,15 @@ def stream_fact_append(
     """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     fact = warehouse.batch_table("fct_sales_streamed", _STREAMED_FACT)
+    streamed_ids = IdIndex(warehouse, "fct_sales_streamed_ids", fact)
 
     def append(delivered: DataFrame, batch: int) -> None:
-        star = warehouse.star()
+        if batch <= fact.last_batch():
+            return
         pending = deliveries.unrecorded(delivered, warehouse.read("processed_files"))
-        stored = star.orders.select("order_id").union(fact.read(before=batch).select("order_id"))
-        fact.write(batch, star.with_orders(deliveries.new_orders(pending, stored)).fact("file_name"))
+        stored_ids = IdIndex(warehouse, "order_ids", warehouse.as_batches("incremental_orders"))
+        stored = stored_ids.stored_among(pending).union(streamed_ids.stored_among(pending))
+        fact.write(batch, warehouse.star().with_orders(deliveries.new_orders(pending, stored)).fact("file_name"))
 
     arriving = watch_table(spark, data_dir, "daily_orders", pace.max_files_per_batch)
     run_stream(arriving.select("file_name", "order_id", *deliveries.ORDER_VALUES), warehouse, "fact", append, pace)

@@ -88,7 +88,7 @@ def stream_customer_ltv(
     one it replaces is taken back, so a customer's history is never read again.
     """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
-    versions = warehouse.upsert_table("counted_order_versions", _VERSIONS, ["order_id"])
+    versions = warehouse.upsert_table("counted_order_versions", _VERSIONS, ["order_id"], nulls_match=False)
     balances = warehouse.upsert_table("customer_balances", _BALANCES, ["customer_id"])
 
     def book(delivered: DataFrame, batch: int) -> None:

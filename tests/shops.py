@@ -1,6 +1,8 @@
-"""Source tables for the tests. All people, orders, questions and replies here are made up."""
+"""Source tables for the tests. All people, orders, questions and replies here are samples, not real ones."""
 
+import os
 import random
+import time
 from collections.abc import Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
@@ -31,14 +33,20 @@ def write(folder: Path, **tables: Sequence[dict]) -> str:
     return str(folder)
 
 
-def add_part(folder: Path | str, name: str, rows: Sequence[dict]) -> None:
-    """Let one more Parquet file of a source table arrive."""
+def add_part(folder: Path | str, name: str, rows: Sequence[dict]) -> Path:
+    """Let one more Parquet file of a source table arrive, and return it."""
     table = Path(folder, f"{name}.parquet")
     table.mkdir(parents=True, exist_ok=True)
     content = pa.Table.from_pylist(list(rows), to_arrow_schema(SOURCE_TABLES[name]))
     if name == "incremental_orders":
         content = content.drop_columns("file_name")
-    pq.write_table(content, table / f"part-{len(list(table.iterdir())):03}.parquet")
+    part = table / f"part-{len(list(table.iterdir())):03}.parquet"
+    pq.write_table(content, part)
+    return part
+
+
+def backdate(file: Path, days: int) -> None:
+    os.utime(file, (time.time() - days * 86_400,) * 2)
 
 
 def land(folder: Path, files: Mapping[str, Sequence[str]]) -> str:

@@ -4,12 +4,15 @@ from datetime import datetime
 from unittest.mock import patch
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ordermill import schemas
 from ordermill.plans import marts, marts_sql, merges
-from ordermill.plans.fact import FactUpdate, fact_ids, fact_table, update_fact
+from ordermill.plans.compaction import compact_orders, merge_past_months, orders_by_stored_batch
+from ordermill.plans.fact import FactUpdate, fact_ids, fact_table, read_fact, update_fact
 from ordermill.plans.loading import OrderLoader
-from ordermill.sources.warehouse import Warehouse
+from ordermill.sources.warehouse import Warehouse, read_orders
 from tests import shops
 from tests.compare import assert_matches_sql, assert_rows, statement_of
 from tests.crashes import Crash, crash_before_write
@@ -43,6 +46,41 @@ def test_a_full_refresh_leaves_nothing_of_earlier_runs(grown_shop):
     assert_rows(update_fact(grown_shop, FactUpdate.FULL).select("segment", "load_run"), [("New", 1)] * 7)
 
 
+def test_a_full_refresh_that_fails_leaves_the_fact(grown_shop):
+    broken = grown_shop.read_with_batch("incremental_orders").withColumn("amount", F.raise_error(F.col("order_id")))
+    with pytest.raises(PySparkException):
+        update_fact(grown_shop, FactUpdate.FULL, broken.withColumn("amount", F.col("amount").isNull().cast("double")))
+    assert_rows(read_fact(grown_shop).select("order_id"), [("1001",), ("7",), (None,)])
+
+
+def test_new_keys_arrive_whatever_their_load_time_and_whatever_was_skipped_before(grown_shop):
+    update_fact(grown_shop, FactUpdate.GREATEST_ID)
+    early = datetime(2020, 1, 1)
+    backfill = [order("earlier", created_at=early), order("equal"), order(None, created_at=early)]
+    shops.add_part(grown_shop.base.root, "incremental_orders", backfill)
+    update_fact(grown_shop, FactUpdate.NEW_KEYS)
+    added = update_fact(grown_shop, FactUpdate.NEW_KEYS).where("load_run > 2").select("order_id", "load_run")
+    assert_rows(added, [(order_id, 3) for order_id in ("earlier", "equal", None, "1008", None)])
+
+
+def test_compaction_merges_past_months_and_loading_goes_on(spark, warehouse, tmp_path):
+    days = [datetime(2025, month, day) for month, day in ((1, 1), (1, 31), (2, 5), (3, 1), (3, 2))]
+    rows = [order(str(number), quantity=number, created_at=day) for number, day in enumerate(days, 1)]
+    waiting = shops.delivery({"a.csv": [order("1"), order("6")]})
+    data_dir = shops.write(tmp_path / "data", incremental_orders=rows, daily_orders=waiting)
+    table = warehouse.batch_table("incremental_orders", schemas.STORED_ORDERS)
+    table.replace(read_orders(spark, data_dir), F.col("quantity"))
+    loader = OrderLoader(warehouse)
+    merge_past_months(loader, at_most=1)
+    assert warehouse.read("incremental_orders").count() == 5
+    compact_orders(loader)
+    labels = ["2025-01", "2025-01", "2025-02", "2025-03-01", "2025-03-02"]
+    assert_rows(orders_by_stored_batch(loader).select("quantity", "batch"), enumerate(labels, 1))
+    assert table.batches() == [2, 3, 4, 5] and not table.superseded()
+    loader.load_deliveries(Warehouse(spark, data_dir).read("daily_orders"))
+    assert_rows(table.read(since=6).select("order_id"), [("6",)])
+
+
 def test_new_keys_are_found_through_the_bucketed_ids_too(grown_shop):
     fact_ids(grown_shop).build(buckets=2)
     added = update_fact(grown_shop, FactUpdate.NEW_KEYS).where("load_run = 2")
@@ -78,7 +116,7 @@ def test_the_totals_read_only_what_the_fact_gained_unless_it_was_built_anew(grow
 def test_totals_whose_update_was_stopped_count_no_order_twice(grown_shop):
     marts.update_totals(grown_shop)
     update_fact(grown_shop, FactUpdate.NEW_KEYS)
-    with patch.object(Warehouse, "set_notes", side_effect=[None, Crash]), pytest.raises(Crash):
+    with patch.object(Warehouse, "set_notes", side_effect=Crash), pytest.raises(Crash):
         marts.update_totals(grown_shop)
     assert_rows(segment_totals(grown_shop), [("Consumer", 30.0), ("New", 30.0)])
 

@@ -1,12 +1,14 @@
 """Loading order files: once each, whole or not at all, and the same after a stop."""
 
 from datetime import UTC, date, datetime
+from unittest.mock import patch
 
 import pytest
 
 from ordermill.plans import loading, loading_sql
 from ordermill.plans.loading import OrderLoader
 from ordermill.sources import landing
+from ordermill.sources.id_index import IdIndex
 from ordermill.sources.warehouse import Warehouse
 from tests.compare import assert_matches_sql, assert_rows
 from tests.crashes import Crash, crash_before_write
@@ -82,6 +84,24 @@ def test_a_malformed_file_holds_back_later_ones_until_it_is_repaired(warehouse,
     assert all(started <= row.created_at <= datetime.now(UTC).replace(tzinfo=None) for row in stored)
 
 
+def test_files_load_under_any_name_and_every_malformed_one_is_reported(warehouse, tmp_path, caplog):
+    names = [".a.csv", "2026-01-01T10:00.csv", "_b:[1].csv", "c*.csv"]
+    files = {name: [HEADER, "same,1,1,1,1,", f"{name},1,1,1,1,"] for name in names}
+    # Deliberately corrupted files.
+    files |= {"many.csv": [HEADER, *["1,x"] * 60], "next.csv": [HEADER, "1,x"], "_empty.csv": []}
+    assert OrderLoader(warehouse).load_folder(land(tmp_path / "landing", files)) == "many.csv"
+    orders = warehouse.read("incremental_orders").select("order_id", "file_name")
+    assert_rows(orders, [("same", ".a.csv"), *zip(names, names)])
+    assert_rows(warehouse.read("processed_files").select("file_name"), zip(names))
+    assert "first of 60 faulty lines" in caplog.text and "next.csv is malformed" in caplog.text
+
+
+def test_a_lasting_warehouse_builds_its_id_index_once(spark, odd_dir, warehouse):
+    loading.incremental_load(spark, odd_dir, warehouse.root)
+    with patch.object(IdIndex, "build", side_effect=Crash):
+        assert loading.indexed_load(spark, odd_dir, warehouse.root).isEmpty()
+
+
 def test_an_empty_landing_folder_gives_an_empty_order_table(warehouse, tmp_path):
     assert OrderLoader(warehouse).load_folder(land(tmp_path / "landing", {})) is None
     assert warehouse.read("incremental_orders").isEmpty()

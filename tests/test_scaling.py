@@ -43,30 +43,14 @@ def test_null_matches_null_only_on_request(skewed, table):
     assert joins.matched(skewed, table, "key", nulls_match=True).where("key IS NULL").count() == 10_000
 
 
-def test_the_bloom_filter_keeps_every_wanted_key_and_few_others(spark):
-    history, wanted = (spark.range(0, 100_000, step).select(F.col("id").cast("string")) for step in (1, 50))
-    kept = {int(key) for (key,) in rows_of(joins.narrow_to(history, wanted, "id"))}
-    assert kept >= set(range(0, 100_000, 50))
-    assert len(kept) < 8000
-
-
-def test_a_few_keys_filtered_out_of_a_large_table_still_narrow_the_history(spark):
-    history = spark.range(100_000).select(F.col("id").cast("string"))
-    assert joins.narrow_to(history, history.where(F.col("id").endswith("00")), "id").count() < 8000
-
-
 @pytest.mark.parametrize("nulls_match", [False, True])
-def test_matching_behind_the_bloom_filter_is_exact(spark, skewed, nulls_match):
+def test_matching_keys_of_another_type_is_exact(spark, skewed, nulls_match):
     keys = spark.range(0, 900, 3).select(F.nullif(F.col("id"), F.lit(0)).cast("int").alias("key"))
     is_listed = F.coalesce((F.col("key") % 3 == 0) & F.col("key").between(3, 897), F.lit(nulls_match))
     assert_rows(joins.matched(skewed, keys, "key", nulls_match=nulls_match), rows_of(skewed.where(is_listed)))
     assert_rows(joins.unmatched(skewed, keys, "key", nulls_match=nulls_match), rows_of(skewed.where(~is_listed)))
 
 
-def test_rows_that_bypass_the_join_with_a_rarely_matched_table_are_kept(skewed, table):
-    assert_rows(joins.lookup_rare(skewed, table, "key"), rows_of(skewed.join(table, "key", "left")))
-
-
 def test_sliced_ranks_equal_those_of_one_window(spark):
     score = F.when(F.col("id") % 2 == 0, 5).otherwise(F.nullif(F.col("id") % 9, F.lit(1)))
     rows = spark.range(500).withColumn("score", score)

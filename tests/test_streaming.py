@@ -5,6 +5,7 @@ import random
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from ordermill.plans.loading import incremental_load
 from ordermill.streaming import ingest, monitors, totals
 from ordermill.streaming.runner import Pace
 from tests import shops
@@ -24,6 +25,7 @@ def as_whole_files(rows):
     return [row for row in rows if row["file_name"] < "d"], [row for row in rows if row["file_name"] > "d"]
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
 @pytest.mark.parametrize(
     ("job", "source", "split", "last_table"),
     [
@@ -36,13 +38,13 @@ def as_whole_files(rows):
         (monitors.stream_chat_sessions, "ask_requests", in_any_order, "chat_visits"),
     ],
 )
-def test_a_restart_and_a_replayed_batch_change_nothing(spark, warehouse, tmp_path, job, source, split, last_table):
+def test_a_restart_an_old_file_and_a_replay_do_no_harm(spark, warehouse, tmp_path, job, source, split, last_table):
     tables = shops.odd_tables(seed=3)
     first, second = split(tables[source])
     data_dir = shops.write(tmp_path / "data", **{**tables, source: first})
     job(spark, data_dir, warehouse.root)
 
-    shops.add_part(data_dir, source, second)
+    shops.backdate(shops.add_part(data_dir, source, second), days=30)
     with crash_after_write(last_table), pytest.raises(StreamingQueryException):
         job(spark, data_dir, warehouse.root)
 
@@ -63,6 +65,7 @@ def test_every_landed_file_is_ingested_once(warehouse, tmp_path):
 
     reordered = ["amount,order_date,quantity,product_id,customer_id,order_id", "3,,1,1,1,1", "4,,1,1,1,2", "5,,1,1,1,"]
     land(tmp_path / "landing", {"c.csv": reordered, "d.txt": [HEADER, "9,1,1,1,9,"]})
+    shops.backdate(tmp_path / "landing" / "c.csv", days=30)
     with crash_after_write("incremental_orders"), pytest.raises(StreamingQueryException):
         ingest.ingest_order_files(warehouse, folder)
 
@@ -71,3 +74,20 @@ def test_every_landed_file_is_ingested_once(warehouse, tmp_path):
         [("a.csv", "1", 1.0), ("a.csv", None, 2.0), ("c.csv", "2", 4.0), ("c.csv", None, 5.0)],
     )
     assert_rows(warehouse.read("streamed_quarantine").select("file_name", "reason"), [("b.csv", "bad_number")])
+
+
+def test_the_first_name_wins_whatever_the_times_of_the_files_and_the_size_of_a_batch(warehouse, tmp_path):
+    names = ["a.csv", "b.csv", "c 10:00.csv"]
+    folder = land(tmp_path / "landing", {name: [HEADER, "same,1,1,1,1,", f"{name},1,1,1,1,"] for name in names})
+    for age, name in enumerate(names):
+        shops.backdate(tmp_path / "landing" / name, days=age)
+    ingest.ingest_order_files(warehouse, folder, Pace(max_files_per_batch=2))
+    land(tmp_path / "landing", {"_hidden.csv": [HEADER, "same,1,1,1,1,", "_hidden.csv,1,1,1,1,"]})
+    orders = ingest.ingest_order_files(warehouse, folder).select("order_id", "file_name")
+    assert_rows(orders, [("same", "a.csv"), *((name, name) for name in (*names, "_hidden.csv"))])
+
+
+def test_a_stream_over_a_warehouse_includes_the_history_that_it_adopted(spark, warehouse, tmp_path):
+    waiting = shops.delivery({"a.csv": [shops.order("new")]})
+    incremental_load(spark, shops.write(tmp_path / "data", **shops.SMALL_SHOP, daily_orders=waiting), warehouse.root)
+    assert_rows(totals.stream_monthly_revenue(spark, warehouse.root).groupBy().sum("revenue"), [(6460.0,)])

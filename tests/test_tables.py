@@ -1,14 +1,16 @@
 """The warehouse's tables and the scratch space."""
 
+import re
 from pathlib import Path
 
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from ordermill import schemas, scratch
+from ordermill import filesystem, schemas, scratch
 from ordermill.literals import literal_rows
-from ordermill.sources.batches import UpsertTable
+from ordermill.sources.upserts import UpsertTable
+from ordermill.sources.versions import publish
 from ordermill.sources.warehouse import Warehouse
 from tests.compare import assert_rows
 
@@ -35,6 +37,45 @@ def test_upserts_replace_by_key_across_snapshots(spark, tmp_path):
     assert_rows(table.read(before=2), batches[0])
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_bucketed_base_is_scanned_once_and_not_shuffled_even_with_hot_keys(spark, tmp_path, capsys):
+    table = UpsertTable(spark, str(tmp_path), PAIRS, ["key"], nulls_match=False, snapshot_every=2)
+    key = F.when(F.col("id") % 3 == 0, "hot").when(F.col("id") % 3 == 1, F.col("id").cast("string")).alias("key")
+    table.upsert(0, spark.range(0, 9000, numPartitions=8).select(key, F.lit(0).alias("value")))
+    table.upsert(1, literal_rows(spark, PAIRS, [("hot", 1), ("1", 1), (None, 1)]))
+    table.read().explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Bucketed: true") == 1 and "Exchange" not in re.search(r"(?s).*Bucketed: true", plan)[0]
+    assert_rows(table.read().groupBy("value").count(), [(0, 5999), (1, 3)])
+
+    for batch, name in ((2, "4"), (3, "1")):
+        table.upsert(batch, literal_rows(spark, PAIRS, [(name, batch)]))
+    asked = literal_rows(spark, PAIRS, [(name, None) for name in ("hot", "1", "4", "7", None)])
+    assert_rows(table.rows_for(asked, before=4), [("hot", 1), ("1", 3), ("4", 2), ("7", 0)])
+
+
+def test_a_replacement_is_unseen_until_published_and_an_earlier_reader_can_finish(spark, warehouse):
+    earlier_reader = warehouse.replace("numbers", spark.range(1))
+    version = warehouse.stage("numbers", spark.range(5, 6))
+    assert_rows(warehouse.read("numbers"), [(0,)])
+    publish(spark, version)
+    assert_rows(warehouse.read("numbers"), [(5,)])
+    assert_rows(earlier_reader, [(0,)])
+    assert_rows(warehouse.replace("numbers", spark.range(7, 8)).union(warehouse.read("numbers")), [(7,), (7,)])
+
+
+def test_merged_batches_keep_their_numbers_and_only_own_ones_are_removed(spark, warehouse):
+    table = warehouse.batch_table("pairs", PAIRS)
+    for value in range(1, 5):
+        table.append(literal_rows(spark, PAIRS, [("a", value)]))
+    filesystem.write_text(spark, f"{table.folder(2)}/_SUCCESS", "an earlier application")
+    table.merge(table.parts()[:3])
+    assert_rows(table.read(), [("a", n, n) for n in range(1, 5)])
+    table.remove_superseded()
+    assert [part.first for part in table.superseded()] == [2] and table.batches() == [3, 4]
+    assert_rows(table.read(since=2, before=3).union(table.read(since=3)), [("a", n, n) for n in range(2, 5)])
+
+
 def test_tables_stay_as_they_were_if_one_of_their_replacements_fails(spark, warehouse):
     warehouse.replace_all(["sound", "failing"], lambda _: spark.range(1))
     content = {"sound": spark.range(5), "failing": spark.range(5).where(F.isnull(F.assert_true(F.col("id") < 3)))}
