@@ -4,14 +4,16 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.literals import literal_rows
 
+Kind = Literal["not_null", "unique", "relationships"]
+
 _TEST_NAME = schemas.table(model=schemas.TEXT, column_name=schemas.TEXT, test=schemas.TEXT)
 
 
@@ -21,56 +23,61 @@ class DataTest:
 
     model: str
     column: str
-    test: str
+    test: Kind
     parent: str | None = None
 
+    def __post_init__(self):
+        if self.test not in get_args(Kind):
+            raise ValueError(f"Unknown kind of data test: {self.test!r}")
+
 
-def count_failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
+def count_failures(
+    models: Mapping[str, DataFrame], tests: Sequence[DataTest], counted: Mapping[DataTest, DataFrame] | None = None
+) -> DataFrame:
     """One row per test with its ``failures``: repeated values for ``unique``, rows for the others."""
-    failures = _failures(models, tests)
+    failures = failing_values(models, tests, counted)
     declared = literal_rows(failures.sparkSession, _TEST_NAME, [(test.model, test.column, test.test) for test in tests])
-    counted = F.when(F.col("test") == "unique", F.count("row_count")).otherwise(F.sum(F.zeroifnull("row_count")))
+    total = F.when(F.col("test") == "unique", F.count("row_count")).otherwise(F.sum(F.zeroifnull("row_count")))
     return (
         failures.unionByName(declared, allowMissingColumns=True)
         .groupBy(_TEST_NAME.names)
-        .agg(counted.alias("failures"))
+        .agg(total.alias("failures"))
         .withColumn("passed", F.col("failures") == 0)
     )
 
 
-def failing_values(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """One row per test and ``value``, as text, that breaks it, with the number of rows that hold the value."""
-    return _failures(models, tests).groupBy(*_TEST_NAME.names, "value").agg(F.sum("row_count").alias("row_count"))
-
+def failing_values(
+    models: Mapping[str, DataFrame], tests: Sequence[DataTest], counted: Mapping[DataTest, DataFrame] | None = None
+) -> DataFrame:
+    """One row per test and ``value``, as text, that breaks it, with the number of rows that hold the value.
 
-def _failures(models: Mapping[str, DataFrame], tests: Sequence[DataTest]) -> DataFrame:
-    """The failing values with numbers of rows. The not-null tests of a model share one pass over it."""
-    found, required = [], defaultdict(list)
-    for test in tests:
-        if test.test == "not_null":
-            required[test.model].append(test.column)
+    Each model is read once for all its tests, and all share one aggregation. For a test in ``counted`` the model isn't
+    consulted: that has the column's values, at least those that can fail, with their ``row_count``.
+    """
+    entries, stacked = defaultdict(list), []
+    for number, test in enumerate(tests):
+        if counted and test in counted:
+            stacked.append(_stack(counted[test], [_entry(number, test, F.col("row_count"))]))
         else:
-            found.append(_labelled(_offending_values(models, test), test.model, test.test))
-    found += [_labelled(_nulls(models[model], columns), model, "not_null") for model, columns in required.items()]
-    return reduce(DataFrame.union, found)
-
-
-def _labelled(failures: DataFrame, model: str, test: str) -> DataFrame:
-    return failures.select(F.lit(model), F.lit(test), "*").toDF("model", "test", "column_name", "value", "row_count")
-
-
-def _nulls(model: DataFrame, columns: list[str]) -> DataFrame:
-    """The filter comes first so that Parquet can skip whatever its statistics show to be free of nulls."""
-    lacking = F.explode(F.array(*[F.when(F.isnull(column), column) for column in columns]))
-    return model.where(reduce(or_, map(F.isnull, columns))).select(lacking).dropna().select("*", F.lit(None), F.lit(1))
-
-
-def _offending_values(models: Mapping[str, DataFrame], test: DataTest) -> DataFrame:
-    values = models[test.model].where(F.isnotnull(test.column)).groupBy(test.column).count()
-    described = [F.lit(test.column), F.col(test.column).cast("string"), "count"]
-    if test.test == "unique":
-        return values.where(F.col("count") > 1).select(described)
-    if test.test == "relationships":
-        known = models[test.parent].select(test.column).distinct()
-        return values.join(known, test.column, "left_anti").select(described)
-    raise ValueError(f"Unknown kind of data test: {test.test!r}")
+            entries[test.model].append(_entry(number, test, F.lit(1)))
+        if test.parent:
+            entries[test.parent].append(_entry(number, test, F.lit(0)))
+    stacked += [_stack(models[name], own) for name, own in entries.items()]
+    # Only a parent's entries have no rows, so the fewest rows of a value tell whether the parent has it.
+    values = reduce(DataFrame.union, stacked).groupBy("number", "value")
+    values = values.agg(F.sum("rows").alias("row_count"), F.min("rows").alias("fewest"))
+    names = zip(_TEST_NAME.names, zip(*((test.model, test.column, test.test) for test in tests)))
+    named = values.withColumns({name: F.get(F.lit(list(by_number)), "number") for name, by_number in names})
+    fails = F.when(F.col("test") == "unique", F.col("row_count") > 1).otherwise(F.col("fewest") > 0)
+    return named.where(fails).select(*_TEST_NAME.names, "value", "row_count")
+
+
+def _entry(number: int, test: DataTest, rows: Column) -> Column:
+    """What a row adds to a test; null if it has no bearing on it."""
+    value = F.col(test.column).cast("string")
+    entry = F.struct(F.lit(number).alias("number"), value.alias("value"), rows.cast("bigint").alias("rows"))
+    return F.when(value.isNull() if test.test == "not_null" else value.isNotNull(), entry)
+
+
+def _stack(model: DataFrame, entries: list[Column]) -> DataFrame:
+    return model.select(F.inline(F.array(*entries))).where(F.isnotnull("number"))

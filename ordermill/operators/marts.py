@@ -47,9 +47,9 @@ def product_revenue(sales: DataFrame) -> DataFrame:
 
 
 def ranked_products(sales: DataFrame) -> DataFrame:
-    """``product_revenue`` with a rank, because a stored table doesn't keep an order."""
-    ranked = with_rank(product_revenue(sales), "revenue_rank", round_to_cents("revenue"), ["product_name"])
-    return ranked.withColumn("revenue_rank", F.col("revenue_rank").cast("int"))
+    """``product_revenue`` with a rank, since a stored table keeps no order. One task can rank a catalogue's names."""
+    best_first = Window.orderBy(round_to_cents("revenue").desc_nulls_last())
+    return product_revenue(sales).withColumn("revenue_rank", F.rank().over(best_first))
 
 
 def ranked_product_days(sales: DataFrame) -> DataFrame:

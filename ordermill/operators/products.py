@@ -67,11 +67,17 @@ def realised_prices(orders: DataFrame, products: DataFrame) -> DataFrame:
 
 
 def overpriced(orders: DataFrame, products: DataFrame, factor: float) -> DataFrame:
-    """The orders whose unit price is at least ``factor`` times the product's highest list price."""
+    """The orders whose unit price is at least ``factor`` times the product's highest list price.
+
+    Cents are multiplied instead of divided, so an order exactly on the limit is always found.
+    """
     priced = lookup(orders, _list_prices(products).where(F.col("list_price") > 0), "product_id", "inner")
+    paid = money.cents("amount") * F.signum("quantity")
+    limit = money.cents("list_price") * F.abs(F.col("quantity").cast("bigint")) * factor
     ratio = money.unit_price("amount", "quantity") / F.col("list_price")
-    suspects = priced.select("order_id", "order_date", "product_id", "quantity", "amount", "list_price")
-    return suspects.withColumn("price_ratio", ratio).where(F.col("price_ratio") >= factor)
+    return priced.where((F.col("quantity") != 0) & (paid >= limit)).select(
+        "order_id", "order_date", "product_id", "quantity", "amount", "list_price", ratio.alias("price_ratio")
+    )
 
 
 def _list_prices(products: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from ordermill.functions.dates import day_of
 from ordermill.functions.money import percent_of, times, total, total_or_zero
 from ordermill.functions.text import strip
 from ordermill.operators.deliveries import ORDER_VALUES
-from ordermill.operators.joins import lookup, matched, narrow_to
+from ordermill.operators.joins import lookup, matched, measured, narrow_to
 from ordermill.operators.sales import Star
 
 FILE_FAULTS = ("null_order_ids", "incomplete_rows", "duplicate_ids", "unknown_customers", "unknown_products")
@@ -24,14 +24,14 @@ _COUNTED_FLAGS = {
 
 @dataclass(frozen=True)
 class OrderFindings:
-    """The state of an order table. ``suspect_rows`` are those whose id is null or repeated."""
+    """An order table's state. ``suspect_rows`` have a null or repeated id, and ``duplicates`` lists the latter."""
 
     total_rows: int
     null_order_ids: int
     duplicate_ids: int
     suspect_rows: int
     latest_order_date: date | None
-    most_repeated: list[tuple[str | None, int]]
+    duplicates: DataFrame
 
 
 def repeated_values(rows: DataFrame, column: str) -> DataFrame:
@@ -39,8 +39,8 @@ def repeated_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.groupBy(column).agg(F.count("*").alias("row_count")).where(F.col("row_count") > 1)
 
 
-def inspect_orders(orders: DataFrame, examples: int) -> OrderFindings:
-    """The figures on all orders and the ``examples`` most repeated ids, from a single pass."""
+def inspect_orders(orders: DataFrame, report: str) -> OrderFindings:
+    """The figures on all orders, from the single pass that writes all ``repeated_values`` to the new ``report``."""
     figures, repeated = Observation(), F.col("rows") > 1
     ids = orders.groupBy("order_id").agg(F.count("*").alias("rows"), F.max("order_date").alias("latest"))
     observed = ids.observe(
@@ -51,8 +51,9 @@ def inspect_orders(orders: DataFrame, examples: int) -> OrderFindings:
         _sum_of_rows(F.isnull("order_id") | repeated).alias("suspect_rows"),
         F.max("latest").alias("latest_order_date"),
     )
-    worst = observed.where(repeated).orderBy(F.desc("rows"), "order_id").take(examples)
-    return OrderFindings(**figures.get, most_repeated=[(row.order_id, row.rows) for row in worst])
+    duplicates = observed.where(repeated).select("order_id", F.col("rows").alias("row_count"))
+    duplicates.write.parquet(report)
+    return OrderFindings(**figures.get, duplicates=orders.sparkSession.read.schema(duplicates.schema).parquet(report))
 
 
 def with_unknown_ids(star: Star) -> DataFrame:
@@ -105,11 +106,18 @@ def faults_by_load_day(checked: DataFrame) -> DataFrame:
 
 
 def repeated_listings(star: Star) -> DataFrame:
-    """The ids that a dimension lists more than once, with the revenue that the fact counts too often for each."""
+    """The ids that a dimension lists more than once, with the revenue that the fact counts too often for each.
 
-    def listed_again(name: str, dimension: DataFrame, key: str) -> DataFrame:
-        repeated = repeated_values(dimension.where(F.isnotnull(key)), key)
-        sold = star.orders.groupBy(key).agg(F.count("*").alias("order_rows"), total_or_zero("amount").alias("amount"))
+    A repeated product also multiplies the copies that a repeated customer has made, and is charged with those. So the
+    surpluses add up to the fact's total less that of the orders.
+    """
+    customers, products = (
+        measured(repeated_values(dimension.where(F.isnotnull(key)), key))
+        for dimension, key in ((star.customers, "customer_id"), (star.products, "product_id"))
+    )
+
+    def surplus(name: str, repeated: DataFrame, key: str, orders: DataFrame) -> DataFrame:
+        sold = orders.groupBy(key).agg(F.count("*").alias("order_rows"), total_or_zero("amount").alias("amount"))
         return repeated.join(sold, key, "left").select(
             F.lit(name).alias("dimension"),
             F.col(key).alias("id"),
@@ -118,8 +126,10 @@ def repeated_listings(star: Star) -> DataFrame:
             times("amount", F.col("row_count") - 1).alias("surplus_revenue"),
         )
 
-    customers = listed_again("customers", star.customers, "customer_id")
-    return customers.union(listed_again("products", star.products, "product_id")).fillna(0)
+    copied = lookup(star.orders, customers, "customer_id")
+    copied = copied.withColumn("amount", times("amount", F.coalesce("row_count", F.lit(1))))
+    of_customers = surplus("customers", customers, "customer_id", star.orders)
+    return of_customers.union(surplus("products", products, "product_id", copied)).fillna(0)
 
 
 def id_spellings(orders: DataFrame) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from ordermill import schemas
 from ordermill.literals import literal_rows
+from ordermill.operators.quality import OrderFindings
 from ordermill.operators.sales import stage_orders
 from ordermill.plans.dimensions import Source, refresh_dimensions
 from ordermill.plans.fact import FactUpdate, read_fact
@@ -78,10 +79,12 @@ class DailyJob:
         self.check_new_only = check_new_only
         self._loader = OrderLoader(warehouse)
         self._log = warehouse.batch_table("run_log", RUN_LOG)
+        self._findings: OrderFindings | None = None
 
     def run(self, until: str = "test") -> DataFrame:
         """Start or resume a run, take it through the stage ``until`` and return its completed stages."""
         run, first_batch, completed = self._starting_point()
+        self._findings = None
         unchecked = self._first_unchecked_batch(run) if self.check_new_only else 0
         actions = {
             "load": lambda: self._load(first_batch),
@@ -127,8 +130,8 @@ class DailyJob:
         return ("warned" if malformed else "ok"), self._loader.orders.read(since=first_batch).count()
 
     def _validate(self, from_batch: int) -> Outcome:
-        suspect_rows = check_orders(self._loader.orders.read(since=from_batch)).suspect_rows
-        return ("warned" if suspect_rows else "ok"), suspect_rows
+        self._findings = check_orders(self._loader.orders.read(since=from_batch))
+        return ("warned" if self._findings.suspect_rows else "ok"), self._findings.suspect_rows
 
     def _transform(self) -> Outcome:
         build_models(self.warehouse, self.fact_update)
@@ -136,7 +139,7 @@ class DailyJob:
 
     def _test(self, from_batch: int) -> Outcome:
         star = self.warehouse.star().with_orders(stage_orders(self._loader.orders.read(since=from_batch)))
-        _, failed_tests = run_data_tests(self.warehouse, star, read_fact(self.warehouse, from_batch))
+        _, failed_tests = run_data_tests(self.warehouse, star, read_fact(self.warehouse, from_batch), self._findings)
         return ("failed" if failed_tests else "ok"), failed_tests
 
 

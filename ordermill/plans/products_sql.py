@@ -39,7 +39,8 @@ FROM sold LEFT JOIN (SELECT product_id, max(price) AS list_price FROM products G
 AMOUNT_OUTLIERS = """
 SELECT order_id, order_date, product_id, quantity, amount, list_price, amount / quantity / list_price AS price_ratio
 FROM incremental_orders JOIN (SELECT product_id, max(price) AS list_price FROM products GROUP BY ALL) USING (product_id)
-WHERE list_price > 0 AND quantity <> 0 AND price_ratio >= 10
+WHERE list_price > 0 AND quantity <> 0
+  AND amount::DECIMAL(24, 6) * sign(quantity) >= list_price::DECIMAL(24, 6) * abs(quantity) * 10
 """
 
 PRODUCTS_BOUGHT_TOGETHER = """

@@ -2,6 +2,7 @@
 
 import logging
 from datetime import UTC, datetime
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,10 +13,12 @@ from ordermill.operators import quality
 from ordermill.operators.data_tests import DataTest, count_failures, failing_values
 from ordermill.operators.sales import Star
 from ordermill.plans.fact import FACT, staging_models
+from ordermill.scratch import shared_folder
 from ordermill.sources.warehouse import Warehouse, read_orders, read_star, read_table
 
 log = logging.getLogger(__name__)
 
+UNIQUE_ORDER_IDS = DataTest("stg_orders", "order_id", "unique")
 DATA_TESTS = (
     DataTest("stg_customers", "customer_id", "not_null"),
     DataTest("stg_customers", "customer_id", "unique"),
@@ -24,7 +27,7 @@ DATA_TESTS = (
     DataTest("stg_products", "product_id", "unique"),
     DataTest("stg_products", "product_name", "not_null"),
     DataTest("stg_orders", "order_id", "not_null"),
-    DataTest("stg_orders", "order_id", "unique"),
+    UNIQUE_ORDER_IDS,
     DataTest("stg_orders", "customer_id", "not_null"),
     DataTest("stg_orders", "customer_id", "relationships", parent="stg_customers"),
     DataTest("stg_orders", "product_id", "not_null"),
@@ -35,7 +38,8 @@ DATA_TESTS = (
     DataTest(FACT, "amount", "not_null"),
     DataTest(FACT, "quantity", "not_null"),
 )
-LOGGED_DUPLICATES = 20
+# The warning quotes this many of the repeated ids that its report lists.
+QUOTED_DUPLICATES = 20
 
 _CHECKS = schemas.table(
     total_rows=schemas.BIGINT,
@@ -47,25 +51,34 @@ _TEST_RUNS = schemas.table(tested_at=schemas.TIMESTAMP, status=schemas.TEXT, fai
 
 
 def check_orders(orders: DataFrame) -> quality.OrderFindings:
-    """Log the state of the stored orders and warn about what is wrong with them. Nothing is changed or raised."""
-    found = quality.inspect_orders(orders, LOGGED_DUPLICATES)
+    """Log the state of the stored orders and warn about what is wrong with them. Nothing is changed or raised.
+
+    All repeated ids are written, with their counts, to a Parquet report in the shared folder, which the warning names.
+    """
+    report = f"{shared_folder(orders.sparkSession)}/reports/duplicate-ids-{uuid4().hex}"
+    found = quality.inspect_orders(orders, report)
     log.info("Checked %d orders, the latest of %s", found.total_rows, found.latest_order_date)
     log.log(logging.WARNING if found.null_order_ids else logging.INFO, "%d orders have no id", found.null_order_ids)
     if found.duplicate_ids:
-        listed = ", ".join(f"{order_id!r} ({count} rows)" for order_id, count in found.most_repeated)
-        log.warning("%d order ids repeat, most often: %s. See duplicate_orders for all.", found.duplicate_ids, listed)
+        worst = found.duplicates.orderBy(F.desc("row_count"), "order_id").take(QUOTED_DUPLICATES)
+        quoted = ", ".join(f"{order_id!r} ({count} rows)" for order_id, count in worst)
+        log.warning("%d order ids repeat, most often %s. All are listed in %s", found.duplicate_ids, quoted, report)
     else:
         log.info("No order id repeats")
     return found
 
 
-def run_data_tests(warehouse: Warehouse, star: Star, fact: DataFrame) -> tuple[DataFrame, int]:
+def run_data_tests(
+    warehouse: Warehouse, star: Star, fact: DataFrame, findings: quality.OrderFindings | None = None
+) -> tuple[DataFrame, int]:
     """Run every data test, whatever the others find, and return the report and the number of failed tests.
 
-    The report replaces the table ``data_test_report``, and the verdict is added to ``data_test_runs``.
+    The report replaces the table ``data_test_report``, and the verdict is added to ``data_test_runs``. The
+    ``findings`` of a check on the same orders spare grouping them by id again.
     """
     models = {**staging_models(star), FACT: fact}
-    report = warehouse.replace("data_test_report", count_failures(models, DATA_TESTS))
+    counted = {UNIQUE_ORDER_IDS: findings.duplicates} if findings else None
+    report = warehouse.replace("data_test_report", count_failures(models, DATA_TESTS, counted))
     failed = report.where(~F.col("passed")).collect()
     for test in failed:
         log.error("Test %s on %s.%s has %d failures", test.test, test.model, test.column_name, test.failures)
@@ -77,7 +90,7 @@ def run_data_tests(warehouse: Warehouse, star: Star, fact: DataFrame) -> tuple[D
 def order_quality_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The warn-only checks after a load: row count, null ids, repeated ids and the latest order date.
 
-    The figures and the most repeated ids are logged. No table changes, and no finding makes the job fail.
+    The figures are logged, with a report of all repeated ids. No table changes, and no finding makes the job fail.
     """
     found = check_orders(read_orders(spark, data_dir))
     return literal_rows(spark, _CHECKS, [[getattr(found, name) for name in _CHECKS.names]])

@@ -79,13 +79,15 @@ SELECT load_day, count(*) AS total_rows, count(*) FILTER (no_id) AS null_order_i
 FROM flagged GROUP BY load_day
 """
 
+_CUSTOMER_COPIES = "(SELECT greatest(count(*), 1) FROM customers c WHERE c.customer_id = o.customer_id)"
+
 DIMENSION_FANOUT = " UNION ALL ".join(
     f"""
     SELECT '{dimension}' AS dimension, {key} AS id, listings, count(created_at) AS order_rows,
-           (coalesce({TOTAL}, 0) * (listings - 1))::DOUBLE AS surplus_revenue
+           (coalesce(sum(amount::DECIMAL(24, 6) * {copies}::INTEGER), 0) * (listings - 1))::DOUBLE AS surplus_revenue
     FROM (SELECT {key}, count({key}) AS listings FROM {dimension} GROUP BY ALL HAVING listings > 1)
-    LEFT JOIN incremental_orders USING ({key}) GROUP BY {key}, listings"""
-    for key, dimension in _PARENTS.items()
+    LEFT JOIN incremental_orders o USING ({key}) GROUP BY {key}, listings"""
+    for (key, dimension), copies in zip(_PARENTS.items(), ("1", _CUSTOMER_COPIES), strict=True)
 )
 
 ORDER_ID_VARIANTS = f"""

@@ -9,10 +9,10 @@ from ordermill.cli import main
 from ordermill.plans import daily
 from ordermill.plans.daily import DailyJob, Delivery
 from ordermill.plans.loading import OrderLoader
-from ordermill.plans.quality import check_orders, order_quality_checks
+from ordermill.plans.quality import QUOTED_DUPLICATES, check_orders, duplicate_orders, order_quality_checks
 from ordermill.sources.warehouse import Warehouse
 from tests import shops
-from tests.compare import assert_rows
+from tests.compare import assert_rows, rows_of
 from tests.crashes import Crash, crash_before_write
 from tests.shops import HEADER, land, order
 
@@ -80,10 +80,13 @@ def test_validation_and_transformation_are_retried_once(job):
     assert_rows(entries, [("load", "ok"), ("validate", "ok"), ("transform", "error")])
 
 
-def test_repeated_ids_are_named_in_a_warning(spark, odd_dir, caplog):
+def test_a_warning_names_a_report_of_all_repeated_ids(spark, odd_dir, caplog):
     with caplog.at_level(logging.WARNING, "ordermill"):
         order_quality_checks(spark, odd_dir)
     assert "'hot' (" in caplog.text
+    report = spark.read.parquet(caplog.text.split("All are listed in ")[1].strip())
+    assert report.count() > QUOTED_DUPLICATES
+    assert_rows(report, rows_of(duplicate_orders(spark, odd_dir)))
 
 
 def test_two_days_from_the_command_line(warehouse, tmp_path, capsys):
