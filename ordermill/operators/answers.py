@@ -1,8 +1,11 @@
 """Answering questions: the data and the figures that each tool contributes, and the answer that a request gets."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ordermill.functions import money
 from ordermill.operators import kpis
 from ordermill.operators.marts import MONTHLY_REVENUE, REVENUE_BY_SEGMENT, TOP_PRODUCTS, Mart, only_in
 
@@ -12,7 +15,16 @@ TOOL_FIGURES = {
     "monthly_revenue": ("previous_revenue", "current_revenue", "percent_change"),
     "anomalies_sales": ("anomaly_count",),
 }
-FAILURE_NOTICE = "The answer could not be written."
+TOOL_MARTS = {
+    "top_products": TOP_PRODUCTS,
+    "revenue_by_segment": REVENUE_BY_SEGMENT,
+    "monthly_revenue": MONTHLY_REVENUE,
+    "anomalies_sales": MONTHLY_REVENUE,
+}
+WRITER_STEP = "analyst"
+FAILURE_NOTICE = "The call to the answer writer failed; the request log has no details."
+
+_WITH_NULLS = {"ignoreNullFields": "false"}
 
 
 def tool_payloads(mart_rows: DataFrame) -> DataFrame:
@@ -29,6 +41,39 @@ def tool_payloads(mart_rows: DataFrame) -> DataFrame:
     return gathered.select(F.inline(F.array(*map(_payload, entries))))
 
 
+def tool_metrics(mart_rows: DataFrame) -> DataFrame:
+    """All that the tools compute, as ``tool``, ``metric``, ``label``, ``revenue``, ``absolute_change``, ``percent``.
+
+    That is every product's and segment's share, the two latest months and their change, and the low months. Groups
+    without revenue play no part.
+    """
+
+    def groups_of(mart: Mart, label: str) -> DataFrame:
+        earning = mart_rows.where((F.col("mart") == mart.name) & F.isnotnull("revenue"))
+        return earning.select(F.col("group_key").alias(label), "revenue")
+
+    def shares(mart: Mart, metric: str) -> DataFrame:
+        groups = groups_of(mart, "label")
+        share = money.percent_of(F.col("revenue"), groups.agg(money.total("revenue")).scalar())
+        return groups.select(F.lit(mart.name), F.lit(metric), "label", "revenue", unused, share)
+
+    unused, months = F.lit(None).cast("double"), groups_of(MONTHLY_REVENUE, "month")
+    previous = [F.lit("previous"), "previous_month", "previous_revenue", unused, unused]
+    current = [F.lit("current"), "current_month", "current_revenue", "absolute_change", "percent_change"]
+    change = kpis.latest_change(months).select(F.lit("monthly_revenue"), F.stack(F.lit(2), *previous, *current))
+    low = kpis.low_months(months).select(F.lit("anomalies_sales"), F.lit("anomaly"), "month", "revenue", unused, unused)
+    metrics = shares(TOP_PRODUCTS, "product").union(shares(REVENUE_BY_SEGMENT, "segment")).union(change).union(low)
+    return metrics.toDF("tool", "metric", "label", "revenue", "absolute_change", "percent")
+
+
+def tool_data(mart_rows: DataFrame, metrics: DataFrame) -> DataFrame:
+    """Per ``tool``, the ``data`` for the answer writer: a JSON object of all its ``rows`` and ``tool_metrics``."""
+    entries = F.sort_array(F.collect_list(F.struct(*metrics.drop("tool").columns)))
+    computed = metrics.groupBy("tool").agg(F.to_json(entries, _WITH_NULLS).alias("metrics"))
+    data = F.format_string('{"rows":%s,"metrics":%s}', "payload", F.coalesce("metrics", F.lit("[]")))
+    return tool_payloads(mart_rows).join(computed, "tool", "left").select("tool", data.alias("data"))
+
+
 def with_figures(planned: DataFrame, mart_rows: DataFrame) -> DataFrame:
     """Add the figures of each request's ``tools``; the others are null. They are computed once for all requests."""
     figures = kpis.headline_figures(mart_rows)
@@ -42,12 +87,31 @@ def with_figures(planned: DataFrame, mart_rows: DataFrame) -> DataFrame:
     )
 
 
+def with_tool_failure(planned: DataFrame, unreadable: Mapping[str, str]) -> DataFrame:
+    """Add the first of a request's tools whose mart is ``unreadable`` as ``failed_step``, and why as ``error``."""
+    causes = {tool: unreadable[mart.name] for tool, mart in TOOL_MARTS.items() if mart.name in unreadable}
+    step = F.get(F.filter("tools", lambda tool: tool.isin(list(causes))), 0)
+    error = F.coalesce(*[F.when(step == tool, cause) for tool, cause in causes.items()], F.lit(None).cast("string"))
+    return planned.withColumns({"failed_step": step, "error": error})
+
+
 def with_answer(requests: DataFrame) -> DataFrame:
-    """Add the ``answer``: the model's reply or, out of quota, its tools' summary. A failure gets an ``error``."""
+    """Add the ``answer`` to ``with_tool_failure``: the model's reply or, out of quota, its tools' summary.
+
+    A request ends at its first failure, which may also be the writer's, and then has no answer.
+    """
     status = F.col("analyst_status")
     lines = [F.when(F.array_contains("tools", tool), line) for tool, line in kpis.summary_lines().items()]
     answer = F.when(status == "quota", F.concat_ws("\n", *lines)).when(status != "error", F.col("analyst_reply"))
-    return requests.withColumns({"answer": answer, "error": F.when(status == "error", FAILURE_NOTICE)})
+    cause = F.col("analyst_error") if "analyst_error" in requests.columns else FAILURE_NOTICE
+    ended = requests.withColumn("analyst_status", F.when(F.isnull("failed_step"), status).otherwise("error"))
+    return ended.withColumns(
+        {
+            "answer": answer,
+            "failed_step": F.coalesce("failed_step", F.when(status == "error", WRITER_STEP)),
+            "error": F.coalesce("error", F.when(status == "error", cause)),
+        }
+    )
 
 
 def _entries(mart: Mart, order: Column, *fields: Column | str) -> Column:
@@ -57,5 +121,5 @@ def _entries(mart: Mart, order: Column, *fields: Column | str) -> Column:
 
 
 def _payload(tool: str) -> Column:
-    text = F.to_json(tool, {"ignoreNullFields": "false"})
+    text = F.to_json(tool, _WITH_NULLS)
     return F.struct(F.lit(tool).alias("tool"), F.size(tool).cast("bigint").alias("entry_count"), text.alias("payload"))

@@ -7,6 +7,8 @@ everything downstream works alike on fresh and on logged replies.
 import json
 import logging
 import os
+import random
+import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterator, Mapping, Sequence
@@ -18,7 +20,6 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.operators.answers import TOOL_FIGURES
 from ordermill.operators.joins import lookup
 from ordermill.scratch import materialize
 from ordermill.session import ship_with_tasks
@@ -50,13 +51,26 @@ class QuotaExceededError(Exception):
 
 @dataclass(frozen=True)
 class ChatEndpoint:
-    """A model behind the common chat-completions protocol. The key is read from the executors' environment."""
+    """A model behind the common chat-completions protocol. The key is read from the executors' environment.
+
+    A call that is refused as one too many is tried again after growing pauses, before the quota counts as spent.
+    """
 
     url: str
     name: str
     timeout_seconds: float = 60.0
+    pauses_seconds: Sequence[float] = (1.0, 4.0, 16.0)
 
     def __call__(self, prompt: str) -> str:
+        for pause in self.pauses_seconds:
+            try:
+                return self._post(prompt)
+            except QuotaExceededError:
+                # Calls that were refused together shouldn't come back together.
+                time.sleep(pause * random.uniform(0.5, 1.5))
+        return self._post(prompt)
+
+    def _post(self, prompt: str) -> str:
         body = {"model": self.name, "temperature": 0, "messages": [{"role": "user", "content": prompt}]}
         request = urllib.request.Request(self.url, json.dumps(body).encode(), {"Content-Type": "application/json"})
         if key := os.environ.get(API_KEY_VARIABLE):
@@ -76,38 +90,35 @@ def with_planner_reply(requests: DataFrame, model: LanguageModel) -> DataFrame:
     return called.withColumn("planner_reply", F.col("call.reply")).drop("call")
 
 
-def with_analyst_reply(requests: DataFrame, payloads: Mapping[str, str], model: LanguageModel) -> DataFrame:
-    """Set ``analyst_status`` and ``analyst_reply`` for requests that have their ``tools`` and those tools' figures."""
-
-    def report(tool: str) -> Column:
-        text = F.concat(F.lit(f"{tool}: {payloads[tool]}\n"), F.to_json(F.struct(*TOOL_FIGURES[tool])))
-        return F.when(F.array_contains("tools", tool), text)
-
-    prompt = F.concat_ws("\n", F.lit(WRITER_INSTRUCTIONS), *map(report, TOOL_FIGURES), F.lit(""), "question")
-    outcome = {"analyst_status": F.col("call.status"), "analyst_reply": F.col("call.reply")}
+def with_analyst_reply(requests: DataFrame, tool_data: Mapping[str, str], model: LanguageModel) -> DataFrame:
+    """Set ``analyst_status``, ``analyst_reply`` and ``analyst_error`` from the data of each request's ``tools``."""
+    reports = [F.when(F.array_contains("tools", tool), f"{tool}: {data}") for tool, data in sorted(tool_data.items())]
+    prompt = F.concat_ws("\n", F.lit(WRITER_INSTRUCTIONS), *reports, F.lit(""), "question")
+    outcome = {f"analyst_{field}": F.col("call")[field] for field in ("status", "reply", "error")}
     return _with_call(requests, ["question", "tools"], prompt, model).withColumns(outcome).drop("call")
 
 
 def _with_call(requests: DataFrame, key: Sequence[str], prompt: Column, model: LanguageModel) -> DataFrame:
-    """Add ``call``, a struct of ``status`` and ``reply``.
+    """Add ``call``, a struct of ``status``, ``reply`` and the ``error`` that a failed call raised.
 
     Requests that agree in ``key`` share one call. The replies are stored before anything reads them, because a
     call costs money and need not give the same reply again.
     """
 
-    def ask(text: str) -> tuple[str, str | None]:
+    def ask(text: str) -> tuple[str, str | None, str | None]:
         try:
-            return "ok", model(text)
+            return "ok", model(text), None
         except Exception as error:
             log.warning("A call to the language model failed: %r", error)
             # By name, since a task's copy of the class is not the one that a model from another module imports.
-            return "quota" if type(error).__name__ == QuotaExceededError.__name__ else "error", None
+            kind = type(error).__name__
+            return "quota" if kind == QuotaExceededError.__name__ else "error", None, f"{kind}: {error}"
 
-    @F.pandas_udf("status string, reply string")
+    @F.pandas_udf("status string, reply string, error string")
     def call(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         with ThreadPoolExecutor(CALLS_PER_TASK) as pool:
             for prompts in batches:
-                yield pd.DataFrame(list(pool.map(ask, prompts)), columns=["status", "reply"])
+                yield pd.DataFrame(list(pool.map(ask, prompts)), columns=["status", "reply", "error"])
 
     tasks = requests.sparkSession.sparkContext.defaultParallelism
     distinct = requests.dropDuplicates(list(key)).repartition(tasks, *key)

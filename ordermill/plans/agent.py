@@ -1,11 +1,11 @@
 """The analytics agent as batch jobs over a table of questions, and reports on how it is used.
 
 The jobs that ask a language model take it from ``spark.ordermill.model.url`` and ``spark.ordermill.model.name``
-unless they are given one. Without any, they replay the replies in the request log and call nothing.
+unless they are given one. Without any, they call nothing and use the replies in the request log, as ``replayed`` says.
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,12 +14,13 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.literals import literal_rows
 from ordermill.operators import answers, routing, sessions
+from ordermill.operators.joins import lookup
 from ordermill.operators.kpis import FIGURE_DEFAULTS
 from ordermill.operators.language_model import ChatEndpoint, LanguageModel, with_analyst_reply, with_planner_reply
 from ordermill.operators.marts import HEADLINE_MARTS, headline_rows
 from ordermill.plans.marts import publish_marts
-from ordermill.plans.serving import read_headlines
-from ordermill.scratch import checkpoint
+from ordermill.plans.serving import read_headlines, readable_headlines
+from ordermill.scratch import checkpoint, materialize
 from ordermill.sources.warehouse import Warehouse, read_star, read_table
 
 log = logging.getLogger(__name__)
@@ -41,15 +42,42 @@ def plan_requests(requests: DataFrame, model: LanguageModel | None = None) -> Da
     return routing.with_tools(requests if model is None else with_planner_reply(requests, model))
 
 
-def answer_requests(requests: DataFrame, mart_rows: DataFrame, model: LanguageModel | None = None) -> DataFrame:
-    """Add each request's ``tools``, their figures, and the ``answer`` or an ``error``."""
+def answer_requests(
+    requests: DataFrame,
+    mart_rows: DataFrame,
+    unreadable: Mapping[str, str] | None = None,
+    model: LanguageModel | None = None,
+) -> DataFrame:
+    """Add each request's ``tools``, their figures, and the ``answer`` or the ``failed_step`` and its ``error``.
+
+    ``unreadable`` says why a mart is missing from ``mart_rows``. Only the requests that need it fail.
+    """
     planned = answers.with_figures(plan_requests(requests, model), mart_rows)
+    planned = answers.with_tool_failure(planned, unreadable or {})
     if model is not None:
-        payloads = dict(answers.tool_payloads(mart_rows).select("tool", "payload").collect())
-        planned = with_analyst_reply(planned, payloads, model)
+        data = dict(answers.tool_data(mart_rows, answers.tool_metrics(mart_rows)).collect())
+        written = with_analyst_reply(planned.where(F.isnull("failed_step")), data, model)
+        planned = written.unionByName(planned.where(F.isnotnull("failed_step")), allowMissingColumns=True)
     return answers.with_answer(planned)
 
 
+def answer_logged_requests(warehouse: Warehouse) -> DataFrame:
+    """Replace and return the table ``answers``, from the published marts and the logged replies."""
+    answered = answer_requests(warehouse.read("ask_requests"), *readable_headlines(warehouse))
+    request, outcome = ("request_id", "session_id", "question", "tools"), ("answer", "failed_step", "error")
+    return warehouse.replace("answers", answered.select(*request, *FIGURE_DEFAULTS, *outcome))
+
+
+def error_records(answered: DataFrame) -> DataFrame:
+    failed = answered.where(F.isnotnull("failed_step"))
+    return failed.select("request_id", "session_id", "question", "failed_step", "error")
+
+
+def read_briefs(warehouse: Warehouse) -> DataFrame:
+    """Every request's ``question``, ``tools`` and ``data``, as ``answer_briefs`` has stored them."""
+    return lookup(warehouse.read("request_plans"), warehouse.read("plan_data"), "plan")
+
+
 def answer_questions(
     warehouse: Warehouse, questions: Sequence[str], session_id: str, model: LanguageModel | None = None
 ) -> DataFrame:
@@ -62,7 +90,7 @@ def answer_questions(
     numbered, now = enumerate(questions, (last_id or 0) + 1), datetime.now(UTC)
     unasked = [(request_id, session_id, now, question, "", "quota", None) for request_id, question in numbered]
     requests = literal_rows(warehouse.spark, schemas.ASK_REQUESTS, unasked)
-    answered = answer_requests(requests, read_headlines(warehouse), model)
+    answered = answer_requests(requests, *readable_headlines(warehouse), model)
     request_log.append(answered)
     return answered
 
@@ -75,23 +103,45 @@ def agent_batch_run(spark: SparkSession, data_dir: str, warehouse_dir: str | Non
     """
     warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
     publish_marts(warehouse, HEADLINE_MARTS)
-    answered = answer_requests(warehouse.read("ask_requests"), read_headlines(warehouse))
-    records = answered.select("request_id", "question", "tools", *FIGURE_DEFAULTS, "answer", "error")
-    stored = warehouse.replace("answers", records)
+    stored = answer_logged_requests(warehouse)
     return stored.select("request_id", "tools", "top_product", "top_segment", "percent_change", "anomaly_count")
 
 
+def answer_briefs(spark: SparkSession, data_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+    """Store the answer writer's whole input for every logged request, and return the metrics of each plan.
+
+    A ``plan`` is a set of tools. Its data is stored once, in ``plan_data``, and ``request_plans`` gives every request
+    its plan; ``read_briefs`` puts the two together. No model is called.
+    """
+    warehouse = Warehouse.on_top_of(spark, data_dir, warehouse_dir)
+    publish_marts(warehouse, HEADLINE_MARTS)
+    mart_rows = read_headlines(warehouse)
+    metrics = materialize(answers.tool_metrics(mart_rows))
+    plan = F.array_join(F.sort_array("tools"), ",").alias("plan")
+    planned = plan_requests(warehouse.read("ask_requests")).select("request_id", "question", "tools", plan)
+    plans = warehouse.replace("request_plans", planned).groupBy("plan").agg(F.count("*").alias("requests"))
+    tools = materialize(plans.withColumn("tool", F.explode(F.split("plan", ","))))
+
+    members = F.sort_array(F.collect_list(F.format_string('"%s":%s', "tool", "data")))
+    data = F.format_string("{%s}", F.array_join(members, ",")).alias("data")
+    warehouse.replace("plan_data", tools.join(answers.tool_data(mart_rows, metrics), "tool").groupBy("plan").agg(data))
+    figures = ("revenue", "absolute_change", "percent")
+    return tools.join(metrics, "tool").select("plan", "metric", "label", "requests", *figures)
+
+
 def llm_tool_planning(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
     """Ask the language model which tools each question needs. A failed call falls back to the monthly revenue."""
-    planned = plan_requests(_requests(spark, data_dir), model or configured_model(spark))
-    return planned.select("request_id", "planner_reply", "tools", "decided_by")
+    model = model or configured_model(spark)
+    planned = plan_requests(_requests(spark, data_dir), model).withColumn("replayed", F.lit(model is None))
+    return planned.select("request_id", "planner_reply", "tools", "decided_by", "replayed")
 
 
 def llm_answer_writing(spark: SparkSession, data_dir: str, model: LanguageModel | None = None) -> DataFrame:
     """Have the language model answer each question from its tools' data. Out of quota, the local summary answers."""
-    mart_rows = checkpoint(headline_rows(read_star(spark, data_dir)))
-    answered = answer_requests(_requests(spark, data_dir), mart_rows, model or configured_model(spark))
-    return answered.select("request_id", "tools", "analyst_status", "answer", "error")
+    mart_rows, model = checkpoint(headline_rows(read_star(spark, data_dir))), model or configured_model(spark)
+    answered = answer_requests(_requests(spark, data_dir), mart_rows, model=model)
+    replayed = F.lit(model is None).alias("replayed")
+    return answered.select("request_id", "tools", "analyst_status", "answer", "error", replayed)
 
 
 def kpi_json(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,9 @@
 """What the jobs of ``agent`` return when they replay the request log."""
 
 from ordermill.plans.kpis_sql import HEADLINE_FIGURES
-from ordermill.plans.shared_sql import stripped
+from ordermill.plans.shared_sql import FACT, MONTH, TOTAL, percent, stripped
 
-_PLANNED = f"""
+PLANNED = f"""
 split AS (
     SELECT *, [{stripped("piece")} FOR piece IN string_split(planner_reply, ',')] AS pieces,
            [word FOR word IN ['segment', 'product', 'anomal'] IF contains(lower(question), word)][1] AS keyword
@@ -23,17 +23,17 @@ planned AS (
                ELSE ['monthly_revenue'] END AS tools
     FROM routed)"""
 
-ROUTE_QUESTIONS = f"WITH {_PLANNED} SELECT request_id, keyword_tool AS tool, keyword FROM planned"
+ROUTE_QUESTIONS = f"WITH {PLANNED} SELECT request_id, keyword_tool AS tool, keyword FROM planned"
 
-LLM_TOOL_PLANNING = f"WITH {_PLANNED} SELECT request_id, planner_reply, tools, decided_by FROM planned"
+LLM_TOOL_PLANNING = f"WITH {PLANNED} SELECT request_id, planner_reply, tools, decided_by, true AS replayed FROM planned"
 
 PARSE_TOOL_LIST = f"""
-WITH {_PLANNED}
+WITH {PLANNED}
 SELECT request_id, generate_subscripts(tools, 1)::INTEGER AS position, unnest(tools) AS tool, decided_by FROM planned
 """
 
 AGENT_USAGE_DAILY = f"""
-WITH {_PLANNED}
+WITH {PLANNED}
 SELECT asked_at::DATE AS day, tool, count(*) AS requests, count(DISTINCT session_id) AS sessions,
        count(*) FILTER (decided_by <> 'planner') AS fallback_plans,
        count(*) FILTER (analyst_status = 'quota') AS quota_answers,
@@ -42,7 +42,7 @@ FROM (SELECT *, unnest(tools) AS tool FROM planned) GROUP BY ALL
 """
 
 AGENT_BATCH_RUN = f"""
-WITH {_PLANNED}, {HEADLINE_FIGURES}
+WITH {PLANNED}, {HEADLINE_FIGURES}
 SELECT request_id, tools,
        if('top_products' IN tools, (SELECT top_product FROM figures), NULL) AS top_product,
        if('revenue_by_segment' IN tools, (SELECT top_segment FROM figures), NULL) AS top_segment,
@@ -51,6 +51,29 @@ SELECT request_id, tools,
 FROM planned
 """
 
+ANSWER_BRIEFS = f"""
+WITH {PLANNED}, {FACT},
+plans AS (SELECT list_sort(tools) AS own, count(*) AS requests FROM planned GROUP BY ALL),
+groups AS (
+    SELECT 'top_products' AS tool, 'product' AS metric, product_name AS label, {TOTAL} AS revenue FROM fact GROUP BY 3
+    UNION ALL SELECT 'revenue_by_segment', 'segment', segment, {TOTAL} FROM fact GROUP BY 3),
+months AS (SELECT {MONTH} AS label, {TOTAL} AS revenue FROM fact GROUP BY 1 HAVING revenue IS NOT NULL),
+dated AS (
+    SELECT *, row_number() OVER (ORDER BY label DESC) AS age, lag(revenue) OVER (ORDER BY label) AS base
+    FROM months WHERE label IS NOT NULL),
+metrics AS (
+    SELECT *, NULL AS absolute_change, {percent("revenue", "sum(revenue) OVER (PARTITION BY tool)")} AS percent
+    FROM groups WHERE revenue IS NOT NULL
+    UNION ALL SELECT 'monthly_revenue', 'previous', label, revenue, NULL, NULL FROM dated WHERE age = 2
+    UNION ALL SELECT 'monthly_revenue', 'current', label, revenue, revenue - base, {percent("revenue - base", "base")}
+    FROM dated WHERE age = 1 AND base IS NOT NULL
+    UNION ALL SELECT 'anomalies_sales', 'anomaly', label, revenue, NULL, NULL FROM months
+    QUALIFY revenue * 5 * count(*) OVER () < sum(revenue) OVER () * 4)
+SELECT array_to_string(own, ',') AS plan, metric, label, requests, revenue::DOUBLE AS revenue,
+       absolute_change::DOUBLE AS absolute_change, percent
+FROM plans JOIN metrics ON list_contains(own, tool)
+"""
+
 SESSION_TRANSCRIPT = """
 WITH turns AS (
     SELECT *, 1 AS step, 'user' AS role, question AS content FROM ask_requests

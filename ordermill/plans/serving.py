@@ -15,6 +15,7 @@ from ordermill.sources.warehouse import Warehouse
 # The customer mart holds names of people and stays inside. The last name is reserved: no model builds it yet.
 ALLOWED_MARTS = (*(mart.name for mart in SERVED_MARTS), "monthly_revenue_month")
 
+_MART_ROW = schemas.table(mart=schemas.TEXT, group_key=schemas.TEXT, units_sold=schemas.BIGINT, revenue=schemas.DOUBLE)
 _RECEIPT = schemas.table(
     requested=schemas.TEXT, status=schemas.TEXT, row_count=schemas.BIGINT, total_revenue=schemas.DOUBLE
 )
@@ -41,6 +42,17 @@ def read_headlines(warehouse: Warehouse) -> DataFrame:
     return as_mart_rows({mart.name: read_mart(warehouse, mart.name) for mart in HEADLINE_MARTS})
 
 
+def readable_headlines(warehouse: Warehouse) -> tuple[DataFrame, dict[str, str]]:
+    """As much of ``read_headlines`` as there is, and for each mart that can't be read the reason."""
+    rows, unreadable = literal_rows(warehouse.spark, _MART_ROW), {}
+    for mart in HEADLINE_MARTS:
+        try:
+            rows = rows.union(as_mart_rows({mart.name: read_mart(warehouse, mart.name)}))
+        except MartMissingError as error:
+            unreadable[mart.name] = str(error)
+    return rows, unreadable
+
+
 # What the jobs of the same names compute from the orders, at the cost of reading a published mart.
 PUBLISHED_FIGURES: dict[str, Callable[[Warehouse], DataFrame]] = {
     "revenue_delta": lambda warehouse: kpis.latest_change(read_mart(warehouse, "monthly_revenue")),

@@ -12,8 +12,10 @@ import pytest
 from ordermill.operators import sessions
 from ordermill.operators.answers import FAILURE_NOTICE
 from ordermill.operators.language_model import API_KEY_VARIABLE, ChatEndpoint, QuotaExceededError
+from ordermill.operators.marts import TOP_PRODUCTS
 from ordermill.plans import agent, agent_sql, kpis_sql, marts_sql
-from ordermill.sources.warehouse import read_table
+from ordermill.plans.marts import publish_marts
+from ordermill.sources.warehouse import Warehouse, read_table
 from tests import shops
 from tests.compare import assert_matches_sql, assert_rows, run_sql
 
@@ -45,7 +47,7 @@ def test_a_model_plans_and_writes_and_every_failure_has_its_fallback(spark, tmp_
     def model(prompt):
         question, is_planning = prompt.splitlines()[-1], prompt.startswith("Decide")
         if question == "down":
-            raise ConnectionError
+            raise ConnectionError("no route")
         if is_planning:
             return "top_products, anomalies_sales" if question == "best?" else "I can't tell."
         if question == "busy segment":
@@ -57,15 +59,54 @@ def test_a_model_plans_and_writes_and_every_failure_has_its_fallback(spark, tmp_
     assert first.tools == ["top_products", "anomalies_sales"]
     assert first.answer.startswith("True False") and repeated.answer == first.answer
     assert (busy.tools, busy.analyst_status) == (["revenue_by_segment"], "quota") and "Consumer" in busy.answer
-    assert (down.tools, down.error) == (["monthly_revenue"], FAILURE_NOTICE)
+    assert (down.tools, down.error, down.replayed) == (["monthly_revenue"], "ConnectionError: no route", False)
 
 
-def test_the_chat_endpoint_sends_the_key_and_knows_a_refusal(monkeypatch):
+def test_the_writer_sees_every_share_and_both_months(spark, tmp_path):
+    def model(prompt):
+        return "revenue_by_segment,monthly_revenue" if prompt.startswith("Decide") else prompt
+
+    (answered,) = agent.llm_answer_writing(spark, shop_with(tmp_path, ("How are we?", "", "ok")), model).collect()
+    reports = dict(line.split(": ", 1) for line in answered.answer.splitlines() if ": {" in line)
+    segments, months = (json.loads(reports[tool])["metrics"] for tool in answered.tools)
+    shares = {entry["label"]: round(entry["percent"], 1) for entry in segments}
+    assert shares == {"Consumer": 48.8, "Corporate": 43.4, "Small Business": 7.8}
+    changes = [(entry["label"], entry["revenue"], entry["absolute_change"]) for entry in months]
+    assert changes == [("2026-05", 1500, -3450), ("2025-01", 4950, None)]
+
+
+def test_every_request_has_a_brief_with_its_own_order_of_tools(spark, warehouse, tmp_path):
+    replies = ["top_products,anomalies_sales", "anomalies_sales,top_products"]
+    data_dir = shop_with(tmp_path / "data", *[("?", reply, "ok") for reply in replies])
+    metrics = agent.answer_briefs(spark, data_dir, warehouse.root).where("revenue = 1500 OR label = 'Desk'")
+    expected = [("anomaly", "2026-05", 2, 1500.0, None, None), ("product", "Desk", 2, 500.0, None, 500 / 64.5)]
+    assert_rows(metrics, [(replies[1], *row) for row in expected])
+    briefs = agent.read_briefs(warehouse).orderBy("request_id").collect()
+    assert [",".join(brief.tools) for brief in briefs] == replies
+    sizes = {tool: (len(data["rows"]), len(data["metrics"])) for tool, data in json.loads(briefs[0].data).items()}
+    assert sizes == {"top_products": (5, 5), "anomalies_sales": (1, 1)}
+
+
+def test_a_missing_mart_fails_only_the_requests_that_need_it(spark, tmp_path):
+    requests = [("a", "top_products,anomalies_sales,monthly_revenue", "error"), ("b", "top_products", "ok", "Laptop.")]
+    warehouse = Warehouse.on_top_of(spark, shop_with(tmp_path, *requests, ("c", "top_products", "error")))
+    publish_marts(warehouse, [TOP_PRODUCTS])
+    assert_rows(
+        agent.answer_logged_requests(warehouse).select("question", "answer", "failed_step", "error"),
+        [
+            ("a", None, "anomalies_sales", "The mart 'monthly_revenue' has not been built"),
+            ("b", "Laptop.", None, None),
+            ("c", None, "analyst", FAILURE_NOTICE),
+        ],
+    )
+
+
+def test_the_chat_endpoint_sends_the_key_and_retries_a_refusal_before_it_gives_up(monkeypatch):
     monkeypatch.setenv(API_KEY_VARIABLE, "made-up")
-    endpoint = ChatEndpoint("https://model.invalid/chat", "small")
+    endpoint = ChatEndpoint("https://model.invalid/chat", "small", pauses_seconds=[0])
     reply = io.BytesIO(json.dumps({"choices": [{"message": {"content": "top_products"}}]}).encode())
     refusal = urllib.error.HTTPError(endpoint.url, 429, "Too many requests", {}, None)
-    with patch("urllib.request.urlopen", side_effect=[reply, refusal]) as post:
+    with patch("urllib.request.urlopen", side_effect=[refusal, reply, refusal, refusal]) as post:
         assert endpoint("Best product?") == "top_products"
         with pytest.raises(QuotaExceededError):
             endpoint("Best product?")
