@@ -22,7 +22,7 @@ LEAF_SIZE = 128
 RELAXATION = 1.2
 
 _SEARCHED_VALUES = 1 << 15
-_TREE = "dimension int, shard long, ids binary, vectors binary, vantages binary, radii binary"
+_TREE = "dimension int, shard long, ids binary, vectors binary, vantages binary, radii binary, gaps binary"
 _FOUND = "query_id long, query_hash long, vec_id long, score double"
 
 
@@ -60,9 +60,9 @@ def nearest_neighbours(
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in (row for batch in batches for row in batch.to_struct_array()):
             dimension, block = row["dimension"].as_py(), row["queries"].values
-            ids, vectors, vantages, radii = (np.frombuffer(row[name].as_py()) for name in VantageTree._fields)
+            ids, vectors, vantages, *spheres = (np.frombuffer(row[name].as_py()) for name in VantageTree._fields)
             shape = (-1, dimension)
-            tree = VantageTree(ids.view(np.int64), vectors.reshape(shape), vantages.reshape(shape), radii)
+            tree = VantageTree(ids.view(np.int64), vectors.reshape(shape), vantages.reshape(shape), *spheres)
             step = max(_SEARCHED_VALUES // dimension, 1)
             for start in range(0, len(block), step):
                 yield _found(tree, block[start : start + step], k, relaxation)

@@ -17,20 +17,22 @@ _PRODUCT_SLACK = 1e-12
 class VantageTree(NamedTuple):
     """A complete binary tree: node ``i`` has the children ``2i + 1`` and ``2i + 2``, and only leaves hold vectors.
 
-    Each inner node halves its range of ``vectors`` at the median distance from its vantage point, its radius.
+    Each inner node halves its range of ``vectors`` at the median distance from its vantage point, its radius. Its gap is
+    how much nearer the inner half ends, and is zero where copies of one vector may lie on both sides.
     """
 
     ids: np.ndarray
     vectors: np.ndarray
     vantages: np.ndarray
     radii: np.ndarray
+    gaps: np.ndarray
 
     @classmethod
     def build(cls, ids: np.ndarray, vectors: np.ndarray, leaf_size: int) -> "VantageTree":
         norms = np.linalg.norm(vectors, axis=1)
         lifted = np.column_stack([vectors, np.sqrt(norms.max() ** 2 - norms**2)]) / norms.max()
         inner_nodes = (1 << ((len(ids) - 1) // leaf_size).bit_length()) - 1
-        members, vantages, radii = [np.lexsort((vectors.sum(axis=1), ids))], [], []
+        members, vantages, medians = [np.lexsort((vectors.sum(axis=1), ids))], [], np.empty((inner_nodes, 2))
         for node in range(inner_nodes):
             points = lifted[members[node]]
             # A point at the edge sees the others at more varied distances than one in the middle.
@@ -38,10 +40,11 @@ class VantageTree(NamedTuple):
             distances = np.linalg.norm(points - points[outermost], axis=1)
             by_distance = np.argsort(distances, kind="stable")
             vantages.append(members[node][outermost])
-            radii.append(distances[by_distance[len(points) // 2]])
-            members.extend(np.split(members[node][by_distance], [len(points) // 2]))
+            half = len(points) // 2
+            medians[node] = distances[by_distance[half - 1 : half + 1]]
+            members.extend(np.split(members[node][by_distance], [half]))
         order = np.concatenate(members[inner_nodes:])
-        return cls(ids[order], vectors[order], vectors[vantages], np.array(radii))
+        return cls(ids[order], vectors[order], vectors[vantages], medians[:, 1], medians[:, 1] - medians[:, 0])
 
 
 class Search:
@@ -49,7 +52,7 @@ class Search:
 
     By the triangle inequality, nothing on the far side of a node is nearer than the query is to the node's sphere.
     That side is skipped unless it could beat the k-th best so far by the factor ``relaxation``, in distance or in
-    product. With a factor of one the search is exact.
+    product. With a factor of one the search is exact. So it is at a node without a gap, which keeps ties in order.
     """
 
     def __init__(self, tree: VantageTree, ids: np.ndarray, queries: np.ndarray, k: int, relaxation: float):
@@ -67,17 +70,18 @@ class Search:
             self._scan(slice(start, end), who[at_home == own_leaves])
             return
         beyond = self._distances(self._queries[who] @ self._tree.vantages[node], who) - self._tree.radii[node]
-        crosses = np.zeros(len(who), bool) if own_leaves else np.abs(beyond) <= self._reach(who)
+        relaxation = self._relaxation if self._tree.gaps[node] else 1
+        crosses = np.zeros(len(who), bool) if own_leaves else np.abs(beyond) <= self._reach(who, relaxation)
         middle = (start + end) // 2
         for child, span, near in ((1, (start, middle), beyond < 0), (2, (middle, end), beyond >= 0)):
             enters = near | crosses
             if enters.any():
                 self._visit(2 * node + child, *span, who[enters], (at_home & near)[enters], own_leaves)
 
-    def _reach(self, who: np.ndarray) -> np.ndarray:
+    def _reach(self, who: np.ndarray, relaxation: float) -> np.ndarray:
         kth = self.scores[who, -1]
-        by_product = self._distances(np.maximum(kth * self._relaxation, kth / self._relaxation), who)
-        return np.maximum(self._distances(kth, who) / self._relaxation, by_product) + _DISTANCE_SLACK
+        by_product = self._distances(np.maximum(kth * relaxation, kth / relaxation), who)
+        return np.maximum(self._distances(kth, who) / relaxation, by_product) + _DISTANCE_SLACK
 
     def _distances(self, products: np.ndarray, who: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * products / self._scales[who], 0))

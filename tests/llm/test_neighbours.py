@@ -38,6 +38,13 @@ def test_relaxing_trades_recall_for_work(dimension, spread_of_lengths):
     assert dimension > 4 or spread_of_lengths or all_work < 0.3
 
 
+def test_a_relaxed_search_among_many_copies_finds_those_with_the_smallest_ids():
+    vectors, ids = np.random.default_rng(2).normal(size=(3000, 32)), np.arange(3000)
+    vectors[::3] = vectors[0]
+    search = Search(VantageTree.build(ids, vectors, 64), ids[:1], vectors[:1], 20, RELAXATION)
+    assert list(search.neighbours[0]) == list(range(3, 63, 3))
+
+
 def test_recall_on_the_sample_embeddings(spark, sample_dir):
     found = {(row.query_id, row.vec_id): row.score for row in nearest_embeddings(spark, sample_dir).collect()}
     ranked = rows_of(run_sql(sample_dir, EXACT_NEAREST_EMBEDDINGS))
