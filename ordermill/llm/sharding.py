@@ -64,26 +64,27 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
     The order is pseudo-random and the same in every run. Equal texts stay in one shard unless that would break the
     bound, so even a text that makes up most of the corpus is spread evenly.
 
-    Null texts count as empty and a null id is an id like any other. Rows that agree in both id and text get slots of
-    their own, but always in one shard. With fewer documents than shards some stay empty; no documents give no rows.
+    Null texts count as empty and a null id is an id like any other. Repeated rows get slots of their own, and are
+    spread like other copies. With fewer documents than shards some stay empty; no documents give no rows.
     """
     if shards < 1 or tolerance < 0:
         raise ValueError("shards must be positive and tolerance must not be negative")
-    with short_lived_intermediates():
-        sizes = materialize(docs.select(_sort_key().alias("key"), document_size().alias("size")))
-        cells = _histogram(sizes, list(range(0, _KEY_END, _KEY_END // PROBES_PER_PASS)))
-        total = sum(cell.size for cell in cells)
-        ranges_per_shard = ceil(max(shuffle_partitions(docs.sparkSession), total / RANGE_BYTES) / shards)
-        allowed = min(tolerance, 0.25 / ranges_per_shard) * total / shards
-        splitters = _find_splitters(sizes, cells, shards * ranges_per_shard, allowed) if cells else [Splitter(0, 0)]
-
+    key, key_range = unused_name(docs, "key"), unused_name(docs, "range")
+    keyed = docs.withColumn(key, _sort_key(F.col("doc_id")))
+    splitters, too_heavy = _choose_splitters(keyed, key, shards, tolerance)
+    if too_heavy:
+        # Only row numbers can tell repeats of a whole row apart, and only once they are written are they certain.
+        is_heavy = F.shiftright(key, _ID_BITS).isin([cell.first_key >> _ID_BITS for cell in too_heavy])
+        numbered = materialize(keyed.where(is_heavy).withColumn(key, _sort_key(F.monotonically_increasing_id())))
+        keyed = keyed.where(~is_heavy).union(numbered)
+        splitters, _ = _choose_splitters(keyed, key, shards, tolerance)
+
+    ranges_per_shard = len(splitters) // shards
     first_slots = long_array(
         splitter.rows_below - splitters[number - number % ranges_per_shard].rows_below
         for number, splitter in enumerate(splitters)
     )
-    key, key_range = unused_name(docs, "key"), unused_name(docs, "range")
-    placed = docs.withColumn(key, _sort_key())
-    placed = placed.withColumn(key_range, _last_at_or_below(F.col(key), [splitter.key for splitter in splitters]))
+    placed = keyed.withColumn(key_range, _last_at_or_below(F.col(key), [splitter.key for splitter in splitters]))
     in_range = F.row_number().over(Window.partitionBy(key_range).orderBy(key, "doc_id")) - 1
     return (
         placed.repartitionById(len(splitters), key_range)
@@ -93,14 +94,26 @@ def assign_shards(docs: DataFrame, shards: int, tolerance: float = 0.001) -> Dat
     )
 
 
-def _sort_key() -> Column:
-    """A hash of the text, followed by a hash of the id."""
+def _sort_key(among_copies: Column) -> Column:
+    """A hash of the text, followed by a hash of what tells its copies apart."""
     of_text = F.shiftrightunsigned(F.xxhash64(text_bytes()), 64 - _TEXT_BITS)
-    return F.shiftleft(of_text, _ID_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - _ID_BITS)
+    return F.shiftleft(of_text, _ID_BITS) + F.shiftrightunsigned(F.xxhash64(among_copies), 64 - _ID_BITS)
+
+
+@short_lived_intermediates()
+def _choose_splitters(keyed: DataFrame, key: str, shards: int, tolerance: float) -> tuple[list[Splitter], set[Cell]]:
+    """The splitters of equally many ranges per shard, and the single keys that are too heavy to meet the tolerance."""
+    sizes = materialize(keyed.select(F.col(key).alias("key"), document_size().alias("size")))
+    cells = _histogram(sizes, list(range(0, _KEY_END, _KEY_END // PROBES_PER_PASS)))
+    if not cells:
+        return [Splitter(0, 0)] * shards, set()
+    total = sum(cell.size for cell in cells)
+    ranges_per_shard = ceil(max(shuffle_partitions(keyed.sparkSession), total / RANGE_BYTES) / shards)
+    return _refine(sizes, cells, shards * ranges_per_shard, min(tolerance, 0.25 / ranges_per_shard) * total / shards)
 
 
-def _find_splitters(sizes: DataFrame, cells: list[Cell], ranges: int, allowed: float) -> list[Splitter]:
-    """The first key of each of ``ranges`` ranges of equal bytes, refined until none is off by more than allowed."""
+def _refine(sizes: DataFrame, cells: list[Cell], ranges: int, allowed: float) -> tuple[list[Splitter], set[Cell]]:
+    """Probe the cells in which a splitter is off by more than the ``allowed`` bytes, until none can be cut further."""
     allowed_for_copies = max(allowed, max(cell.largest for cell in cells) / 2)
     while True:
         bytes_below = [0, *accumulate(cell.size for cell in cells)]
@@ -113,11 +126,10 @@ def _find_splitters(sizes: DataFrame, cells: list[Cell], ranges: int, allowed: f
             error, nearest = min((abs(bytes_below[side] - target), side) for side in (at, at + 1))
             splitters.append(Splitter(boundaries[nearest], rows_below[nearest]))
             probes.update(boundaries[at : at + 2])
-            cell = cells[at]
-            if cell.first_key < cell.last_key and error > (allowed_for_copies if cell.is_one_text else allowed):
-                too_coarse.add(cell)
-        if not too_coarse:
-            return splitters
+            if error > (allowed_for_copies if cells[at].is_one_text else allowed):
+                too_coarse.add(cells[at])
+        if all(cell.first_key == cell.last_key for cell in too_coarse):
+            return splitters, too_coarse
         for cell in too_coarse:
             probes.update(cell.probes(max(MIN_PROBES_PER_CELL, PROBES_PER_PASS // len(too_coarse))))
         cells = _histogram(sizes, sorted(probes))

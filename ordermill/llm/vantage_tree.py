@@ -17,8 +17,8 @@ _PRODUCT_SLACK = 1e-12
 class VantageTree(NamedTuple):
     """A complete binary tree: node ``i`` has the children ``2i + 1`` and ``2i + 2``, and only leaves hold vectors.
 
-    Each inner node halves its range of ``vectors`` at the median distance from its vantage point, its radius. Its gap is
-    how much nearer the inner half ends, and is zero where copies of one vector may lie on both sides.
+    Each inner node halves its range of ``vectors`` at the median distance from its vantage point, its radius. Its gap
+    is how much nearer the inner half ends, and is zero where copies of one vector may lie on both sides.
     """
 
     ids: np.ndarray

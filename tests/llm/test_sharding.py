@@ -46,6 +46,13 @@ def test_a_text_with_a_third_of_the_rows_is_split_and_pairs_are_not(spark, monke
     assert [text for text, shards in spread.items() if shards > 1] == [prose(0, 9)]
 
 
+def test_repeats_of_one_row_are_spread_too(spark):
+    docs = documents(spark, [(None, None)] * 300 + [(7, "again")] * 300 + [(n, prose(n, 2)) for n in range(300)])
+    rows = assign_shards(with_clashing_columns(docs), 24).collect()
+    assert len(rows) == 900
+    assert_even_and_gapless(rows, [size_of(row.text) for row in rows], 24)
+
+
 def test_odd_rows_are_placed_alike_after_a_loss_with_one_exchange_and_no_python(spark, capsys):
     sharded = assign_shards(with_clashing_columns(documents(spark, ODD_ROWS), "shard", "Slot"), 3)
     sharded.explain()
