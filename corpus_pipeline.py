@@ -4,6 +4,9 @@ Every stage takes all the rows that the one before it kept. The first four retur
 and all take null ids and texts, repeated rows and empty tables as their operators describe.
 """
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.llm.byte_bpe import tokenizer_path
@@ -14,6 +17,7 @@ from ordermill.llm.packing import pack_documents
 from ordermill.llm.quality import keep_good, train_quality_model
 from ordermill.llm.queries import PACKING_TOKENIZER
 from ordermill.scratch import discard, materialize
+from ordermill.session import start_session
 from ordermill.sources.warehouse import read_table
 
 
@@ -58,3 +62,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         earlier, docs = docs, materialize(stage(spark, docs, sf_dir))
         discard(earlier)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    parser = ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--data", required=True, help="the folder of the tables documents and labels; it is only read")
+    parser.add_argument("--output", required=True, help="a new folder for the packed pieces as Parquet")
+    args = parser.parse_args(argv)
+    run(start_session(), args.data).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
