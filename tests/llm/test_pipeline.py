@@ -48,5 +48,6 @@ def test_each_stage_drops_what_it_is_for_and_nothing_else(spark, tmp_path):
         assert tokenizer.decode(ids[:-1].tolist(), skip_special_tokens=False) == row.text
 
 
-def test_no_documents(spark, tmp_path):
-    assert corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], [])).isEmpty()
+def test_no_documents_from_the_command_line(spark, tmp_path):
+    corpus_pipeline.main(["--data", write_corpus(spark, tmp_path, [], []), "--output", f"{tmp_path}/packed"])
+    assert spark.read.parquet(f"{tmp_path}/packed").isEmpty()
