@@ -45,7 +45,7 @@ def audit_replica(primary: DataFrame, replica: DataFrame) -> DataFrame:
     """Compare the ``merkle_trees`` of two replicas: a row per file, and a row per record that differs.
 
     The columns are ``file``, ``offset`` (null for a whole file), ``length``, ``record_id``, ``target_uri`` and
-    ``verdict``, with the primary's values wherever it has the file or record. A file is ``intact``, ``damaged``,
+    ``status``, with the primary's values wherever it has the file or record. A file is ``intact``, ``damaged``,
     ``missing`` from the replica or ``unexpected`` there. Only damaged files have record rows:
 
     - ``altered``: the replica has other bytes under the record's id, or else at its offset.
@@ -60,13 +60,13 @@ def audit_replica(primary: DataFrame, replica: DataFrame) -> DataFrame:
         children = _paired(*(_children(tree, level, differing) for tree in (primary, replica)))
         differing = materialize(children.where(~F.equal_null("ours.digest", "theirs.digest")))
 
-    verdict = (
+    status = (
         F.when(F.col("theirs").isNull(), "missing")
         .when(F.col("ours").isNull(), "unexpected")
         .when(F.col("ours.digest") == F.col("theirs.digest"), "intact")
         .otherwise("damaged")
     )
-    files = roots.select("file", F.coalesce("ours.length", "theirs.length").alias("length"), verdict.alias("verdict"))
+    files = roots.select("file", F.coalesce("ours.length", "theirs.length").alias("length"), status.alias("status"))
     return _findings(differing).unionByName(files, allowMissingColumns=True)
 
 
@@ -93,12 +93,12 @@ def _findings(leaves: DataFrame) -> DataFrame:
         for side, is_ours in (("ours", F.lit(True).alias("is_ours")), ("theirs", F.lit(False).alias("is_ours")))
     )
     records = materialize(_on_both_sides(ours.unionByName(theirs), "digest"))
-    moved = records.where(F.col("is_ours") & F.col("same_digest")).withColumn("verdict", F.lit("moved"))
+    moved = records.where(F.col("is_ours") & F.col("same_digest")).withColumn("status", F.lit("moved"))
     changed = _on_both_sides(_on_both_sides(records.where(~F.col("same_digest")), "record_id"), "offset")
     has_counterpart = F.col("same_record_id") | F.col("same_offset")
-    verdict = F.when(has_counterpart, "altered").when(F.col("is_ours"), "missing").otherwise("unexpected")
-    changed = changed.where(F.col("is_ours") | ~has_counterpart).withColumn("verdict", verdict)
-    columns = ["file", "offset", "length", "record_id", "target_uri", "verdict"]
+    status = F.when(has_counterpart, "altered").when(F.col("is_ours"), "missing").otherwise("unexpected")
+    changed = changed.where(F.col("is_ours") | ~has_counterpart).withColumn("status", status)
+    columns = ["file", "offset", "length", "record_id", "target_uri", "status"]
     return changed.select(columns).unionByName(moved.select(columns))
 
 

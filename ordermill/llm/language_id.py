@@ -113,7 +113,7 @@ def keep_identified(
 ) -> DataFrame:
     """The rows, unchanged, that are in one of ``languages``, by default any learned one, with at least this score.
 
-    A model without languages can't judge, and rejects only the texts without a letter.
+    A model without languages rejects only the texts without a letter.
     """
     if not model.languages:
         return docs.where(_has_letter())

@@ -75,11 +75,11 @@ class MergeViterbi(UnigramViterbi):
             if _END in node:
                 piece = node[_END]
                 possible = self._may_follow[piece].get(start[_PIECE])
-                if possible or (possible is None and self._judge(start[_PIECE], piece)):
+                if possible or (possible is None and self._test_step(start[_PIECE], piece)):
                     return [start, piece, position, 0.0]
         return None
 
-    def _judge(self, left: str, right: str) -> bool:
+    def _test_step(self, left: str, right: str) -> bool:
         self._remembered += 1
         if self._remembered % _REMEMBERED_PAIRS == 0:
             self._may_follow = {piece: {} for piece in self.scores}

@@ -80,7 +80,7 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
     audit = audit_replica(ours, merkle_trees(spark, replica))
     lose_executor_data(spark)
     assert_rows(
-        audit.select("file", "offset", "record_id", "verdict"),
+        audit.select("file", "offset", "record_id", "status"),
         [
             *((name, None, None, "intact" if "same" in name else "damaged") for name in both),
             ("gone.warc", None, None, "missing"),
@@ -101,9 +101,9 @@ def test_a_truncated_compressed_file_loses_its_tail_and_agreeing_branches_are_no
     ours = merkle_trees(spark, archive(tmp_path / "one", {"a.warc.gz": packed}))
     theirs = merkle_trees(spark, archive(tmp_path / "two", {"a.warc.gz": packed[: len(packed) * 9 // 10]}))
     without_first_leaves = theirs.where((F.col("level") > 0) | (F.col("node") > 500 * LENGTH))
-    verdicts = dict(audit_replica(ours, without_first_leaves).select("offset", "verdict").collect())
-    assert verdicts.pop(None) == "damaged" and min(verdicts) > 800 * LENGTH
-    assert verdicts == dict.fromkeys(range(min(verdicts), 1000 * LENGTH, LENGTH), "missing")
+    statuses = dict(audit_replica(ours, without_first_leaves).select("offset", "status").collect())
+    assert statuses.pop(None) == "damaged" and min(statuses) > 800 * LENGTH
+    assert statuses == dict.fromkeys(range(min(statuses), 1000 * LENGTH, LENGTH), "missing")
 
 
 def test_no_pages(spark, tmp_path):
