@@ -22,8 +22,9 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ordermill.llm.arrays import batch_of, in_portions
 from ordermill.llm.byte_bpe import TextEncoder
 from ordermill.llm.columns import text_bytes, valid_text_bytes
+from ordermill.session import shuffle_partitions
 
-# The text that a task packs, and the tokens that it holds at most. Each task leaves about one sequence partly empty.
+# The text that is worth a task, and the most tokens packed at once. Each packing leaves about one sequence unfilled.
 TASK_BYTES = 32 << 20
 WINDOW_TOKENS = 20 << 20
 
@@ -65,9 +66,10 @@ def pack_documents(
     little-endian unsigned 32-bit numbers, and its ``sequence_id`` and gapless ``offset``. A sequence's rows are
     adjacent and in order.
 
-    The texts are dealt evenly to tasks of about ``task_bytes``, whatever their keys or order, and each task packs its
-    own. A null or empty text is the one token ``end_id``, and invalid UTF-8 is read as U+FFFD. Every row is packed,
-    also one with a null or repeated id. Other columns are ignored, and no rows give no rows.
+    The texts are dealt evenly, whatever their keys or order, to a task per ``task_bytes`` or per shuffle partition,
+    whichever are fewer, and each task packs its own. A null or empty text is the one token ``end_id``, and invalid
+    UTF-8 is read as U+FFFD. Every row is packed, also one with a null or repeated id. Other columns are ignored, and no
+    rows give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -86,7 +88,8 @@ def pack_documents(
         for portion in in_portions(rows, lambda row: row[0].footprint(), _BATCH_TOKENS):
             yield batch_of([(*piece, *place) for piece, *place in portion], PIECES)
 
-    dealt = docs.select("doc_id", valid_text_bytes().alias("text")).repartition(ceil(total / task_bytes))
+    tasks = min(ceil(total / task_bytes), shuffle_partitions(docs.sparkSession))
+    dealt = docs.select("doc_id", valid_text_bytes().alias("text")).repartition(tasks)
     # A fixed order makes a task that runs again build the same sequences.
     return dealt.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(PIECES))
 

@@ -14,14 +14,15 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from ordermill.llm import packing, words
 from ordermill.llm.byte_bpe import TextEncoder, tokenizer_path
 from ordermill.llm.packing import pack_documents, sum_of_squares
 from ordermill.llm.queries import PACKING_TOKENIZER, packed_sequences
 from tests.compare import run_sql
 from tests.crashes import lose_executor_data
-from tests.llm.corpus import ODD_ROWS, documents, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
 
-FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x1c", "the", "a", "'s", "é", "日", "1", "!", "<|endoftext|>"]
+FRAGMENTS = [" ", " ", "\n", "\t", " ", " ", "\x1c", "the", "a", "'s", "é", "日", "1", "!", ".", ",", "<|endoftext|>"]
 
 
 @cache
@@ -55,6 +56,14 @@ def test_encoding_word_by_word_gives_the_ids_of_the_whole_text(name, texts):
     assert [list(ids) for ids in encoded] == [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
 
 
+def test_a_full_word_cache_forgets_words_but_changes_no_ids(monkeypatch):
+    monkeypatch.setattr(words, "CACHED_WORDS", 20)
+    encoder, tokenizer = encoders(PACKING_TOKENIZER)
+    for text in map(prose, range(5)):
+        (ids,) = encoder.encode(pa.array([text.encode()]))
+        assert list(ids) == tokenizer.encode(text).ids
+
+
 @given(st.lists(st.integers(1, 12), max_size=30))
 def test_every_item_goes_where_the_sum_of_squares_is_smallest(lengths):
     def squares(gaps):
@@ -77,7 +86,8 @@ def test_the_sample_documents_fill_nearly_the_fewest_sequences_possible(spark, s
     assert count_sequences(pieces, 2048) <= ceil(sum(piece.length for piece in pieces) / 2048 * 1.005)
 
 
-def test_odd_rows_in_several_tasks_and_again_after_a_loss(spark):
+def test_odd_rows_in_several_tasks_and_windows_and_again_after_a_loss(spark, monkeypatch):
+    monkeypatch.setattr(packing, "WINDOW_TOKENS", 50_000)
     docs = with_clashing_columns(documents(spark, ODD_ROWS), "ids", "offset")
     packed = pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), capacity=100, task_bytes=300_000)
     pieces = packed.collect()
