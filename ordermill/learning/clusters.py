@@ -1,5 +1,7 @@
 """Behavioural customer segments, as an alternative to the segments that the customer file declares."""
 
+import logging
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +10,8 @@ from pyspark.sql import functions as F
 from ordermill.operators.customers import profiles
 from ordermill.sources.warehouse import read_orders
 
+log = logging.getLogger(__name__)
+
 CLUSTERS = 5
 MAX_ITERATIONS = 300
 # The search ends when no centre moves further than this, in standard deviations.
@@ -33,7 +37,10 @@ def with_cluster(customers: DataFrame, clusters: int = CLUSTERS) -> DataFrame:
     located = points.withColumn("features", array_to_vector("point"))
     for seed in SEEDS:
         search = KMeans(k=wanted, seed=seed, initSteps=2 + seed * clusters, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-        assigned = search.fit(located).transform(located)
+        model = search.fit(located)
+        if model.summary.numIter >= MAX_ITERATIONS:
+            log.warning("The clusters were still moving after %d iterations", MAX_ITERATIONS)
+        assigned = model.transform(located)
         means = assigned.groupBy("prediction").agg(F.avg("lifetime_value").alias("value")).collect()
         if len(means) == wanted:
             break

@@ -65,16 +65,18 @@ class Warehouse:
         return current_version(self.spark, self.path(name)).folder
 
     def exists(self, name: str) -> bool:
-        return self._holder(name)._holds(name)
+        return filesystem.exists(self.spark, self.location(name)) or (self.base is not None and self.base.exists(name))
 
     def read(self, name: str) -> DataFrame:
         """The table's rows. Source tables are read with their declared schema."""
-        holder, schema = self._holder(name), SOURCE_TABLES.get(name)
+        folder, schema = self.location(name), SOURCE_TABLES.get(name)
+        if self.base is not None and not filesystem.exists(self.spark, folder):
+            return self.base.read(name)
         if schema is None:
-            return self.spark.read.parquet(holder.location(name))
-        if holder._holds_batches(name):
-            return holder.batch_table(name, schema).read().drop(BATCH)
-        return self.spark.read.schema(schema).parquet(holder.location(name))
+            return self.spark.read.parquet(folder)
+        if filesystem.glob(self.spark, folder, f"{{{BATCH}=*,{MERGED}}}"):
+            return self.batch_table(name, schema).read().drop(BATCH)
+        return self.spark.read.schema(schema).parquet(folder)
 
     def read_with_batch(self, name: str) -> DataFrame:
         """A source table with the ``batch`` in which this warehouse appended each row, and 0 for all other rows."""
@@ -154,19 +156,10 @@ class Warehouse:
         """Where a stream that writes to this warehouse keeps its checkpoint."""
         return f"{self.root}/_streams/{stream}"
 
-    def _holds(self, name: str) -> bool:
-        return filesystem.exists(self.spark, self.location(name))
-
-    def _holds_batches(self, name: str) -> bool:
-        return bool(filesystem.glob(self.spark, self.location(name), f"{{{BATCH}=*,{MERGED}}}"))
-
     def _holds_plain(self, name: str) -> bool:
         folder = self.location(name)
         return filesystem.is_file(self.spark, folder) or bool(filesystem.glob(self.spark, folder, "*.parquet"))
 
-    def _holder(self, name: str) -> "Warehouse":
-        return self if self.base is None or self._holds(name) else self.base._holder(name)
-
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return Warehouse(spark, data_dir).read(name)

@@ -62,6 +62,10 @@ def stream_fact_append(
             return
         pending = deliveries.unrecorded(delivered, warehouse.read("processed_files"))
         stored_ids = IdIndex(warehouse, "order_ids", warehouse.as_batches("incremental_orders"))
+        # A stream that has a second batch will have more, so the indexes pay even in a warehouse that doesn't last.
+        if batch > 1:
+            stored_ids.build_if_absent()
+            streamed_ids.build_if_absent()
         stored = stored_ids.stored_among(pending).union(streamed_ids.stored_among(pending))
         fact.write(batch, warehouse.star().with_orders(deliveries.new_orders(pending, stored)).fact("file_name"))
 
