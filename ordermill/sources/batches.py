@@ -9,6 +9,8 @@ import logging
 import re
 from collections.abc import Sequence
 from functools import reduce
+from itertools import groupby
+from operator import itemgetter
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,11 +29,12 @@ BATCH = "batch"
 MERGED = "_merged"
 
 _MARKER = "_SUCCESS"
-_NUMBERS = re.compile(rf"(?:/{BATCH}=|/(?P<first>\d+)-)(?P<last>\d+)/{_MARKER}$")
+_NAMES_IN_A_PATTERN = 100
+_NUMBERS = re.compile(rf"(?:/{BATCH}=|/(?P<first>\d+)-)(?P<last>\d+)$")
 
 
 class Part(NamedTuple):
-    """A finished folder with the batches from ``first`` to ``last``."""
+    """A folder with the batches from ``first`` to ``last``."""
 
     first: int
     last: int
@@ -48,17 +51,18 @@ class BatchTable:
         self.schema = schema
         self._history = history
 
-    def batches(self, *, before: int | None = None) -> list[int]:
+    def batches(self, *, since: int = 0, before: int | None = None) -> list[int]:
         """The numbers of the finished batches, in order. Merged ones count as the last of them."""
-        return [part.last for part in self.parts() if before is None or part.last < before]
+        return [part.last for part in self.parts(since) if before is None or part.last < before]
 
     def last_batch(self) -> int:
-        return max(self.batches(), default=0)
+        latest_first = sorted(self._folders(), key=lambda part: -part.last)
+        return next((part.last for part in latest_first if self._finished([part])), 0)
 
-    def parts(self) -> list[Part]:
-        """The folders that make up the table, in order."""
+    def parts(self, since: int = 0) -> list[Part]:
+        """The folders that make up the table from the given batch on, in order."""
         parts: list[Part] = []
-        for part in self._finished_folders():
+        for part in self._finished([part for part in self._folders() if part.last >= since]):
             if not parts or part.last > parts[-1].last:
                 parts.append(part)
         return parts
@@ -112,7 +116,7 @@ class BatchTable:
 
     def superseded(self) -> list[Part]:
         """The folders that are still there although their rows have been merged into another."""
-        return sorted(set(self._finished_folders()) - set(self.parts()))
+        return sorted(set(self._finished(self._folders())) - set(self.parts()))
 
     def remove_superseded(self) -> None:
         """Remove the superseded folders that this application wrote itself. Any others are only reported."""
@@ -125,7 +129,7 @@ class BatchTable:
 
     def read(self, *, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the batches from ``since`` up to but not including ``before``, with their batch number."""
-        wanted = [part for part in self.parts() if part.last >= since and (before is None or part.first < before)]
+        wanted = [part for part in self.parts(since) if before is None or part.first < before]
         rows = self._read_parts(wanted, self._history if since <= 0 else None)
         if any(part.is_merged for part in wanted):
             rows = rows.where(F.col(BATCH).between(since, wanted[-1].last if before is None else before - 1))
@@ -143,15 +147,24 @@ class BatchTable:
     def _version(self) -> Version:
         return current_version(self.spark, self.path)
 
-    def _finished_folders(self) -> list[Part]:
-        """In the order of their batches, a merged folder before those that it covers."""
-        markers = filesystem.glob(self.spark, self._version().folder, f"{{{BATCH}=*,{MERGED}/*}}/{_MARKER}")
+    def _folders(self) -> list[Part]:
+        """Finished or not, in the order of their batches, and a merged folder before those that it covers."""
+        folders = filesystem.glob(self.spark, self._version().folder, f"{{{BATCH}=*,{MERGED}/*}}")
         parts = [
-            Part(int(found["first"] or found["last"]), int(found["last"]), folder, found["first"] is not None)
-            for folder, found in ((marker.rpartition("/")[0], _NUMBERS.search(marker)) for marker in markers)
+            Part(int(found["first"] or found["last"]), int(found["last"]), found.string, found["first"] is not None)
+            for found in map(_NUMBERS.search, folders)
         ]
         return sorted(parts, key=lambda part: (part.first, -part.last, not part.is_merged))
 
+    def _finished(self, parts: list[Part]) -> list[Part]:
+        """Looking for a marker is a request to the file system, so it is done only for the folders that are wanted."""
+        markers: set[str] = set()
+        for parent, siblings in groupby((part.folder.rpartition("/") for part in parts), itemgetter(0)):
+            names = [name for _, _, name in siblings]
+            pattern = f"{{{','.join(names)}}}" if len(names) <= _NAMES_IN_A_PATTERN else "*"
+            markers.update(filesystem.glob(self.spark, parent, f"{pattern}/{_MARKER}"))
+        return [part for part in parts if f"{part.folder}/{_MARKER}" in markers]
+
     def _mark(self, folder: str) -> None:
         filesystem.write_text(self.spark, f"{folder}/{_MARKER}", self.spark.sparkContext.applicationId)
 

@@ -41,7 +41,8 @@ class UpsertTable:
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
 
     def batches(self, *, before: int | None = None) -> list[int]:
-        return self._updates.batches(before=before)
+        """The numbers of the updates from the last snapshot on. Earlier ones don't matter any more."""
+        return self._updates.batches(since=self._last_snapshot(before) or 0, before=before)
 
     def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
         """Write the given batch and return it as stored. It may be written again, so no snapshot includes it yet."""
@@ -68,11 +69,14 @@ class UpsertTable:
         earlier = self.batches(before=before)
         return self._current(earlier, key_set(changes, self.key) if earlier else None)
 
+    def _last_snapshot(self, before: int | None) -> int | None:
+        return max(self._snapshots.batches(before=before), default=None)
+
     def _current(self, batches: list[int], wanted: DataFrame | None = None) -> DataFrame:
         """The last snapshot, or else the first batch, without the keys updated since, and the newest of the updates."""
         end = max(batches, default=-1) + 1
-        snapshots = self._snapshots.batches(before=end)
-        table, start = (self._snapshots, snapshots[-1]) if snapshots else (self._updates, min(batches, default=-1))
+        snapshot = self._last_snapshot(end)
+        table, start = (self._updates, min(batches, default=-1)) if snapshot is None else (self._snapshots, snapshot)
         later = [batch for batch in batches if batch > start]
         if not later:
             return self._starting_rows(table, start, wanted, "left_semi")
