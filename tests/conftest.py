@@ -1,5 +1,7 @@
+import inspect
 import os
 from collections.abc import Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -10,6 +12,25 @@ from ordermill.sources.warehouse import Warehouse
 from tests import shops
 from tests.settings import settings
 
+_OUTCOME = pytest.StashKey[Future]()
+
+
+def pytest_pyfunc_call(pyfuncitem: pytest.Function) -> bool | None:
+    """Run the cases of a test marked ``concurrent`` together, with the first one's fixtures, and report each alone.
+
+    A job on a few rows spends its time in planning, on one thread, so this is several times faster.
+    """
+    if not pyfuncitem.get_closest_marker("concurrent"):
+        return None
+    if _OUTCOME not in pyfuncitem.stash:
+        test = pyfuncitem.obj
+        fixtures = {name: pyfuncitem.funcargs[name] for name in inspect.signature(test).parameters}
+        with ThreadPoolExecutor(6) as pool:
+            for case in (item for item in pyfuncitem.session.items if item.obj is test):
+                case.stash[_OUTCOME] = pool.submit(test, **fixtures | case.callspec.params)
+    pyfuncitem.stash[_OUTCOME].result()
+    return True
+
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -18,6 +39,9 @@ def spark() -> SparkSession:
         # A zone with summer time shows up anything that depends on the session's zone.
         "spark.sql.session.timeZone": "America/Sao_Paulo",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.ui.explainMode": "simple",
+        "spark.driver.memory": "3g",
+        "spark.buffer.pageSize": "1m",
     }
     # The tests run thousands of tiny stages, which the optimising compiler only slows down.
     os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")

@@ -253,6 +253,7 @@ def shop_dir(tmp_path_factory):
     return shops.write(tmp_path_factory.mktemp("shop"), **SHOP)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", EXPECTED)
 def test_on_five_orders(spark, shop_dir, name):
     columns, rows = EXPECTED[name]

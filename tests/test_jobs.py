@@ -45,23 +45,25 @@ def check(spark, name, data_dir):
     return result
 
 
-def plan_of(result, capsys):
-    result.explain("formatted")
-    return capsys.readouterr().out
+def plan_of(result):
+    return result.sparkSession.sql("EXPLAIN FORMATTED SELECT * FROM {result}", result=result).first().plan
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", STATED_JOBS)
-def test_on_odd_rows(spark, odd_dir, capsys, name):
-    plan = plan_of(check(spark, name, odd_dir), capsys)
+def test_on_odd_rows(spark, odd_dir, name):
+    plan = plan_of(check(spark, name, odd_dir))
     assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", SAMPLE_JOBS)
 def test_on_the_sample_tables(spark, sample_dir, name):
     check(spark, name, sample_dir)
 
 
 @pytest.mark.usefixtures("as_on_a_cluster")
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", LARGE_TABLE_JOBS)
 def test_when_nothing_is_small_and_again_after_losing_the_executors(spark, odd_dir, name):
     result = check(spark, name, odd_dir)
@@ -69,12 +71,13 @@ def test_when_nothing_is_small_and_again_after_losing_the_executors(spark, odd_d
     assert_matches_sql(result, odd_dir, statement_of(JOBS[name]))
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("name", EMPTY_INPUT_JOBS)
 def test_on_empty_tables(spark, empty_dir, name):
     check(spark, name, empty_dir)
 
 
-def test_a_monthly_figure_reads_only_the_columns_it_needs(spark, sample_dir, capsys):
-    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(JOBS["revenue_delta"](spark, sample_dir), capsys))
+def test_a_monthly_figure_reads_only_the_columns_it_needs(spark, sample_dir):
+    scans = re.findall(r"ReadSchema: struct<(.*)>", plan_of(JOBS["revenue_delta"](spark, sample_dir)))
     columns = {field.split(":")[0] for scan in scans for field in scan.split(",")}
     assert columns == {"customer_id", "product_id", "amount", "order_date"}

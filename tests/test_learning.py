@@ -169,6 +169,7 @@ def test_a_prediction_for_the_days_to_come_is_the_one_tested_after_them(spark, t
     assert_rows(model(spark, data_dir).drop(outcome), predicted)
 
 
+@pytest.mark.concurrent
 @pytest.mark.parametrize("model", MODELS)
 def test_without_history_there_is_nothing_to_predict(spark, empty_dir, model):
     assert model(spark, empty_dir).collect() == []
