@@ -40,6 +40,10 @@ PROFILES = pa.schema(
 _COUNTS = pa.schema({"block": pa.int32(), "bucket": pa.int32(), "counters": pa.binary(), "counts": pa.binary()})
 # About the memory that a row takes in a block, besides its text.
 _ROW_BYTES = 128
+# A small corpus is cut into blocks down to this size to keep all tasks busy.
+_SMALLEST_BLOCK_BYTES = 256 << 10
+# Blocks share tasks only when there are so many for each that one more makes little difference.
+_BLOCKS_TO_AVERAGE = 4
 _IS_WORD = (~np.isin(np.arange(256), WHITE_SPACE)).astype(np.uint8)
 
 
@@ -77,8 +81,10 @@ def shingle_profiles(docs: DataFrame, similarity: Similarity, block_bytes: int =
     the rarest of those, so many that the prefixes of any two linked sets have one in common. ``typicality`` is high
     for a set that has nothing but frequent shingles, like the original among its variants.
     """
-    blocks = ceil((docs.agg(F.sum(F.length(text_bytes()) + _ROW_BYTES)).first()[0] or 1) / block_bytes)
-    partitions = min(blocks, shuffle_partitions(docs.sparkSession))
+    total = docs.agg(F.sum(F.length(text_bytes()) + _ROW_BYTES)).first()[0] or 1
+    tasks = shuffle_partitions(docs.sparkSession)
+    blocks = max(ceil(total / block_bytes), min(tasks, total // _SMALLEST_BLOCK_BYTES))
+    partitions = blocks if blocks <= _BLOCKS_TO_AVERAGE * tasks else tasks
     # A counter is a bucket and 32 more bits. Shingles that meet in one only seem more frequent, to all who have them.
     all_counters = np.uint64(blocks << 32)
 
