@@ -5,8 +5,9 @@
    a partner could be in. There, the sets that have a prefix shingle in common join the cell of the most typical among
    them, their hub. So any two linked sets meet in a cell, and in few cells however many shingles they share.
 3. A cell is cut into slices of bounded size, and each slice, with the hub, is a tile (see ``jaccard_tiles``).
-4. In a cell of several slices, the sets that are still apart from its main component are tiled against all slices.
-   A huge group of near copies therefore costs about one comparison per member, and yet no link is missed.
+4. In a cell of several slices, the sets that are still apart from its main component are tiled against all that
+   are small enough to link with them. A huge group of near copies so costs about one comparison per member, and yet
+   no link is missed.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -25,6 +26,7 @@ SLICE_SHINGLES = 1 << 17
 # What a set counts in a slice besides its shingles, which bounds the number of tiny sets there.
 _SET_OVERHEAD = 256
 _CELL = ["hub", "band"]
+_MEMBER = ["set_id", "n_shingles", "largest_partner"]
 
 
 def near_duplicate_groups(
@@ -50,7 +52,8 @@ def near_duplicate_groups(
         may_link = F.col("fingerprint").isNotNull()
         of_set = [F.any_value(name).alias(name) for name in ("n_shingles", "shared", "prefix", "typicality")]
         sets = profiles.where(may_link).groupBy("fingerprint").agg(F.min(row).alias("first"), *of_set)
-        sets = materialize(sets.withColumn("set_id", F.monotonically_increasing_id()))
+        largest = similarity.largest_partner(F.col("n_shingles"), F.floor(F.length("shared") / 8))
+        sets = materialize(sets.withColumns({"set_id": F.monotonically_increasing_id(), "largest_partner": largest}))
 
         labelled = sets.select("fingerprint", "first", F.col("set_id").alias("label"))
         for roots in _merges(sets, similarity, slice_shingles):
@@ -87,10 +90,10 @@ def _merges(sets: DataFrame, similarity: Similarity, slice_shingles: int) -> lis
     """Tables of roots that, applied one after the other, take every ``set_id`` to the label of its component."""
 
     def link(seats: DataFrame) -> DataFrame:
-        contents = sets.select("set_id", "n_shingles", "shared", "typicality")
+        contents = sets.select("set_id", "shared", "typicality")
         return connected_components(link_tiles(lookup(seats, contents, "set_id"), similarity))
 
-    members = _sliced(_cell_members(sets, similarity), "column", slice_shingles).withColumn("label", F.col("set_id"))
+    members = _sliced(_cell_members(sets), "column", slice_shingles).withColumn("label", F.col("set_id"))
     columns = F.when(F.col("set_id") == F.col("hub"), _all("columns")).otherwise(F.array("column"))
     with_hubs = members.withColumn("column", F.explode(columns))
     roots = link(with_hubs.withColumns({"row": F.lit(0), "is_probe": F.lit(True)}))
@@ -98,41 +101,52 @@ def _merges(sets: DataFrame, similarity: Similarity, slice_shingles: int) -> lis
     crowded = members.where(F.col("columns") > 1)
     if crowded.isEmpty():
         return [roots]
-    crowded = materialize(with_roots(crowded, roots, "label"))
+    crowded = materialize(with_roots(crowded.drop("column", "columns"), roots, "label"))
     strays = _apart_from_main_component(crowded)
-    if strays.isEmpty():
-        return [roots]
-    strays = _sliced(strays, "row", slice_shingles)
-    probes = strays.withColumn("column", F.explode(_all("columns"))).withColumn("is_probe", F.lit(True))
-    targets = lookup(crowded, strays.select(*_CELL, "rows").distinct(), _CELL, "inner")
-    targets = targets.withColumn("row", F.explode(_all("rows"))).withColumn("is_probe", F.lit(False))
-    return [roots, link(probes.unionByName(targets))]
+    return [roots] if strays.isEmpty() else [roots, link(_stray_seats(strays, crowded, slice_shingles))]
 
 
-def _cell_members(sets: DataFrame, similarity: Similarity) -> DataFrame:
+def _cell_members(sets: DataFrame) -> DataFrame:
     size = F.col("n_shingles")
-    bands = F.sequence(F.length(F.bin(size)), F.length(F.bin(similarity.largest_partner(size))))
-    banded = sets.withColumn("weight", size + _SET_OVERHEAD).withColumn("band", F.explode(bands))
-    postings = banded.select("set_id", "typicality", "weight", "band", F.explode("prefix").alias("shingle"))
+    bands = F.sequence(F.length(F.bin(size)), F.length(F.bin(F.greatest(size, "largest_partner"))))
+    banded = sets.select(*_MEMBER, "typicality", "prefix", F.explode(bands).alias("band"))
+    postings = banded.withColumn("shingle", F.explode("prefix")).drop("prefix")
     holders = postings.groupBy("shingle", "band").agg(
-        F.count("*").alias("sets"), F.max(F.struct("typicality", "set_id"))["set_id"].alias("hub")
+        F.count("*").alias("sets"),
+        F.min(size).alias("smallest"),
+        F.max(F.struct("typicality", "set_id"))["set_id"].alias("hub"),
     )
-    members = lookup(postings, holders.where(F.col("sets") > 1).drop("sets"), ["shingle", "band"], "inner")
-    return materialize(members.select(*_CELL, "set_id", "weight").distinct())
+    members = lookup(postings, holders.where(F.col("sets") > 1), ["shingle", "band"], "inner")
+    return materialize(members.where("largest_partner >= smallest").select(*_CELL, *_MEMBER).distinct())
+
+
+def _stray_seats(strays: DataFrame, members: DataFrame, slice_shingles: int) -> DataFrame:
+    """A grid of tiles per cell: a slice of the strays in each row and of their possible partners in each column."""
+    strays = _sliced(strays, "row", slice_shingles)
+    wanted = strays.groupBy(*_CELL, "rows").agg(F.max("largest_partner").alias("largest_wanted"))
+    partners = lookup(members, wanted, _CELL, "inner").where("n_shingles <= largest_wanted").drop("largest_wanted")
+    partners = _sliced(partners, "column", slice_shingles)
+    strays = lookup(strays, partners.select(*_CELL, "columns").distinct(), _CELL, "inner")
+    probes = strays.withColumn("column", F.explode(_all("columns"))).withColumn("is_probe", F.lit(True))
+    return probes.unionByName(partners.withColumn("row", F.explode(_all("rows"))).withColumn("is_probe", F.lit(False)))
 
 
 def _sliced(members: DataFrame, axis: str, slice_shingles: int) -> DataFrame:
     """The members with their slice in the column ``axis``, and their cell's number of slices in its plural."""
-    slices = members.groupBy(_CELL).agg(F.least(F.ceil(F.sum("weight") / slice_shingles), F.count("*")))
+    slices = members.groupBy(_CELL).agg(F.least(F.ceil(_weight() / slice_shingles), F.count("*")))
     sized = lookup(members, slices.toDF(*_CELL, f"{axis}s"), _CELL)
     return materialize(sized.withColumn(axis, F.pmod(F.xxhash64("set_id"), F.col(f"{axis}s"))))
 
 
 def _apart_from_main_component(members: DataFrame) -> DataFrame:
-    weights = members.groupBy(*_CELL, "label").agg(F.sum("weight").alias("weight"))
+    weights = members.groupBy(*_CELL, "label").agg(_weight().alias("weight"))
     main = weights.groupBy(_CELL).agg(F.max(F.struct("weight", "label"))["label"].alias("main"))
     return materialize(lookup(members, main, _CELL).where(F.col("label") != F.col("main")).drop("main"))
 
 
+def _weight() -> Column:
+    return F.sum(F.col("n_shingles") + _SET_OVERHEAD)
+
+
 def _all(slices: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(slices) - 1)

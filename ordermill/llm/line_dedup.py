@@ -45,7 +45,7 @@ def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, long_line_chars: int
 
     is_cut = F.col(runs).isNotNull()
     removed = F.coalesce(runs, F.array())
-    # A row is repeated only by mistake, so this key needs no salt beyond what adaptive execution does about skew.
+    # Only repeats of a whole row share this key. Adaptive execution splits those, and no scan is spent on sampling.
     return (
         docs.withColumn(key, document_key())
         .join(cuts, key, "left")

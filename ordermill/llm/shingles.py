@@ -62,8 +62,9 @@ class Similarity:
     def links(self, overlap: np.ndarray | int, summed_sizes: np.ndarray | int) -> np.ndarray | bool:
         return overlap * self.threshold.denominator >= (summed_sizes - overlap) * self.threshold.numerator
 
-    def largest_partner(self, size: Column) -> Column:
-        return F.floor(size * self.threshold.denominator / self.threshold.numerator)
+    def largest_partner(self, size: Column, shared: Column) -> Column:
+        """The size above which no set links with one that has only so many shingles to share."""
+        return F.floor(shared * sum(self.threshold.as_integer_ratio()) / self.threshold.numerator) - size
 
 
 def shingle_sets(texts: pa.Array, shingle_words: int) -> Iterator[np.ndarray]:

@@ -5,6 +5,7 @@ import re
 from collections import Counter
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -14,7 +15,7 @@ from hypothesis import strategies as st
 
 from ordermill import schemas
 from ordermill.literals import literal_rows
-from ordermill.llm import queries_sql
+from ordermill.llm import jaccard_join, queries_sql
 from ordermill.llm.components import connected_components
 from ordermill.llm.jaccard_join import drop_near_duplicates, near_duplicate_groups
 from ordermill.llm.jaccard_tiles import overlap_bounds, signature
@@ -75,7 +76,9 @@ def test_on_the_sample_documents(spark, sample_dir):
 def test_no_link_is_lost_between_blocks_bands_and_slices(spark):
     on_the_threshold = [(-1, "a b c d e f g h i"), (-2, "a b c d e f g h i j k"), (-3, "b c d e f g h")]
     rows, similarity = ODD_ROWS[:-3] + on_the_threshold + drifting_copies(400), Similarity(2, Fraction("0.8"))
-    groups = near_duplicate_groups(documents(spark, rows), similarity, block_bytes=20_000, slice_shingles=1200)
+    with patch.object(jaccard_join, "_stray_seats", wraps=jaccard_join._stray_seats) as second_tiling:
+        groups = near_duplicate_groups(documents(spark, rows), similarity, block_bytes=20_000, slice_shingles=1200)
+    assert second_tiling.called
     lose_executor_data(spark)
     assert_rows(groups.select("doc_id", "n_shingles", "component_id"), brute_force(rows, similarity))
 
