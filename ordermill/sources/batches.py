@@ -19,7 +19,7 @@ from pyspark.sql.types import StructType
 
 from ordermill import filesystem, schemas
 from ordermill.literals import literal_rows
-from ordermill.session import side_by_side
+from ordermill.session import defaulting_to, shuffle_partitions, side_by_side
 from ordermill.sources.versions import Version, current_version, next_version, publish
 
 log = logging.getLogger(__name__)
@@ -30,6 +30,8 @@ MERGED = "_merged"
 
 _MARKER = "_SUCCESS"
 _NAMES_IN_A_PATTERN = 100
+# Spark would start a task for each batch folder just to list it.
+_FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
 _NUMBERS = re.compile(rf"(?:/{BATCH}=|/(?P<first>\d+)-)(?P<last>\d+)$")
 
 
@@ -96,8 +98,11 @@ class BatchTable:
     def stage(self, rows: DataFrame, batch: Column | None = None) -> Version:
         """Write ``rows`` as the table's next version, not yet in effect: as batch 1, or in the batches given."""
         version = next_version(self.spark, self.path)
-        numbered = rows.withColumn(BATCH, F.lit(1) if batch is None else batch)
-        numbered = schemas.conform(numbered if batch is None else numbered.hint("rebalance", BATCH), self._with_batch())
+        numbered = schemas.conform(rows.withColumn(BATCH, F.lit(1) if batch is None else batch), self._with_batch())
+        if batch is not None:
+            # A small batch then becomes one file, and a large one is still written by many tasks.
+            spread = F.xxhash64(*self.schema.names)
+            numbered = numbered.repartitionByRange(shuffle_partitions(self.spark), BATCH, spread)
         writer = numbered.write.partitionBy(BATCH).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").parquet(version.folder)
         folders = filesystem.glob(self.spark, version.folder, f"{BATCH}=*")
@@ -120,13 +125,17 @@ class BatchTable:
 
     def remove_superseded(self) -> None:
         """Remove the superseded folders that this application wrote itself. Any others are only reported."""
-        for part in self.superseded():
-            if filesystem.read_text(self.spark, f"{part.folder}/{_MARKER}") == self.spark.sparkContext.applicationId:
+        application = self.spark.sparkContext.applicationId
+
+        def remove(part: Part) -> None:
+            if filesystem.read_text(self.spark, f"{part.folder}/{_MARKER}") == application:
                 file_system, folder = filesystem.hadoop_path(self.spark, part.folder)
                 file_system.delete(folder, True)
             else:
                 log.info("%s is no longer read and can be archived", part.folder)
 
+        side_by_side(self.spark, remove, self.superseded())
+
     def read(self, *, since: int = 0, before: int | None = None) -> DataFrame:
         """The rows of the batches from ``since`` up to but not including ``before``, with their batch number."""
         wanted = [part for part in self.parts(since) if before is None or part.first < before]
@@ -177,5 +186,6 @@ class BatchTable:
             sources.append(self.spark.read.schema(self._with_batch()).parquet(*merged))
         if single := [part.folder for part in parts if not part.is_merged]:
             reader = self.spark.read.schema(self._with_batch()).option("basePath", single[0].rpartition("/")[0])
-            sources.append(reader.parquet(*single))
+            with defaulting_to(self.spark, _FEW_LISTING_TASKS):
+                sources.append(reader.parquet(*single))
         return reduce(DataFrame.unionByName, sources) if sources else literal_rows(self.spark, self._with_batch())
