@@ -5,6 +5,7 @@ import os
 from collections.abc import Iterator
 from itertools import chain
 from pathlib import Path
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -14,9 +15,12 @@ from ordermill.llm.arrays import binary_array, flat_bytes
 from ordermill.llm.words import WordCache
 
 _SPACE = ord(" ")
+_STOPS = ".,;:!?\n"
 # The first UTF-8 bytes of the white space characters beyond ASCII.
 _WIDE_SPACE_LEADS = [0xC2, 0xE1, 0xE2, 0xE3]
 _NEVER_WHITE = (np.arange(256) > _SPACE) & ~np.isin(np.arange(256), _WIDE_SPACE_LEADS)
+_IS_LETTER = np.isin(np.arange(256), list(ascii_letters.encode()))
+_IS_STOP = np.isin(np.arange(256), list(_STOPS.encode()))
 _WORDS_PER_CALL = 256
 
 
@@ -38,7 +42,7 @@ class TextEncoder:
         if _is_plain_byte_level(json.loads(definition)):
             tokens = map(self._tokenizer.id_to_token, range(self._tokenizer.get_vocab_size()))
             self._token_bytes = np.array([len(token or "") for token in tokens])
-            self._cache = WordCache(_before_spaced_words, self._encode_joined)
+            self._cache = WordCache(_certain_cuts, self._encode_joined)
         else:
             self._cache = WordCache(lambda data: np.empty(0, bool), self._encode_each)
 
@@ -49,7 +53,7 @@ class TextEncoder:
 
     def _ids(self, texts: pa.Array) -> Iterator[list[int]]:
         for text in texts.cast(pa.large_string()).to_pylist():
-            yield self._tokenizer.encode(text, add_special_tokens=False).ids
+            yield self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _encode_each(self, texts: pa.Array) -> pa.ListArray:
         return pa.array(self._ids(texts), pa.list_(pa.int32()))
@@ -57,7 +61,7 @@ class TextEncoder:
     def _encode_joined(self, words: pa.Array) -> pa.ListArray:
         """A call per word costs more than the word, so words are encoded in runs and told apart by their bytes."""
         data, offsets = flat_bytes(words)
-        joins_previous = np.concatenate([[False], _before_spaced_words(data), [False, False]])[offsets]
+        joins_previous = np.concatenate([[False], _certain_cuts(data), [False, False]])[offsets]
         joins_previous[::_WORDS_PER_CALL] = False
         joins_previous[:-1] &= np.diff(offsets) > 1
         ids = np.fromiter(chain.from_iterable(self._ids(binary_array(data, offsets[~joins_previous]))), np.int32)
@@ -65,9 +69,10 @@ class TextEncoder:
         return pa.ListArray.from_arrays(ends.astype(np.int32), ids)
 
 
-def _before_spaced_words(data: np.ndarray) -> np.ndarray:
-    """The byte-level pattern always begins a token at the last space before anything that isn't white space."""
-    return (data[1:-1] == _SPACE) & _NEVER_WHITE.take(data[2:])
+def _certain_cuts(data: np.ndarray) -> np.ndarray:
+    """Byte-level tokens always begin at a space before a visible character, and at a stop after a letter."""
+    previous, own, following = data[:-2], data[1:-1], data[2:]
+    return ((own == _SPACE) & _NEVER_WHITE[following]) | (_IS_STOP[own] & _IS_LETTER[previous])
 
 
 def _is_plain_byte_level(definition: dict) -> bool:
@@ -78,8 +83,10 @@ def _is_plain_byte_level(definition: dict) -> bool:
         and splitter.get("use_regex", True)
         and not splitter["add_prefix_space"]
         and not any(map(model.get, ("dropout", "unk_token", "continuing_subword_prefix", "end_of_word_suffix")))
-        and all(
-            token["content"].isascii() and " " not in token["content"] and not (token["lstrip"] or token["rstrip"])
-            for token in definition["added_tokens"]
-        )
+        and all(map(_is_never_cut, definition["added_tokens"]))
     )
+
+
+def _is_never_cut(added_token: dict) -> bool:
+    text, takes_spaces = added_token["content"], added_token["lstrip"] or added_token["rstrip"]
+    return text.isascii() and set(text).isdisjoint(f" {_STOPS}") and not takes_spaces
