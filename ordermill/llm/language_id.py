@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.llm.arrays import in_portions, sorted_distinct
+from ordermill.llm.arrays import in_portions, rows_of, sorted_distinct
 from ordermill.llm.columns import text_bytes, unused_name
 from ordermill.llm.sampling import bounded_sample
 from ordermill.scratch import materialize, short_lived_intermediates
@@ -26,6 +26,8 @@ from ordermill.scratch import materialize, short_lived_intermediates
 UNDETERMINED = "und"
 MAX_GRAM = 4
 GRAM_BITS = 20
+# Each of these tasks hands in one matrix of landmarks by landmarks.
+TRAINING_TASKS = 16
 
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE = 1 << 20
@@ -62,18 +64,20 @@ def train_language_model(
         return LanguageModel((), np.empty(0, np.uint32), np.empty((0, 0), np.float32))
 
     chosen = bounded_sample(examples, max(landmarks // len(languages), 1), per="lang")
-    spectra = sorted(chosen.rdd.map(lambda row: spectrum(row.text)).collect(), key=np.ndarray.tobytes)
+    spectra = _spectra_of(chosen)
     basis = Landmarks(spectra)
+    shape = len(spectra), len(spectra) + len(languages)
 
-    def normal_equations(rows: Iterable) -> Iterator[np.ndarray]:
-        total = np.zeros((len(basis.scales), len(basis.scales) + len(languages)))
-        for batch in in_portions(((row.lang, spectrum(row.text)) for row in rows), lambda pair: _cost(pair[1]), 1):
-            labels, texts = zip(*batch)
+    def normal_equations(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total, rows = np.zeros(shape), ((lang, spectrum(text)) for lang, text in rows_of(batches))
+        for portion in in_portions(rows, lambda row: _cost(row[1]), 1):
+            labels, texts = zip(*portion)
             kernel = basis.kernel(texts)
             total += kernel.T @ np.hstack([kernel, np.equal.outer(labels, languages)])
-        yield total
+        yield pa.record_batch({"sums": [total.tobytes()]})
 
-    gram, targets = np.hsplit(examples.rdd.mapPartitions(normal_equations).treeReduce(np.add), [len(spectra)])
+    parts = examples.coalesce(TRAINING_TASKS).mapInArrow(normal_equations, "sums binary").collect()
+    gram, targets = np.hsplit(sum(np.frombuffer(part.sums).reshape(shape) for part in parts), [len(spectra)])
     among_landmarks = np.vstack([basis.kernel(batch) for batch in in_portions(spectra, _cost, 1)])
     coefficients = np.linalg.lstsq(gram + ridge * among_landmarks, targets, rcond=1e-10)[0]
     return LanguageModel(tuple(languages), basis.grams, basis.gram_weights(coefficients))
@@ -158,6 +162,16 @@ class Landmarks:
         return weights.astype(np.float32)
 
 
+def _spectra_of(texts: DataFrame) -> list[np.ndarray]:
+    """The spectra of a few texts, in a fixed order. Unlike the texts themselves, they are of bounded size."""
+
+    @F.arrow_udf("binary")
+    def packed(batch: pa.Array) -> pa.Array:
+        return pa.array([spectrum(text.as_py()).tobytes() for text in batch], pa.binary())
+
+    return [np.frombuffer(grams, np.uint32) for (grams,) in sorted(texts.select(packed("text")).collect())]
+
+
 def _has_letter() -> Column:
     return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
 
