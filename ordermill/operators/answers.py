@@ -90,8 +90,9 @@ def with_figures(planned: DataFrame, mart_rows: DataFrame) -> DataFrame:
 def with_tool_failure(planned: DataFrame, unreadable: Mapping[str, str]) -> DataFrame:
     """Add the first of a request's tools whose mart is ``unreadable`` as ``failed_step``, and why as ``error``."""
     causes = {tool: unreadable[mart.name] for tool, mart in TOOL_MARTS.items() if mart.name in unreadable}
-    step = F.get(F.filter("tools", lambda tool: tool.isin(list(causes))), 0)
-    error = F.coalesce(*[F.when(step == tool, cause) for tool, cause in causes.items()], F.lit(None).cast("string"))
+    no_text = F.lit(None).cast("string")
+    step = F.get(F.array_intersect("tools", F.lit(list(causes))), 0) if causes else no_text
+    error = F.coalesce(*[F.when(step == tool, cause) for tool, cause in causes.items()], no_text)
     return planned.withColumns({"failed_step": step, "error": error})
 
 
