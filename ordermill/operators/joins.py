@@ -32,13 +32,18 @@ def measured(table: DataFrame) -> DataFrame:
     return table if fits_broadcast(table) else materialize(table.hint("rebalance"))
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nulls_match: bool = False) -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nulls_match: bool = False, spread_by: Keys = ()
+) -> DataFrame:
     """Join ``rows``, which may be heavily skewed, to a ``table`` with few rows per key.
 
     A small table is broadcast. Otherwise both sides are shuffled, and a key that would overfill a partition, null
     included, is spread over many. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+
+    A hot key's rows are spread by the partition they come from. ``spread_by`` names columns that also tell them apart
+    within one. Those must have the same values when a lost task runs again.
     """
-    keys = [on] if isinstance(on, str) else list(on)
+    keys = _names(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, nulls_match)
     partitions = shuffle_partitions(rows.sparkSession)
@@ -46,7 +51,7 @@ def lookup(rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nu
     pieces = pieces_of_hot_keys(rows, key_hash, partitions)
     if not pieces:
         return _join(rows, table, keys, how, nulls_match)
-    sides = _salted(rows, table, key_hash, pieces, partitions)
+    sides = _salted(rows, table, key_hash, pieces, partitions, _names(spread_by))
     # Left to hashing, some pieces would share a partition. Semi and anti joins have to put up with that, because
     # Spark moves them below a repartitioning and would shuffle twice.
     if how in ("left", "inner"):
@@ -99,6 +104,10 @@ def salt_count(key_hash: Column, pieces: dict[int, int]) -> Column:
     return F.when(key_hash.isin(list(pieces)), pieces_by_hash[key_hash]).otherwise(1)
 
 
+def _names(keys: Keys) -> list[str]:
+    return [keys] if isinstance(keys, str) else list(keys)
+
+
 def _typed_like(rows: DataFrame, keys: list[str]) -> list[Column]:
     """The key columns in the types that they have in ``rows``. Equal numbers of different types hash differently."""
     return [F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys]
@@ -118,13 +127,14 @@ def _join(rows: DataFrame, table: DataFrame, keys: list[str], how: str, nulls_ma
 
 
 def _salted(
-    rows: DataFrame, table: DataFrame, key_hash: Column, pieces: dict[int, int], partitions: int
+    rows: DataFrame, table: DataFrame, key_hash: Column, pieces: dict[int, int], partitions: int, spread_by: list[str]
 ) -> list[DataFrame]:
     """Both sides with a partition number: a run of them for a hot key, with a copy of its table rows for each."""
     salts = salt_count(key_hash, pieces)
     # The input partition is the salt: it separates exact copies, which a hash of the row would not, and it is the
     # same when a lost task runs again, which a random number need not be.
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    within_partition = F.xxhash64(*spread_by) % salts if spread_by else F.lit(0)
+    spread = rows.withColumn("_salt", F.pmod(F.spark_partition_id() + within_partition, salts))
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     place = F.pmod(key_hash % partitions + F.col("_salt"), F.lit(partitions)).cast("int")
     return [side.withColumn(_PLACE, place).drop("_salt") for side in (spread, copied)]

@@ -38,6 +38,14 @@ def test_hot_keys_are_spread_over_all_partitions(skewed, table):
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_a_hot_key_that_lies_in_one_partition_is_spread_by_another_column(spark, table):
+    rows = spark.range(0, 30_000, numPartitions=1).withColumn("key", F.lit(200).cast("long"))
+    joined = joins.lookup(rows, table, "key", spread_by="id")
+    parts = joined.groupBy(F.spark_partition_id(), "value").count().collect()
+    assert {part.value for part in parts} == {200}
+    assert sum(part["count"] for part in parts) == 30_000 and max(part["count"] for part in parts) < 10_000
+
+
 def test_null_matches_null_only_on_request(skewed, table):
     assert joins.matched(skewed, table, "key").where("key IS NULL").isEmpty()
     assert joins.matched(skewed, table, "key", nulls_match=True).where("key IS NULL").count() == 10_000
