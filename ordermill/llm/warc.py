@@ -7,13 +7,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ordermill import filesystem
-from ordermill.operators.ordering import sum_before, with_running
+from ordermill.operators.ordering import max_before, sum_before, with_running
 from ordermill.scratch import materialize
 
 RECORD_START = "WARC/1."
 RECORD_END = "\r\n\r\n"
 RECORDS_PER_FILE = 50_000
 
+_RECORD_COLUMNS = ["file", "stored_bytes", "offset", "length", "digest", "record_id", "target_uri"]
 _PART_NAME = re.compile(r"part-(?P<task>\d+)-.*c(?P<file>\d+)\.txt(?P<suffix>\.gz)?$")
 
 
@@ -65,15 +66,17 @@ def list_records(spark: SparkSession, folder: str) -> DataFrame:
     Each has its ``file``, relative to the folder, that file's ``stored_bytes``, and its own ``offset``, ``length``,
     SHA-256 ``digest``, ``record_id`` and ``target_uri``.
 
-    A record runs from one ``WARC/1.`` to the next, whatever its header says, so a damaged length can't hide those
-    behind it. Bytes before the first, and the rest of a block that itself holds this mark, are records without an id.
-    A compressed file ends where it can't be read further. Large uncompressed files are split among tasks.
+    A record runs from one ``WARC/1.`` to the next, unless its stated length leads exactly to a later one or to the end
+    of the file. So a block may hold this mark, or a whole archive, and yet a damaged length doesn't swallow the records
+    behind it. Bytes before the first mark are a record without an id. A compressed file ends where it can't be read
+    further. Large uncompressed files are split among tasks.
     """
     options = {"pathGlobFilter": "*.{warc,warc.gz}", "recursiveFileLookup": True, "ignoreCorruptFiles": True}
     depth = filesystem.hadoop_path(spark, filesystem.absolute(spark, folder))[1].depth()
     below_folder = F.regexp_replace("_metadata.file_path", f"^[^:]+:(//[^/]*)?(/[^/]+){{{depth}}}/", "")
     header = F.substring_index("value", RECORD_END, 1)
     mark = len(RECORD_START)
+    around_block = F.octet_length(header) + mark + 2 * len(RECORD_END)
     pieces = spark.read.options(**options, lineSep=RECORD_START).text(folder)
     pieces = pieces.select(
         F.url_decode(F.replace(below_folder, F.lit("+"), F.lit("%2B"))).alias("file"),
@@ -81,16 +84,40 @@ def list_records(spark: SparkSession, folder: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("position"),
         (F.octet_length("value").cast("long") + mark).alias("length"),
+        F.try_add(_field(header, "Content-Length").try_cast("long"), around_block).alias("stated_length"),
         F.unhex(F.sha2("value", 256)).alias("digest"),
         _field(header, "WARC-Record-ID").alias("record_id"),
         _field(header, "WARC-Target-URI").alias("target_uri"),
     )
     before = sum_before(F.col("length"), within=["file"])
-    located = with_running(materialize(pieces), ["file", "block", "position"], before=before)
+    pieces = materialize(pieces)
+    located = with_running(pieces, ["file", "block", "position"], before=before)
     # The reader drops the marks. Each belongs to the piece behind it, so a file's first piece has none.
     length = F.col("length") - F.when(F.col("before") == 0, mark).otherwise(0)
-    records = located.withColumns({"offset": F.greatest(F.col("before") - mark, F.lit(0)), "length": length})
-    return records.where(F.col("length") > 0).drop("block", "position", "before")
+    placed = located.withColumns({"offset": F.greatest(F.col("before") - mark, F.lit(0)), "length": length})
+    placed = placed.where(F.col("length") > 0)
+    all_whole = pieces.where(F.col("stated_length") > F.col("length")).isEmpty()
+    return (placed if all_whole else _rejoined(materialize(placed))).select(_RECORD_COLUMNS)
+
+
+def _rejoined(pieces: DataFrame) -> DataFrame:
+    """Join the pieces that lie within the stated length of an earlier one. Their digests are hashed in order."""
+    offset = F.col("offset")
+    stated_end = F.when(F.col("stated_length") > F.col("length"), F.try_add(offset, "stated_length"))
+    ends = pieces.select("file", (offset + F.col("length")).alias("end"))
+    heads = pieces.select("file", "offset", stated_end.alias("end")).dropna().join(ends, ["file", "end"], "left_semi")
+    span = F.when(F.isnotnull("end"), F.struct("file", "end", (-offset).alias("earliness")))
+    spanned = with_running(pieces.join(heads, ["file", "offset"], "left"), ["file", "offset"], widest=max_before(span))
+    is_inside = (F.col("widest.file") == F.col("file")) & (F.col("widest.end") > offset)
+    start = F.when(is_inside, -F.col("widest.earliness")).otherwise(offset)
+    digests = F.sort_array(F.collect_list(F.struct("offset", "digest")))["digest"]
+    chained = F.unhex(F.sha2(F.array_join(F.transform(digests, F.hex), " "), 256))
+    return spanned.groupBy("file", "stored_bytes", start.alias("start")).agg(
+        F.min(offset).alias("offset"),
+        F.sum("length").alias("length"),
+        F.when(F.count("*") > 1, chained).otherwise(digests[0]).alias("digest"),
+        *(F.min_by(name, offset).alias(name) for name in ("record_id", "target_uri")),
+    )
 
 
 def _field(header: Column, name: str) -> Column:

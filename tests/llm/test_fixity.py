@@ -39,6 +39,11 @@ def record(number):
     return f"WARC/1.0\r\nWARC-Record-ID: <{number}>\r\n\r\n{prose(number, 300)}".encode()[: LENGTH - 4] + b"\r\n\r\n"
 
 
+def sized_record(number, block, stated=None):
+    header = f"WARC/1.1\r\nWARC-Record-ID: <{number}>\r\nContent-Length: {stated or len(block)}\r\n\r\n"
+    return header.encode() + block + b"\r\n\r\n"
+
+
 def archive(folder, files):
     for name, data in files.items():
         (folder / name).parent.mkdir(parents=True, exist_ok=True)
@@ -96,6 +101,26 @@ def test_every_kind_of_damage_is_located(spark, tmp_path):
     )
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_a_block_may_hold_an_archive_and_a_wrong_length_swallows_nothing(spark, tmp_path):
+    quoting = sized_record("quoting", b"\xff WARC/1.1 replaced WARC/1.0")
+    records = {
+        "quoting": quoting,
+        "too long": sized_record("too long", b"short", stated=40),
+        "absurd": sized_record("absurd", b"short", stated=2**63 - 1),
+        "nesting": sized_record("nesting", quoting + sized_record("inner", b"original")),
+    }
+    data = b"".join(records.values())
+    primary = archive(tmp_path / "one", {"a.warc": data, "b.warc": records["too long"]})
+    replica = archive(tmp_path / "two", {"a.warc": data.replace(b"original", b"tampered")})
+    ours = merkle_trees(spark, primary)
+    expected = [("a.warc", data.index(own), len(own), f"<{name}>") for name, own in records.items()]
+    leaves = ours.where("level = 0").select("file", "node", "length", "record_id")
+    assert_rows(leaves, [*expected, ("b.warc", 0, len(records["too long"]), "<too long>")])
+    findings = audit_replica(ours, merkle_trees(spark, replica)).dropna(subset="offset")
+    assert_rows(findings.select("record_id", "status"), [("<nesting>", "altered")])
+
+
 def test_a_truncated_compressed_file_loses_its_tail_and_agreeing_branches_are_not_read(spark, tmp_path):
     packed = gzip.compress(b"".join(map(record, range(1000))))
     ours = merkle_trees(spark, archive(tmp_path / "one", {"a.warc.gz": packed}))
