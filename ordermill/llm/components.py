@@ -28,7 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def with_roots(rows: DataFrame, roots: DataFrame, column: str) -> DataFrame:
     """The rows with the nodes in ``column`` replaced by their roots."""
-    found = lookup(rows, roots.select(F.col("node").alias(column), F.col("root").alias("_root")), column)
+    renamed = roots.select(F.col("node").alias(column), F.col("root").alias("_root"))
+    found = lookup(rows, renamed, column, spread_by=rows.columns)
     return found.withColumn(column, F.coalesce("_root", column)).drop("_root")
 
 

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from ordermill.llm.columns import document_key, named, unused_name
 from ordermill.llm.components import connected_components, with_roots
-from ordermill.llm.jaccard_tiles import link_tiles
+from ordermill.llm.jaccard_tiles import TILE, link_tiles
 from ordermill.llm.shingles import BLOCK_BYTES, Similarity, shingle_profiles
 from ordermill.llm.steps import written_steps
 from ordermill.operators.joins import lookup
@@ -58,8 +58,9 @@ def near_duplicate_groups(
         labelled = sets.select("fingerprint", "first", F.col("set_id").alias("label"))
         for roots in _merges(sets, similarity, slice_shingles):
             labelled = materialize(with_roots(labelled, roots, "label"))
-        firsts = lookup(labelled.drop("first"), labelled.groupBy("label").agg(F.min("first").alias("first")), "label")
-        linked = lookup(profiles.where(may_link), firsts.select("fingerprint", "first"), "fingerprint")
+        by_label = labelled.groupBy("label").agg(F.min("first").alias("first"))
+        firsts = lookup(labelled.drop("first"), by_label, "label", spread_by="fingerprint").drop("label")
+        linked = lookup(profiles.where(may_link), firsts, "fingerprint", spread_by="doc_id")
         return checkpoint(
             linked.unionByName(profiles.where(~may_link).withColumn("first", row)).select(
                 "doc_id",
@@ -90,8 +91,8 @@ def _merges(sets: DataFrame, similarity: Similarity, slice_shingles: int) -> lis
     """Tables of roots that, applied one after the other, take every ``set_id`` to the label of its component."""
 
     def link(seats: DataFrame) -> DataFrame:
-        contents = sets.select("set_id", "shared", "typicality")
-        return connected_components(link_tiles(lookup(seats, contents, "set_id"), similarity))
+        seated = lookup(seats, sets.select("set_id", "shared", "typicality"), "set_id", spread_by=TILE)
+        return connected_components(link_tiles(seated, similarity))
 
     members = _sliced(_cell_members(sets), "column", slice_shingles).withColumn("label", F.col("set_id"))
     columns = F.when(F.col("set_id") == F.col("hub"), _all("columns")).otherwise(F.array("column"))
@@ -116,7 +117,7 @@ def _cell_members(sets: DataFrame) -> DataFrame:
         F.min(size).alias("smallest"),
         F.max(F.struct("typicality", "set_id"))["set_id"].alias("hub"),
     )
-    members = lookup(postings, holders.where(F.col("sets") > 1), ["shingle", "band"], "inner")
+    members = lookup(postings, holders.where(F.col("sets") > 1), ["shingle", "band"], "inner", spread_by="set_id")
     return materialize(members.where("largest_partner >= smallest").select(*_CELL, *_MEMBER).distinct())
 
 
@@ -124,9 +125,9 @@ def _stray_seats(strays: DataFrame, members: DataFrame, slice_shingles: int) ->
     """A grid of tiles per cell: a slice of the strays in each row and of their possible partners in each column."""
     strays = _sliced(strays, "row", slice_shingles)
     wanted = strays.groupBy(*_CELL, "rows").agg(F.max("largest_partner").alias("largest_wanted"))
-    partners = lookup(members, wanted, _CELL, "inner").where("n_shingles <= largest_wanted").drop("largest_wanted")
+    partners = _with_cell(members, wanted).where("n_shingles <= largest_wanted").drop("largest_wanted")
     partners = _sliced(partners, "column", slice_shingles)
-    strays = lookup(strays, partners.select(*_CELL, "columns").distinct(), _CELL, "inner")
+    strays = _with_cell(strays, partners.select(*_CELL, "columns").distinct())
     probes = strays.withColumn("column", F.explode(_all("columns"))).withColumn("is_probe", F.lit(True))
     return probes.unionByName(partners.withColumn("row", F.explode(_all("rows"))).withColumn("is_probe", F.lit(False)))
 
@@ -134,14 +135,19 @@ def _stray_seats(strays: DataFrame, members: DataFrame, slice_shingles: int) ->
 def _sliced(members: DataFrame, axis: str, slice_shingles: int) -> DataFrame:
     """The members with their slice in the column ``axis``, and their cell's number of slices in its plural."""
     slices = members.groupBy(_CELL).agg(F.least(F.ceil(_weight() / slice_shingles), F.count("*")))
-    sized = lookup(members, slices.toDF(*_CELL, f"{axis}s"), _CELL)
+    sized = _with_cell(members, slices.toDF(*_CELL, f"{axis}s"))
     return materialize(sized.withColumn(axis, F.pmod(F.xxhash64("set_id"), F.col(f"{axis}s"))))
 
 
 def _apart_from_main_component(members: DataFrame) -> DataFrame:
     weights = members.groupBy(*_CELL, "label").agg(_weight().alias("weight"))
     main = weights.groupBy(_CELL).agg(F.max(F.struct("weight", "label"))["label"].alias("main"))
-    return materialize(lookup(members, main, _CELL).where(F.col("label") != F.col("main")).drop("main"))
+    return materialize(_with_cell(members, main).where(F.col("label") != F.col("main")).drop("main"))
+
+
+def _with_cell(members: DataFrame, cells: DataFrame) -> DataFrame:
+    """The members of these cells, each with its cell's columns."""
+    return lookup(members, cells, _CELL, "inner", spread_by="set_id")
 
 
 def _weight() -> Column:

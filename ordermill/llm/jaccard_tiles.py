@@ -14,9 +14,10 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from ordermill.llm.arrays import batch_of, in_portions, rows_of
 from ordermill.llm.shingles import Similarity
 
+TILE = ("hub", "band", "row", "column")
+
 _EDGES = pa.schema({"low": pa.int64(), "high": pa.int64()})
 _EDGES_PER_BATCH = 10_000
-_TILE = ("hub", "band", "row", "column")
 
 
 class Seat(NamedTuple):
@@ -36,13 +37,13 @@ def link_tiles(seats: DataFrame, similarity: Similarity) -> DataFrame:
     """Edges ``low``, ``high`` that connect the labels as all links within the tiles do, but fewer than seats."""
 
     def link(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tiles = groupby((Seat(*row) for row in rows_of(batches)), attrgetter(*_TILE))
+        tiles = groupby((Seat(*row) for row in rows_of(batches)), attrgetter(*TILE))
         edges = (edge for _, tile in tiles for edge in _link_tile(list(tile), similarity))
         for portion in in_portions(edges, lambda _: 1, _EDGES_PER_BATCH):
             yield batch_of(portion, _EDGES)
 
     # The most typical set goes first: it links most of the others, which then needn't be intersected any more.
-    ordered = seats.repartition(*_TILE).sortWithinPartitions(*_TILE, F.desc("is_probe"), F.desc("typicality"))
+    ordered = seats.repartition(*TILE).sortWithinPartitions(*TILE, F.desc("is_probe"), F.desc("typicality"))
     return ordered.select(*Seat._fields).mapInArrow(link, from_arrow_schema(_EDGES))
 
 
