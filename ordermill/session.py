@@ -64,9 +64,10 @@ def side_by_side(spark: SparkSession, action: Callable[[Item], Result], items: I
     distinct = dict.fromkeys(items)
     if len(distinct) < 2:
         return {item: action(item) for item in distinct}
-    in_thread = inheritable_thread_target(spark)
+    # Each wrapping copies the caller's properties once. Threads that shared a copy would undo each other's settings.
+    wrapped = {item: inheritable_thread_target(spark)(action) for item in distinct}
     with ThreadPoolExecutor(MAX_PARALLEL_ACTIONS) as pool:
-        running = {item: pool.submit(copy_context().run, in_thread(action), item) for item in distinct}
+        running = {item: pool.submit(copy_context().run, own, item) for item, own in wrapped.items()}
         return {item: job.result() for item, job in running.items()}
 
 
