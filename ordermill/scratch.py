@@ -14,6 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.filesystem import hadoop_path
 
+# Parquet would buffer 100 rows before it first looks at their size, which is too late for rows of many megabytes.
+_MIND_LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
+
 _own_folders: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _written_in_scope: ContextVar[list[DataFrame] | None] = ContextVar("written_in_scope", default=None)
@@ -63,7 +66,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "intermediate")
-    rows.write.mode("append").parquet(folder)
+    rows.write.options(**_MIND_LARGE_ROWS).mode("append").parquet(folder)
     table = spark.read.schema(rows.schema).parquet(folder)
     _folder_of[table] = folder
     if (written := _written_in_scope.get()) is not None:
