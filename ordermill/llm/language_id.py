@@ -32,6 +32,7 @@ TRAINING_TASKS = 16
 _MULTIPLIER = np.uint32(0x9E3779B1)
 _CHARS_AT_ONCE = 1 << 20
 _GRAMS_PER_PRODUCT = 1 << 16
+_GRAMS_UNPACKED = 1 << 11
 _TEXTS_PER_PRODUCT = 128
 
 
@@ -152,8 +153,12 @@ class Landmarks:
 
     def kernel(self, spectra: list[np.ndarray]) -> np.ndarray:
         presence, rows, scales = _presence(spectra, self._row_of, np.float32)
-        in_landmarks = np.unpackbits(self._bits[rows], axis=1, count=len(self.scales)).astype(np.float32)
-        return presence @ in_landmarks * np.outer(scales, self.scales)
+        shared = np.zeros((len(spectra), len(self.scales)), np.float32)
+        for start in range(0, len(rows), _GRAMS_UNPACKED):
+            part = slice(start, start + _GRAMS_UNPACKED)
+            in_landmarks = np.unpackbits(self._bits[rows[part]], axis=1, count=len(self.scales))
+            shared += presence[:, part] @ in_landmarks.astype(np.float32)
+        return shared * np.outer(scales, self.scales)
 
     def gram_weights(self, coefficients: np.ndarray) -> np.ndarray:
         weights = np.zeros((len(self.grams), coefficients.shape[1]))

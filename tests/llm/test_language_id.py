@@ -1,5 +1,6 @@
 """Language identification is right on texts it hasn't seen, and computes the kernel that it claims to."""
 
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -33,6 +34,19 @@ def test_the_kernel_is_the_normalized_count_of_shared_ngrams():
     np.testing.assert_allclose(Landmarks(spectra[1:]).kernel(spectra), expected)
 
 
+def test_the_kernel_of_a_long_text_in_a_large_alphabet_takes_little_memory():
+    ideographs = np.random.default_rng(0).integers(0x4E00, 0x9FFF, (256, 400))
+    texts = ["".join(map(chr, row)).encode() for row in ideographs]
+    spectra, whole = list(map(spectrum, texts)), spectrum(b" ".join(texts))
+    basis = Landmarks(spectra)
+    tracemalloc.start()
+    kernel = basis.kernel([whole])
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    np.testing.assert_allclose(kernel, [[(len(grams) / len(whole)) ** 0.5 for grams in spectra]])
+    assert peak < 32 << 20
+
+
 def test_a_text_taken_in_windows_has_the_same_spectrum(monkeypatch):
     whole = spectrum(prose(1).encode())
     monkeypatch.setattr(language_id, "_CHARS_AT_ONCE", 7)
