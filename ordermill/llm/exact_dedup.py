@@ -12,6 +12,7 @@ subtree from Spark's external sort, and spills those that are complete. Nothing
 from collections import Counter, defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from typing import Literal
+from zlib import crc32
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -59,7 +60,8 @@ def distinct_texts(
         F.lit(1).cast("long").alias("copies"),
     )
     combined = _through_tries(entries, _combine, keep, trie_bytes)
-    at_owners = combined.repartition(F.length("content"), F.xxhash64("content")).sortWithinPartitions("subtree")
+    dealt = combined.repartition(F.length("content"), F.xxhash64("content"))
+    at_owners = dealt.sortWithinPartitions(F.shiftleft("subtree", 32) + F.crc32("content"))
     text = F.when(~F.col("row.is_null"), F.col("content").cast("string"))
     return _through_tries(at_owners, _own, keep, trie_bytes).select(
         *((F.col("row")[carried[name]] if name in carried else text).alias(name) for name in docs.columns),
@@ -123,11 +125,17 @@ def _combine(entries: Iterable[Entry], trie: SpillingTrie) -> Iterator[Entry]:
 
 
 def _own(entries: Iterable[Entry], trie: SpillingTrie) -> Iterator[Entry]:
-    """The entries come ordered by subtree, so all subtrees in memory are complete when a new one begins."""
+    """The entries come ordered by subtree and checksum, so all texts in memory are complete when the checksum changes.
+
+    Subtrees are spilled whole, unless waiting for the end of one would take more than twice the memory.
+    """
+    last_checksum = None
     for entry in entries:
-        if trie.size > trie.capacity and entry[0] not in trie:
+        subtree, checksum = entry[0], crc32(entry[1])
+        if checksum != last_checksum and trie.size > trie.capacity * (2 if subtree in trie else 1):
             yield from trie.spill()
         trie.insert(entry)
+        last_checksum = checksum
     yield from trie.spill()
 
 

@@ -1,6 +1,8 @@
 """Exact deduplication merges texts that agree in every byte, and nothing else."""
 
 from collections import Counter
+from operator import length_hint
+from zlib import crc32
 
 import pytest
 from hypothesis import given
@@ -32,6 +34,18 @@ def test_a_hot_text_leaves_a_reading_task_once_however_often_the_task_spills():
     assert len(combined) == 2001
 
 
+def test_an_owner_spills_a_subtree_that_outgrows_its_memory_without_parting_copies():
+    same_checksum = [b"plumless", b"buckeroo"]
+    texts = [*same_checksum, *(b"%d" % n for n in range(1000))]
+    entries = [(0, text, n, {}, 1) for n, text in enumerate(sorted(3 * texts, key=crc32))]
+    for capacity in (0, 20_000):
+        unread = iter(entries)
+        owned = exact_dedup._own(unread, SpillingTrie("smallest", capacity))
+        first = next(owned)
+        assert length_hint(unread) > 0.9 * len(entries)
+        assert sorted((entry[1], entry[4]) for entry in (first, *owned)) == [(text, 3) for text in sorted(texts)]
+
+
 def test_on_the_sample_documents(spark, sample_dir):
     assert_matches_sql(exact_copies(spark, sample_dir), sample_dir, queries_sql.EXACT_COPIES)
 
