@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ordermill.llm.vantage_tree import Search, VantageTree
-from ordermill.operators.joins import lookup
+from ordermill.operators.joins import fits_broadcast, lookup
 from ordermill.scratch import materialize
 
 # The vector components in a shard of the index or a block of queries.
@@ -69,8 +69,7 @@ def nearest_neighbours(
 
     query = F.struct("vec_id", F.xxhash64("vector").alias("hash"), "vector")
     in_blocks = _grouped(queries, "block", block_values).groupBy("dimension", "block")
-    blocks = materialize(in_blocks.agg(F.collect_list(query).alias("queries")))
-    tiles = _for_each(index, blocks, "block").join(_for_each(blocks, index, "shard"), ["dimension", "shard", "block"])
+    tiles = _tiles(index, materialize(in_blocks.agg(F.collect_list(query).alias("queries"))))
     best_first = Window.partitionBy("query_id", "query_hash").orderBy(F.desc("score"), "vec_id")
     ranked = tiles.mapInArrow(search, _FOUND).withColumn("rank", F.row_number().over(best_first))
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
@@ -90,6 +89,15 @@ def _is_usable(vector: Column) -> Column:
     return F.forall(vector, lambda value: F.abs(value) < float("inf")) & F.exists(vector, lambda value: value != 0)
 
 
+def _tiles(index: DataFrame, blocks: DataFrame) -> DataFrame:
+    """Each shard with each block of queries of its dimension. For few queries, the index is only scanned."""
+    if fits_broadcast(blocks):
+        return index.join(F.broadcast(blocks), "dimension")
+    # Spark's size estimate overlooks the copies, so without the hint it might broadcast all of them.
+    shards = _for_each(index, blocks, "block").hint("merge")
+    return shards.join(_for_each(blocks, index, "shard"), ["dimension", "shard", "block"])
+
+
 def _for_each(rows: DataFrame, others: DataFrame, group: str) -> DataFrame:
     """Each row once for every group that ``others`` has in its dimension."""
     numbers = materialize(others.groupBy("dimension").agg(F.max(group).alias(group)))

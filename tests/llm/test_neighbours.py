@@ -13,6 +13,7 @@ from ordermill.llm.vantage_tree import Search, VantageTree
 from tests.compare import assert_matches_sql, assert_rows, rows_of, run_sql
 from tests.crashes import lose_executor_data
 from tests.llm.corpus import with_clashing_columns
+from tests.settings import settings
 
 VECTORS = schemas.table(vec_id=schemas.BIGINT, embedding=ArrayType(FloatType()))
 
@@ -65,6 +66,20 @@ def test_many_shards_and_blocks_with_a_hot_vector_give_the_exact_ranks(spark, tm
     assert_matches_sql(found, tmp_path, EXACT_NEAREST_EMBEDDINGS)
 
 
+def test_few_queries_are_broadcast_once_and_many_never_with_a_copy_per_tile(spark, capsys):
+    rows = literal_rows(spark, VECTORS, list(enumerate(np.random.default_rng(3).normal(size=(2000, 16)).tolist())))
+    few = rows.where("vec_id < 3")
+
+    def plan(vectors, queries):
+        with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "50k"}):
+            nearest_neighbours(build_index(vectors, shard_values=1000), queries, 2, block_values=1000).explain()
+        return capsys.readouterr().out.partition("MapInArrow")[2]
+
+    scanned, tiled = plan(rows, few), plan(few, rows)
+    assert "BroadcastExchange" in scanned and "Generate" not in scanned and "hashpartitioning" not in scanned
+    assert "SortMergeJoin" in tiled
+
+
 def test_odd_rows(spark):
     usable = [(1, [1, 0]), (1, [1, 0]), (2, [-2, 0]), (3, [-2, 5]), (4, [1, 1, 1])]
     unusable = [None, [], [0, -0.0], [1, None], [float("nan"), 1], [1, -float("inf")]]
