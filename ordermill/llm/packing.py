@@ -27,6 +27,8 @@ from ordermill.session import shuffle_partitions
 # The text that is worth a task, and the most tokens packed at once. Each packing leaves about one sequence unfilled.
 TASK_BYTES = 32 << 20
 WINDOW_TOKENS = 20 << 20
+# The most text that has to be sorted in one task, and encoded again if that task is lost.
+MAX_TASK_BYTES = 1 << 30
 
 PIECES = pa.schema(
     {
@@ -66,10 +68,11 @@ def pack_documents(
     little-endian unsigned 32-bit numbers, and its ``sequence_id`` and gapless ``offset``. A sequence's rows are
     adjacent and in order.
 
-    The texts are dealt evenly, whatever their keys or order, to a task per ``task_bytes`` or per shuffle partition,
-    whichever are fewer, and each task packs its own. A null or empty text is the one token ``end_id``, and invalid
-    UTF-8 is read as U+FFFD. Every row is packed, also one with a null or repeated id. Other columns are ignored, and no
-    rows give no rows.
+    The texts are dealt evenly, whatever their keys or order, to a task per ``task_bytes``, and each task packs its own.
+    Where that would be more tasks than shuffle partitions, they take more, up to ``MAX_TASK_BYTES``.
+
+    A null or empty text is the one token ``end_id``, and invalid UTF-8 is read as U+FFFD. Every row is packed, also one
+    with a null or repeated id. Other columns are ignored, and no rows give no rows.
     """
     if capacity < 1:
         raise ValueError("capacity must be positive")
@@ -88,7 +91,7 @@ def pack_documents(
         for portion in in_portions(rows, lambda row: row[0].footprint(), _BATCH_TOKENS):
             yield batch_of([(*piece, *place) for piece, *place in portion], PIECES)
 
-    tasks = min(ceil(total / task_bytes), shuffle_partitions(docs.sparkSession))
+    tasks = min(ceil(total / task_bytes), max(shuffle_partitions(docs.sparkSession), ceil(total / MAX_TASK_BYTES)))
     dealt = docs.select("doc_id", valid_text_bytes().alias("text")).repartition(tasks)
     # A fixed order makes a task that runs again build the same sequences.
     return dealt.sortWithinPartitions("doc_id", "text").mapInArrow(pack, from_arrow_schema(PIECES))

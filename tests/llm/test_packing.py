@@ -97,6 +97,12 @@ def test_odd_rows_in_several_tasks_and_windows_and_again_after_a_loss(spark, mon
     assert Counter(packed.collect()) == Counter(pieces)
 
 
+def test_a_large_corpus_gets_more_tasks_than_there_are_shuffle_partitions(spark, monkeypatch):
+    monkeypatch.setattr(packing, "MAX_TASK_BYTES", 10_000)
+    docs = documents(spark, [(n, "x" * 1000) for n in range(100)])
+    assert pack_documents(docs, tokenizer_path(PACKING_TOKENIZER), task_bytes=1000).rdd.getNumPartitions() == 11
+
+
 def test_invalid_utf8_and_no_rows(spark):
     # Deliberately corrupted text.
     docs = spark.range(1).select(F.col("id").alias("doc_id"), F.unhex(F.lit("61ff")).cast("string").alias("text"))
