@@ -50,6 +50,8 @@ class TextEncoder:
         """The ids of each of the texts, which are valid UTF-8 in a binary array."""
         for part in self._cache.encode(texts):
             yield from np.split(part.values.to_numpy(), part.offsets.to_numpy()[1:-1])
+        # Arrow would keep the freed hash tables for itself, also after the task, in a worker that goes on to others.
+        pa.default_memory_pool().release_unused()
 
     def _ids(self, texts: pa.Array) -> Iterator[list[int]]:
         for text in texts.cast(pa.large_string()).to_pylist():
