@@ -16,13 +16,15 @@ from ordermill.scratch import checkpoint, materialize
 _BLANKS = " \t\r\f\v"
 
 
-def drop_repeated_runs(docs: DataFrame, min_lines: int = 2, long_line_chars: int = 100) -> DataFrame:
+def drop_repeated_runs(docs: DataFrame, min_lines: int = 1, long_line_chars: int = 100) -> DataFrame:
     """Every row with the repeated runs deleted from its ``text``, and with ``removed_lines`` and ``removed_runs``.
 
-    A line goes if it is in a run of ``min_lines`` or more lines that occurs earlier in the corpus, or occurs earlier
-    itself and has ``long_line_chars`` or more. Earlier means in a document with a smaller id, or further up. So the
-    first copy of every line stays. Lines are compared without the blanks around them. Blank lines are neither compared
-    nor counted, and go only from within a run.
+    Every line that occurs earlier in the corpus goes, however short it is. Earlier means in a document with a smaller
+    id, or further up. So the first copy of every line stays. Lines are compared without the blanks around them. Blank
+    lines are neither compared nor counted, and go only from within a run.
+
+    A ``min_lines`` above 1 spares short repeats: a line then goes only if it is in a run of that many lines that occurs
+    earlier, or occurs earlier itself and has ``long_line_chars`` or more.
 
     ``removed_runs`` lists the maximal runs with their ``first_line`` and ``last_line``, from 0, and the
     ``source_doc_id`` that has the longest match of the run first.

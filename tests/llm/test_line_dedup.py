@@ -52,7 +52,17 @@ def test_on_the_sample_documents(spark, sample_dir, capsys):
     cleaned.explain()
     assert "Python" not in capsys.readouterr().out
     rows = [tuple(row.values()) for row in run_sql(sample_dir, "SELECT doc_id, text FROM documents").to_pylist()]
-    assert_rows(cleaned.drop("removed_runs"), brute_force(rows, 2, 100))
+    assert_rows(cleaned.drop("removed_runs"), brute_force(rows, 1, 100))
+
+
+def test_a_short_line_stays_only_where_it_first_occurs(spark, tmp_path):
+    # The pages and their footer are made up for the test.
+    pages = [(n, f"page {n}\nAll rights reserved.") for n in range(30)]
+    documents(spark, [*pages, (30, "page 7")]).write.parquet(f"{tmp_path}/documents.parquet")
+    rows = deduplicated_lines(spark, str(tmp_path)).collect()
+    found = sorted((row.doc_id, row.text, row.removed_lines, *map(tuple, row.removed_runs)) for row in rows)
+    later_pages = [(n, f"page {n}", 1, (1, 1, 1, 0)) for n in range(1, 30)]
+    assert found == [(*pages[0], 0), *later_pages, (30, "", 1, (0, 0, 1, 7))]
 
 
 def test_overlapping_runs_among_few_different_lines(spark):
@@ -64,20 +74,21 @@ def test_overlapping_runs_among_few_different_lines(spark):
     assert_rows(cleaned.drop("removed_runs"), brute_force(rows, 3, 10))
 
 
-def test_odd_rows(spark):
+@pytest.mark.parametrize(("options", "swapped"), [({}, ("", [(0, 1, 2, None)])), ({"min_lines": 2}, ("b\na\n", []))])
+def test_odd_rows(spark, options, swapped):
     outcomes = [
         ((None, "a\nb"), "a\nb", []),
         ((1, "x\na\n\nb\nc"), "x\nc", [(1, 3, 2, None)]),
         ((1, "x\na\n\nb\nc"), "x\nc", [(1, 3, 2, None)]),
         ((2, "x\na\nb\nc"), "", [(0, 3, 4, 1)]),
-        ((3, "b\na\n"), "b\na\n", []),
+        ((3, "b\na\n"), *swapped),
         ((4, None), None, []),
         ((None, None), None, []),
         ((5, ""), "", []),
         ((6, f"{LONG_TEXT}\n{LONG_TEXT}\nend"), f"{LONG_TEXT}\nend", [(1, 1, 1, 6)]),
     ]
     docs = with_clashing_columns(documents(spark, [row for row, _, _ in outcomes]), "removed_lines", "lines")
-    rows = drop_repeated_runs(docs).collect()
+    rows = drop_repeated_runs(docs, **options).collect()
     found = Counter((row.doc_id, row.text, *map(tuple, row.removed_runs)) for row in rows)
     assert found == Counter((row[0], text, *runs) for row, text, runs in outcomes)
     assert_extra_columns_kept(rows)
