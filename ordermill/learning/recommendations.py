@@ -3,10 +3,11 @@
 Every product in a customer's basket votes for all products that its buyers bought as well, with the square of their
 number, so that a few strong ties outweigh many chance ones. Best sellers are close to everything, so votes for them are
 damped. They win ties, and so fill the list of a customer whose basket yields too few.
+
+Scoring is done in tiles, where a block of the baskets meets all the votes for a part of the catalogue.
 """
 
-from collections.abc import Iterator
-from functools import reduce
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -16,13 +17,20 @@ from pyspark.sql import functions as F
 
 from ordermill.learning.holdout import days_before_latest
 from ordermill.operators.baskets import baskets_of, buyer_counts, common_buyers, purchases
+from ordermill.operators.partitioning import spread_for_expansion
 from ordermill.scratch import materialize
+from ordermill.session import ship_with_tasks
 from ordermill.sources.warehouse import read_orders
 
 TEST_DAYS = 90
 POPULARITY_DAMPING = 0.8
-# The most votes that are broadcast at once. A larger catalogue is scored in several ranges of products.
+# A tile holds about this many votes and purchases, which bounds a task's memory. More of either make more tiles.
 VOTES_PER_BLOCK = 1 << 22
+PURCHASES_PER_BLOCK = 1 << 20
+
+_SCORED = "product_id bigint, buyers bigint, score double, customer_id bigint"
+
+ship_with_tasks(__name__)
 
 
 def product_recommendations(spark: SparkSession, data_dir: str, top: int = 5, backtest: bool = True) -> DataFrame:
@@ -40,41 +48,65 @@ def product_recommendations(spark: SparkSession, data_dir: str, top: int = 5, ba
 def recommend(bought: DataFrame, top: int) -> DataFrame:
     """Per customer, the ``top`` products that others bought and they didn't; fewer only if there are no more."""
     baskets = baskets_of(bought)
-    catalogue = buyer_counts(baskets).toArrow().sort_by([("buyers", "descending"), ("product_id", "ascending")])
-    pairs, ids = materialize(common_buyers(baskets)), sorted(catalogue["product_id"].to_pylist()) or [0]
-    width = max(VOTES_PER_BLOCK // len(ids), 1)
-    ranges = [(ids[start], ids[start : start + width][-1]) for start in range(0, len(ids), width)]
-    candidates = reduce(DataFrame.union, [_best_in_range(baskets, pairs, catalogue, *ends, top) for ends in ranges])
+    catalogue = materialize(_catalogue_with_votes(baskets))
+    blocks, parts = (spread_for_expansion(side, "tile").groupBy("tile") for side in _tiled(baskets, catalogue))
+    candidates = blocks.cogroup(parts).applyInArrow(lambda block, part: _best(block, part, top), _SCORED)
     best_first = Window.partitionBy("customer_id").orderBy(F.desc("score"), F.desc("buyers"), "product_id")
     ranked = candidates.select("customer_id", F.row_number().over(best_first).alias("position"), "product_id")
     return ranked.where(F.col("position") <= top)
 
 
-def _best_in_range(
-    baskets: DataFrame, pairs: DataFrame, catalogue: pa.Table, first_id: int, last_id: int, top: int
-) -> DataFrame:
-    """Each customer's best new products within a range of ids. The ``catalogue`` has the best sellers first."""
-    products = catalogue["product_id"].combine_chunks()
-    offered = catalogue.filter((pc.field("product_id") >= first_id) & (pc.field("product_id") <= last_id))
-    counts = pairs.where(F.col("other_product_id").between(first_id, last_id)).toArrow()
-    votes = np.zeros((len(products), len(offered)))
-    voters = pc.index_in(counts["product_id"], products).to_numpy()
-    votes[voters, pc.index_in(counts["other_product_id"], offered["product_id"]).to_numpy()] = counts["common_buyers"]
-    votes = votes**2 / np.outer(catalogue["buyers"], offered["buyers"].to_numpy() ** POPULARITY_DAMPING)
+def _catalogue_with_votes(baskets: DataFrame) -> DataFrame:
+    """Every product with its ``buyers`` and the undamped ``votes`` for it, which are null if it was only sold alone."""
+    buyers = buyer_counts(baskets)
+    vote = F.struct(F.col("product_id").alias("voter"), (F.col("common_buyers") ** 2 / F.col("buyers")).alias("weight"))
+    pairs = common_buyers(baskets).join(buyers, "product_id")
+    votes = pairs.groupBy(F.col("other_product_id").alias("product_id")).agg(F.collect_list(vote).alias("votes"))
+    return buyers.join(votes, "product_id", "left")
+
+
+def _tiled(baskets: DataFrame, catalogue: DataFrame) -> list[DataFrame]:
+    """Both tables with each row once per ``tile`` that it is in. Any basket and any product share exactly one."""
+    products, purchased = catalogue.agg(F.count("*"), F.sum("buyers")).first()
+    parts = min(ceil(products**2 / VOTES_PER_BLOCK), products) or 1
+    blocks = ceil((purchased or 1) / PURCHASES_PER_BLOCK)
+    block_start, part = F.pmod(F.xxhash64("customer_id"), blocks) * parts, F.pmod(F.xxhash64("product_id"), parts)
+    offered = catalogue.select("product_id", "buyers", "votes.voter", "votes.weight")
+    return [
+        baskets.withColumn("tile", F.explode(F.sequence(block_start, block_start + parts - 1))),
+        offered.withColumn("tile", F.explode(F.sequence(part, F.lit(blocks * parts - 1), F.lit(parts)))),
+    ]
+
+
+def _best(baskets: pa.Table, offered: pa.Table, top: int) -> pa.Table:
+    """Each customer's best new products among the ``offered`` ones. Either table may be empty."""
+    offered = offered.sort_by([("buyers", "descending"), ("product_id", "ascending")])
+    owned = pc.list_flatten(baskets["basket"]).to_numpy()
+    products, rows = np.unique(owned, return_inverse=True)
+    votes = _vote_matrix(pa.array(products), offered)
+    shape = (len(baskets), min(top, len(offered)))
+    chosen, scores = np.empty(shape, np.int64), np.empty(shape)
+    ends = np.cumsum(pc.list_value_length(baskets["basket"]).to_numpy())
+    for customer, basket in enumerate(np.split(rows, ends)[:-1]):
+        totals = votes[np.sort(basket)].sum(axis=0)
+        chosen[customer] = np.argsort(-totals, kind="stable")[:top]
+        scores[customer] = totals[chosen[customer]]
+    best = offered.select(["product_id", "buyers"]).take(chosen.ravel()).append_column("score", [scores.ravel()])
+    best = best.append_column("customer_id", [np.repeat(baskets["customer_id"].to_numpy(), shape[1])])
+    return best.filter(pc.is_finite(best["score"]))
+
+
+def _vote_matrix(products: pa.Array, offered: pa.Table) -> np.ndarray:
+    """The damped votes, with a row for each of the ``products`` and a column for each ``offered`` one."""
+
+    def row_of(ids: pa.ChunkedArray) -> np.ndarray:
+        return pc.index_in(ids, products).fill_null(len(products)).to_numpy()
+
+    # The spare last row takes what belongs to any other product.
+    votes = np.zeros((len(products) + 1, len(offered)))
+    columns = pc.list_parent_indices(offered["voter"]).to_numpy()
+    votes[row_of(pc.list_flatten(offered["voter"])), columns] = pc.list_flatten(offered["weight"]).to_numpy()
+    votes /= offered["buyers"].to_numpy() ** POPULARITY_DAMPING
     # A product rules itself out.
-    votes[pc.index_in(offered["product_id"], products).to_numpy(), np.arange(len(offered))] = -np.inf
-    shared = baskets.sparkSession.sparkContext.broadcast(votes)
-
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in filter(len, batches):
-            owned = pc.index_in(batch["basket"].flatten(), products).to_numpy()
-            chosen, scores = [], []
-            for basket in np.split(owned, np.cumsum(batch["basket"].value_lengths())[:-1]):
-                totals = shared.value[np.sort(basket)].sum(axis=0)
-                chosen.append(np.argsort(-totals, kind="stable")[:top].copy())
-                scores.append(totals[chosen[-1]])
-            best = offered.take(np.concatenate(chosen)).append_column("score", [np.concatenate(scores)])
-            best = best.append_column("customer_id", [np.repeat(batch["customer_id"].to_numpy(), len(chosen[0]))])
-            yield from best.filter(pc.is_finite(best["score"])).to_batches()
-
-    return baskets.mapInArrow(score, "product_id bigint, buyers bigint, score double, customer_id bigint")
+    votes[row_of(offered["product_id"]), np.arange(len(offered))] = -np.inf
+    return votes[:-1]

@@ -1,6 +1,9 @@
 """The models beat their baselines on days that they haven't seen, and learn nothing from those days."""
 
+from collections import Counter
 from datetime import date, timedelta
+from itertools import permutations
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -105,6 +108,29 @@ def test_recommendations_do_not_depend_on_how_the_catalogue_is_cut(spark, odd_di
     assert_rows(product_recommendations(spark, odd_dir, top=2), whole)
 
 
+@pytest.mark.parametrize(("votes", "purchases"), [(1000, 1000), (24, 4)])
+def test_all_votes_count_and_stay_on_the_executors(spark, monkeypatch, votes, purchases):
+    rng = np.random.default_rng(5)
+    baskets = [rng.choice(12, rng.integers(1, 6), replace=False).tolist() for _ in range(30)] + [[99], list(range(12))]
+    buyers = Counter(product for basket in baskets for product in basket)
+    common = Counter(pair for basket in baskets for pair in permutations(basket, 2))
+    expected = []
+    for customer, basket in enumerate(baskets):
+        totals = {new: sum(common[own, new] ** 2 / buyers[own] for own in basket) for new in buyers.keys() - basket}
+        ranked = sorted((-total / buyers[new] ** 0.8, -buyers[new], new) for new, total in totals.items())
+        expected += [(customer, position, new) for position, (_, _, new) in enumerate(ranked[:3], 1)]
+    rows = [(customer, product) for customer, basket in enumerate(baskets) for product in basket]
+    bought = spark.createDataFrame(rows, "customer_id bigint, product_id bigint")
+    monkeypatch.setattr(recommendations, "VOTES_PER_BLOCK", votes)
+    monkeypatch.setattr(recommendations, "PURCHASES_PER_BLOCK", purchases)
+    with (
+        patch.object(type(bought), "toArrow", side_effect=AssertionError("a table was collected")),
+        patch.object(spark.sparkContext, "broadcast", side_effect=AssertionError("a value was broadcast")),
+    ):
+        recommended = recommendations.recommend(bought, 3)
+    assert_rows(recommended, expected)
+
+
 @pytest.mark.parametrize("shop", ["sample_dir", "odd_dir"])
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark, request, shop):
     data_dir = request.getfixturevalue(shop)
