@@ -6,22 +6,24 @@ from math import ceil
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ordermill.scratch import materialize
+from ordermill.scratch import discard, materialize
 from ordermill.session import shuffle_partitions
 
 HOT_KEY_SAMPLE = 0.01
 # A hot key is cut into pieces of about this fraction of a partition.
 HOT_PIECE = 0.1
+# A table's most used rows are chosen to fill this much of the broadcast limit, since they may be larger than its others.
+FREQUENT_FILL = 0.5
 
 _PLACE = "_place"
+_USES = "_uses"
 
 Keys = str | Sequence[str]
 
 
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether the table is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return _estimated_bytes(table) <= limit
+    return _estimated_bytes(table) <= _broadcast_limit(table)
 
 
 def measured(table: DataFrame) -> DataFrame:
@@ -59,6 +61,21 @@ def lookup(
     return _join(*sides, [*keys, _PLACE], how, nulls_match).drop(_PLACE)
 
 
+def split_lookup(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
+    """A left ``lookup`` for wide ``rows`` that are cheap to read again and the same each time, as stored ones are.
+
+    Of a table too large to broadcast, the part with the most used keys is broadcast, and only the rows with other
+    keys are shuffled. The counts decide where a row is joined, never with what.
+    """
+    if fits_broadcast(table) or _broadcast_limit(table) <= 0:
+        return lookup(rows, table, on)
+    share = FREQUENT_FILL * _broadcast_limit(table) / _estimated_bytes(table)
+    frequent = _most_used(table, rows, _names(on), share)
+    if not fits_broadcast(frequent) or frequent.isEmpty():
+        return lookup(rows, table, on)
+    return lookup(rows, frequent, on, "inner").unionByName(lookup(unmatched(rows, frequent, on), table, on))
+
+
 def matched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. Either side may be skewed."""
     return lookup(rows, key_set(others, on), on, "left_semi", nulls_match=nulls_match)
@@ -113,6 +130,19 @@ def _typed_like(rows: DataFrame, keys: list[str]) -> list[Column]:
     return [F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys]
 
 
+def _most_used(table: DataFrame, rows: DataFrame, keys: list[str], share: float) -> DataFrame:
+    """Up to about ``share`` of the table: for each of the keys that ``rows`` hold most often, all of its rows."""
+    used = materialize(table.join(rows.groupBy(keys).agg(F.count("*").alias(_USES)), keys))
+    cut = used.agg(F.percentile_approx(_USES, 1 - share)).first()[0]
+    frequent = materialize(used.where(F.col(_USES) > F.lit(cut)).drop(_USES))
+    discard(used)
+    return frequent
+
+
+def _broadcast_limit(table: DataFrame) -> int:
+    return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     """Spark's estimate. It starts from file sizes and takes no credit for filters or grouping."""
     return int(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())

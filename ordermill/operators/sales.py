@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.functions.dates import month_start
 from ordermill.functions.money import times, total, unit_price
-from ordermill.operators.joins import fits_broadcast, lookup, measured
+from ordermill.operators.joins import fits_broadcast, lookup, measured, split_lookup
 
 
 def stage_customers(customers: DataFrame) -> DataFrame:
@@ -47,10 +47,13 @@ class Star:
     def with_orders(self, orders: DataFrame) -> "Star":
         return replace(self, orders=orders)
 
-    def fact(self, *carried: str) -> DataFrame:
-        """The fact rows. ``carried`` names further columns of the orders to keep."""
-        joined = lookup(lookup(self.orders, self.customers, "customer_id"), self.products, "product_id")
-        return joined.select(*schemas.SALES_FACT.names, *carried)
+    def fact(self, *carried: str, rescan: bool = False) -> DataFrame:
+        """The fact rows. ``carried`` names further columns of the orders to keep.
+
+        ``rescan`` is for stored orders: they are read more often, and those of frequent buyers needn't be shuffled.
+        """
+        with_customers = (split_lookup if rescan else lookup)(self.orders, self.customers, "customer_id")
+        return lookup(with_customers, self.products, "product_id").select(*schemas.SALES_FACT.names, *carried)
 
     def sales(self, *keys: str) -> DataFrame:
         """As much of the fact as it takes to roll it up by ``keys``.

@@ -58,9 +58,9 @@ def star_with_origins(warehouse: Warehouse, orders: DataFrame | None = None) ->
     return warehouse.star().with_orders(stage_orders(orders.withColumnRenamed(BATCH, "order_batch"), *_ORIGIN.names))
 
 
-def stored_fact_rows(star: Star) -> DataFrame:
+def stored_fact_rows(star: Star, *, rescan: bool = False) -> DataFrame:
     """The rows for the fact table, from a ``star_with_origins``."""
-    return star.fact(*_ORIGIN.names)
+    return star.fact(*_ORIGIN.names, rescan=rescan)
 
 
 @short_lived_intermediates()
@@ -80,7 +80,7 @@ def update_fact(warehouse: Warehouse, how: FactUpdate, orders: DataFrame | None
     if is_built and how == FactUpdate.NEW_KEYS:
         table.append(stored_fact_rows(star.with_orders(_unseen_orders(warehouse, star.orders, history))))
     else:
-        table.replace(stored_fact_rows(star))
+        table.replace(stored_fact_rows(star, rescan=True))
     warehouse.set_notes(FACT, complete_for=history)
     return read_fact(warehouse)
 

@@ -20,12 +20,16 @@ from ordermill.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def models_of(star: Star) -> dict[str, DataFrame]:
-    """The content of the fact table and of every mart, by name, for a ``star_with_origins``."""
+def fact_model(star: Star) -> dict[str, DataFrame]:
+    """The content of the fact table, by name, for a ``star_with_origins``."""
+    return {FACT: stored_fact_rows(star, rescan=True)}
+
+
+def mart_models(warehouse: Warehouse) -> dict[str, DataFrame]:
+    """The content of every mart, by name. They sum the staged fact, so the orders aren't joined a second time."""
     roll_ups = RollUps([mart.grain for mart in ALL_MARTS])
-    totals = materialize(roll_ups.totals(star.sales(*roll_ups.keys)))
-    marts = {mart.name: mart.build(roll_ups.covering(totals, mart.grain)) for mart in ALL_MARTS}
-    return {FACT: stored_fact_rows(star), **marts}
+    totals = materialize(roll_ups.totals(fact_table(warehouse).read_staged()))
+    return {mart.name: mart.build(roll_ups.covering(totals, mart.grain)) for mart in ALL_MARTS}
 
 
 def stage_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> list[Version]:
@@ -43,7 +47,9 @@ def stage_models(warehouse: Warehouse, models: Mapping[str, DataFrame]) -> list[
 
 @short_lived_intermediates()
 def publish_models(warehouse: Warehouse, star: Star) -> None:
-    for version in stage_models(warehouse, models_of(star)):
+    staged = stage_models(warehouse, fact_model(star))
+    staged += stage_models(warehouse, mart_models(warehouse))
+    for version in staged:
         publish(warehouse.spark, version)
 
 

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 from ordermill import filesystem, schemas
 from ordermill.literals import literal_rows
 from ordermill.session import defaulting_to, shuffle_partitions, side_by_side
-from ordermill.sources.versions import Version, current_version, next_version, publish
+from ordermill.sources.versions import Version, current_version, next_version, publish, was_published
 
 log = logging.getLogger(__name__)
 
@@ -103,7 +103,9 @@ class BatchTable:
             # A small batch then becomes one file, and a large one is still written by many tasks.
             spread = F.xxhash64(*self.schema.names)
             numbered = numbered.repartitionByRange(shuffle_partitions(self.spark), BATCH, spread)
-        writer = numbered.write.partitionBy(BATCH).option("partitionOverwriteMode", "static")
+        # Text ids are most of a table's bytes, and Spark's default codec hardly shrinks them.
+        codec = self.spark.conf.get("spark.sql.parquet.compression.codec", "zstd")
+        writer = numbered.write.partitionBy(BATCH).options(partitionOverwriteMode="static", compression=codec)
         writer.mode("overwrite").parquet(version.folder)
         folders = filesystem.glob(self.spark, version.folder, f"{BATCH}=*")
         side_by_side(self.spark, self._mark, folders)
@@ -144,6 +146,14 @@ class BatchTable:
             rows = rows.where(F.col(BATCH).between(since, wanted[-1].last if before is None else before - 1))
         return rows
 
+    def read_staged(self) -> DataFrame:
+        """The rows that ``stage`` wrote and that aren't in effect yet. It is an error if they aren't all there."""
+        staged = BatchTable(self.spark, next_version(self.spark, self.path).folder, self.schema)
+        parts = staged.parts()
+        if not parts or parts != staged._folders() or was_published(self.spark, staged.path):
+            raise ValueError(f"No whole version of {self.path} is staged")
+        return staged._read_parts(parts)
+
     def bookmark(self) -> str:
         """A name for the present content, by which a table that is derived from this one notes what it covers."""
         return f"{self._version().number}:{self.last_batch()}"

@@ -35,5 +35,10 @@ def publish(spark: SparkSession, version: Version) -> None:
     filesystem.touch(spark, f"{version.folder}/{_MARKER}{version.number}")
 
 
+def was_published(spark: SparkSession, folder: str) -> bool:
+    """Whether what a version's folder holds is in effect, or once was."""
+    return bool(filesystem.glob(spark, folder, f"{_MARKER}*"))
+
+
 def _home(path: str) -> str:
     return f"{path.removesuffix('.parquet')}.versions"

@@ -2,6 +2,7 @@
 
 from collections import Counter
 from itertools import product
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from ordermill.operators import baskets, joins, ordering
 from tests.compare import assert_rows, rows_of
+from tests.settings import settings
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
 
@@ -46,6 +48,28 @@ def test_a_hot_key_that_lies_in_one_partition_is_spread_by_another_column(spark,
     assert sum(part["count"] for part in parts) == 30_000 and max(part["count"] for part in parts) < 10_000
 
 
+@pytest.mark.parametrize(
+    "limit, kept, shuffled",
+    [
+        ("4k", "true", 19_990),
+        ("4k", "key IS DISTINCT FROM 1", 19_990),
+        ("4k", "false", 0),
+        ("100", "true", 30_000),
+        ("-1", "true", 30_000),
+    ],
+)
+def test_a_split_lookup_gives_all_rows_and_shuffles_none_whose_key_fits_the_broadcast(
+    spark, skewed, table, limit, kept, shuffled
+):
+    rows = skewed.where(kept)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        with patch.object(joins, "lookup", wraps=joins.lookup) as lookup:
+            split, plain = joins.split_lookup(rows, table, "key"), rows.join(table, "key", "left")
+        sides = [call.args[:2] for call in lookup.call_args_list]
+        assert [left.count() for left, right in sides if not joins.fits_broadcast(right)] == [shuffled]
+        assert_rows(split.groupBy(split.columns).count(), rows_of(plain.groupBy(plain.columns).count()))
+
+
 def test_null_matches_null_only_on_request(skewed, table):
     assert joins.matched(skewed, table, "key").where("key IS NULL").isEmpty()
     assert joins.matched(skewed, table, "key", nulls_match=True).where("key IS NULL").count() == 10_000
