fct_sales_new_keys: search for the new orders once

Symptom: On ten times the orders, updating the fact by new keys shuffled 16 times the bytes and took 11 times the CPU.
Evidence: The stored ids were joined with the order ids, rebalanced and written out ahead of the anti join, and that join then ran three times, twice only to sample its result for hot customers.
Fix: One anti join with the distinct stored ids, which shuffles each side once; the few orders that pass are written out, and the search among orders without an id and the dimension joins read those.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1314 -> 1003 s, shuffle 5.58 -> 3.24 GB, spill 0.00 -> 0.00 GB, read 8.50 -> 4.40 GB, longest task 13 -> 16 s, peak JVM execution memory of a task 470 -> 369 MB; at 6 GB of input CPU 5423 -> 3465 s, shuffle 36.47 -> 22.44 GB, spill 0.00 -> 0.00 GB, read 50.60 -> 25.84 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1443 -> 819 s, shuffle 5.79 -> 3.46 GB, spill 0.00 -> 0.00 GB, read 8.39 -> 4.33 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 470 -> 403 MB.

@@ -29,9 +29,8 @@ def unrecorded(rows: DataFrame, ledger: DataFrame) -> DataFrame:
 
 def unstored(orders: DataFrame, stored: DataFrame) -> DataFrame:
     """The orders whose id is null or not in ``stored``."""
-    candidates = narrow_to(stored.select("order_id"), orders, "order_id").distinct()
-    known = candidates.join(orders.select("order_id").distinct(), "order_id", "left_semi")
-    return unmatched(orders, known, "order_id")
+    known = narrow_to(stored.select("order_id"), orders, "order_id")
+    return unmatched(orders, known, "order_id", mostly_unique=True)
 
 
 def lost_orders(deliveries: DataFrame, ledger: DataFrame, stored: DataFrame) -> DataFrame:

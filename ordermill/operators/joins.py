@@ -81,15 +81,23 @@ def matched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool =
     return lookup(rows, key_set(others, on), on, "left_semi", nulls_match=nulls_match)
 
 
-def unmatched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
-    """The ``rows`` that aren't ``matched``."""
-    return lookup(rows, key_set(others, on), on, "left_anti", nulls_match=nulls_match)
+def unmatched(
+    rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False, mostly_unique: bool = False
+) -> DataFrame:
+    """The ``rows`` that aren't ``matched``. ``mostly_unique`` is for the ``key_set`` of the ``others``."""
+    return lookup(rows, key_set(others, on, mostly_unique=mostly_unique), on, "left_anti", nulls_match=nulls_match)
+
 
+def key_set(table: DataFrame, on: Keys, *, mostly_unique: bool = False) -> DataFrame:
+    """The table's keys, fit for a semi or anti ``lookup``: few enough to broadcast, or else without repeats.
 
-def key_set(table: DataFrame, on: Keys) -> DataFrame:
-    """The table's keys, fit for a semi or anti ``lookup``: few enough to broadcast, or else without repeats."""
+    Keys that are ``mostly_unique`` hardly get fewer, so they aren't written out to be measured again. The join can
+    then use the shuffle that removed their repeats.
+    """
     keys = table.select(on)
-    return keys if fits_broadcast(keys) else measured(keys.distinct())
+    if fits_broadcast(keys):
+        return keys
+    return keys.distinct() if mostly_unique else measured(keys.distinct())
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

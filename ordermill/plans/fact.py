@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from ordermill import schemas
 from ordermill.operators import deliveries, increments
 from ordermill.operators.sales import Star, stage_customers, stage_orders, stage_products, with_unit_price
-from ordermill.scratch import short_lived_intermediates
+from ordermill.scratch import materialize, short_lived_intermediates
 from ordermill.sources.batches import BATCH, BatchTable
 from ordermill.sources.id_index import IdIndex
 from ordermill.sources.warehouse import Warehouse, read_orders, read_star, read_table
@@ -133,7 +133,11 @@ def watermark_missed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _unseen_orders(warehouse: Warehouse, orders: DataFrame, history: str) -> DataFrame:
-    """If the fact was complete for the adopted ``history`` as it is now, only later loads can bring anything."""
+    """If the fact was complete for the adopted ``history`` as it is now, only later loads can bring anything.
+
+    The orders that pass are written out, or the joins with the dimensions would search them again to find hot keys.
+    """
     fact, was_complete = fact_table(warehouse).read(), warehouse.notes(FACT).get("complete_for") == history
-    candidates = increments.appended_after(orders, fact) if was_complete else increments.possibly_unseen(orders, fact)
-    return deliveries.unstored(candidates, fact_ids(warehouse).stored_among(candidates))
+    candidates = increments.appended_after(orders, fact) if was_complete else orders
+    unstored = materialize(deliveries.unstored(candidates, fact_ids(warehouse).stored_among(candidates)))
+    return unstored if was_complete else increments.possibly_unseen(unstored, fact)

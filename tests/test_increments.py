@@ -63,6 +63,24 @@ def test_new_keys_arrive_whatever_their_load_time_and_whatever_was_skipped_befor
     assert_rows(added, [(order_id, 3) for order_id in ("earlier", "equal", None, "1008", None)])
 
 
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_new_keys_are_searched_once_and_keep_their_repeats_and_nulls(spark, grown_shop):
+    odd = [order("8"), order(""), order("7 ", customer_id=None), order(None, amount=None), order(None, amount=None)]
+    shops.add_part(grown_shop.base.root, "incremental_orders", odd)
+    orders, buyers_read = grown_shop.read_with_batch("incremental_orders"), spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(customer_id):
+        buyers_read.add(1)
+        return customer_id
+
+    fact = update_fact(grown_shop, FactUpdate.NEW_KEYS, orders.withColumn("customer_id", counted("customer_id")))
+    new = ["1008", "8", "8", "", "7 ", None, None, None]
+    assert_rows(fact.where("load_run = 2").select("order_id"), [(order_id,) for order_id in new])
+    assert update_fact(grown_shop, FactUpdate.NEW_KEYS).where("load_run > 2").isEmpty()
+    assert buyers_read.value == orders.count()
+
+
 def test_compaction_merges_past_months_and_loading_goes_on(spark, warehouse, tmp_path):
     days = [datetime(2025, month, day) for month, day in ((1, 1), (1, 31), (2, 5), (3, 1), (3, 2))]
     rows = [order(str(number), quantity=number, created_at=day) for number, day in enumerate(days, 1)]

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from ordermill.operators import baskets, joins, ordering
+from ordermill.operators import baskets, deliveries, joins, ordering
 from tests.compare import assert_rows, rows_of
 from tests.settings import settings
 
@@ -83,6 +83,22 @@ def test_matching_keys_of_another_type_is_exact(spark, skewed, nulls_match):
     assert_rows(joins.unmatched(skewed, keys, "key", nulls_match=nulls_match), rows_of(skewed.where(~is_listed)))
 
 
+@pytest.mark.parametrize("kept", ["true", "key > 500", "false"])
+def test_unstored_orders_are_those_of_a_plain_anti_join_despite_hot_and_null_ids(skewed, kept):
+    orders = skewed.withColumn("order_id", F.col("key").cast("string"))
+    found, plain = deliveries.unstored(orders, orders.where(kept)), orders.join(orders.where(kept), "order_id", "anti")
+    assert_rows(found.groupBy("order_id").count(), rows_of(plain.groupBy("order_id").count()))
+
+
+def test_finding_unstored_orders_shuffles_each_side_once_and_writes_nothing(spark):
+    orders, stored = (spark.range(size).select(F.col("id").cast("string").alias("order_id")) for size in (9000, 8000))
+    with patch.object(joins, "materialize", wraps=joins.materialize) as materialize:
+        found = deliveries.unstored(orders, stored)
+    materialize.assert_not_called()
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    assert found.count() == 1000
+
+
 def test_sliced_ranks_equal_those_of_one_window(spark):
     score = F.when(F.col("id") % 2 == 0, 5).otherwise(F.nullif(F.col("id") % 9, F.lit(1)))
     rows = spark.range(500).withColumn("score", score)
