quarantine_and_publish: write the screened orders once, by status

Symptom: The job went through all orders 14 times, six of them just to set 4 % aside.
Evidence: To mark duplicates, every order was written out, read for a sort aggregate over all its columns, sampled, shuffled for a join and written again, and the quarantine then scanned that copy.
Fix: A count of id hashes picks the rows whose id repeats, and only those are compared; screened rows are stored once, partitioned by status, so the comparison and the quarantine read only their own.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1259 -> 1037 s, shuffle 4.28 -> 2.63 GB, spill 0.00 -> 0.00 GB, read 7.16 -> 4.74 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 6686 -> 3898 s, shuffle 48.02 -> 25.89 GB, spill 0.00 -> 0.00 GB, read 48.31 -> 27.26 GB, longest task 20 -> 14 s, peak JVM execution memory of a task 738 -> 805 MB; with hot keys, at 1 GB of input CPU 1493 -> 1190 s, shuffle 4.20 -> 2.55 GB, spill 0.00 -> 0.00 GB, read 7.09 -> 4.69 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -35,7 +35,14 @@ def measured(table: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, on: Keys, how: str = "left", *, nulls_match: bool = False, spread_by: Keys = ()
+    rows: DataFrame,
+    table: DataFrame,
+    on: Keys,
+    how: str = "left",
+    *,
+    nulls_match: bool = False,
+    spread_by: Keys = (),
+    counted: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``rows``, which may be heavily skewed, to a ``table`` with few rows per key.
 
@@ -44,13 +51,16 @@ def lookup(
 
     A hot key's rows are spread by the partition they come from. ``spread_by`` names columns that also tell them apart
     within one. Those must have the same values when a lost task runs again.
+
+    ``counted`` has the keys of the rows, at least the repeated ones, each once with its ``row_count``. The rows then
+    needn't be computed one more time to find the hot keys.
     """
     keys = _names(on)
     if fits_broadcast(table):
         return _join(rows, F.broadcast(table), keys, how, nulls_match)
     partitions = shuffle_partitions(rows.sparkSession)
     key_hash = F.xxhash64(*_typed_like(rows, keys))
-    pieces = pieces_of_hot_keys(rows, key_hash, partitions)
+    pieces = pieces_of_hot_keys(rows, key_hash, partitions, counted)
     if not pieces:
         return _join(rows, table, keys, how, nulls_match)
     sides = _salted(rows, table, key_hash, pieces, partitions, _names(spread_by))
@@ -109,13 +119,18 @@ def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return rows.join(F.broadcast(keys), key, "left_semi") if fits_broadcast(keys) else rows
 
 
-def pieces_of_hot_keys(rows: DataFrame, key_hash: Column, partitions: int) -> dict[int, int]:
+def pieces_of_hot_keys(
+    rows: DataFrame, key_hash: Column, partitions: int, counted: DataFrame | None = None
+) -> dict[int, int]:
     """The hashes of the keys that would fill half a partition or more, hottest first, and over how many to spread each.
 
     There can't be more than two such keys per partition, and only they leave the executors. The sample decides how
-    the rows are spread, never which are joined.
+    the rows are spread, never which are joined. None is taken if the keys are ``counted`` already.
     """
-    counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    if counted is None:
+        counts = rows.select(key_hash.alias("key")).sample(HOT_KEY_SAMPLE, seed=0).groupBy("key").count()
+    else:
+        counts = counted.select(key_hash.alias("key"), F.col("row_count").alias("count"))
     filled = F.col("count") * partitions / counts.agg(F.sum("count")).scalar()
     hot = sorted(counts.where(filled >= 0.5).select(filled, "key").collect(), reverse=True)
     return {key: min(ceil(part / HOT_PIECE), partitions) for part, key in hot}

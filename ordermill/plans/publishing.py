@@ -68,7 +68,7 @@ def quarantine_and_publish(spark: SparkSession, data_dir: str, warehouse_dir: st
         materialize(stage_customers(customers.where(is_published()))),
         materialize(stage_products(products.where(is_published()))),
     )
-    orders = materialize(screen_orders(star))
+    orders = screen_orders(star)
     screened = {"quarantined_orders": orders, "quarantined_customers": customers, "quarantined_products": products}
     set_aside = warehouse.replace_all(screened, lambda name: screened[name].where(~is_published()))
 

@@ -13,9 +13,12 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import DataFrame, SparkSession
 
 from ordermill.filesystem import hadoop_path
+from ordermill.session import defaulting_to
 
 # Parquet would buffer 100 rows before it first looks at their size, which is too late for rows of many megabytes.
 _MIND_LARGE_ROWS = {"parquet.page.size.row.check.min": "1"}
+# Spark would sort a task's rows just to fill a few folders one after the other.
+_FILL_FOLDERS_TOGETHER = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
 
 _own_folders: set[str] = set()
 _folder_of: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
@@ -59,14 +62,18 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, *, partition_by: str | None = None, append_to: DataFrame | None = None) -> DataFrame:
     """Compute ``rows`` once into a Parquet table.
 
     Unlike a checkpoint, the table can be read column by column, and its true size is known to later joins.
+
+    ``partition_by`` names a column with a few values. It moves to the end, and a filter on it reads only the rows that
+    it keeps. ``append_to`` is a table that was materialized in the same way; the result then has its rows too.
     """
     spark = rows.sparkSession
-    folder = new_folder(spark, "intermediate")
-    rows.write.options(**_MIND_LARGE_ROWS).mode("append").parquet(folder)
+    folder = new_folder(spark, "intermediate") if append_to is None else _folder_of[append_to]
+    with defaulting_to(spark, _FILL_FOLDERS_TOGETHER if partition_by else {}):
+        rows.write.options(**_MIND_LARGE_ROWS).mode("append").parquet(folder, partitionBy=partition_by)
     table = spark.read.schema(rows.schema).parquet(folder)
     _folder_of[table] = folder
     if (written := _written_in_scope.get()) is not None:

@@ -34,6 +34,7 @@ EMPTY_INPUT_JOBS = [
     "daily_run_status",
     "executive_summary",
     "order_quality_checks",
+    "quarantine_and_publish",
     "revenue_change_drivers",
     "serve_marts",
 ]

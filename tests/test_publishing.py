@@ -1,6 +1,7 @@
 """Publishing the fact and the marts together."""
 
 from pathlib import Path
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
@@ -8,13 +9,17 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from ordermill import schemas
+from ordermill.operators import screening
 from ordermill.operators.marts import ALL_MARTS
 from ordermill.plans.fact import read_fact, star_with_origins
-from ordermill.plans.publishing import publish_models
+from ordermill.plans.publishing import publish_models, quarantine_and_publish
+from ordermill.plans.publishing_sql import QUARANTINE_AND_PUBLISH
 from ordermill.sources.versions import publish
 from ordermill.sources.warehouse import Warehouse
-from tests.compare import assert_rows, rows_of
+from tests import shops
+from tests.compare import assert_matches_sql, assert_rows, rows_of
 from tests.settings import settings
+from tests.shops import order
 
 NUMBERS = schemas.table(id=schemas.BIGINT)
 
@@ -36,6 +41,55 @@ def test_the_fact_and_all_marts_come_from_one_join_of_the_orders(spark, odd_dir)
         assert_rows(warehouse.read(mart.name), rows_of(mart.build(star.sales(*mart.grain))))
 
 
+@pytest.fixture
+def resent(spark, tmp_path):
+    """A star with many sound orders and a few odd ones, and the id, amount and status that each should get."""
+    rows = [(order(str(number)), "published") for number in range(50)] + [
+        (order(""), "published"),
+        (order("7 "), "published"),
+        (order("copied"), "published"),
+        (order("copied"), "duplicate"),
+        (order("changed", amount=20.0), "duplicate"),
+        (order("changed", amount=5.0), "published"),
+        (order("mended", amount=None), "null_value"),
+        (order("mended", customer_id=-5), "unknown_customer"),
+        (order("mended", amount=30.0), "published"),
+        (order(None), "null_value"),
+        (order(None), "null_value"),
+    ]
+    data_dir = shops.write(tmp_path, **{**shops.SMALL_SHOP, "incremental_orders": [row for row, _ in rows]})
+    expected = [(row["order_id"], row["amount"], status) for row, status in rows]
+    return star_with_origins(Warehouse.on_top_of(spark, data_dir)), expected
+
+
+def test_screening_compares_only_repeated_ids_and_stores_the_rest_apart(resent):
+    star, expected = resent
+    with patch.object(screening, "lookup", wraps=screening.lookup) as lookup:
+        screened = screening.screen_orders(star)
+    assert_rows(screened.select("order_id", "amount", "status"), expected)
+    assert [call.args[0].count() for call in lookup.call_args_list if call.args[2] == "order_id"] == [5]
+    files = screened.select(F.input_file_name().alias("file"), "status").distinct().collect()
+    assert len({row.file for row in files}) == len(files)
+
+
+def test_ids_that_share_a_hash_are_not_duplicates(resent):
+    star, expected = resent
+    with patch.object(F, "xxhash64", F.length):
+        screened = screening.screen_orders(star)
+    assert_rows(screened.select("order_id", "amount", "status"), expected)
+
+
+@pytest.mark.usefixtures("as_on_a_cluster")
+def test_quarantine_accounts_for_every_odd_row_without_broadcasts(spark, warehouse, odd_dir):
+    result = quarantine_and_publish(spark, odd_dir, warehouse.root)
+    assert_matches_sql(result, odd_dir, QUARANTINE_AND_PUBLISH)
+    assert_rows(warehouse.read("data_test_report").select("passed"), [(True,)] * 17)
+    for table, key, name in (("customers", "customer_id", "name"), ("products", "product_id", "product_name")):
+        source = Warehouse(spark, odd_dir).read(table)
+        kept = source.dropna(subset=[key, name]).select(key).distinct()
+        assert warehouse.read(f"quarantined_{table}").count() == source.count() - kept.count()
+
+
 def test_only_a_whole_version_that_is_not_yet_published_can_be_read_as_staged(spark, warehouse):
     table = warehouse.batch_table("numbers", NUMBERS)
     table.replace(spark.range(1))

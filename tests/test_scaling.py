@@ -10,6 +10,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from ordermill.operators import baskets, deliveries, joins, ordering
+from ordermill.operators.quality import repeated_values
 from tests.compare import assert_rows, rows_of
 from tests.settings import settings
 
@@ -40,6 +41,13 @@ def test_hot_keys_are_spread_over_all_partitions(skewed, table):
     assert max(sizes) < 0.4 * sum(sizes)
 
 
+def test_counted_keys_are_spread_without_sampling_the_rows(skewed, table):
+    with patch.object(type(skewed), "sample", side_effect=AssertionError):
+        joined = joins.lookup(skewed, table, "key", counted=repeated_values(skewed, "key"))
+    sizes = [size for _, size in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == skewed.join(table, "key", "left").count() and max(sizes) < 0.4 * sum(sizes)
+
+
 def test_a_hot_key_that_lies_in_one_partition_is_spread_by_another_column(spark, table):
     rows = spark.range(0, 30_000, numPartitions=1).withColumn("key", F.lit(200).cast("long"))
     joined = joins.lookup(rows, table, "key", spread_by="id")
