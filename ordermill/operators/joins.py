@@ -17,6 +17,7 @@ FREQUENT_FILL = 0.5
 
 _PLACE = "_place"
 _USES = "_uses"
+_LISTED = "_listed"
 
 Keys = str | Sequence[str]
 
@@ -75,15 +76,19 @@ def split_lookup(rows: DataFrame, table: DataFrame, on: Keys) -> DataFrame:
     """A left ``lookup`` for wide ``rows`` that are cheap to read again and the same each time, as stored ones are.
 
     Of a table too large to broadcast, the part with the most used keys is broadcast, and only the rows with other
-    keys are shuffled. The counts decide where a row is joined, never with what.
+    keys are shuffled. One count of the keys finds both the most used ones and the hot ones among the others. It
+    decides where a row is joined, never with what.
     """
     if fits_broadcast(table) or _broadcast_limit(table) <= 0:
         return lookup(rows, table, on)
-    share = FREQUENT_FILL * _broadcast_limit(table) / _estimated_bytes(table)
-    frequent = _most_used(table, rows, _names(on), share)
-    if not fits_broadcast(frequent) or frequent.isEmpty():
-        return lookup(rows, table, on)
-    return lookup(rows, frequent, on, "inner").unionByName(lookup(unmatched(rows, frequent, on), table, on))
+    keys = _names(on)
+    uses = rows.groupBy(keys).agg(F.count("*").alias(_USES))
+    used = materialize(uses.join(table.withColumn(_LISTED, F.lit(True)), keys, "left"))
+    frequent, others = _most_used(used, FREQUENT_FILL * _broadcast_limit(table) / _estimated_bytes(table))
+    counted = others.groupBy(keys).agg(F.max(_USES).alias("row_count"))
+    shuffled = lookup(rows if frequent is None else unmatched(rows, frequent, on), table, on, counted=counted)
+    discard(used)
+    return shuffled if frequent is None else lookup(rows, frequent, on, "inner").unionByName(shuffled)
 
 
 def matched(rows: DataFrame, others: DataFrame, on: Keys, *, nulls_match: bool = False) -> DataFrame:
@@ -153,13 +158,18 @@ def _typed_like(rows: DataFrame, keys: list[str]) -> list[Column]:
     return [F.col(key).try_cast(rows.schema[key].dataType).alias(key) for key in keys]
 
 
-def _most_used(table: DataFrame, rows: DataFrame, keys: list[str], share: float) -> DataFrame:
-    """Up to about ``share`` of the table: for each of the keys that ``rows`` hold most often, all of its rows."""
-    used = materialize(table.join(rows.groupBy(keys).agg(F.count("*").alias(_USES)), keys))
-    cut = used.agg(F.percentile_approx(_USES, 1 - share)).first()[0]
-    frequent = materialize(used.where(F.col(_USES) > F.lit(cut)).drop(_USES))
-    discard(used)
-    return frequent
+def _most_used(used: DataFrame, share: float) -> tuple[DataFrame | None, DataFrame]:
+    """All table rows of the most used keys, up to about ``share`` of the table, and the rest of ``used``.
+
+    The first is None if no key stands out, or if those that do can't be broadcast.
+    """
+    is_listed = F.isnotnull(_LISTED)
+    cut, most = used.where(is_listed).agg(F.percentile_approx(_USES, 1 - share), F.max(_USES)).first()
+    if cut == most:
+        return None, used
+    is_frequent = is_listed & (F.col(_USES) > cut)
+    frequent = materialize(used.where(is_frequent).drop(_USES, _LISTED))
+    return (frequent, used.where(~is_frequent)) if fits_broadcast(frequent) else (None, used)
 
 
 def _broadcast_limit(table: DataFrame) -> int:

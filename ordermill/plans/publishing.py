@@ -26,9 +26,12 @@ def fact_model(star: Star) -> dict[str, DataFrame]:
 
 
 def mart_models(warehouse: Warehouse) -> dict[str, DataFrame]:
-    """The content of every mart, by name. They sum the staged fact, so the orders aren't joined a second time."""
+    """The content of every mart, by name. They sum the staged fact, so the orders aren't joined a second time.
+
+    The sums are stored with that fact, where a retry of the marts finds them.
+    """
     roll_ups = RollUps([mart.grain for mart in ALL_MARTS])
-    totals = materialize(roll_ups.totals(fact_table(warehouse).read_staged()))
+    totals = fact_table(warehouse).derived_from_staged("totals", roll_ups.totals)
     return {mart.name: mart.build(roll_ups.covering(totals, mart.grain)) for mart in ALL_MARTS}
 
 

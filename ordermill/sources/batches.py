@@ -7,11 +7,12 @@ be merged into one folder, whose marker then hides theirs.
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from itertools import groupby
 from operator import itemgetter
 from typing import NamedTuple
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +30,7 @@ BATCH = "batch"
 MERGED = "_merged"
 
 _MARKER = "_SUCCESS"
+_DERIVED = "_derived"
 _NAMES_IN_A_PATTERN = 100
 # Spark would start a task for each batch folder just to list it.
 _FEW_LISTING_TASKS = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": "32"}
@@ -154,6 +156,21 @@ class BatchTable:
             raise ValueError(f"No whole version of {self.path} is staged")
         return staged._read_parts(parts)
 
+    def derived_from_staged(self, name: str, derive: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """What ``derive`` makes of the staged rows, computed only the first time that ``name`` is asked for.
+
+        It is stored inside the staged version, hidden from the table's readers, so staging other rows clears it.
+        """
+        rows = derive(self.read_staged())
+        home = f"{next_version(self.spark, self.path).folder}/{_DERIVED}/{name}"
+        if finished := filesystem.glob(self.spark, home, f"*/{_MARKER}"):
+            folder = finished[0].removesuffix(f"/{_MARKER}")
+        else:
+            folder = f"{home}/{uuid4().hex}"
+            rows.write.parquet(folder)
+            self._mark(folder)
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def bookmark(self) -> str:
         """A name for the present content, by which a table that is derived from this one notes what it covers."""
         return f"{self._version().number}:{self.last_batch()}"

@@ -12,8 +12,9 @@ from ordermill import schemas
 from ordermill.operators import screening
 from ordermill.operators.marts import ALL_MARTS
 from ordermill.plans.fact import read_fact, star_with_origins
-from ordermill.plans.publishing import publish_models, quarantine_and_publish
+from ordermill.plans.publishing import fact_model, mart_models, publish_models, quarantine_and_publish, stage_models
 from ordermill.plans.publishing_sql import QUARANTINE_AND_PUBLISH
+from ordermill.sources.batches import BatchTable
 from ordermill.sources.versions import publish
 from ordermill.sources.warehouse import Warehouse
 from tests import shops
@@ -110,6 +111,35 @@ def test_only_a_whole_version_that_is_not_yet_published_can_be_read_as_staged(sp
     assert table.read_staged().isEmpty()
 
 
+def test_retried_marts_do_not_read_the_staged_fact_again(spark, odd_dir):
+    warehouse = Warehouse.on_top_of(spark, odd_dir)
+    star, read_staged = star_with_origins(warehouse), BatchTable.read_staged
+    (version,) = stage_models(warehouse, fact_model(star))
+    mart_models(warehouse)
+
+    def unreadable(table):
+        return read_staged(table).where(F.isnull(F.raise_error(F.col("order_id"))))
+
+    with patch.object(BatchTable, "read_staged", unreadable):
+        retried = mart_models(Warehouse(spark, warehouse.root, odd_dir))
+    for mart in ALL_MARTS:
+        assert_rows(retried[mart.name], rows_of(mart.build(star.fact())))
+    publish(spark, version)
+    assert warehouse.read("fct_sales").count() == star.fact().count()
+
+
+def test_what_is_derived_from_a_staged_table_is_never_partial_or_stale(spark, warehouse):
+    table = warehouse.batch_table("numbers", NUMBERS)
+    for size, total in ((3, 3), (5, 10), (0, None)):
+        version = table.stage(spark.range(size))
+        with pytest.raises(SparkRuntimeException):
+            table.derived_from_staged("total", lambda rows: rows.selectExpr("assert_true(count(id) < 0) IS NULL AS ok"))
+        assert_rows(table.derived_from_staged("total", lambda rows: rows.agg(F.sum("id"))), [(total,)])
+    publish(spark, version)
+    with pytest.raises(ValueError, match="No whole version"):
+        table.derived_from_staged("total", lambda rows: rows.agg(F.sum("id")))
+
+
 @pytest.mark.parametrize("given, codec", [({}, "ZSTD"), ({"spark.sql.parquet.compression.codec": "snappy"}, "SNAPPY")])
 def test_a_staged_table_is_compressed_tightly_unless_the_session_names_a_codec(spark, warehouse, given, codec):
     with settings(spark, given):

@@ -78,6 +78,18 @@ def test_a_split_lookup_gives_all_rows_and_shuffles_none_whose_key_fits_the_broa
         assert_rows(split.groupBy(split.columns).count(), rows_of(plain.groupBy(plain.columns).count()))
 
 
+@pytest.mark.parametrize("limit, hot_key", [("4k", None), ("4k", 9999), ("100", 1)])
+def test_a_split_lookup_spreads_null_unknown_and_repeated_keys_without_sampling(spark, skewed, table, limit, hot_key):
+    rows = skewed.select(F.coalesce("key", F.lit(hot_key)).alias("key"))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": limit}):
+        with patch.object(type(rows), "sample", side_effect=AssertionError):
+            split, plain = joins.split_lookup(rows, table, "key"), rows.join(table, "key", "left")
+        placed = split.withColumn("partition", F.spark_partition_id()).collect()
+    assert Counter((row.key, row.value) for row in placed) == Counter(rows_of(plain))
+    hot = Counter(row.partition for row in placed if row.key == hot_key)
+    assert max(hot.values()) < 0.4 * hot.total()
+
+
 def test_null_matches_null_only_on_request(skewed, table):
     assert joins.matched(skewed, table, "key").where("key IS NULL").isEmpty()
     assert joins.matched(skewed, table, "key", nulls_match=True).where("key IS NULL").count() == 10_000
